@@ -1,0 +1,38 @@
+"""Working space that every executor can reach, and that outlives the loss of any of them."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def new_scratch_folder(spark: SparkSession) -> str:
+    """An unused path inside the cluster's shared checkpoint folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/tillworks-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once, cutting its lineage, and read it back from the shared folder."""
+    spark = df.sparkSession
+    path = new_scratch_folder(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    folder = tempfile.mkdtemp(prefix="tillworks-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
