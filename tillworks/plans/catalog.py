@@ -1,0 +1,116 @@
+"""The tables that the scheduled run publishes, with their keys, in the order of the build."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from itertools import chain
+
+from tillworks.sources.store import Layout
+
+
+@dataclass(frozen=True)
+class Table:
+    """A published table.
+
+    Attributes:
+        name: Its name in the store, and its attribute of ``Warehouse``.
+        key: The columns that identify a row. A ledger or list that keeps repeats has none.
+        has_null_key: Whether one row gathers everything whose key is unknown.
+        is_supporting: Whether it is mainly stored for other tables to share. The run's report
+            leaves those out.
+        layout: Its partitioning, if any.
+    """
+
+    name: str
+    key: tuple[str, ...]
+    has_null_key: bool = False
+    is_supporting: bool = False
+    layout: Layout | None = None
+
+
+CLICKSTREAM_LAYOUT = Layout(partition_by="event_date", cluster_by=("event_type",))
+
+HISTORIES = (
+    Table("customer_accounts_snapshot", ("account_id", "valid_from")),
+    Table("products_snapshot", ("product_id", "valid_from")),
+    Table("inventory_levels_snapshot", ("warehouse_id", "product_id", "valid_from")),
+)
+
+# A table reads only staged views, histories and tables of earlier layers.
+BUILD_LAYERS = (
+    (
+        Table("web_event_full_refresh", ("event_id",), layout=CLICKSTREAM_LAYOUT),
+        Table("session_facts", ("session_id",)),
+        Table("store_orders", ("order_id",), is_supporting=True),
+        Table("store_items", ("order_item_id",), is_supporting=True),
+        Table("locations", ("location_id",), is_supporting=True),
+        Table("order_adjustment_summary", ("order_id",), has_null_key=True),
+        Table("retention_cohorts", ("cohort_month", "month_index")),
+        Table("customer_address_dedup", ("address_id",)),
+        Table("customer_dimension", ("account_id", "valid_from")),
+        Table("products", ("product_id",), is_supporting=True),
+        Table("brands", ("brand_id",), is_supporting=True),
+        Table("supply_dimension", ()),
+        Table("product_dimension", ("product_id", "valid_from")),
+        Table("product_category_bridge", ("product_id", "category_id"), is_supporting=True),
+        Table("product_ratings", ("product_id",), is_supporting=True),
+        Table("stock_positions", ("warehouse_id", "product_id"), is_supporting=True),
+        Table("purchase_line_fill", ("purchase_order_item_id",)),
+        Table("cart_facts", ("cart_id",)),
+        Table("checkout_facts", ("checkout_id",)),
+        Table("coupon_redemptions", ("checkout_id", "redemption_number"), is_supporting=True),
+        Table("last_touch_attribution", ("checkout_id",)),
+        Table("payment_outcomes", ("payment_attempt_id",), is_supporting=True),
+        Table("payment_ledger", ()),
+        Table("transaction_fees", (), is_supporting=True),
+        Table("gift_card_balances", ("gift_card_id",)),
+        Table("loyalty_balances", ("loyalty_account_id",)),
+        Table("fulfillment_performance", ("fulfillment_order_id",)),
+        Table("shipments", ("shipment_id",), is_supporting=True),
+        Table("return_refunds", ("return_id",)),
+        Table("support_ticket_facts", ("ticket_id",)),
+        Table("latest_test_results", ("test_unique_id",), has_null_key=True),
+        Table("run_health", ("invocation_id",)),
+        Table("model_executions", ("model_execution_id",), is_supporting=True),
+    ),
+    (
+        Table("session_funnel", ("session_id",)),
+        Table("order_items_mart", ("order_item_id",)),
+        Table("sales_by_location", ("location_id",), has_null_key=True),
+        Table("order_status_current", ("order_id",)),
+        Table("date_dimension", ("date_day",)),
+        Table("customers_mart", ("customer_id",)),
+        Table("category_dimension", ("category_id",)),
+        Table("product_performance", ("product_id",), has_null_key=True),
+        Table("catalogue_health", ("product_id",)),
+        Table("inventory_position", ("warehouse_id", "product_id")),
+        Table("cart_line_price_drift", ("cart_id", "line_number")),
+        Table("checkout_tax", ("checkout_id",)),
+        Table("web_revenue", ("checkout_id",), is_supporting=True),
+        Table("coupon_discount_audit", ("checkout_id", "redemption_number")),
+        Table("payment_facts", ("payment_attempt_id",)),
+        Table("payout_reconciliation", ("payout_id",)),
+        Table("shipment_delivery", ("shipment_id",)),
+        Table("review_facts", ("review_id",)),
+    ),
+    (
+        Table("orders_mart", ("order_id",)),
+        Table("customer_360", ("customer_id",)),
+        Table("acquisition_channel_value", ("acquisition_channel",)),
+        Table("customer_segments", ("customer_id",)),
+        Table("checkout_revenue", ("checkout_id",)),
+        Table("monthly_profitability", ("month",), has_null_key=True),
+        Table("promotion_performance", ("promotion_id",), has_null_key=True),
+        Table("attributed_checkouts", ("checkout_id",), is_supporting=True),
+    ),
+    (
+        Table("store_sales_build", ("month",)),
+        Table("sales_by_category", ("category",)),
+        Table("campaign_performance", ("campaign_id",)),
+    ),
+    (Table("executive_kpis", ("current_month",)),),
+)
+
+BUILT_TABLES = tuple(chain.from_iterable(BUILD_LAYERS))
+ALL_TABLES = (*HISTORIES, *BUILT_TABLES)
+TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}
