@@ -1,0 +1,7 @@
+select count(*) as executions, count(distinct model_unique_id) as models,
+    avg(is_successful::int) as success_rate, avg(execution_seconds) as avg_seconds
+from (
+    select * from ${model_executions}
+    order by executed_at desc nulls last, model_execution_id
+    limit 2000
+)
