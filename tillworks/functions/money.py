@@ -21,10 +21,9 @@ HALF_AWAY_FROM_ZERO: Rounding = F.round
 HALF_TO_EVEN: Rounding = F.bround
 
 
-def cents_to_dollars(cents: ColumnOrName) -> Column:
+def cents_to_dollars(column: str) -> Column:
     """Whole cents as ``decimal(16,2)`` dollars. An amount too large for that type becomes null."""
-    dollars = as_column(cents).try_cast("decimal(16,0)") * Decimal("0.01")
-    return dollars.cast("decimal(16,2)")
+    return F.expr(f"cast(try_cast(`{column}` as decimal(16,0)) * 0.01 as decimal(16,2))")
 
 
 def with_dollars(df: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import total
 from tillworks.functions.dates import GRAINS, period_start
-from tillworks.functions.money import cents_to_dollars, in_dollars, safe_ratio
+from tillworks.functions.money import in_dollars, safe_ratio
 from tillworks.operators.quantiles import exact_median
 from tillworks.operators.summaries import summarize, union_all
+from tillworks.sources.scratch import materialize
 
 PERIOD = "period_start"
 LARGE_ORDER_CENTS = 2000
@@ -67,22 +68,24 @@ def item_measures(
 
     Items are valued at today's prices. Those of unknown orders have no date and are left out.
     """
-    measures = {
-        "revenue_cents": F.sum("product_price_cents"),
-        "food_revenue_cents": total("product_price_cents", F.col("is_food_item")),
-        "drink_revenue_cents": total("product_price_cents", F.col("is_drink_item")),
-        "order_cost_cents": F.sum("supply_cost_cents"),
-    }
-    return in_dollars(summarize(_dated(order_items), _groups("ordered_at", by, grain), measures))
+    groups = _groups("ordered_at", by, grain)
+    return in_dollars(summarize(_dated(order_items), groups, _item_sums()))
 
 
-def median_revenue(
+def item_measures_with_median(
     order_items: DataFrame, by: Sequence[str] = (), grain: str | None = "day"
 ) -> DataFrame:
-    """The exact median price of the items sold, in dollars."""
-    prices = _dated(order_items).select(*_groups("ordered_at", by, grain), "product_price_cents")
-    medians = exact_median(prices, prices.columns[:-1], "product_price_cents", "median_revenue")
-    return medians.withColumn("median_revenue", F.col("median_revenue") / 100)
+    """``item_measures`` and ``median_revenue``, the exact median price of the items sold.
+
+    The items are read once, into a stored summary with one row per group and price.
+    """
+    keys = [*by] if grain is None else [PERIOD, *by]
+    sums = _item_sums()
+    by_price = [*_groups("ordered_at", by, grain), "product_price_cents"]
+    prices = materialize(summarize(_dated(order_items), by_price, {"count": F.count("*"), **sums}))
+    medians = exact_median(prices, keys, "product_price_cents", "median")
+    measures = {name: F.sum(name) for name in sums} | {"median_revenue": F.max("median") / 100}
+    return in_dollars(summarize(union_all([prices, medians]), keys, measures))
 
 
 def revenue_mix(item_measures: DataFrame) -> DataFrame:
@@ -101,12 +104,6 @@ def order_gross_profit(item_measures: DataFrame) -> DataFrame:
     return item_measures.withColumn("gross_profit", profit.cast("decimal(16,2)"))
 
 
-def combine(keys: Sequence[str], *results: DataFrame) -> DataFrame:
-    """Put metrics that share their grouping side by side. A null key matches a null key."""
-    stacked = union_all(results)
-    return summarize(stacked, keys, {n: F.max(n) for n in stacked.columns if n not in keys})
-
-
 def revenue_growth_mom(order_items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Item revenue against the calendar month just before, never against an earlier one."""
     months = Window.partitionBy(*by).orderBy(PERIOD)
@@ -133,16 +130,10 @@ def cumulative_revenue(
     spans = summarize(orders, by, {"first": F.min(period), "last": F.max(period)})
     calendar = spans.select(*by, F.explode(F.sequence("first", "last", step)).alias(PERIOD))
     sales = _dated(order_items).select(*by, period.alias(PERIOD), "product_price_cents")
-    periods = summarize(
-        union_all([calendar, sales]), [PERIOD, *by], {"cents": total("product_price_cents")}
-    )
-    so_far = F.sum("cents").over(Window.partitionBy(*by).orderBy(PERIOD))
-    return periods.select(
-        PERIOD,
-        *by,
-        cents_to_dollars("cents").alias("revenue"),
-        cents_to_dollars(so_far).alias("cumulative_revenue"),
-    )
+    revenue = {"revenue_cents": total("product_price_cents")}
+    periods = summarize(union_all([calendar, sales]), [PERIOD, *by], revenue)
+    so_far = F.sum("revenue_cents").over(Window.partitionBy(*by).orderBy(PERIOD))
+    return in_dollars(periods.withColumn("cumulative_revenue_cents", so_far))
 
 
 def customer_measures(
@@ -209,6 +200,15 @@ def _order_sums(orders: DataFrame, by: Sequence[str], grain: str | None) -> Data
     return summarize(orders, _groups("ordered_at", by, grain), measures)
 
 
+def _item_sums() -> dict[str, Column]:
+    return {
+        "revenue_cents": F.sum("product_price_cents"),
+        "food_revenue_cents": total("product_price_cents", F.col("is_food_item")),
+        "drink_revenue_cents": total("product_price_cents", F.col("is_drink_item")),
+        "order_cost_cents": F.sum("supply_cost_cents"),
+    }
+
+
 def _average_order_value() -> Column:
     return safe_ratio("lifetime_spend_pretax", "count_lifetime_orders", 2)
 

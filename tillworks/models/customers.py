@@ -126,18 +126,22 @@ def mart_customer_retention_cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
-def mart_customer_segments(customers: DataFrame, as_of: datetime, exact: bool = False) -> DataFrame:
-    """Segment customers by recency, frequency and spend, against quartiles of all buyers.
-
-    The quartiles come from a sketch, unless ``exact`` is set. A customer who never ordered is
-    ``Occasional``.
-    """
-    scores = customers.select(
+def customer_scores(customers: DataFrame, as_of: datetime) -> DataFrame:
+    """Each customer's recency, frequency and spend, which are null for one who never ordered."""
+    return customers.select(
         "customer_id",
         F.col("count_lifetime_orders").alias("frequency"),
         F.col("lifetime_spend_cents").alias("monetary_cents"),
         days_before(as_of, "last_ordered_at").alias("recency_days"),
     )
+
+
+def mart_customer_segments(scores: DataFrame, exact: bool = False) -> DataFrame:
+    """Segment customers by their scores, against the quartiles of all buyers.
+
+    The quartiles take a pass of their own over the scores. They come from a sketch, unless
+    ``exact`` is set. A customer who never ordered is ``Occasional``.
+    """
     recency, frequency = F.col("recency_days"), F.col("frequency")
     is_frequent = frequency >= F.col("frequency_p75")
     spends_much = F.col("monetary_cents") >= F.col("monetary_p75_cents")
@@ -163,11 +167,11 @@ def _sketched_thresholds(scores: DataFrame) -> DataFrame:
 
 def _exact_thresholds(scores: DataFrame) -> DataFrame:
     measures, fractions = (sorted(set(part)) for part in zip(*SEGMENT_THRESHOLDS.values()))
-    values = scores.unpivot([], measures, "measure", "value")
+    counts = scores.unpivot([], measures, "measure", "value").groupBy("measure", "value").count()
     thresholds = {
         name: F.max(
             F.when((F.col("measure") == measure) & (F.col("fraction") == fraction), F.col("lower"))
         )
         for name, (measure, fraction) in SEGMENT_THRESHOLDS.items()
     }
-    return summarize(exact_quantiles(values, ["measure"], "value", fractions), [], thresholds)
+    return summarize(exact_quantiles(counts, ["measure"], "value", fractions), [], thresholds)

@@ -1,8 +1,8 @@
 """Exact quantiles of integers that never gather a group's values in one task.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one buffer. Here the
-values are counted, and the counts are cut into bands of neighbouring values. The band totals tell
-which band holds the wanted rank, and only that band is searched.
+counts of the values are cut into bands of neighbours. The band totals tell which band holds the
+wanted rank, and only that band is searched.
 """
 
 from __future__ import annotations
@@ -17,19 +17,17 @@ BAND_BITS = 14
 
 
 def exact_quantiles(
-    df: DataFrame, by: Sequence[str], value: str, fractions: Sequence[float]
+    counts: DataFrame, by: Sequence[str], value: str, fractions: Sequence[float]
 ) -> DataFrame:
     """One row per group and ``fraction``, with the values on either side of that quantile.
 
-    ``lower`` is the smallest value that has at least the fraction of the group's non-null values
-    at or below it, and ``upper`` the smallest that has more. Their mean at 0.5 is the median.
-    Groups without values give no row.
+    ``counts`` has the ``count`` of each value in each group. It is read twice, so store it first if
+    it is costly. ``lower`` is the smallest value that has at least the fraction of the group's
+    non-null values at or below it, and ``upper`` the smallest that has more. Their mean at 0.5 is
+    the median. Groups without values give no row.
     """
-    histogram = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .count()
-        .withColumns({"_group": F.struct(*by), "_band": F.shiftright(value, BAND_BITS)})
+    histogram = counts.where(F.col(value).isNotNull()).withColumns(
+        {"_group": F.struct(F.lit(0), *by), "_band": F.shiftright(value, BAND_BITS)}
     )
     group = Window.partitionBy("_group")
     wanted = F.lit([Decimal(str(fraction)) for fraction in fractions])
@@ -55,7 +53,7 @@ def exact_quantiles(
     )
 
 
-def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(counts: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of each group as a double: the mean of the middle two for an even count."""
-    middle = exact_quantiles(df, by, value, [0.5])
+    middle = exact_quantiles(counts, by, value, [0.5])
     return middle.select(*by, ((F.col("lower") + F.col("upper")) / 2).alias(name))

@@ -152,9 +152,13 @@ class Warehouse:
     def retention_cohorts(self) -> DataFrame:
         return customers.mart_customer_retention_cohorts(self.stg.orders)
 
+    @cached_property
+    def customer_scores(self) -> DataFrame:
+        return customers.customer_scores(self.customers_mart, self.settings.as_of)
+
     @cached_property
     def customer_segments(self) -> DataFrame:
-        return customers.mart_customer_segments(self.customers_mart, self.settings.as_of)
+        return customers.mart_customer_segments(self.customer_scores)
 
     # Catalogue
 

@@ -94,7 +94,7 @@ def customer_segments(
     spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each customer's segment by recency, frequency and spend, against approximate quartiles."""
-    return Warehouse(spark, raw_dir, settings).customer_segments.select(
+    return _segments(spark, raw_dir, settings, exact=False).select(
         "customer_id",
         "frequency",
         "monetary",
@@ -108,21 +108,21 @@ def customer_segments(
 
 def segment_overview(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Size, repeat rate and mean lifetime value of each segment, against exact quartiles."""
-    return reports.segment_overview(_exact_segments(spark, raw_dir, settings))
+    return reports.segment_overview(_segments(spark, raw_dir, settings, exact=True))
 
 
 def customer_overview(
     spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row on the whole customer base: buyers, new customers, repeat rate, lifetime value."""
-    return reports.customer_overview(Warehouse(spark, raw_dir, settings).customer_segments)
+    return reports.customer_overview(_segments(spark, raw_dir, settings, exact=False))
 
 
 def customer_value_matrix(
     spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Buyers and their mean lifetime value by segment and number of orders."""
-    return reports.customer_value_matrix(_exact_segments(spark, raw_dir, settings))
+    return reports.customer_value_matrix(_segments(spark, raw_dir, settings, exact=True))
 
 
 def customer_drilldown(
@@ -139,7 +139,7 @@ def customer_drilldown(
     return counted.select(*shown, "count_order_items")
 
 
-def _exact_segments(spark: SparkSession, raw_dir: str, settings: Settings) -> DataFrame:
-    return mart_customer_segments(
-        Warehouse(spark, raw_dir).customers_mart, settings.as_of, exact=True
-    )
+def _segments(spark: SparkSession, raw_dir: str, settings: Settings, exact: bool) -> DataFrame:
+    """The segments, from scores that are computed once for both passes."""
+    scores = materialize(Warehouse(spark, raw_dir, settings).customer_scores)
+    return mart_customer_segments(scores, exact)

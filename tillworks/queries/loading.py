@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import cents_to_dollars
+from tillworks.functions.money import in_dollars
 from tillworks.models import web
 from tillworks.operators.summaries import union_tagged
 from tillworks.plans import clickstream, ingest
@@ -76,11 +76,11 @@ def staging_views_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
         name: spark.table(name).agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(watched)).alias("missing_count"),
-            cents_to_dollars(F.sum(amount) if amount else F.lit(None)).alias("dollar_total"),
+            (F.sum(amount) if amount else F.lit(None)).alias("dollar_total_cents"),
         )
         for name, (watched, amount) in WATCHED_VIEWS.items()
     }
-    return union_tagged(totals, "view_name")
+    return in_dollars(union_tagged(totals, "view_name"))
 
 
 def web_event_full_refresh(

@@ -20,11 +20,7 @@ def order_measures_by_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
 def revenue_mix_and_profit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly item revenue, the median item price, food and drink shares, and gross profit."""
     items = Warehouse(spark, raw_dir).order_items_mart
-    months = metrics.combine(
-        [PERIOD],
-        metrics.item_measures(items, grain="month"),
-        metrics.median_revenue(items, grain="month"),
-    )
+    months = metrics.item_measures_with_median(items, grain="month")
     return (
         metrics.order_gross_profit(metrics.revenue_mix(months))
         .withColumnRenamed(PERIOD, "month")

@@ -8,8 +8,8 @@ rows that it needs to start again. The next writer finishes an interrupted swap.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +18,14 @@ from pyspark.sql.types import StructType
 from tillworks.functions.columns import ColumnOrName
 from tillworks.operators.ranking import keep_one
 from tillworks.sources.files import SharedPath
+from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Layout, TableStore
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for several actions. Lost blocks are recomputed from its lineage."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
-def partition_values(df: DataFrame, column: str) -> list[str]:
+def partition_values(df: DataFrame, column: str) -> set[str]:
     """The distinct values of a partition column, as text. There is one per directory."""
     values = df.select(column).distinct().select(F.col(column).cast("string"))
-    return sorted(row[0] for row in values.collect())
+    return {value for (value,) in values.collect()}
 
 
 class IncrementalTable:
@@ -43,8 +35,7 @@ class IncrementalTable:
         self.store = store
         self.name = name
         self.layout = layout
-        self._pending_folder = f"{store.folder}/_pending"
-        self._pending_note = SharedPath(store.spark, f"{store.path(name)}/_pending.json")
+        self._note = SharedPath(store.spark, f"{store.path(name)}/_pending.json")
 
     def read(self) -> DataFrame:
         """The table, for readers."""
@@ -80,68 +71,80 @@ class IncrementalTable:
                 the incoming row does.
             delete_where: Marks the incoming rows that only remove their key.
         """
-        is_kept = F.lit(True) if delete_where is None else ~delete_where
+        keys, partition = list(keys), self.layout.partition_by
         stored = self.open()
         if stored is None:
-            self.replace(rows.where(is_kept))
+            self.replace(_without(rows, delete_where))
             return
-
-        partition = self.layout.partition_by
         is_revived = self._lingers_in_files(set(rows.columns) - set(stored.columns))
         stored = _conformed(stored, rows.schema)
-        with cached(rows):
-            incoming_keys = rows.select(*keys)
-            displaced = stored if is_revived else stored.join(incoming_keys, [*keys], "left_semi")
-            touched = partition_values(rows.unionByName(displaced), partition)
-            if not touched:
-                self.store.save_schema(self.name, rows.schema)
-                return
+
+        with self._working_folder() as folder:
+            incoming = materialize(rows, f"{folder}/incoming")
+            displaced = stored if is_revived else stored.join(incoming, keys, "left_semi")
+            touched = partition_values(incoming.unionByName(displaced), partition)
             nearby = stored.where(F.col(partition).cast("string").isin(touched))
-            winners = rows
-            if prefer:
-                rivals = nearby.join(incoming_keys, [*keys], "left_semi")
-                winners = keep_one(rows.unionByName(rivals), keys, prefer)
-            bystanders = nearby.join(incoming_keys, [*keys], "left_anti")
-            self.rewrite(winners.where(is_kept).unionByName(bystanders), touched)
+            nearby.join(incoming, keys, "left_anti").write.parquet(f"{folder}/bystanders")
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+            winners = incoming
+            if prefer:
+                rivals = nearby.join(incoming, keys, "left_semi")
+                winners = keep_one(incoming.unionByName(rivals), keys, prefer)
+            winners = _without(winners, delete_where)
+            arrivals = f"{folder}/incoming"
+            if winners is not incoming:
+                arrivals = f"{folder}/winners"
+                winners.write.parquet(arrivals)
+            self._commit([arrivals, f"{folder}/bystanders"], rows.schema, touched)
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the content of their partitions and of the ones named.
 
         ``rows`` may be computed from the table itself. A named partition without rows is emptied.
         """
-        with SharedPath.working_folder(self.store.spark, self._pending_folder) as folder:
+        with self._working_folder() as folder:
             rows.write.parquet(folder)
-            pending = {"folder": folder, "schema": rows.schema.jsonValue(), "named": [*partitions]}
-            self._pending_note.write_text(json.dumps(pending))
-            self._swap_in(**pending)
+            self._commit([folder], rows.schema, partitions)
+
+    def _commit(self, folders: list[str], schema: StructType, partitions: Collection[str]) -> None:
+        pending = {"folders": folders, "schema": schema.jsonValue(), "partitions": [*partitions]}
+        self._note.write_text(json.dumps(pending))
+        self._swap_in(**pending)
 
-    def _swap_in(self, folder: str, schema: dict, named: list[str]) -> None:
+    def _swap_in(self, folders: list[str], schema: dict, partitions: list[str]) -> None:
         """Copy the rows written aside into the table. Doing so twice does no harm."""
-        partition = self.layout.partition_by
-        rows = self.store.spark.read.schema(StructType.fromJson(schema)).parquet(folder)
+        column = self.layout.partition_by
+        rows = self.store.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
         self.store.replace_partitions(self.name, rows, self.layout)
-        for emptied in set(named).difference(partition_values(rows, partition)):
-            directory = f"{self.store.path(self.name)}/{partition}={emptied}"
-            rows.drop(partition).limit(0).write.parquet(directory, mode="overwrite")
+        for emptied in set(partitions) - partition_values(rows, column):
+            directory = f"{self.store.path(self.name)}/{column}={emptied}"
+            rows.drop(column).limit(0).write.parquet(directory, mode="overwrite")
         self.store.save_schema(self.name, rows.schema)
-        self._pending_note.write_text("")
+        self._note.write_text("")
+
+    def _working_folder(self) -> AbstractContextManager[str]:
+        return SharedPath.working_folder(self.store.spark, f"{self.store.folder}/_pending")
 
     def _lingers_in_files(self, added: set[str]) -> bool:
-        if not added:
+        if not added or not self.read().inputFiles():
             return False
         files = self.store.spark.read.parquet(self.store.path(self.name), mergeSchema=True)
         return not added.isdisjoint(files.columns)
 
     def _read_note(self) -> dict | None:
-        if not self._pending_note.exists():
+        if not self._note.exists():
             return None
         try:
-            return json.loads(self._pending_note.read_text())
+            return json.loads(self._note.read_text())
         except json.JSONDecodeError:
             # The note was cleared after a swap, or cut short before one began.
             return None
 
 
+def _without(rows: DataFrame, unwanted: Column | None) -> DataFrame:
+    return rows if unwanted is None else rows.where(~unwanted)
+
+
 def _conformed(stored: DataFrame, schema: StructType) -> DataFrame:
     """The stored rows with exactly the given columns, null where they are new."""
     added = [column for column in schema if column.name not in stored.columns]

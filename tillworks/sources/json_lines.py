@@ -39,9 +39,11 @@ def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
     for name in times:
         values[name] = F.when(fields[name].rlike(_TIME), fields[name].try_cast("timestamp_ntz"))
 
+    # The usual line parsed well and ends at its only closing brace, so nothing can follow it.
+    is_plain = fields["_misfit"].isNull() & F.col("line").rlike(r"\A\{[^}]*+\}\z")
     reason = (
         F.when(blank_to_null("line").isNull(), "empty line")
-        .when(~_is_one_object(F.col("line")), "not a complete JSON object")
+        .when(~is_plain & ~_is_one_object(F.col("line")), "not a complete JSON object")
         .when(fields["_misfit"].isNotNull(), "value of the wrong type")
     )
     for name in (key, *times):

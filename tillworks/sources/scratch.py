@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +19,23 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tillworks-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once, cutting its lineage, and read it back from the shared folder."""
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a frame once, cutting its lineage, and read it back from a new shared folder."""
     spark = df.sparkSession
-    path = new_scratch_folder(spark)
+    path = path or new_scratch_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the actions of one block. Lost parts are recomputed from its lineage."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -16,8 +16,9 @@ def stream_web_events(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP)
     """Upsert arriving events. A copy replaces the stored one only if it takes precedence."""
     table = fact_table(store)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        events = web.fct_web_event(Staging.web_events.stage(batch), Staging(raw.relisted()).sessions)
-        table.upsert(events, ["event_id"], prefer=web.latest_copy_first())
+    def apply_batch(events: DataFrame, _: int) -> None:
+        sessions = Staging(raw.relisted()).sessions
+        table.upsert(web.fct_web_event(events, sessions), ["event_id"], web.latest_copy_first())
 
-    return follow(raw, "raw_web_events", store, table.name, apply_batch, pace)
+    stream = Staging.web_events.stage(raw.stream("raw_web_events", pace.files_per_batch))
+    return follow(stream, apply_batch, table, pace)

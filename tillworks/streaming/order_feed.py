@@ -10,8 +10,9 @@ from tillworks.functions.columns import classify
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import keep_one
 from tillworks.plans.ingest import parse_feed
-from tillworks.sources.incremental import IncrementalTable, cached
+from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.raw import RawTables
+from tillworks.sources.scratch import cached
 from tillworks.sources.store import Layout, TableStore
 from tillworks.staging import Staging
 from tillworks.streaming.runner import CATCH_UP, Pace, follow
@@ -34,7 +35,7 @@ def stream_ingest(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> D
     orders = IncrementalTable(store, STAGED_ORDERS, Layout("ordered_at"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with cached(parse_feed(batch, "orders")) as lines:
+        with cached(batch) as lines:
             rejects = lines.where(F.isnotnull("reason")).drop("record")
             numbered = rejects.withColumn("micro_batch", F.lit(number).cast("bigint"))
             store.replace_partitions(REJECTED_LINES, numbered, Layout("micro_batch"))
@@ -43,7 +44,8 @@ def stream_ingest(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> D
             firsts = keep_one(staged, ["order_id"], _FIRST_SENT)
             orders.upsert(firsts, ["order_id"], prefer=_FIRST_SENT)
 
-    return follow(raw, "raw_landing", store, STAGED_ORDERS, apply_batch, pace)
+    stream = parse_feed(raw.stream("raw_landing", pace.files_per_batch), "orders")
+    return follow(stream, apply_batch, orders, pace)
 
 
 def stream_order_matches(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> DataFrame:
@@ -54,13 +56,14 @@ def stream_order_matches(raw: RawTables, store: TableStore, pace: Pace = CATCH_U
     def apply_batch(batch: DataFrame, number: int) -> None:
         arrival = F.lit(number // BATCHES_PER_PARTITION).cast("bigint")
         products = Staging(raw.relisted()).products
-        with cached(_feed_lines(batch)) as lines, cached(_records(lines, products)) as incoming:
+        with cached(batch) as lines, cached(_records(lines, products)) as incoming:
             # The matches go first: until the records are stored too, a replay finds the same work.
             changed = _rematch(incoming, seen.open()).withColumn("arrival", arrival)
             matches.upsert(changed, ["order_id"], delete_where=F.isnull("state"))
             seen.upsert(incoming.withColumn("arrival", arrival), _RECORD, prefer=_FIRST_SENT)
 
-    return follow(raw, "raw_landing", store, ORDER_MATCHES, apply_batch, pace).drop("arrival")
+    stream = _feed_lines(raw.stream("raw_landing", pace.files_per_batch))
+    return follow(stream, apply_batch, matches, pace).drop("arrival")
 
 
 def match_orders(records: DataFrame) -> DataFrame:
@@ -101,13 +104,13 @@ def _rematch(incoming: DataFrame, seen: DataFrame | None) -> DataFrame:
     return affected.join(match_orders(records), "order_id", "left")
 
 
-def _feed_lines(batch: DataFrame) -> DataFrame:
+def _feed_lines(landing: DataFrame) -> DataFrame:
     """The lines of both record types, with the few fields that matching needs."""
     shared = ("line_id", "target", "reason", "record.id as record_id")
-    orders = parse_feed(batch, "orders").selectExpr(
+    orders = parse_feed(landing, "orders").selectExpr(
         *shared, "record.id as order_id", "record.subtotal"
     )
-    items = parse_feed(batch, "items").selectExpr(
+    items = parse_feed(landing, "items").selectExpr(
         *shared, "record.order_id", "record.sku as product_id"
     )
     return orders.unionByName(items, allowMissingColumns=True)

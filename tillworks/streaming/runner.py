@@ -1,4 +1,4 @@
-"""Following a raw table as a stream."""
+"""Running a stream into a table."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillworks.sources.raw import RawTables
-from tillworks.sources.store import TableStore
+from tillworks.sources.incremental import IncrementalTable
 
 
 @dataclass(frozen=True)
@@ -29,22 +28,19 @@ CATCH_UP = Pace()
 
 
 def follow(
-    raw: RawTables,
-    source: str,
-    store: TableStore,
-    table: str,
+    stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    pace: Pace = CATCH_UP,
+    table: IncrementalTable,
+    pace: Pace,
 ) -> DataFrame:
-    """Hand each micro-batch of ``source`` to ``apply_batch``, and return the table that it keeps.
+    """Hand each micro-batch to ``apply_batch``, and return the ``table`` that it keeps current.
 
-    The checkpoint lies in the store, so a stream on the same store resumes where it stopped.
+    The checkpoint lies beside the table, so a stream into the same table resumes where it stopped.
     """
-    stream = raw.stream(source, pace.files_per_batch)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{store.folder}/_checkpoints/{table}")
+        .option("checkpointLocation", f"{table.store.folder}/_checkpoints/{table.name}")
         .trigger(**trigger)
         .start()
     )
@@ -52,6 +48,6 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-    if not store.exists(table):
-        apply_batch(raw.spark.createDataFrame([], stream.schema), 0)
-    return store.read(table)
+    if not table.store.exists(table.name):
+        apply_batch(stream.sparkSession.createDataFrame([], stream.schema), 0)
+    return table.read()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import period_start
 from tillworks.functions.money import in_dollars
 from tillworks.models.sales import store_orders
-from tillworks.sources.incremental import IncrementalTable, cached, partition_values
+from tillworks.sources.incremental import IncrementalTable, partition_values
 from tillworks.sources.raw import RawTables
+from tillworks.sources.scratch import cached
 from tillworks.sources.store import Layout, TableStore
 from tillworks.staging import Staging
 from tillworks.streaming.runner import CATCH_UP, Pace, follow
@@ -37,11 +38,11 @@ def stream_daily_sales(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP)
     """
     sales = IncrementalTable(store, DAILY_SALES, Layout("order_year"))
 
-    def counted_on(dates: list[str]) -> DataFrame:
+    def counted_on(dates: set[str]) -> DataFrame:
         return store.read(COUNTED_ORDERS).where(_is_on(dates))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        with cached(_ledger_rows(batch)) as arrived:
+        with cached(store_orders(batch)) as arrived:
             dates = partition_values(arrived, "order_date")
             if store.exists(COUNTED_ORDERS):
                 arrived = arrived.join(counted_on(dates), "order_id", "left_anti")
@@ -51,20 +52,17 @@ def stream_daily_sales(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP)
         totals = daily_store_sales(counted_on(dates))
         sales.upsert(totals.withColumn("order_year", F.year("order_date")), ["order_date"])
 
-    return follow(raw, "raw_orders", store, DAILY_SALES, apply_batch, pace).drop("order_year")
-
-
-def _ledger_rows(raw_orders: DataFrame) -> DataFrame:
-    return store_orders(Staging.orders.stage(raw_orders)).select(
+    stream = Staging.orders.stage(raw.stream("raw_orders", pace.files_per_batch)).select(
         "order_id",
         "location_id",
         "order_total_cents",
         F.col("ordered_at").alias("order_date"),
         period_start("ordered_at", "month").alias("order_month"),
     )
+    return follow(stream, apply_batch, sales, pace).drop("order_year")
 
 
-def _is_on(dates: list[str]) -> str:
+def _is_on(dates: set[str]) -> str:
     """A filter of constants, which prunes the ledger's months and the row groups within them."""
     if not dates:
         return "false"
