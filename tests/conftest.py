@@ -9,7 +9,7 @@ from tests.support.raw_data import RawFolder
 from tillworks import create_session
 from tillworks.sources.store import TableStore
 
-pytest.register_assert_rewrite("tests.support.compare")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.plans")
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +55,26 @@ def waits(monkeypatch) -> list[float]:
     taken: list[float] = []
     monkeypatch.setattr("tillworks.plans.retry.sleep", taken.append)
     return taken
+
+
+@pytest.fixture
+def break_off(monkeypatch):
+    """Makes a method raise ``OSError`` on some calls, as a storage outage or a stop would.
+
+    With ``after``, the call still does its work first.
+    """
+
+    def install(owner, method: str, times: int = 1, when=lambda *_: True, after: bool = False):
+        original, left = getattr(owner, method), [times]
+
+        def unreliable(*args, **kwargs):
+            if not (left[0] and when(*args)):
+                return original(*args, **kwargs)
+            left[0] -= 1
+            if after:
+                original(*args, **kwargs)
+            raise OSError("made-up outage")
+
+        monkeypatch.setattr(owner, method, unreliable)
+
+    return install

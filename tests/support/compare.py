@@ -37,7 +37,8 @@ def assert_matches_plain_sql(result: DataFrame, name: str, raw_dir: str) -> None
     with duckdb.connect() as connection:
         for table in REQUIRED_TABLES:
             path = Path(raw_dir, f"{table}.parquet")
-            if files := [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]:
+            parts = path.glob("*.parquet") if path.is_dir() else [path]
+            if files := [str(part) for part in parts]:
                 connection.read_parquet(files).create_view(table)
         statement = connection.sql(plain_sql(name))
         types = [str(kind).lower() for kind in statement.types]

@@ -15,8 +15,8 @@ import pyarrow.parquet as pq
 from tests.support.raw_data import RawFolder
 from tillworks.sources.schemas import REQUIRED_TABLES
 
-# The columns that identify a row and so stay as they are, and those that are never null.
-INTACT = {"id", "kind", "entity_id", "warehouse_id", "extracted_at", "line_id", "batch_id", "target"}
+# The columns that identify a row, along with the first, and those that are never null.
+INTACT = {"kind", "warehouse_id", "extracted_at", "batch_id", "target"}
 ALWAYS_FILLED = {"loaded_at", "occurred_at", "started_at", "ordered_at", "order_id"}
 
 # The first of these does not exist on the clocks of the time zone that the tests run in.

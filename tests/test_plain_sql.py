@@ -1,29 +1,59 @@
-"""Every query against its plain SQL, on the sample tables and on a badly damaged copy of them."""
+"""Every query against its plain SQL: on the sample tables, a damaged copy, and empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_plain_sql
 from tests.support.damage import Damage
+from tests.support.plans import assert_scales_out
+from tests.support.raw_data import RawFolder
 from tillworks.queries import by_name
 from tillworks.queries.plain_sql import has_plain_sql
+from tillworks.sources.schemas import REQUIRED_TABLES
 
 QUERIES = by_name()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
 
-@pytest.fixture(scope="module", params=["sample", "damaged"])
+@pytest.fixture(scope="module", params=["sample", "damaged", "empty"])
 def raw_dir(request, spark, data_dir, tmp_path_factory) -> str:
     sample = data_dir / "sf0.01"
     if request.param == "sample":
         return str(sample)
-    return Damage(seed=7).copy(sample, tmp_path_factory.mktemp("damaged"))
+    folder = tmp_path_factory.mktemp(request.param)
+    if request.param == "damaged":
+        return Damage(seed=7).copy(sample, folder)
+    empty = RawFolder(folder)
+    for table in REQUIRED_TABLES:
+        empty.add(table)
+    return empty.dir
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, raw_dir):
+    """The comparison of each selected query. They run side by side, as none fills the cores."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, raw_dir)
+        assert_scales_out(result)
+        assert_matches_plain_sql(result, name, raw_dir)
+
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in STATED if name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_plain_sql(spark, raw_dir, name):
-    assert_matches_plain_sql(QUERIES[name](spark, raw_dir), name, raw_dir)
+def test_query_matches_its_plain_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_open_ended_queries_lack_plain_sql():

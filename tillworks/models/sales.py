@@ -110,7 +110,7 @@ def mart_sales_by_category(orders: DataFrame) -> DataFrame:
 
 def mart_sales_by_location(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Stores ranked by revenue. Orders of unknown stores form one row without id or name."""
-    stores = locations.select(F.col("location_id").alias("store_id"), "location_id", "location_name")
+    stores = locations.selectExpr("location_id as store_id", "location_id", "location_name")
     totals = (
         orders.withColumnRenamed("location_id", "store_id")
         .join(stores, "store_id", "left")

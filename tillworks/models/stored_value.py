@@ -42,7 +42,8 @@ def gift_card_status(stg_gift_cards: DataFrame, ledger: DataFrame, as_of: dateti
     held = F.col("ledger_cents")
     is_due = (F.col("expires_at") < instant(as_of)) & (held > 0)
     write_off = F.when(is_due, -held)
-    status = classify({"expired": is_due | (F.col("expiries") > 0), "redeemed": held == 0}, "active")
+    has_expired = is_due | (F.col("expiries") > 0)
+    status = classify({"expired": has_expired, "redeemed": held == 0}, default="active")
     return rollup_children(stg_gift_cards, ledger, ["gift_card_id"], standing).select(
         "gift_card_id",
         held,

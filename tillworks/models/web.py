@@ -50,7 +50,8 @@ def fct_session(stg_sessions: DataFrame, stg_web_events: DataFrame) -> DataFrame
     milestones = {
         f"has_{name}": F.bool_or(F.col("event_type") == name) for name in BROWSING_MILESTONES
     }
-    activity = summarize(stg_web_events, ["session_id"], {"event_count": F.count("*"), **milestones})
+    measures = {"event_count": F.count("*"), **milestones}
+    activity = summarize(stg_web_events, ["session_id"], measures)
     return stg_sessions.join(activity, "session_id", "left").withColumns(
         {
             "duration_seconds": elapsed("started_at", "ended_at", SECOND),

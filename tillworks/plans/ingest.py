@@ -49,9 +49,9 @@ class AppendError(RuntimeError):
 
 def load_csv(lines: DataFrame, table: str, store: TableStore) -> DataFrame:
     """Replace a raw table by the sound CSV lines, and ``<table>_rejects`` by the others."""
-    judged = _judged(parse_csv_lines(lines, RAW_SCHEMAS[table]))
-    store.replace(f"{table}_rejects", judged.where(F.isnotnull("reason")).drop("record"))
-    return store.replace(table, _accepted(judged))
+    parsed = _parsed_once(parse_csv_lines(lines, RAW_SCHEMAS[table]))
+    store.replace(f"{table}_rejects", parsed.where(F.isnotnull("reason")).drop("record"))
+    return store.replace(table, _accepted(parsed))
 
 
 def append_in_order(store: TableStore, batches: Mapping[str, DataFrame]) -> None:
@@ -79,10 +79,10 @@ def append_order_feed(landing: DataFrame, store: TableStore) -> DataFrame:
     No reader should see an order without its items. A broken line cannot say whose item it was,
     so it holds back all orders of its batch.
     """
-    items = _judged(parse_feed(landing, "items"))
+    items = _parsed_once(parse_feed(landing, "items"))
     spoiled = items.where(F.isnotnull("reason")).select("batch_id").distinct()
     holds = spoiled.withColumn("hold", F.lit(HELD_REASON))
-    orders = _judged(
+    orders = _parsed_once(
         lookup(parse_feed(landing, "orders"), holds, ["batch_id"])
         .withColumn("reason", F.coalesce("reason", "hold"))
         .drop("hold")
@@ -141,19 +141,19 @@ def _add_up(rows: DataFrame, parent: str) -> DataFrame:
     return summarize(rows, [parent], {count: total(count) for count in present})
 
 
-def _judged(parsed: DataFrame) -> DataFrame:
+def _parsed_once(parsed: DataFrame) -> DataFrame:
     """Parse once for all later writes. Only the lines that are set aside keep their text."""
     return materialize(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reason")).select("record.*")
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnull("reason")).select("record.*")
 
 
-def _with_outcome(judged: DataFrame) -> DataFrame:
+def _with_outcome(parsed: DataFrame) -> DataFrame:
     reason = F.col("reason")
     outcome = classify({"appended": reason.isNull(), "held": reason == HELD_REASON}, "rejected")
-    return judged.select(
+    return parsed.select(
         "line_id",
         "batch_id",
         "target",

@@ -116,7 +116,7 @@ def attribution_report(
     warehouse_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Attributed revenue by channel and by time to convert. Also writes ``attributed_checkouts``."""
+    """Attributed revenue by channel and time to convert. Also writes ``attributed_checkouts``."""
     warehouse = Warehouse(spark, raw_dir, settings)
     publish(warehouse, TableStore(spark, warehouse_dir), "attributed_checkouts")
     return marketing.attribution_report(warehouse.attributed_checkouts, settings.attribution_window)

@@ -39,7 +39,8 @@ def revenue_mix_and_profit(spark: SparkSession, raw_dir: str) -> DataFrame:
 def revenue_by_product_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quarterly item revenue, supply cost and gross profit, sliced by the product's type."""
     warehouse, by = Warehouse(spark, raw_dir), ["product_type"]
-    items = metrics.slice_by_entity(warehouse.order_items_mart, warehouse.products, "product_id", by)
+    sold = warehouse.order_items_mart
+    items = metrics.slice_by_entity(sold, warehouse.products, "product_id", by)
     quarters = metrics.order_gross_profit(metrics.item_measures(items, by, "quarter"))
     return quarters.withColumnRenamed(PERIOD, "quarter").drop("food_revenue", "drink_revenue")
 

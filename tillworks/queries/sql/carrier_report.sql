@@ -1,5 +1,6 @@
 select dimension, dimension_value, count(*) as shipments, count(delivered_at) as delivered,
-    count(*) filter (was_late) as late, avg((not was_late)::int) filter (is_delivered) as on_time_rate,
+    count(*) filter (was_late) as late,
+    avg((not was_late)::int) filter (is_delivered) as on_time_rate,
     avg(hours_to_deliver) as avg_hours_to_deliver,
     avg(delivery_attempt_count) as avg_delivery_attempts
 from (

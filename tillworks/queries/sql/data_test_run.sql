@@ -26,7 +26,11 @@ with suite(check_type, errors, warnings) as (
             ],
             ['order_items_match', 'session_ends_after_start', 'cart_quantity_positive']
         ),
-        ('not_null', ['event_session_filled', 'checkout_cart_filled', 'attempt_checkout_filled'], [])
+        (
+            'not_null',
+            ['event_session_filled', 'checkout_cart_filled', 'attempt_checkout_filled'],
+            []
+        )
 ),
 declared as (
     select unnest(errors) as check_name, check_type, 'error' as severity from suite

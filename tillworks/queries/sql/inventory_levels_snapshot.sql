@@ -8,6 +8,7 @@ with changes as (
 )
 select warehouse_id, entity_id as product_id, quantity_on_hand, reorder_point,
     extracted_at as valid_from,
-    lead(extracted_at) over (partition by warehouse_id, entity_id order by extracted_at) as valid_to,
+    lead(extracted_at) over (partition by warehouse_id, entity_id order by extracted_at)
+        as valid_to,
     valid_to is null as is_current
 from changes

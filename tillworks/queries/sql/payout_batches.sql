@@ -13,7 +13,8 @@ weeks as (
     group by 1
 )
 select period_start, period_start + interval 7 day as period_end, capture_count, gross_cents,
-    fee_cents, gross_cents - fee_cents as amount_cents, period_start + interval 9 day as payout_date,
+    fee_cents, gross_cents - fee_cents as amount_cents,
+    period_start + interval 9 day as payout_date,
     if(payout_date < '2025-06-16', 'paid', 'pending') as status
 from weeks
 where gross_cents > fee_cents

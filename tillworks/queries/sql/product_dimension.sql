@@ -10,7 +10,8 @@ with attributes as (
 select product_id, product_name, product_price,
     product_type is not distinct from 'food' as is_food_item,
     product_type is not distinct from 'beverage' as is_drink_item,
-    nullif(p.brand_id, '') as brand_id, spice_level, allergens, vegetarian = 'true' as is_vegetarian,
+    nullif(p.brand_id, '') as brand_id, spice_level, allergens,
+    vegetarian = 'true' as is_vegetarian,
     if(regexp_full_match(energy, '[0-9]{1,18}'), try_cast(energy as bigint), null) as calories,
     valid_from, valid_to, valid_to is null as is_current
 from ${products_snapshot}

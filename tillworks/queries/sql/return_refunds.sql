@@ -1,4 +1,5 @@
-select id as return_id, shipment_id, reason, status, coalesce(len(line_items), 0) as line_item_count,
+select id as return_id, shipment_id, reason, status,
+    coalesce(len(line_items), 0) as line_item_count,
     (select coalesce(sum(l.quantity), 0) from unnest(line_items) u(l))::bigint as total_quantity,
     coalesce(len(inspections), 0) as inspection_count,
     (select count(*) from unnest(inspections) u(i) where i.inspection_result = 'resellable')

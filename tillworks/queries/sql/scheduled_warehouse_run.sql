@@ -1,7 +1,8 @@
 with published(step, table_name, row_count) as (
     select 'snapshot', 'customer_accounts_snapshot', count(*) from ${customer_accounts_snapshot}
     union all select 'snapshot', 'products_snapshot', count(*) from ${products_snapshot}
-    union all select 'snapshot', 'inventory_levels_snapshot', count(*) from ${inventory_levels_snapshot}
+    union all select 'snapshot', 'inventory_levels_snapshot', count(*)
+        from ${inventory_levels_snapshot}
     union all select 'build', 'order_items_mart', count(*) from ${order_items_mart}
     union all select 'build', 'orders_mart', count(*) from ${orders_mart}
     union all select 'build', 'customers_mart', count(*) from ${customers_mart}
@@ -14,7 +15,8 @@ with published(step, table_name, row_count) as (
     union all select 'build', 'customer_address_dedup', count(*) from ${customer_address_dedup}
     union all select 'build', 'customer_dimension', count(*) from ${customer_dimension}
     union all select 'build', 'customer_360', count(*) from ${customer_360}
-    union all select 'build', 'acquisition_channel_value', count(*) from ${acquisition_channel_value}
+    union all select 'build', 'acquisition_channel_value', count(*)
+        from ${acquisition_channel_value}
     union all select 'build', 'retention_cohorts', count(*) from ${retention_cohorts}
     union all select 'build', 'customer_segments', count(*) from raw_customers
     union all select 'build', 'product_dimension', count(*) from ${product_dimension}

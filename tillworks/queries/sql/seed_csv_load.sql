@@ -5,7 +5,8 @@ with split as (
     ) as f
     from raw_landing
     where target = 'customer_addresses'
-        and line <> 'id,customer_id,address_type,line1,city,region,postal_code,country_code,is_default'
+        and line
+            <> 'id,customer_id,address_type,line1,city,region,postal_code,country_code,is_default'
         and regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),){9}')
 )
 select f[1] as id, f[2] as customer_id, f[3] as address_type, f[4] as line1, f[5] as city,

@@ -1,4 +1,5 @@
-select s.id as session_id, nullif(customer_id, '') as customer_id, nullif(device_id, '') as device_id,
+select s.id as session_id, nullif(customer_id, '') as customer_id,
+    nullif(device_id, '') as device_id,
     started_at, referrer_source, is_authenticated,
     date_sub('second', started_at, ended_at) as duration_seconds, count(e.id) as event_count,
     count(*) filter (event_type = 'product_view') > 0 as has_product_view,

@@ -4,7 +4,8 @@ with newest(source_name, newest_at) as (
     union all select 'web_events', max(occurred_at) from raw_web_events
     union all select 'checkouts', max(started_at) from raw_checkouts
     union all select 'customer_accounts', max(updated_at) from raw_extracts where kind = 'account'
-    union all select 'inventory_levels', max(updated_at) from raw_extracts where kind = 'stock_level'
+    union all select 'inventory_levels', max(updated_at) from raw_extracts
+        where kind = 'stock_level'
     union all select 'carts', max(cart.updated_at) from raw_records where kind = 'cart'
     union all
     select 'fulfillment_orders', max(fulfillment.created_at) from raw_records

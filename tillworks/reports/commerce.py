@@ -52,7 +52,7 @@ def with_item_counts(few_orders: DataFrame, stg_order_items: DataFrame) -> DataF
 def with_order_numbers(few_orders: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Add ``customer_order_number`` to some orders, numbering only their customers' histories."""
     buyers = few_orders.select(F.col("customer_id").alias("buyer"))
-    histories = stg_orders.join(buyers, F.col("customer_id").eqNullSafe(F.col("buyer")), "left_semi")
+    histories = stg_orders.join(buyers, F.expr("customer_id <=> buyer"), "left_semi")
     numbered = sales.number_orders(sales.store_orders(histories))
     return few_orders.join(numbered.select("order_id", "customer_order_number"), "order_id")
 

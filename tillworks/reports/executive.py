@@ -110,7 +110,7 @@ def alert_summary(
 def business_health(
     kpis: DataFrame, catalogue_health: DataFrame, payments: DataFrame, campaigns: DataFrame
 ) -> DataFrame:
-    """Grade each business area as Strong, Watch or Attention. An unknown measure needs attention."""
+    """Grade each business area as Strong, Watch or Attention. An unknown measure gets the last."""
     is_captured = F.col("attempt_status") == "captured"
     figures = _beside_kpis(
         kpis,

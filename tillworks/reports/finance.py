@@ -68,12 +68,13 @@ def unsellable_returns(returns: DataFrame) -> DataFrame:
 
 def reconciliation_totals(reconciliation: DataFrame) -> DataFrame:
     """Payouts, how many reconcile, and by how much the others are off in either direction."""
+    is_off = ~F.col("is_reconciled")
     return reconciliation.agg(
         F.count("*").alias("payouts"),
-        F.count_if(~F.col("is_reconciled")).alias("unreconciled_payouts"),
+        F.count_if(is_off).alias("unreconciled_payouts"),
         share("is_reconciled").alias("reconciled_rate"),
         dollar_total("payout_amount").alias("paid_out"),
-        dollar_total(F.abs("discrepancy_amount"), ~F.col("is_reconciled")).alias("open_discrepancy"),
+        dollar_total(F.abs("discrepancy_amount"), is_off).alias("open_discrepancy"),
     )
 
 

@@ -1,7 +1,7 @@
 """Strict parsing of CSV lines under a declared schema.
 
 Spark's CSV reader repairs broken quoting in silence and cannot say why it refused a line. Here
-each line is judged by itself, and a bad one keeps its text and gets a reason.
+each line is checked by itself, and a bad one keeps its text and gets a reason.
 """
 
 from __future__ import annotations

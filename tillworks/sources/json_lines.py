@@ -39,12 +39,14 @@ def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
     for name in times:
         values[name] = F.when(fields[name].rlike(_TIME), fields[name].try_cast("timestamp_ntz"))
 
+    line, is_misfit = F.col("line"), fields["_misfit"].isNotNull()
     # The usual line parsed well and ends at its only closing brace, so nothing can follow it.
-    is_plain = fields["_misfit"].isNull() & F.col("line").rlike(r"\A\{[^}]*+\}\z")
+    is_plain = ~is_misfit & line.rlike(r"\A\{[^}]*+\}\z")
+    is_well_formed = ~is_misfit | F.try_parse_json(line).isNotNull()
     reason = (
-        F.when(blank_to_null("line").isNull(), "empty line")
-        .when(~is_plain & ~_is_one_object(F.col("line")), "not a complete JSON object")
-        .when(fields["_misfit"].isNotNull(), "value of the wrong type")
+        F.when(blank_to_null(line).isNull(), "empty line")
+        .when(~is_plain & ~(is_well_formed & _is_one_object(line)), "not a complete JSON object")
+        .when(is_misfit, "value of the wrong type")
     )
     for name in (key, *times):
         reason = reason.when(values[name].isNull(), f"missing or invalid {name}")

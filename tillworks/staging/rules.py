@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillworks.functions.dates import day_of
@@ -80,8 +79,8 @@ def listed(parent: View, column: str, name: str) -> Source:
     """The plain values in a list of another view, with its key and their position from 1."""
 
     def read(layer: Layer) -> DataFrame:
-        values = parent.of(layer).selectExpr(parent.key, f"posexplode({column}) as (_index, {name})")
-        return values.selectExpr(parent.key, "_index + 1 as position", name)
+        values = parent.of(layer).selectExpr(parent.key, f"posexplode({column})")
+        return values.selectExpr(parent.key, "pos + 1 as position", f"col as {name}")
 
     return Source(read)
 
