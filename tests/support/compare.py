@@ -32,8 +32,13 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_plain_sql(result: DataFrame, name: str, raw_dir: str) -> None:
-    """The same columns, types and rows as the query's plain SQL gives over the same tables."""
+def assert_matches_plain_sql(
+    result: DataFrame, name: str, raw_dir: str, may_have_more: bool = False
+) -> None:
+    """The same columns, types and rows as the query's plain SQL gives over the same tables.
+
+    With ``may_have_more``, further columns are ignored.
+    """
     with duckdb.connect() as connection:
         for table in REQUIRED_TABLES:
             path = Path(raw_dir, f"{table}.parquet")
@@ -45,6 +50,8 @@ def assert_matches_plain_sql(result: DataFrame, name: str, raw_dir: str) -> None
         columns = [(n, SPARK_TYPES.get(kind, kind)) for n, kind in zip(statement.columns, types)]
         expected = in_order(statement.fetchall())
 
+    if may_have_more:
+        result = result.select(*dict(columns))
     assert result.dtypes == columns
     found = rows(result)
     for row, wanted in zip(found, expected):

@@ -32,6 +32,16 @@ def test_a_seed_file_becomes_a_staged_source(spark, raw, tmp_path, capsys):
     assert rows(Warehouse(spark, raw.dir).stg.rewards) == [("007", "Mug", 250, "free_item")]
 
 
+def test_json_files_add_to_a_raw_table(spark, raw, tmp_path, capsys):
+    records = tmp_path / "tags.json"
+    # The second line is cut short on purpose.
+    records.write_text('{"sku": "p1", "tag": "new"}\n{"sku": "p2", "ta\n')
+    for _ in range(2):
+        assert main(["append", "raw_product_tags", str(records), raw.dir]) == 0
+        assert "1 lines rejected" in capsys.readouterr().out
+    assert rows(Warehouse(spark, raw.dir).stg.product_tags) == [("p1", "new")] * 2
+
+
 def test_a_failing_check_fails_a_trial_run_away_from_production(spark, raw, tmp_path):
     raw.add("raw_items", *[{"id": "twice", "order_id": "o1"}] * 2)
     production = tmp_path / "live"

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,8 +30,8 @@ def merge(spark, raw, store):
     raw.add("raw_sessions", {"id": "s1", "customer_id": "c1", "started_at": march(1)})
     raw.add("raw_web_events", event("e1", 1), event("e2", 2), event("e3", 3))
 
-    def run():
-        return loading.web_event_incremental_merge(spark, raw.dir, store.folder, loads=[None])
+    def run(lookback=timedelta(0)):
+        return loading.web_event_incremental_merge(spark, raw.dir, store.folder, [None], lookback)
 
     run()
     return run
@@ -52,11 +53,17 @@ def test_a_merge_takes_only_later_events_and_touches_only_their_dates(raw, store
     assert keyed(merge(), "event_id", "occurred_at") == expected
 
     after = files_by_partition(store.path(FACT_TABLE))
-    assert {day for day in before if before[day] == after[day]} == {"2025-03-02", "2025-03-03"}
+    assert set(before) - set(after) == {"2025-03-01"}
+    assert all(before[day] == after[day] for day in ("2025-03-02", "2025-03-03"))
     merge()
     assert files_by_partition(store.path(FACT_TABLE)) == after
 
 
+def test_a_lookback_takes_events_that_are_slightly_late(raw, merge):
+    raw.add("raw_web_events", event("slightly", 2, 5), event("very", 1, 5))
+    assert set(keyed(merge(timedelta(days=2)), "event_id")) == {"e1", "e2", "e3", "slightly"}
+
+
 def test_a_stopped_merge_loses_and_doubles_nothing(raw, store, merge, break_off):
     raw.add("raw_web_events", event("e1", 4), event("e5", 5))
     break_off(TableStore, "replace_partitions", after=True)

@@ -16,7 +16,13 @@ from tests.support.plans import assert_scales_out, configured, plan_of
 from tests.support.raw_data import at
 from tillworks.operators import summaries
 from tillworks.operators.hierarchy import ancestors
-from tillworks.operators.joins import asof_join, lookup, range_join, rollup_children
+from tillworks.operators.joins import (
+    asof_join,
+    broadcast_if_small,
+    range_join,
+    rollup_children,
+    skew_safe_join,
+)
 from tillworks.operators.quantiles import BAND_BITS, exact_median, exact_quantiles
 from tillworks.operators.ranking import keep_one
 from tillworks.operators.running import floored_balance, sequence_number
@@ -120,7 +126,7 @@ def test_range_join_equals_searching_all_pairs(spark, chance):
     ]
 
 
-def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
+def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(0, 60_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")))
     totals = spark.range(60_000).groupBy((F.col("id") % 50_000).alias("key")).count()
@@ -132,12 +138,21 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with configured(spark, like_a_cluster):
-        plain, split = facts.join(totals, "key", "left"), lookup(facts, totals, ["key"])
+        plain, split = facts.join(totals, "key", "left"), skew_safe_join(facts, totals, ["key"])
         assert in_order(split.collect()) == in_order(plain.collect())
         assert "skew=true" in plan_of(split)
         assert "skew=true" not in plan_of(plain)
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
+    def plan_with(lookup_rows: int) -> str:
+        return plan_of(spark.range(10).join(broadcast_if_small(spark.range(lookup_rows)), "id"))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" in plan_with(100)
+        assert "Broadcast" not in plan_with(10_000_000)
+
+
 def test_keep_one_thins_out_each_key_before_the_shuffle(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4)], "key string, n int")
     kept = keep_one(df, ["key"], [F.desc("n")])

@@ -4,17 +4,19 @@ from collections import Counter
 
 import pytest
 
-from tests.support.compare import keyed, rows
+from tests.support.compare import assert_matches_plain_sql, keyed, rows
 from tillworks import Warehouse
+from tillworks.cli import main
 from tillworks.plans import build, trial
-from tillworks.plans.catalog import ALL_TABLES, BUILD_LAYERS, HISTORIES, TABLES_BY_NAME
-from tillworks.plans.scheduled import STEPS, ScheduledRun
+from tillworks.plans.scheduled import STEPS, TEST_RESULTS, ScheduledRun
 from tillworks.quality.full_suite import NATURAL_KEYS, TOLERATED, declared_checks
 from tillworks.quality.report import HISTORY_TABLE
 from tillworks.quality.vocabulary import VOCABULARY
 from tillworks.queries import quality, runs
+from tillworks.queries.plain_sql import has_plain_sql
 from tillworks.sources.schemas import OPTIONAL_TABLES
 from tillworks.sources.store import TableStore
+from tillworks.tables import ALL_TABLES, BUILD_LAYERS, HISTORIES, TABLES_BY_NAME
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,20 @@ def test_failing_checks_fail_the_run_but_the_tables_stay(finished):
     assert all(run.store.exists(table.name) for table in ALL_TABLES)
 
 
+def test_each_published_table_holds_the_rows_of_its_query(finished):
+    run, _ = finished
+    for name in filter(has_plain_sql, [*TABLES_BY_NAME, TEST_RESULTS]):
+        assert_matches_plain_sql(run.store.read(name), name, run.raw_dir, may_have_more=True)
+
+
+def test_the_command_line_joins_published_tables_with_staged_views(spark, finished, tmp_path):
+    run, _ = finished
+    statement = "select count(*) as n from orders_mart left anti join stg_orders using (order_id)"
+    output = str(tmp_path / "result")
+    assert main(["sql", run.raw_dir, run.store.folder, statement, "--output", output]) == 0
+    assert rows(spark.read.parquet(output)) == [(0,)]
+
+
 def test_a_second_run_gives_the_same_tables_even_if_it_breaks_off(finished, break_off, waits):
     run, _ = finished
     counts, orders = rows(run.row_counts(STEPS)), rows(run.store.read("orders_mart"))

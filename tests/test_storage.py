@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows
 from tests.support.plans import configured, files_by_partition
+from tillworks.scratch import materialize, new_scratch_folder
 from tillworks.sources.incremental import IncrementalTable
-from tillworks.sources.scratch import materialize, new_scratch_folder
 from tillworks.sources.store import Layout, TableStore
 
 BY_DAY = Layout("day")

@@ -1,7 +1,7 @@
 """Tillworks: the data warehouse of a retailer with stores and a web shop, as Spark jobs."""
 
-from tillworks.plans.warehouse import Warehouse
 from tillworks.session import create_session
 from tillworks.settings import Settings
+from tillworks.warehouse import Warehouse
 
 __all__ = ["Settings", "Warehouse", "create_session"]

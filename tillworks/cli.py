@@ -5,20 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import queries
 from tillworks.plans import ingest, trial
 from tillworks.plans.scheduled import STEPS, ScheduledRun
 from tillworks.session import create_session
 from tillworks.settings import Settings
-from tillworks.sources.csv_lines import read_lines
+from tillworks.sources.files import read_lines
 from tillworks.sources.schemas import RAW_SCHEMAS
 from tillworks.sources.store import TableStore
 from tillworks.streaming.runner import Pace
+from tillworks.tables import TABLES_BY_NAME
+from tillworks.warehouse import Warehouse
 
 FLAT_TABLES = [name for name, schema in RAW_SCHEMAS.items() if "<" not in schema]
 
@@ -48,6 +50,22 @@ def _run(args: argparse.Namespace) -> int:
     return 0 if run.run([args.step] if args.step else STEPS).is_success else 1
 
 
+def _check(args: argparse.Namespace) -> int:
+    spark = _session()
+    store = TableStore(spark, args.warehouse_dir)
+    report = ScheduledRun(spark, args.raw_dir, store, Settings(args.as_of)).test_everything()
+    _deliver(report.results.where("status <> 'pass'").orderBy("status", "check_name"), args)
+    return 1 if report.failed else 0
+
+
+def _sql(args: argparse.Namespace) -> int:
+    spark = _session()
+    Warehouse(spark, args.raw_dir).stg.publish()
+    TableStore(spark, args.warehouse_dir).register(TABLES_BY_NAME)
+    _deliver(spark.sql(args.statement), args)
+    return 0
+
+
 def _query(args: argparse.Namespace) -> int:
     query = queries.by_name()[args.name]
     options = {
@@ -59,10 +77,7 @@ def _query(args: argparse.Namespace) -> int:
     }
     accepted = inspect.signature(query).parameters
     result = query(_session(), args.raw_dir, **{k: v for k, v in options.items() if k in accepted})
-    if args.output:
-        result.write.format(args.format).option("header", True).save(args.output)
-    else:
-        result.show(args.show, truncate=40)
+    _deliver(result, args)
     return 0
 
 
@@ -75,6 +90,21 @@ def _seed(args: argparse.Namespace) -> int:
     return 0
 
 
+def _append(args: argparse.Namespace) -> int:
+    spark = _session()
+    store = TableStore(spark, args.raw_dir)
+    rejected = ingest.append_json(read_lines(spark, args.files), args.table, store)
+    print(f"{args.table}: {rejected.count()} lines rejected")
+    return 0
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.format(args.format).option("header", True).save(args.output)
+    else:
+        result.show(args.show, truncate=48)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or create_session()
 
@@ -89,36 +119,44 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.combine(datetime.now(UTC).date(), time()),
         help="the date at which recency and expiry are measured (default: today, UTC)",
     )
-
-    commands.add_parser("list", help="list the queries and jobs").set_defaults(command=_list)
-
-    run = commands.add_parser("run", parents=[dated], help="snapshot, build and test")
-    run.add_argument("raw_dir")
-    run.add_argument("warehouse_dir")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--output", help="write the result to this new folder instead of showing it")
+    shown.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"))
+    shown.add_argument("--show", type=int, default=20, metavar="ROWS")
+    placed = argparse.ArgumentParser(add_help=False)
+    placed.add_argument("raw_dir")
+    placed.add_argument("warehouse_dir")
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("table", choices=FLAT_TABLES, metavar="table")
+    loaded.add_argument("files", help="a file, folder or pattern")
+    loaded.add_argument("raw_dir")
+
+    def command(name: str, handler: Callable, summary: str, *parents) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, parents=parents)
+        subparser.set_defaults(command=handler)
+        return subparser
+
+    run = command("run", _run, "take the snapshots, build all tables and test", placed, dated)
     run.add_argument("--step", choices=STEPS, help="run only this step")
     run.add_argument(
         "--target",
         default=trial.PRODUCTION,
-        help="any other than prod caps the sources and writes to WAREHOUSE_DIR_<target>",
+        help="any other than prod caps the sources and writes to <warehouse_dir>_<target>",
     )
-    run.set_defaults(command=_run)
+    command("check", _check, "run the full suite of checks", placed, dated, shown)
+    sql = command("sql", _sql, "run Spark SQL on staged views and built tables", placed, shown)
+    sql.add_argument("statement")
 
-    query = commands.add_parser("query", parents=[dated], help="run one query, job or stream")
+    command("list", _list, "list the named queries, jobs and streams")
+    query = command("query", _query, "run one of them", dated, shown)
     query.add_argument("name", choices=queries.by_name(), metavar="name")
     query.add_argument("raw_dir")
     query.add_argument("--warehouse-dir", help="where a job keeps its tables between runs")
-    query.add_argument("--output", help="write the result to this new folder instead of showing it")
-    query.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"))
-    query.add_argument("--show", type=int, default=20, metavar="ROWS")
     query.add_argument("--interval", help="keep a stream running, such as every '1 minute'")
     query.add_argument("--files-per-batch", type=int, help="the size of a stream's micro-batches")
     query.add_argument("--customer-id", help="the customer to drill down on")
     query.add_argument("--region", help="the region of the inventory report")
-    query.set_defaults(command=_query)
 
-    seed = commands.add_parser("seed", help="replace a flat raw table by CSV files")
-    seed.add_argument("table", choices=FLAT_TABLES, metavar="table")
-    seed.add_argument("files", help="a file, folder or pattern")
-    seed.add_argument("raw_dir")
-    seed.set_defaults(command=_seed)
+    command("seed", _seed, "replace a flat raw table by CSV files", loaded)
+    command("append", _append, "append files of JSON lines to a flat raw table", loaded)
     return parser

@@ -7,8 +7,9 @@ list counts as empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworks.functions.columns import ColumnOrName, or_zero
 
@@ -58,3 +59,8 @@ def line_counts(lines: str) -> dict[str, Column]:
 def first_event_at(log: str, event_type: str) -> Column:
     """The earliest time of one type of event in a log that may repeat and be out of order."""
     return F.array_min(list_where(f"{log}.occurred_at", f"{log}.event_type", event_type))
+
+
+def without_lists(df: DataFrame) -> DataFrame:
+    """A frame without its child lists."""
+    return df.drop(*(column.name for column in df.schema if isinstance(column.dataType, ArrayType)))

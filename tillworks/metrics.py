@@ -17,7 +17,7 @@ from tillworks.functions.dates import GRAINS, period_start
 from tillworks.functions.money import in_dollars, safe_ratio
 from tillworks.operators.quantiles import exact_median
 from tillworks.operators.summaries import summarize, union_all
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 PERIOD = "period_start"
 LARGE_ORDER_CENTS = 2000

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.lists import list_size, list_sum, list_where
+from tillworks.functions.lists import list_size, list_sum, list_where, without_lists
 from tillworks.functions.money import in_dollars, safe_ratio, with_dollars
 from tillworks.functions.text import blank_to_null, whole_number
-from tillworks.operators.joins import rollup_children
-from tillworks.staging.rules import flat
+from tillworks.operators.joins import broadcast_if_small, rollup_children
 
 
 def products(stg_products: DataFrame) -> DataFrame:
     """Today's products, each with the cost of the supplies that one unit uses up."""
     costed = stg_products.withColumn("supply_cost_cents", list_sum("supplies.cost"))
-    return with_dollars(flat(costed))
+    return with_dollars(without_lists(costed))
 
 
 def supplies(stg_supplies: DataFrame) -> DataFrame:
@@ -94,7 +93,8 @@ def category_tree_sales(
     totalled per product before they climb, and a product counts once in a subtree.
     """
     subtrees = ancestry.groupBy("ancestor_id").agg(F.count("*").alias("subtree_categories"))
-    members = bridge.join(ancestry, "category_id").select("ancestor_id", "product_id").distinct()
+    listed_under = bridge.join(broadcast_if_small(ancestry), "category_id")
+    members = listed_under.select("ancestor_id", "product_id").distinct()
     prices = products.select("product_id", "product_price_cents")
     sold = rollup_children(prices, items, ["product_id"], {"units": F.count("*")})
     totals = {

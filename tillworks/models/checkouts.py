@@ -14,11 +14,11 @@ from tillworks.functions.lists import (
     line_counts,
     list_size,
     list_total,
+    without_lists,
 )
 from tillworks.functions.money import apply_rate, in_dollars, safe_ratio
-from tillworks.operators.joins import rollup_children
+from tillworks.operators.joins import broadcast_if_small, rollup_children
 from tillworks.operators.summaries import summarize
-from tillworks.staging.rules import flat
 
 # What a promotion that waives shipping grants when shipping was free anyway.
 FREE_SHIPPING_FALLBACK_CENTS = 300
@@ -43,7 +43,7 @@ def fct_checkout(stg_checkouts: DataFrame) -> DataFrame:
         }
     )
     order_total = F.col("items_subtotal_cents") + F.col("shipping_cost_cents")
-    return flat(checkouts).withColumn("order_total_cents", order_total)
+    return without_lists(checkouts).withColumn("order_total_cents", order_total)
 
 
 def with_tax(checkouts: DataFrame, stg_tax_rates: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def with_tax(checkouts: DataFrame, stg_tax_rates: DataFrame) -> DataFrame:
         F.col("tax_rate").try_cast("decimal(16,4)").alias("tax_rate"),
     )
     tax = or_zero(apply_rate("items_subtotal_cents", F.col("tax_rate")))
-    return checkouts.join(rates, "shipping_region", "left").withColumn("tax_amount_cents", tax)
+    rated = checkouts.join(broadcast_if_small(rates), "shipping_region", "left")
+    return rated.withColumn("tax_amount_cents", tax)
 
 
 def fct_checkout_tax(fct_checkout: DataFrame, stg_tax_rates: DataFrame) -> DataFrame:
@@ -113,12 +114,12 @@ def fct_coupon_redemption(
 ) -> DataFrame:
     """Each redemption, doubles included, with its coupon's code and promotion where found."""
     promotions = stg_promotions.withColumn("named_promotion_id", F.col("promotion_id"))
-    offers = (
-        stg_coupons.withColumnRenamed("promotion_id", "named_promotion_id")
-        .join(promotions, "named_promotion_id", "left")
+    coupons = stg_coupons.withColumnRenamed("promotion_id", "named_promotion_id")
+    return (
+        stg_coupon_redemptions.join(broadcast_if_small(coupons), "coupon_id", "left")
+        .join(broadcast_if_small(promotions), "named_promotion_id", "left")
         .drop("named_promotion_id")
     )
-    return stg_coupon_redemptions.join(offers, "coupon_id", "left")
 
 
 def promotion_discount(redemptions: DataFrame, fct_checkout: DataFrame) -> DataFrame:

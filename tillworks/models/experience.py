@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_false
 from tillworks.functions.dates import HOUR, elapsed
-from tillworks.functions.lists import list_count, list_size
+from tillworks.functions.lists import list_count, list_size, without_lists
 from tillworks.functions.money import safe_ratio
 from tillworks.functions.text import blank_to_null
-from tillworks.staging.rules import flat
+from tillworks.operators.joins import broadcast_if_small
 
 LOWEST_POSITIVE_RATING = 4
 HIGHEST_NEGATIVE_RATING = 2
@@ -30,7 +30,7 @@ def fct_review(stg_reviews: DataFrame) -> DataFrame:
             "has_response": responses > 0,
         }
     )
-    return flat(reviews)
+    return without_lists(reviews)
 
 
 def mart_reviews(fct_review: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,12 +66,12 @@ def fct_support_ticket(stg_support_tickets: DataFrame) -> DataFrame:
             "is_resolved": F.col("status").isin("resolved", "closed"),
         }
     )
-    return flat(tickets)
+    return without_lists(tickets)
 
 
 def mart_support(fct_support_ticket: DataFrame, stg_support_agents: DataFrame) -> DataFrame:
     """Each ticket with its agent's name and team."""
-    staffed = fct_support_ticket.join(stg_support_agents, "agent_id", "left")
+    staffed = fct_support_ticket.join(broadcast_if_small(stg_support_agents), "agent_id", "left")
     return staffed.withColumn("was_reopened", F.col("reopen_count") > 0)
 
 

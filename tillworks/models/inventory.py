@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import hour_of
-from tillworks.operators.joins import lookup, rollup_children
+from tillworks.operators.joins import broadcast_if_small, rollup_children, skew_safe_join
 from tillworks.operators.running import floored_balance
 
 POSITION = ("warehouse_id", "product_id")
@@ -34,12 +34,17 @@ def fct_inventory_position(levels: DataFrame, stg_stock_reservations: DataFrame)
     )
 
 
+def with_warehouse(rows: DataFrame, stg_warehouses: DataFrame) -> DataFrame:
+    """Add the name and region of each row's warehouse, null where it is unknown."""
+    return rows.join(broadcast_if_small(stg_warehouses), "warehouse_id", "left")
+
+
 def mart_inventory_health(
     positions: DataFrame, products: DataFrame, stg_warehouses: DataFrame
 ) -> DataFrame:
     """Stock positions with the product's name and the warehouse's name and region."""
     names = products.select("product_id", "product_name")
-    return positions.join(names, "product_id", "left").join(stg_warehouses, "warehouse_id", "left")
+    return with_warehouse(positions.join(names, "product_id", "left"), stg_warehouses)
 
 
 def stock_balance(stg_inventory_transactions: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def fct_purchase_order_item(
         F.count_if(F.col("condition") != "good").alias("issues"),
     )
     ordered, received = F.col("quantity_ordered"), or_zero("received")
-    return lookup(stg_purchase_order_items, receipts, ordered_product).select(
+    return skew_safe_join(stg_purchase_order_items, receipts, ordered_product).select(
         "purchase_order_item_id",
         *ordered_product,
         ordered,

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import HOUR, MINUTE, elapsed
-from tillworks.functions.lists import first_event_at, line_counts, list_count, list_size
-from tillworks.staging.rules import flat
+from tillworks.functions.lists import (
+    first_event_at,
+    line_counts,
+    list_count,
+    list_size,
+    without_lists,
+)
+from tillworks.models.inventory import with_warehouse
+from tillworks.operators.joins import broadcast_if_small
 
 WAREHOUSE_STEPS = ("picking_started", "picking_completed", "packing_started", "packing_completed")
 
@@ -23,12 +30,12 @@ def fct_fulfillment_order(stg_fulfillment_orders: DataFrame) -> DataFrame:
             "is_cancelled": F.col("status") == "cancelled",
         }
     )
-    return flat(orders)
+    return without_lists(orders)
 
 
 def mart_fulfillment_performance(fulfillments: DataFrame, stg_warehouses: DataFrame) -> DataFrame:
     """Each fulfilment order with its warehouse and its picking and packing time."""
-    return fulfillments.join(stg_warehouses, "warehouse_id", "left").withColumns(
+    return with_warehouse(fulfillments, stg_warehouses).withColumns(
         {
             "picking_minutes": elapsed("picking_started_at", "picking_completed_at", MINUTE),
             "packing_minutes": elapsed("packing_started_at", "packing_completed_at", MINUTE),
@@ -46,7 +53,7 @@ def fct_shipment(stg_shipments: DataFrame) -> DataFrame:
         }
     )
     delivered_at = F.col("delivered_at")
-    return flat(shipments).withColumns(
+    return without_lists(shipments).withColumns(
         {
             "is_delivered": delivered_at.isNotNull(),
             "hours_to_deliver": elapsed("shipped_at", delivered_at, HOUR),
@@ -57,7 +64,7 @@ def fct_shipment(stg_shipments: DataFrame) -> DataFrame:
 
 def mart_shipping_delivery(fct_shipment: DataFrame, stg_carriers: DataFrame) -> DataFrame:
     """Each shipment with its carrier's name."""
-    return fct_shipment.join(stg_carriers, "carrier_id", "left")
+    return fct_shipment.join(broadcast_if_small(stg_carriers), "carrier_id", "left")
 
 
 def fct_return(stg_returns: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def fct_return(stg_returns: DataFrame) -> DataFrame:
             "is_refunded": F.col("refund_status") == "completed",
         }
     )
-    return flat(returns)
+    return without_lists(returns)
 
 
 def mart_refunds_returns(fct_return: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_false, or_zero
+from tillworks.operators.joins import broadcast_if_small
 from tillworks.operators.ranking import keep_one
 from tillworks.operators.summaries import summarize
 
@@ -84,4 +85,4 @@ def mart_model_performance(
 
 
 def _of(package: str, stg_models: DataFrame) -> DataFrame:
-    return stg_models.where(F.col("package_name") == package)
+    return broadcast_if_small(stg_models.where(F.col("package_name") == package))

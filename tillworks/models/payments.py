@@ -19,7 +19,7 @@ from tillworks.functions.money import (
     with_dollars,
 )
 from tillworks.functions.text import surrogate_key
-from tillworks.operators.joins import lookup, range_join, rollup_children
+from tillworks.operators.joins import range_join, rollup_children, skew_safe_join
 from tillworks.operators.summaries import attach_scalars, union_tagged
 from tillworks.settings import FeeSchedule
 
@@ -66,7 +66,7 @@ def mart_payments(fct_payment: DataFrame, stg_payment_methods: DataFrame) -> Dat
     )
     status = F.col("attempt_status")
     return (
-        lookup(fct_payment, methods, ["payment_method_id"])
+        skew_safe_join(fct_payment, methods, ["payment_method_id"])
         .withColumns({"is_successful": status == "captured", "is_declined": status == "declined"})
         .transform(with_dollars)
     )

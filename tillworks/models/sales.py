@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import classify
 from tillworks.functions.dates import period_start
 from tillworks.functions.money import in_dollars, safe_ratio, with_dollars
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import broadcast_if_small, skew_safe_join
 from tillworks.operators.ranking import with_rank
 from tillworks.operators.running import sequence_number
 
@@ -39,7 +39,8 @@ def order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
         "is_drink_item",
         "supply_cost_cents",
     )
-    return with_dollars(lookup(items, placed, ["order_id"]).join(catalogue, "product_id", "left"))
+    dated = skew_safe_join(items, placed, ["order_id"])
+    return with_dollars(dated.join(catalogue, "product_id", "left"))
 
 
 def orders(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def mart_sales_by_location(orders: DataFrame, locations: DataFrame) -> DataFrame
     stores = locations.selectExpr("location_id as store_id", "location_id", "location_name")
     totals = (
         orders.withColumnRenamed("location_id", "store_id")
-        .join(stores, "store_id", "left")
+        .join(broadcast_if_small(stores), "store_id", "left")
         .groupBy("location_id", "location_name")
         .agg(F.count("*").alias("order_count"), F.sum("order_total_cents").alias("revenue_cents"))
         .transform(in_dollars)

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_false, or_zero
 from tillworks.functions.dates import SECOND, day_of, elapsed
-from tillworks.functions.lists import line_amounts, list_count, list_size, list_total, list_where
+from tillworks.functions.lists import (
+    line_amounts,
+    list_count,
+    list_size,
+    list_total,
+    list_where,
+    without_lists,
+)
 from tillworks.functions.money import in_dollars, with_dollars
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import skew_safe_join
 from tillworks.operators.ranking import keep_one
 from tillworks.operators.summaries import summarize
-from tillworks.staging.rules import flat
 
 # Of the copies of an event, the greatest in these columns wins. Listing all of them makes the
 # choice the same however the copies arrive.
@@ -96,8 +102,8 @@ def mart_session_funnel(
         )
     )
     devices = summarize(stg_customer_devices, ["device_id"], {"device_type": F.max("device_type")})
-    reached = lookup(fct_session.join(purchases, "session_id", "left"), devices, ["device_id"])
-    return reached.fillna(
+    reached = fct_session.join(purchases, "session_id", "left")
+    return skew_safe_join(reached, devices, ["device_id"]).fillna(
         {"device_type": "unknown", "has_cart": False, "has_checkout": False, "is_paid": False}
     )
 
@@ -141,4 +147,4 @@ def fct_cart(stg_carts: DataFrame) -> DataFrame:
             "is_abandoned": F.col("status") == "abandoned",
         }
     )
-    return with_dollars(flat(carts))
+    return with_dollars(without_lists(carts))

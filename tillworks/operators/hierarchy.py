@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 
 def ancestors(nodes: DataFrame, key: str, parent: str, name: str) -> DataFrame:

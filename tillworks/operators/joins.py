@@ -1,7 +1,7 @@
 """Joins that Spark lacks, or plans badly when a key is hot.
 
-None of them carries a broadcast hint. Spark broadcasts a side when its size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+Tables that grow with the business never get a broadcast hint. Spark decides by their size, and
+adaptive execution splits the hot keys of the joins that it shuffles.
 """
 
 from __future__ import annotations
@@ -17,8 +17,22 @@ from tillworks.functions.dates import day_of, hour_of
 from tillworks.operators.running import fill_forward
 from tillworks.operators.summaries import summarize
 
+SMALL_LOOKUP_BYTES = 4 * 1024 * 1024
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup source for broadcast, unless its stored size says that it has outgrown that.
+
+    Its few keys would make a shuffle lopsided, so this holds even where a cluster has switched
+    automatic broadcasts off. A larger frame is joined like any other table.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if size <= SMALL_LOOKUP_BYTES else lookup
+
+
+def skew_safe_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that was just aggregated or deduplicated by ``keys``.
 
     Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
@@ -93,7 +107,7 @@ def range_join(
     )
     return (
         points.withColumn("_bucket", bucket(time))
-        .join(listed, "_bucket")
+        .join(broadcast_if_small(listed), "_bucket")
         .where((F.col(start) <= F.col(time)) & (F.col(time) < F.col(end)))
         .drop("_bucket")
     )

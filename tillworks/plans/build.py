@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tillworks.concurrency import concurrently
-from tillworks.plans.catalog import BUILD_LAYERS, TABLES_BY_NAME
-from tillworks.plans.warehouse import Warehouse
 from tillworks.quality.full_suite import key_checks
 from tillworks.quality.report import quality_report
 from tillworks.sources.store import TableStore
+from tillworks.tables import BUILD_LAYERS, TABLES_BY_NAME
+from tillworks.warehouse import Warehouse
 
 
 class BrokenKeyError(RuntimeError):

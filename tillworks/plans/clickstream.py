@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import classify
 from tillworks.functions.dates import instant
-from tillworks.plans.catalog import CLICKSTREAM_LAYOUT
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.store import TableStore
+from tillworks.tables import CLICKSTREAM_LAYOUT
 
 FACT_TABLE = "fct_web_event"
 REPAIRS_TABLE = "web_event_repairs"
@@ -45,18 +45,21 @@ def loaded_before(stg_web_events: DataFrame, cutoff: datetime | None) -> DataFra
 
 
 def incremental_merge(
-    table: IncrementalTable, events: DataFrame, to_rows: Callable[[DataFrame], DataFrame]
+    table: IncrementalTable,
+    events: DataFrame,
+    to_rows: Callable[[DataFrame], DataFrame],
+    lookback: timedelta = timedelta(0),
 ) -> None:
-    """Upsert the events that occurred after the newest one in the table.
+    """Upsert the events that occurred after the newest one in the table, less ``lookback``.
 
     The mark goes into the source's scan as a constant, so older row groups are skipped. It is
-    strict: late and equal-time events never load this way, and ``backfill`` fetches them.
+    strict: events delayed beyond the lookback never load this way, and ``backfill`` fetches them.
     ``to_rows`` makes one row per event, and its columns become the table's.
     """
     stored = table.open()
     mark = None if stored is None else stored.agg(F.max("occurred_at")).first()[0]
     if mark is not None:
-        events = events.where(F.col("occurred_at") > instant(mark))
+        events = events.where(F.col("occurred_at") > instant(mark - lookback))
     table.upsert(to_rows(events), ["event_id"])
 
 

@@ -13,14 +13,14 @@ from tillworks.functions.aggregates import total
 from tillworks.functions.columns import classify
 from tillworks.functions.dates import hour_of
 from tillworks.models.web import paid_checkouts
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import skew_safe_join
 from tillworks.operators.summaries import count_rows, summarize, union_all
 from tillworks.plans.retry import with_retries
+from tillworks.scratch import materialize
 from tillworks.sources.csv_lines import parse_csv_lines
 from tillworks.sources.json_lines import parse_json_lines
 from tillworks.sources.raw import RawTables
 from tillworks.sources.schemas import RAW_SCHEMAS
-from tillworks.sources.scratch import materialize
 from tillworks.sources.store import TableStore
 from tillworks.staging import Staging
 
@@ -50,10 +50,20 @@ class AppendError(RuntimeError):
 def load_csv(lines: DataFrame, table: str, store: TableStore) -> DataFrame:
     """Replace a raw table by the sound CSV lines, and ``<table>_rejects`` by the others."""
     parsed = _parsed_once(parse_csv_lines(lines, RAW_SCHEMAS[table]))
-    store.replace(f"{table}_rejects", parsed.where(F.isnotnull("reason")).drop("record"))
+    store.replace(f"{table}_rejects", _rejected(parsed))
     return store.replace(table, _accepted(parsed))
 
 
+def append_json(lines: DataFrame, table: str, store: TableStore) -> DataFrame:
+    """Append the valid JSON lines to a raw table and the others to ``<table>_rejects``.
+
+    Returns those rejects.
+    """
+    parsed = _parsed_once(parse_json_lines(lines, RAW_SCHEMAS[table]))
+    append_in_order(store, {table: _accepted(parsed), f"{table}_rejects": _rejected(parsed)})
+    return _rejected(parsed)
+
+
 def append_in_order(store: TableStore, batches: Mapping[str, DataFrame]) -> None:
     """Append to several tables in turn, each up to three times. A failure stops the later ones."""
     appended: list[str] = []
@@ -83,7 +93,7 @@ def append_order_feed(landing: DataFrame, store: TableStore) -> DataFrame:
     spoiled = items.where(F.isnotnull("reason")).select("batch_id").distinct()
     holds = spoiled.withColumn("hold", F.lit(HELD_REASON))
     orders = _parsed_once(
-        lookup(parse_feed(landing, "orders"), holds, ["batch_id"])
+        skew_safe_join(parse_feed(landing, "orders"), holds, ["batch_id"])
         .withColumn("reason", F.coalesce("reason", "hold"))
         .drop("hold")
     )
@@ -150,6 +160,10 @@ def _accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reason")).select("record.*")
 
 
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("reason")).drop("record")
+
+
 def _with_outcome(parsed: DataFrame) -> DataFrame:
     reason = F.col("reason")
     outcome = classify({"appended": reason.isNull(), "held": reason == HELD_REASON}, "rejected")

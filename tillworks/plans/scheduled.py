@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.summaries import count_rows, union_tagged
 from tillworks.plans.build import build_all
-from tillworks.plans.catalog import BUILT_TABLES, HISTORIES
 from tillworks.plans.retry import with_retries
 from tillworks.plans.snapshots import take_snapshots, use_histories
-from tillworks.plans.warehouse import Warehouse
+from tillworks.quality.checks import Check
+from tillworks.quality.full_suite import declared_checks
 from tillworks.quality.report import QualityReport, quality_report
 from tillworks.quality.routine import ROUTINE_CHECKS
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.store import TableStore
+from tillworks.tables import ALL_TABLES, BUILT_TABLES, HISTORIES
+from tillworks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -96,12 +98,19 @@ class ScheduledRun:
         """Run the routine checks, publish their results and add them to the history of results."""
         checked = {check.table for check in ROUTINE_CHECKS}
         warehouse = self.published([t.name for t in BUILT_TABLES if t.name in checked])
-        is_sampled = self.row_cap is not None
-        report = quality_report(self.spark, warehouse.table, ROUTINE_CHECKS, is_sampled)
+        report = self._check(warehouse, ROUTINE_CHECKS)
         self.store.replace(TEST_RESULTS, report.results)
-        report.record(self.store)
         return report
 
+    def test_everything(self) -> QualityReport:
+        """Run and record the full suite of checks, building the tables first if any is missing."""
+        names = [table.name for table in ALL_TABLES]
+        if not all(map(self.store.exists, names)):
+            self.snapshot()
+            self.build()
+        warehouse = self.published(names)
+        return self._check(warehouse, declared_checks(warehouse))
+
     def published(self, names: Sequence[str]) -> Warehouse:
         """A warehouse that reads these tables from the store, as far as they were built."""
         warehouse = self._warehouse()
@@ -131,6 +140,12 @@ class ScheduledRun:
                 return Outcome(completed, failed_step=step, failed_checks=report.failed)
         return Outcome(completed)
 
+    def _check(self, warehouse: Warehouse, checks: Sequence[Check]) -> QualityReport:
+        is_sampled = self.row_cap is not None
+        report = quality_report(self.spark, warehouse.table, checks, is_sampled)
+        report.record(self.store)
+        return report
+
     def _warehouse(self) -> Warehouse:
         """A new one for each attempt, so that none holds on to files that have been replaced."""
         return Warehouse(self.spark, self.raw_dir, self.settings, self.row_cap)

@@ -16,9 +16,9 @@ from tillworks.concurrency import concurrently
 from tillworks.functions.dates import instant
 from tillworks.models import histories
 from tillworks.operators.history import EXTRACTED_AT
-from tillworks.plans.warehouse import Warehouse
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.store import Layout, TableStore
+from tillworks.warehouse import Warehouse
 
 # History: the staged view with its extracts, and the rule that merges them.
 SNAPSHOTS = {

@@ -7,14 +7,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.lists import without_lists
 from tillworks.operators.summaries import count_rows
-from tillworks.plans.warehouse import Warehouse
 from tillworks.quality import routine
 from tillworks.quality.checks import Relationship
 from tillworks.quality.report import quality_report
 from tillworks.sources.files import SharedPath
 from tillworks.sources.store import TableStore
-from tillworks.staging.rules import flat
+from tillworks.warehouse import Warehouse
 
 PRODUCTION = "prod"
 TRIAL_ROW_CAP = 1000
@@ -54,7 +54,8 @@ def trial_store(
 
 def run_trial(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Store the main staged views, and check the stored copies. Every failing row counts."""
-    staged = store.replace_all(**{name: flat(warehouse.table(name)) for name in TRIAL_VIEWS})
+    views = {name: without_lists(warehouse.table(name)) for name in TRIAL_VIEWS}
+    staged = store.replace_all(**views)
     is_sampled = warehouse.raw.row_cap is not None
     report = quality_report(warehouse.spark, staged.get, TRIAL_CHECKS, is_sampled, by_row=True)
     sizes = count_rows(staged, "table_name", "rows_checked")

@@ -13,8 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from tillworks.plans.catalog import ALL_TABLES
-from tillworks.plans.warehouse import Warehouse
 from tillworks.quality.checks import (
     ERROR,
     WARN,
@@ -29,6 +27,8 @@ from tillworks.quality.checks import (
 from tillworks.quality.vocabulary import VOCABULARY
 from tillworks.staging.rules import View
 from tillworks.staging.views import VIEW_PREFIX
+from tillworks.tables import ALL_TABLES, TABLES_BY_NAME
+from tillworks.warehouse import Warehouse
 
 # Columns that point at an entity under another name than that of its key.
 ALIASES = {"parent_category_id": "category_id", "purchased_by_customer_id": "customer_id"}
@@ -88,22 +88,42 @@ RANGES = (
     ("stg_reviews", "rating", 1, 5),
     ("stg_tax_rates", "tax_rate", 0, 0.15),
     ("stg_inventory_levels", "quantity_on_hand", 0, None),
-    ("date_dimension", "quarter_number", 1, 4),
-    ("date_dimension", "month_number", 1, 12),
-    ("date_dimension", "day_of_week_number", 1, 7),
+    ("inventory_position", "available_quantity", 0, None),
+    ("purchase_line_fill", "fill_rate", 0, 1),
     ("product_ratings", "average_rating", 1, 5),
     ("last_touch_attribution", "hours_to_convert", 0, None),
-    ("checkout_tax", "tax_amount_cents", 0, None),
+    ("transaction_fees", "fee_cents", 0, None),
     ("retention_cohorts", "retention_rate", 0, 1),
     ("executive_kpis", "checkout_conversion_rate", 0, 1),
 )
 
+# Columns besides keys and references that are always filled.
+REQUIRED_COLUMNS = (
+    ("stg_coupons", "code"),
+    ("stg_web_events", "occurred_at"),
+    ("date_dimension", "date_id"),
+    ("product_dimension", "product_name"),
+    ("gift_card_balances", "current_balance_cents"),
+    ("store_sales_build", "order_count"),
+    ("store_sales_build", "revenue"),
+)
+
+# Views whose rows may name a product that has since left the catalogue.
+OUTLIVE_PRODUCTS = (
+    "stg_cart_items",
+    "stg_checkout_items",
+    "stg_fulfillment_items",
+    "stg_shipment_items",
+    "stg_return_items",
+    "stg_inventory_transactions",
+    "stg_product_extracts",
+)
+
 # Defects that the business knows of and lives with.
 TOLERATED = {
     "orders_mart.items_match",
     "payout_reconciliation.reconciles",
     "stg_cart_items.quantity_positive",
-    "stg_cart_items.product_id.known",
     "stg_coupon_redemptions.key.unique",
     "stg_customer_accounts.customer_id.known",
     "stg_order_status_history.order_id.known",
@@ -114,6 +134,15 @@ TOLERATED = {
     "stg_review_votes.key.unique",
     "stg_sessions.ends_after_start",
     "stg_web_events.session_id.known",
+    *(f"{view}.product_id.known" for view in OUTLIVE_PRODUCTS),
+}
+
+# References that a view takes over from another column or view in which they are optional.
+INHERITED_OPTIONAL = {
+    "stg_coupon_redemptions": "customer_id",
+    "stg_customer_acquisition": "campaign_id",
+    "stg_product_brands": "brand_id",
+    "stg_web_events": "product_id",
 }
 
 
@@ -134,8 +163,9 @@ def declared_checks(warehouse: Warehouse) -> list[Check]:
     checks += [
         AcceptedValues(f"{table}.{column}.accepted", table, column, words)
         for (table, column), words in VOCABULARY.items()
-        if table in views
+        if table in views or table in TABLES_BY_NAME
     ]
+    checks += [_filled(table, column) for table, column in REQUIRED_COLUMNS]
     checks += [
         Rule(f"{table}.{name}", table, condition, severity=_severity(f"{table}.{name}"))
         for table, name, condition in BUSINESS_RULES
@@ -154,7 +184,7 @@ def key_checks(table: str, key: tuple[str, ...], is_filled: bool = True) -> Iter
         name = f"{table}.key.unique"
         yield Unique(name, table, key, severity=_severity(name))
     if is_filled:
-        yield from (NotNull(f"{table}.{column}.filled", table, column) for column in key)
+        yield from (_filled(table, column) for column in key)
 
 
 def _view_checks(
@@ -164,8 +194,8 @@ def _view_checks(
     yield from key_checks(table, key)
     for relationship in _relationships(table, columns, entities):
         yield relationship
-        if relationship.column not in (*key, *view.optional):
-            yield NotNull(f"{table}.{relationship.column}.filled", table, relationship.column)
+        if relationship.column not in (*key, *view.optional, INHERITED_OPTIONAL.get(table)):
+            yield _filled(table, relationship.column)
 
 
 def _relationships(
@@ -180,5 +210,9 @@ def _relationships(
             )
 
 
+def _filled(table: str, column: str) -> NotNull:
+    return NotNull(f"{table}.{column}.filled", table, column)
+
+
 def _severity(name: str) -> str:
     return WARN if name in TOLERATED else ERROR

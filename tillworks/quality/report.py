@@ -31,12 +31,15 @@ class QualityReport:
     failed: tuple[str, ...]
 
     def record(self, store: TableStore) -> None:
-        """Append the results to the stored history under a new run id, and log the verdict."""
-        now = datetime.now(UTC).replace(tzinfo=None)
-        stamp = {"test_run_id": F.lit(uuid4().hex), "tested_at": instant(now)}
+        """Append the results and the run's verdict to the stored history, and log the verdict."""
+        stamp = {
+            "test_run_id": F.lit(uuid4().hex),
+            "tested_at": instant(datetime.now(UTC).replace(tzinfo=None)),
+            "run_status": F.lit("fail" if self.failed else "pass"),
+        }
         store.append(HISTORY_TABLE, self.results.withColumns(stamp))
         if self.failed:
-            log.error("The test run failed: %s", ", ".join(self.failed))
+            log.error("The test run failed %d checks: %s", len(self.failed), " ".join(self.failed))
         else:
             log.info("The test run passed")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import skew_safe_join
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -51,7 +51,8 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: s
     The parent's keys are made distinct first, since a check cannot rely on their being unique.
     """
     keys = parent.select(F.col(key).alias(column)).distinct()
-    return lookup(child.where(F.col(column).cast("string") != ""), keys, [column], "left_anti")
+    pointing = child.where(F.col(column).cast("string") != "")
+    return skew_safe_join(pointing, keys, [column], "left_anti")
 
 
 def is_within(column: str, lowest: float | None, highest: float | None) -> Column:

@@ -1,9 +1,10 @@
-"""The values that the source systems are meant to send, by staged view and column."""
+"""The values that status and type columns are meant to hold."""
 
 _CHANNELS = "email sms push social search display"
 _ADDRESS_TYPES = "shipping billing"
 
-_WORDS = {
+# What the source systems send, by staged view and column.
+_SENT = {
     "campaign_channels.channel": _CHANNELS,
     "campaigns.campaign_type": "lifecycle promotional retargeting acquisition engagement retention",
     "cart_events.event_type": "created item_added item_removed abandoned converted",
@@ -73,6 +74,28 @@ _WORDS = {
     "web_events.event_type": "page_view product_view search add_to_cart",
 }
 
+# What the built tables derive or pass on, by table and column.
+_BUILT = {
+    "cart_facts.status": _SENT["carts.status"],
+    "checkout_facts.status": _SENT["checkouts.status"],
+    "customer_dimension.account_status": _SENT["customer_accounts.account_status"],
+    "customer_dimension.account_type": _SENT["customer_accounts.account_type"],
+    "customers_mart.customer_type": "new returning",
+    "fulfillment_performance.status": _SENT["fulfillment_orders.status"],
+    "loyalty_balances.tier": "bronze silver gold platinum",
+    "order_status_current.current_status": _SENT["order_status_history.status"],
+    "payment_facts.attempt_status": _SENT["payment_attempts.status"],
+    "payment_ledger.transaction_type": "authorization capture refund",
+    "return_refunds.status": _SENT["returns.status"],
+    "review_facts.status": _SENT["reviews.status"],
+    "sales_by_category.category": "food_and_drink food_only drink_only other",
+    "shipment_delivery.status": _SENT["shipments.status"],
+    "support_ticket_facts.status": _SENT["support_tickets.status"],
+    "web_event_full_refresh.event_type": _SENT["web_events.event_type"],
+}
+
 VOCABULARY = {
-    tuple(f"stg_{column}".split(".")): tuple(words.split()) for column, words in _WORDS.items()
+    tuple(f"{prefix}{column}".split(".")): tuple(words.split())
+    for prefix, columns in (("stg_", _SENT), ("", _BUILT))
+    for column, words in columns.items()
 }

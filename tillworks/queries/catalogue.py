@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.models.catalogue import category_tree_sales
 from tillworks.operators.hierarchy import ancestors
 from tillworks.plans.build import publish
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import products as reports
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def product_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.build import publish
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import marketing
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def checkout_facts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.customers import mart_customer_segments
 from tillworks.models.sales import store_orders
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import commerce
 from tillworks.reports import customers as reports
+from tillworks.scratch import materialize
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.scratch import materialize
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def customers_mart(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import executive as reports
 from tillworks.settings import DEFAULTS, Settings
+from tillworks.warehouse import Warehouse
 
 
 def executive_kpis(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import experience as reports
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def review_facts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

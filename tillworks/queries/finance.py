@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.models import payments, stored_value
 from tillworks.plans.build import publish
 from tillworks.plans.gift_cards import expire_gift_cards
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import finance as reports
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def payment_facts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,12 @@ from tillworks.functions.money import in_dollars
 from tillworks.models import web
 from tillworks.operators.summaries import union_tagged
 from tillworks.plans import clickstream, ingest
-from tillworks.plans.warehouse import Warehouse
 from tillworks.sources.raw import RawTables
 from tillworks.sources.store import TableStore
 from tillworks.streaming import order_feed, store_sales
 from tillworks.streaming.clickstream import stream_web_events
 from tillworks.streaming.runner import CATCH_UP, Pace
+from tillworks.warehouse import Warehouse
 
 # Staged view: the column to watch for missing values, and the amount to add up.
 WATCHED_VIEWS = {
@@ -97,18 +97,19 @@ def web_event_incremental_merge(
     raw_dir: str,
     warehouse_dir: str | None = None,
     loads: Sequence[datetime | None] = MONTHLY_LOADS,
+    lookback: timedelta = timedelta(0),
 ) -> DataFrame:
     """Merge the events past its high-water mark into ``fct_web_event``, load after load.
 
     A load sees the events that arrived before its time, or all if that is None. For a regular run
-    on a kept table, pass ``loads=[None]``.
+    on a kept table, pass ``loads=[None]``. A ``lookback`` also takes events that are that late.
     """
     stg = Warehouse(spark, raw_dir).stg
     table = clickstream.fact_table(TableStore(spark, warehouse_dir))
     to_rows = partial(web.fct_web_event, stg_sessions=stg.sessions)
     for cutoff in loads:
         events = clickstream.loaded_before(stg.web_events, cutoff)
-        clickstream.incremental_merge(table, events, to_rows)
+        clickstream.incremental_merge(table, events, to_rows, lookback)
     return table.read().select(*clickstream.FACT_COLUMNS)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import metrics
 from tillworks.metrics import PERIOD
-from tillworks.plans.warehouse import Warehouse
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def order_measures_by_grain(spark: SparkSession, raw_dir: str) -> DataFrame:

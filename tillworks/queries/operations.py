@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.inventory import stock_balance
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import finance
 from tillworks.reports import operations as reports
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def inventory_position(spark: SparkSession, raw_dir: str) -> DataFrame:

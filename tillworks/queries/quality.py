@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.catalog import ALL_TABLES
 from tillworks.plans.scheduled import ScheduledRun
-from tillworks.plans.warehouse import Warehouse
 from tillworks.quality import freshness, routine
 from tillworks.quality.checks import AcceptedValues, Relationship, RowCheck, Unique
-from tillworks.quality.full_suite import declared_checks
 from tillworks.quality.report import quality_report
 from tillworks.reports import observability
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.raw import RawTables
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def orphan_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -55,14 +53,7 @@ def full_check_suite(
     Checks the tables published in ``warehouse_dir``, and builds them first if any is missing.
     """
     run = ScheduledRun(spark, raw_dir, TableStore(spark, warehouse_dir), settings)
-    names = [table.name for table in ALL_TABLES]
-    if not all(map(run.store.exists, names)):
-        run.snapshot()
-        run.build()
-    warehouse = run.published(names)
-    report = quality_report(spark, warehouse.table, declared_checks(warehouse))
-    report.record(run.store)
-    return report.results
+    return run.test_everything().results
 
 
 def source_freshness(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

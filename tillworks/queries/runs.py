@@ -9,10 +9,10 @@ from tillworks.plans import trial
 from tillworks.plans.build import publish
 from tillworks.plans.scheduled import STEPS, ScheduledRun
 from tillworks.plans.snapshots import take_snapshot
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import observability
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def scheduled_warehouse_run(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.build import publish, require_keys
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import commerce
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 from tillworks.sources.store import TableStore
+from tillworks.warehouse import Warehouse
 
 
 def store_sales_build(

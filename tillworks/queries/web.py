@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.warehouse import Warehouse
 from tillworks.reports import commerce
+from tillworks.warehouse import Warehouse
 
 
 def session_facts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,21 +6,16 @@ Each area is reduced to one row by itself, and those rows are then put side by s
 from __future__ import annotations
 
 import operator
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import share
 from tillworks.functions.columns import classify
-from tillworks.functions.dates import instant, period_start
-from tillworks.functions.money import safe_ratio
-from tillworks.operators.ranking import top_k
-from tillworks.operators.summaries import side_by_side, summarize
+from tillworks.operators.summaries import side_by_side
 from tillworks.reports import commerce, customers, finance, marketing, observability, products
 from tillworks.reports.operations import on_time_rate
 
-COMPARED_BY_MONTH = ("revenue", "order_count", "customer_count", "avg_order_value")
 ALERTS = ("failing_tests", "low_stock_positions", "unreconciled_payouts", "urgent_open_tickets")
 
 # Business area: its measure, how that has to compare, and the bounds for Strong and for Watch.
@@ -70,30 +65,6 @@ DASHBOARD_METRICS = (
 )
 
 
-def mart_ecommerce_kpis(
-    monthly_sales: DataFrame,
-    checkouts: DataFrame,
-    payments: DataFrame,
-    shipments: DataFrame,
-    positions: DataFrame,
-    as_of: datetime,
-) -> DataFrame:
-    """One row: the last two complete months of store sales, and all-time web and stock figures.
-
-    The two months are the latest that have sales, adjacent or not. With fewer there is no row.
-    """
-    conversion = safe_ratio(F.count_if("is_completed"), F.count("*"))
-    refund_rate = safe_ratio(F.sum("refunded_amount_cents"), F.sum("captured_amount_cents"))
-    on_time = safe_ratio(F.count_if(~F.col("was_late")), F.count("*"))
-    return side_by_side(
-        _month_on_month(monthly_sales, as_of),
-        checkouts.agg(conversion.alias("checkout_conversion_rate")),
-        payments.agg(refund_rate.alias("refund_rate")),
-        shipments.where(F.col("status") == "delivered").agg(on_time.alias("on_time_delivery_rate")),
-        positions.agg(F.count_if("is_below_reorder_point").alias("low_stock_count")),
-    ).dropna(subset="prior_month")
-
-
 def alert_summary(
     latest_results: DataFrame, positions: DataFrame, reconciliation: DataFrame, tickets: DataFrame
 ) -> DataFrame:
@@ -178,19 +149,6 @@ def dashboard_totals(
     return headlines.unpivot([], amounts, "metric", "amount")
 
 
-def _month_on_month(monthly_sales: DataFrame, as_of: datetime) -> DataFrame:
-    complete = monthly_sales.where(F.col("month") < period_start(instant(as_of), "month"))
-    figures = {
-        "current_month": F.max("month"),
-        "prior_month": F.when(F.count("*") == 2, F.min("month")),
-    }
-    for name in COMPARED_BY_MONTH:
-        current, prior = F.max_by(name, "month"), F.min_by(name, "month")
-        figures |= {name: current, f"{name}_change_pct": safe_ratio(current - prior, prior)}
-    figures["gross_margin_pct"] = F.max_by("gross_margin_pct", "month")
-    return summarize(top_k(complete, [F.desc("month")], 2), [], figures)
-
-
 def _beside_kpis(kpis: DataFrame, *others: DataFrame) -> DataFrame:
     """The row of headline figures with further columns, and no row if there is none."""
     return side_by_side(kpis, *others).dropna(subset="current_month")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import share, total
+from tillworks.models.inventory import with_warehouse
 from tillworks.operators.summaries import breakdown
 
 
@@ -13,7 +14,7 @@ def positions_in(
     positions: DataFrame, stg_warehouses: DataFrame, region: str | None = None
 ) -> DataFrame:
     """Stock positions with their warehouse's name and region. No region means all of them."""
-    located = positions.join(stg_warehouses, "warehouse_id", "left")
+    located = with_warehouse(positions, stg_warehouses)
     return located if region is None else located.where(F.col("region") == region)
 
 

@@ -1,4 +1,4 @@
-"""Small files on whatever file system Spark is set up for: HDFS, an object store or a disk."""
+"""Plain files on whatever file system Spark is set up for: HDFS, an object store or a disk."""
 
 from __future__ import annotations
 
@@ -6,7 +6,15 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, as ``source_file`` and ``line``."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
+    )
 
 
 class SharedPath:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import ColumnOrName
 from tillworks.operators.ranking import keep_one
+from tillworks.scratch import materialize
 from tillworks.sources.files import SharedPath
-from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Layout, TableStore
 
 
@@ -79,7 +78,7 @@ class IncrementalTable:
         is_revived = self._lingers_in_files(set(rows.columns) - set(stored.columns))
         stored = _conformed(stored, rows.schema)
 
-        with self._working_folder() as folder:
+        with self.store.working_folder() as folder:
             incoming = materialize(rows, f"{folder}/incoming")
             displaced = stored if is_revived else stored.join(incoming, keys, "left_semi")
             touched = partition_values(incoming.unionByName(displaced), partition)
@@ -102,7 +101,7 @@ class IncrementalTable:
 
         ``rows`` may be computed from the table itself. A named partition without rows is emptied.
         """
-        with self._working_folder() as folder:
+        with self.store.working_folder() as folder:
             rows.write.parquet(folder)
             self._commit([folder], rows.schema, partitions)
 
@@ -117,14 +116,10 @@ class IncrementalTable:
         rows = self.store.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
         self.store.replace_partitions(self.name, rows, self.layout)
         for emptied in set(partitions) - partition_values(rows, column):
-            directory = f"{self.store.path(self.name)}/{column}={emptied}"
-            rows.drop(column).limit(0).write.parquet(directory, mode="overwrite")
+            self.store.empty_partition(self.name, self.layout, emptied)
         self.store.save_schema(self.name, rows.schema)
         self._note.write_text("")
 
-    def _working_folder(self) -> AbstractContextManager[str]:
-        return SharedPath.working_folder(self.store.spark, f"{self.store.folder}/_pending")
-
     def _lingers_in_files(self, added: set[str]) -> bool:
         if not added or not self.read().inputFiles():
             return False

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.concurrency import concurrently
+from tillworks.scratch import new_scratch_folder
 from tillworks.sources.files import SharedPath
-from tillworks.sources.scratch import new_scratch_folder
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,11 @@ class TableStore:
         """The table under its current schema. A column that an older file lacks is null."""
         return self._read(name, self.schema(name))
 
+    def register(self, names: Iterable[str]) -> None:
+        """Make those of the tables that exist available to Spark SQL, under their names."""
+        for name in filter(self.exists, names):
+            self.read(name).createOrReplaceTempView(name)
+
     def replace(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace the table in full, and return it as read back."""
         _writer(df, layout).option("partitionOverwriteMode", "static").parquet(
@@ -76,10 +84,26 @@ class TableStore:
         if not self.exists(name):
             self.save_schema(name, df.schema)
 
+    def empty_partition(self, name: str, layout: Layout, value: str) -> None:
+        """Replace one partition by no rows, which a dynamic overwrite cannot do."""
+        schema, view = self.schema(name), f"table_{uuid4().hex}"
+        reader = self.spark.read.option("partitionOverwriteMode", "static").schema(schema)
+        reader.parquet(self.path(name)).createTempView(view)
+        no_rows = f"select {', '.join(['null'] * (len(schema) - 1))} limit 0"
+        try:
+            target = f"{view} partition ({layout.partition_by} = :value)"
+            self.spark.sql(f"insert overwrite {target} {no_rows}", {"value": value})
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def save_schema(self, name: str, schema: StructType) -> None:
         """Set the columns under which the table is read from now on."""
         self._schema_file(name).write_text(schema.json())
 
+    def working_folder(self) -> AbstractContextManager[str]:
+        """A new folder beside the tables, removed when the block ends well and kept if it fails."""
+        return SharedPath.working_folder(self.spark, f"{self.folder}/_pending")
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         table = self.spark.read.schema(schema).parquet(self.path(name))
         return table if table.columns == schema.names else table.select(*schema.names)

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import ArrayType
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import with_dollars
@@ -137,8 +136,3 @@ class View:
             return self
         staged = self.stage(self.source.read(layer), layer.settings)
         return vars(layer).setdefault(self.name, staged)
-
-
-def flat(df: DataFrame) -> DataFrame:
-    """A frame without its child lists."""
-    return df.drop(*(column.name for column in df.schema if isinstance(column.dataType, ArrayType)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.lists import without_lists
 from tillworks.functions.text import blank_to_null, surrogate_key
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.raw import RawTables
@@ -12,7 +13,6 @@ from tillworks.staging.rules import (
     View,
     children,
     extracts,
-    flat,
     listed,
     lookups,
     part_of,
@@ -224,7 +224,7 @@ class Staging:
 
     def publish(self) -> dict[str, DataFrame]:
         """Register every available view, flat, as ``stg_<name>`` in the Spark session."""
-        views = {VIEW_PREFIX + view.name: flat(view.of(self)) for view in self.available()}
+        views = {VIEW_PREFIX + view.name: without_lists(view.of(self)) for view in self.available()}
         for name, view in views.items():
             view.createOrReplaceTempView(name)
         return views

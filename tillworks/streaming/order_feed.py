@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import total
 from tillworks.functions.columns import classify
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import skew_safe_join
 from tillworks.operators.ranking import keep_one
 from tillworks.plans.ingest import parse_feed
+from tillworks.scratch import cached, materialize
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.raw import RawTables
-from tillworks.sources.scratch import cached
 from tillworks.sources.store import Layout, TableStore
 from tillworks.staging import Staging
 from tillworks.streaming.runner import CATCH_UP, Pace, follow
@@ -55,10 +55,11 @@ def stream_order_matches(raw: RawTables, store: TableStore, pace: Pace = CATCH_U
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         arrival = F.lit(number // BATCHES_PER_PARTITION).cast("bigint")
-        products = Staging(raw.relisted()).products
-        with cached(batch) as lines, cached(_records(lines, products)) as incoming:
+        records = _records(batch, Staging(raw.relisted()).products)
+        with store.working_folder() as folder:
+            incoming = materialize(records, f"{folder}/incoming")
             # The matches go first: until the records are stored too, a replay finds the same work.
-            changed = _rematch(incoming, seen.open()).withColumn("arrival", arrival)
+            changed = _rematch(incoming, seen.open(), folder).withColumn("arrival", arrival)
             matches.upsert(changed, ["order_id"], delete_where=F.isnull("state"))
             seen.upsert(incoming.withColumn("arrival", arrival), _RECORD, prefer=_FIRST_SENT)
 
@@ -91,15 +92,20 @@ def match_orders(records: DataFrame) -> DataFrame:
     )
 
 
-def _rematch(incoming: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The new match of each order that a batch affects. One left with nothing has no state."""
+def _rematch(incoming: DataFrame, seen: DataFrame | None, folder: str) -> DataFrame:
+    """The new match of each order that a batch affects. One left with nothing has no state.
+
+    The batch's side of each join is stored first. Knowing its size, Spark can then filter the long
+    history of records without shuffling it.
+    """
     if seen is None:
         return match_orders(incoming)
     seen = seen.drop("arrival")
-    contested = incoming.unionByName(seen.join(incoming, _RECORD, "left_semi"))
+    rivals = seen.join(incoming, _RECORD, "left_semi")
+    contested = materialize(incoming.unionByName(rivals), f"{folder}/contested")
     affected = contested.select("order_id").dropna().distinct()
     settled = seen.join(incoming, _RECORD, "left_anti")
-    siblings = lookup(settled, affected, ["order_id"], "left_semi")
+    siblings = skew_safe_join(settled, affected, ["order_id"], "left_semi")
     records = keep_one(contested, _RECORD, _FIRST_SENT).unionByName(siblings)
     return affected.join(match_orders(records), "order_id", "left")
 

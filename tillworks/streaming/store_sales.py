@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import period_start
 from tillworks.functions.money import in_dollars
 from tillworks.models.sales import store_orders
+from tillworks.scratch import cached
 from tillworks.sources.incremental import IncrementalTable, partition_values
 from tillworks.sources.raw import RawTables
-from tillworks.sources.scratch import cached
 from tillworks.sources.store import Layout, TableStore
 from tillworks.staging import Staging
 from tillworks.streaming.runner import CATCH_UP, Pace, follow

@@ -11,6 +11,7 @@ from tillworks.models import (
     catalogue,
     checkouts,
     customers,
+    executive,
     experience,
     histories,
     inventory,
@@ -22,7 +23,6 @@ from tillworks.models import (
     stored_value,
     web,
 )
-from tillworks.reports.executive import mart_ecommerce_kpis
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.raw import RawTables
 from tillworks.staging.views import VIEW_PREFIX, Staging
@@ -386,7 +386,7 @@ class Warehouse:
 
     @cached_property
     def executive_kpis(self) -> DataFrame:
-        return mart_ecommerce_kpis(
+        return executive.mart_ecommerce_kpis(
             self.store_sales_build,
             self.checkout_facts,
             self.payment_outcomes,
