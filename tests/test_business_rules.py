@@ -114,6 +114,14 @@ def test_sketched_quartiles_are_occurring_values_within_one_percent(spark, data_
         assert sum(value <= threshold for value in values) >= (fraction - 0.01) * len(values)
 
 
+def test_any_customer_can_be_drilled_down_on(spark, raw):
+    raw.add("raw_customers", {"id": "big"}, {"id": "small"})
+    raw.add("raw_orders", order("o0", "2025-01-09", customer="big", order_total=900))
+    raw.add("raw_orders", *(order(f"o{n}", f"2025-01-0{n}", customer="small") for n in (1, 2, 3)))
+    latest = customers.customer_drilldown(spark, raw.dir, customer_id="small", orders=2)
+    assert rows(latest, "order_id", "count_lifetime_orders") == [("o2", 3), ("o3", 3)]
+
+
 def test_a_product_counts_once_in_a_subtree(spark, raw):
     below_top = {"parent_category_id": "top"}
     raw.add_lookups("category", top={"parent_category_id": ""}, left=below_top, right=below_top)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import keyed, rows
+from tillworks.models.observability import latest_results
 from tillworks.quality import violations
 from tillworks.quality.checks import (
     WARN,
@@ -14,7 +15,7 @@ from tillworks.quality.checks import (
     Rule,
     Unique,
 )
-from tillworks.quality.report import HISTORY_TABLE, quality_report
+from tillworks.quality.report import HISTORY_TABLE, quality_report, recorded_results
 
 SUITE = (
     NotNull("filled", "children", "parent_id"),
@@ -84,6 +85,14 @@ def test_each_run_adds_to_the_history_and_reports_its_verdict(spark, tables, sto
     assert "failed" in caplog.text and "filled" in caplog.text
 
 
+def test_the_history_feeds_the_data_quality_reports(spark, tables, store):
+    quality_report(spark, tables.get, SUITE[:2]).record(store)
+    repaired = {"children": tables["children"].dropna()}
+    quality_report(spark, repaired.get, SUITE[:1]).record(store)
+    latest = latest_results(recorded_results(store))
+    assert keyed(latest, "test_name", "status") == {"filled": "pass", "small": "warn"}
+
+
 def test_checks_need_distinct_names(spark, tables):
     with pytest.raises(ValueError, match="distinct names"):
         quality_report(spark, tables.get, SUITE * 2)

@@ -15,7 +15,7 @@ from tillworks.plans import ingest, trial
 from tillworks.plans.scheduled import STEPS, ScheduledRun
 from tillworks.session import create_session
 from tillworks.settings import Settings
-from tillworks.sources.files import read_lines
+from tillworks.sources.lines import read_lines
 from tillworks.sources.schemas import RAW_SCHEMAS
 from tillworks.sources.store import TableStore
 from tillworks.streaming.runner import Pace

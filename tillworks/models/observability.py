@@ -19,9 +19,14 @@ def mart_data_quality(
     stg_test_results: DataFrame, stg_models: DataFrame, package: str
 ) -> DataFrame:
     """The most recent result of each test on the tables of one package."""
-    own_results = stg_test_results.join(_of(package, stg_models), "model_unique_id", "left_semi")
+    own_models = _of(package, stg_models)
+    return latest_results(stg_test_results.join(own_models, "model_unique_id", "left_semi"))
+
+
+def latest_results(test_results: DataFrame) -> DataFrame:
+    """The most recent result of each test. The greater record id decides between equal times."""
     newest_first = [F.desc_nulls_last("created_at"), F.desc("test_result_id")]
-    return keep_one(own_results, ["test_unique_id"], newest_first).select(
+    return keep_one(test_results, ["test_unique_id"], newest_first).select(
         "test_unique_id",
         "model_unique_id",
         "test_name",

@@ -70,7 +70,7 @@ def number_orders(orders: DataFrame) -> DataFrame:
         orders,
         keys=["customer_id"],
         order=["ordered_at", "order_id"],
-        blocks=["ordered_at", F.left("order_id", F.lit(2))],
+        blocks=["ordered_at", F.left("order_id", F.lit(1))],
         name="customer_order_number",
     )
 

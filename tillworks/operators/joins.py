@@ -20,14 +20,14 @@ from tillworks.operators.summaries import summarize
 SMALL_LOOKUP_BYTES = 4 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup source for broadcast, unless its stored size says that it has outgrown that.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a lookup or a top-k list for broadcast, unless its size says that it has outgrown that.
 
     Its few keys would make a shuffle lopsided, so this holds even where a cluster has switched
     automatic broadcasts off. A larger frame is joined like any other table.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= SMALL_LOOKUP_BYTES else lookup
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if size <= SMALL_LOOKUP_BYTES else df
 
 
 def skew_safe_join(

@@ -19,6 +19,7 @@ from tillworks.plans.retry import with_retries
 from tillworks.scratch import materialize
 from tillworks.sources.csv_lines import parse_csv_lines
 from tillworks.sources.json_lines import parse_json_lines
+from tillworks.sources.lines import accepted, rejected, slimmed
 from tillworks.sources.raw import RawTables
 from tillworks.sources.schemas import RAW_SCHEMAS
 from tillworks.sources.store import TableStore
@@ -50,8 +51,8 @@ class AppendError(RuntimeError):
 def load_csv(lines: DataFrame, table: str, store: TableStore) -> DataFrame:
     """Replace a raw table by the sound CSV lines, and ``<table>_rejects`` by the others."""
     parsed = _parsed_once(parse_csv_lines(lines, RAW_SCHEMAS[table]))
-    store.replace(f"{table}_rejects", _rejected(parsed))
-    return store.replace(table, _accepted(parsed))
+    store.replace(f"{table}_rejects", rejected(parsed))
+    return store.replace(table, accepted(parsed))
 
 
 def append_json(lines: DataFrame, table: str, store: TableStore) -> DataFrame:
@@ -60,8 +61,8 @@ def append_json(lines: DataFrame, table: str, store: TableStore) -> DataFrame:
     Returns those rejects.
     """
     parsed = _parsed_once(parse_json_lines(lines, RAW_SCHEMAS[table]))
-    append_in_order(store, {table: _accepted(parsed), f"{table}_rejects": _rejected(parsed)})
-    return _rejected(parsed)
+    append_in_order(store, {table: accepted(parsed), f"{table}_rejects": rejected(parsed)})
+    return rejected(parsed)
 
 
 def append_in_order(store: TableStore, batches: Mapping[str, DataFrame]) -> None:
@@ -97,7 +98,7 @@ def append_order_feed(landing: DataFrame, store: TableStore) -> DataFrame:
         .withColumn("reason", F.coalesce("reason", "hold"))
         .drop("hold")
     )
-    appended = {"raw_items": _accepted(items), "raw_orders": _accepted(orders)}
+    appended = {"raw_items": accepted(items), "raw_orders": accepted(orders)}
     append_in_order(store, appended)
 
     outcomes = union_all(_with_outcome(lines) for lines in (items, orders))
@@ -152,16 +153,8 @@ def _add_up(rows: DataFrame, parent: str) -> DataFrame:
 
 
 def _parsed_once(parsed: DataFrame) -> DataFrame:
-    """Parse once for all later writes. Only the lines that are set aside keep their text."""
-    return materialize(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
-
-
-def _accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnull("reason")).select("record.*")
-
-
-def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("reason")).drop("record")
+    """Store parsed lines, so that the writes which follow do not parse them again."""
+    return materialize(slimmed(parsed))
 
 
 def _with_outcome(parsed: DataFrame) -> DataFrame:

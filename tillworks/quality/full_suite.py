@@ -137,13 +137,8 @@ TOLERATED = {
     *(f"{view}.product_id.known" for view in OUTLIVE_PRODUCTS),
 }
 
-# References that a view takes over from another column or view in which they are optional.
-INHERITED_OPTIONAL = {
-    "stg_coupon_redemptions": "customer_id",
-    "stg_customer_acquisition": "campaign_id",
-    "stg_product_brands": "brand_id",
-    "stg_web_events": "product_id",
-}
+# References that may be null although their view does not list them as optional.
+ALSO_OPTIONAL = {("stg_web_events", "product_id")}
 
 
 def declared_checks(warehouse: Warehouse) -> list[Check]:
@@ -192,10 +187,12 @@ def _view_checks(
 ) -> Iterator[Check]:
     key = NATURAL_KEYS.get(table, (view.key,) if view.key else ())
     yield from key_checks(table, key)
-    for relationship in _relationships(table, columns, entities):
+    own_columns = [column for column in columns if column not in view.source.inherited]
+    for relationship in _relationships(table, own_columns, entities):
         yield relationship
-        if relationship.column not in (*key, *view.optional, INHERITED_OPTIONAL.get(table)):
-            yield _filled(table, relationship.column)
+        column = relationship.column
+        if column not in (*key, *view.optional) and (table, column) not in ALSO_OPTIONAL:
+            yield _filled(table, column)
 
 
 def _relationships(

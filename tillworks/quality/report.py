@@ -44,6 +44,21 @@ class QualityReport:
             log.info("The test run passed")
 
 
+def recorded_results(store: TableStore) -> DataFrame:
+    """The stored history in the shape of staged test results, for the data quality reports."""
+    return store.read(HISTORY_TABLE).selectExpr(
+        "concat(test_run_id, '-', check_name) as test_result_id",
+        "check_name as test_unique_id",
+        "table_name as model_unique_id",
+        "check_name as test_name",
+        "check_type as test_type",
+        "severity",
+        "status",
+        "failures",
+        "tested_at as created_at",
+    )
+
+
 def quality_report(
     spark: SparkSession,
     tables: Tables,

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.customers import mart_customer_segments
-from tillworks.models.sales import store_orders
-from tillworks.reports import commerce
 from tillworks.reports import customers as reports
 from tillworks.scratch import materialize
 from tillworks.settings import DEFAULTS, Settings
@@ -130,13 +128,9 @@ def customer_drilldown(
 ) -> DataFrame:
     """One customer's totals and latest orders; by default those of the customer who spent most."""
     warehouse = Warehouse(spark, raw_dir)
-    profile = ["customer_id", "customer_name", "count_lifetime_orders", "lifetime_spend"]
-    shown = [*profile, "order_id", "ordered_at", "order_total"]
-    customer = reports.pick_customer(warehouse.customers_mart, customer_id).select(*profile)
-    own_orders = store_orders(warehouse.stg.orders.join(customer, "customer_id")).select(*shown)
-    latest = materialize(commerce.recent_orders(own_orders, orders))
-    counted = commerce.with_item_counts(latest, warehouse.stg.order_items)
-    return counted.select(*shown, "count_order_items")
+    customer = reports.pick_customer(warehouse.customers_mart, customer_id)
+    stg = warehouse.stg
+    return reports.customer_drilldown(customer, stg.orders, stg.order_items, orders)
 
 
 def _segments(spark: SparkSession, raw_dir: str, settings: Settings, exact: bool) -> DataFrame:

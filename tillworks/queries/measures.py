@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import metrics
 from tillworks.metrics import PERIOD
+from tillworks.operators.joins import broadcast_if_small
 from tillworks.sources.store import TableStore
 from tillworks.warehouse import Warehouse
 
@@ -13,7 +14,8 @@ from tillworks.warehouse import Warehouse
 def order_measures_by_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The order metrics per store name, by day, week, month, quarter and year."""
     warehouse, by = Warehouse(spark, raw_dir), ["location_name"]
-    orders = metrics.slice_by_entity(warehouse.orders_mart, warehouse.locations, "location_id", by)
+    stores = broadcast_if_small(warehouse.locations)
+    orders = metrics.slice_by_entity(warehouse.orders_mart, stores, "location_id", by)
     return metrics.order_measures_at_every_grain(orders, by)
 
 

@@ -40,6 +40,11 @@ def inventory_report(
     return reports.inventory_report(positions)
 
 
+def inventory_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row on all stock: on hand, held, available, and the positions to reorder."""
+    return reports.inventory_totals(Warehouse(spark, raw_dir).stock_positions)
+
+
 def stock_running_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The stock after each move, per warehouse and product, never below zero."""
     moves = Warehouse(spark, raw_dir).stg.inventory_transactions

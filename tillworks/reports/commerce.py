@@ -9,6 +9,7 @@ from tillworks.functions.aggregates import dollar_total, total
 from tillworks.functions.money import HALF_TO_EVEN, safe_ratio
 from tillworks.functions.text import search_text
 from tillworks.models import sales
+from tillworks.operators.joins import broadcast_if_small
 from tillworks.operators.ranking import top_k
 from tillworks.operators.summaries import breakdown, summarize, union_tagged
 
@@ -44,14 +45,15 @@ def recent_orders(orders: DataFrame, n: int) -> DataFrame:
 
 def with_item_counts(few_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
     """Add ``count_order_items`` to some orders, dropping all other items before any shuffle."""
-    items = sales.store_items(stg_order_items.join(few_orders, "order_id", "left_semi"))
+    wanted = broadcast_if_small(few_orders.select("order_id"))
+    items = sales.store_items(stg_order_items.join(wanted, "order_id", "left_semi"))
     counts = summarize(items, ["order_id"], {"count_order_items": F.count("*")})
     return few_orders.join(counts, "order_id", "left")
 
 
 def with_order_numbers(few_orders: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Add ``customer_order_number`` to some orders, numbering only their customers' histories."""
-    buyers = few_orders.select(F.col("customer_id").alias("buyer"))
+    buyers = broadcast_if_small(few_orders.select(F.col("customer_id").alias("buyer")))
     histories = stg_orders.join(buyers, F.expr("customer_id <=> buyer"), "left_semi")
     numbered = sales.number_orders(sales.store_orders(histories))
     return few_orders.join(numbered.select("order_id", "customer_order_number"), "order_id")

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import dollar_total, exact_mean, share, total
+from tillworks.models.sales import store_orders
+from tillworks.operators.joins import broadcast_if_small
 from tillworks.operators.ranking import top_k
 from tillworks.operators.summaries import breakdown, summarize
+from tillworks.reports.commerce import recent_orders, with_item_counts
+from tillworks.scratch import materialize
 
 
 def segment_overview(segments: DataFrame) -> DataFrame:
@@ -34,11 +38,22 @@ def customer_value_matrix(segments: DataFrame) -> DataFrame:
 def pick_customer(customers: DataFrame, customer_id: str | None = None) -> DataFrame:
     """One customer's row: the one named, or else the buyer who spent most."""
     if customer_id is not None:
-        return customers.where(F.col("customer_id") == customer_id)
+        return customers.where(F.col("customer_id") == customer_id).limit(1)
     buyers = customers.where(F.col("count_lifetime_orders").isNotNull())
     return top_k(buyers, [F.desc_nulls_last("lifetime_spend_cents"), "customer_id"], 1)
 
 
+def customer_drilldown(
+    customer: DataFrame, stg_orders: DataFrame, stg_order_items: DataFrame, n: int
+) -> DataFrame:
+    """The ``n`` latest orders of one customer, each beside that customer's lifetime totals."""
+    profile = ["customer_id", "customer_name", "count_lifetime_orders", "lifetime_spend"]
+    shown = [*profile, "order_id", "ordered_at", "order_total"]
+    own_rows = stg_orders.join(broadcast_if_small(customer.select(*profile)), "customer_id")
+    latest = materialize(recent_orders(store_orders(own_rows).select(*shown), n))
+    return with_item_counts(latest, stg_order_items).select(*shown, "count_order_items")
+
+
 def acquisition_totals(channels: DataFrame) -> DataFrame:
     """Customers and revenue of all channels, and the unweighted mean of their lifetime values."""
     return channels.agg(

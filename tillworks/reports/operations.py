@@ -34,6 +34,17 @@ def inventory_report(positions: DataFrame) -> DataFrame:
     )
 
 
+def inventory_totals(positions: DataFrame) -> DataFrame:
+    """The stock of all positions together, those in unknown warehouses too."""
+    return positions.agg(
+        F.count("*").alias("positions"),
+        total("quantity_on_hand").alias("on_hand"),
+        total("held_quantity").alias("held"),
+        total("available_quantity").alias("available"),
+        F.count_if("is_below_reorder_point").alias("below_reorder"),
+    )
+
+
 def reorder_alerts(positions: DataFrame) -> DataFrame:
     """The positions at or below their reorder point, lowest availability first."""
     return positions.where("is_below_reorder_point").orderBy(

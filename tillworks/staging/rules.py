@@ -30,10 +30,17 @@ class Layer(Protocol):
 
 @dataclass(frozen=True)
 class Source:
-    """Where a view's rows come from, and the optional raw table that it needs, if any."""
+    """Where a view's rows come from.
+
+    Attributes:
+        read: Gives the rows.
+        optional_table: The raw table that they need, if a deployment may lack it.
+        inherited: The columns that are copied from another view, apart from its key.
+    """
 
     read: Callable[[Layer], DataFrame]
     optional_table: str | None = None
+    inherited: tuple[str, ...] = ()
 
 
 def table(name: str) -> Source:
@@ -58,7 +65,7 @@ def extracts(kind: str) -> Source:
 
 def part_of(parent: View, *columns: str) -> Source:
     """Some columns of another view, with its key."""
-    return Source(lambda layer: parent.of(layer).select(parent.key, *columns))
+    return Source(lambda layer: parent.of(layer).select(parent.key, *columns), inherited=columns)
 
 
 def children(
@@ -71,7 +78,7 @@ def children(
         elements = parent.of(layer).selectExpr(*kept, f"posexplode({column}) as (_index, _element)")
         return elements.selectExpr(*kept, f"_index + 1 as {position}", "_element.*")
 
-    return Source(read)
+    return Source(read, inherited=inherit)
 
 
 def listed(parent: View, column: str, name: str) -> Source:

@@ -12,6 +12,7 @@ from tillworks.operators.ranking import keep_one
 from tillworks.plans.ingest import parse_feed
 from tillworks.scratch import cached, materialize
 from tillworks.sources.incremental import IncrementalTable
+from tillworks.sources.lines import accepted, rejected, slimmed
 from tillworks.sources.raw import RawTables
 from tillworks.sources.store import Layout, TableStore
 from tillworks.staging import Staging
@@ -35,12 +36,11 @@ def stream_ingest(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> D
     orders = IncrementalTable(store, STAGED_ORDERS, Layout("ordered_at"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch) as lines:
-            rejects = lines.where(F.isnotnull("reason")).drop("record")
-            numbered = rejects.withColumn("micro_batch", F.lit(number).cast("bigint"))
+        with cached(slimmed(batch)) as lines:
+            numbered = rejected(lines).withColumn("micro_batch", F.lit(number).cast("bigint"))
             store.replace_partitions(REJECTED_LINES, numbered, Layout("micro_batch"))
 
-            staged = Staging.orders.stage(_valid(lines).select("record.*", "line_id"))
+            staged = Staging.orders.stage(accepted(lines, "line_id"))
             firsts = keep_one(staged, ["order_id"], _FIRST_SENT)
             orders.upsert(firsts, ["order_id"], prefer=_FIRST_SENT)
 
@@ -126,9 +126,5 @@ def _records(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each valid record once, worth its subtotal if it is an order and its price if an item."""
     prices = products.select("product_id", "product_price_cents")
     cents = F.coalesce("subtotal", "product_price_cents").alias("cents")
-    priced = keep_one(_valid(lines), _RECORD, _FIRST_SENT).join(prices, "product_id", "left")
-    return priced.select(*_RECORD, "line_id", "order_id", cents)
-
-
-def _valid(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnull("reason"))
+    firsts = keep_one(lines.where(F.isnull("reason")), _RECORD, _FIRST_SENT)
+    return firsts.join(prices, "product_id", "left").select(*_RECORD, "line_id", "order_id", cents)

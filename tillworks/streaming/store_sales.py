@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import period_start
 from tillworks.functions.money import in_dollars
 from tillworks.models.sales import store_orders
-from tillworks.scratch import cached
 from tillworks.sources.incremental import IncrementalTable, partition_values
 from tillworks.sources.raw import RawTables
 from tillworks.sources.store import Layout, TableStore
@@ -38,18 +37,8 @@ def stream_daily_sales(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP)
     """
     sales = IncrementalTable(store, DAILY_SALES, Layout("order_year"))
 
-    def counted_on(dates: set[str]) -> DataFrame:
-        return store.read(COUNTED_ORDERS).where(_is_on(dates))
-
     def apply_batch(batch: DataFrame, _: int) -> None:
-        with cached(store_orders(batch)) as arrived:
-            dates = partition_values(arrived, "order_date")
-            if store.exists(COUNTED_ORDERS):
-                arrived = arrived.join(counted_on(dates), "order_id", "left_anti")
-                store.append(COUNTED_ORDERS, arrived, _BY_MONTH_THEN_DATE)
-            else:
-                store.replace(COUNTED_ORDERS, arrived, _BY_MONTH_THEN_DATE)
-        totals = daily_store_sales(counted_on(dates))
+        totals = daily_store_sales(_count_once(batch, store))
         sales.upsert(totals.withColumn("order_year", F.year("order_date")), ["order_date"])
 
     stream = Staging.orders.stage(raw.stream("raw_orders", pace.files_per_batch)).select(
@@ -62,6 +51,17 @@ def stream_daily_sales(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP)
     return follow(stream, apply_batch, sales, pace).drop("order_year")
 
 
+def _count_once(batch: DataFrame, store: TableStore) -> DataFrame:
+    """Add a batch's new orders to the ledger, and return all counted orders of its dates."""
+    if not store.exists(COUNTED_ORDERS):
+        return store.replace(COUNTED_ORDERS, store_orders(batch), _BY_MONTH_THEN_DATE)
+    is_affected = _is_on(partition_values(batch, "order_date"))
+    counted = store.read(COUNTED_ORDERS).where(is_affected)
+    new_orders = store_orders(batch).join(counted, "order_id", "left_anti")
+    store.append(COUNTED_ORDERS, new_orders, _BY_MONTH_THEN_DATE)
+    return store.read(COUNTED_ORDERS).where(is_affected)
+
+
 def _is_on(dates: set[str]) -> str:
     """A filter of constants, which prunes the ledger's months and the row groups within them."""
     if not dates:
