@@ -62,17 +62,23 @@ def test_metrics_handle_a_month_without_sales(spark, raw):
     raw.add("raw_orders", *(order(f"o{m}", f"2025-0{m}-15", store_id="s") for m in (1, 2, 4)))
     raw.add("raw_items", *sold(("o1", "p"), ("o2", "p"), ("o2", "p"), ("o4", "p"), ("lost", "p")))
     warehouse = Warehouse(spark, raw.dir)
-    items, by = warehouse.order_items_mart, ["location_id"]
+    items, orders, by = warehouse.order_items_mart, warehouse.orders_mart, ["location_id"]
 
-    growth = rows(metrics.revenue_growth_mom(items, by), "period_start", "growth_pct")
+    growth = rows(metrics.revenue_growth_mom(orders, by), "period_start", "growth_pct")
     assert [percent for _, percent in growth] == [None, 100.0, None]
-    running = metrics.cumulative_revenue(items, warehouse.store_orders, by, "month")
+    running = metrics.cumulative_revenue(orders, by, "month")
     totals = keyed(running, "period_start", "cumulative_revenue")
     assert list(totals.values()) == [1, 3, 3, 4]
     all_time = metrics.item_measures_with_median(items, grain=None)
     assert rows(all_time, "revenue", "median_revenue") == [(4, 1.0)]
 
 
+def test_item_measures_are_the_same_from_items_and_from_orders(spark, data_dir):
+    warehouse, cut = Warehouse(spark, str(data_dir / "sf0.01")), (["location_id"], "week")
+    from_items = metrics.item_measures(warehouse.order_items_mart, *cut)
+    assert rows(from_items) == rows(metrics.basket_measures(warehouse.orders_mart, *cut))
+
+
 def test_headline_figures_need_two_complete_months_adjacent_or_not(spark, raw):
     months = {"2025-01-05": 400, "2025-04-05": 500, "2025-06-05": 900}
     raw.add("raw_orders", *(order(day, day, order_total=cents) for day, cents in months.items()))

@@ -36,6 +36,7 @@ def test_csv_lines_are_loaded_exactly_or_rejected_with_a_reason(spark):
         '"a","",': ("a", None, None),
         ' a , \\ ,"True"': (" a ", " \\ ", True),
         "#a,null,": ("#a", "null", None),
+        '\ufeffa\uffff,"x,""y",true': ("\ufeffa\uffff", 'x,"y', True),
         None: "empty line",
         "": "empty line",
         "a,1": "wrong number of fields",

@@ -25,6 +25,7 @@ def shuffles(plan: str) -> int:
         "cart_facts",
         "checkout_facts",
         "checkout_tax",
+        "coupon_discount_audit",
         "payment_ledger",
         "fulfillment_performance",
         "shipment_delivery",

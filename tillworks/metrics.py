@@ -72,6 +72,20 @@ def item_measures(
     return in_dollars(summarize(_dated(order_items), groups, _item_sums()))
 
 
+def basket_measures(
+    orders: DataFrame, by: Sequence[str] = (), grain: str | None = "day"
+) -> DataFrame:
+    """``item_measures`` from the item totals of orders: cheaper, but not for slices by product."""
+    measures = {
+        "revenue_cents": F.sum("order_items_subtotal_cents"),
+        "food_revenue_cents": total("food_subtotal_cents"),
+        "drink_revenue_cents": total("drink_subtotal_cents"),
+        "order_cost_cents": F.sum("order_cost_cents"),
+    }
+    with_items = orders.dropna(subset="count_order_items")
+    return in_dollars(summarize(with_items, _groups("ordered_at", by, grain), measures))
+
+
 def item_measures_with_median(
     order_items: DataFrame, by: Sequence[str] = (), grain: str | None = "day"
 ) -> DataFrame:
@@ -104,36 +118,41 @@ def order_gross_profit(item_measures: DataFrame) -> DataFrame:
     return item_measures.withColumn("gross_profit", profit.cast("decimal(16,2)"))
 
 
-def revenue_growth_mom(order_items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def revenue_growth_mom(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Item revenue against the calendar month just before, never against an earlier one."""
     months = Window.partitionBy(*by).orderBy(PERIOD)
     is_adjacent = F.lag(PERIOD).over(months) == F.add_months(PERIOD, -1)
     previous = F.col("previous_revenue")
     change = ((F.col("revenue") - previous) * 100).cast("double")
     return (
-        item_measures(order_items, by, "month")
+        basket_measures(orders, by, "month")
         .select(*by, PERIOD, "revenue")
         .withColumn("previous_revenue", F.when(is_adjacent, F.lag("revenue").over(months)))
         .withColumn("growth_pct", F.try_divide(change, previous.cast("double")))
     )
 
 
-def cumulative_revenue(
-    order_items: DataFrame, orders: DataFrame, by: Sequence[str] = (), grain: str = "day"
-) -> DataFrame:
+def cumulative_revenue(orders: DataFrame, by: Sequence[str] = (), grain: str = "day") -> DataFrame:
     """All-time item revenue for every period from a slice's first order to its last.
 
-    Periods without sales carry the total forward. The running sum sees one row per period.
+    The running sum sees one row per period with orders. Each is then repeated up to the next, which
+    carries the total over periods without any.
     """
-    period = period_start("ordered_at", grain)
+    revenue = {"revenue_cents": total("order_items_subtotal_cents")}
+    in_time = Window.partitionBy(*by).orderBy(PERIOD)
+    until = F.coalesce(F.date_sub(F.lead(PERIOD).over(in_time), 1), PERIOD)
+    periods = summarize(orders, _groups("ordered_at", by, grain), revenue).withColumns(
+        {"since": F.col(PERIOD), "until": until, "so_far": F.sum("revenue_cents").over(in_time)}
+    )
     step = F.expr(f"interval {_PERIOD_LENGTHS[grain]}")
-    spans = summarize(orders, by, {"first": F.min(period), "last": F.max(period)})
-    calendar = spans.select(*by, F.explode(F.sequence("first", "last", step)).alias(PERIOD))
-    sales = _dated(order_items).select(*by, period.alias(PERIOD), "product_price_cents")
-    revenue = {"revenue_cents": total("product_price_cents")}
-    periods = summarize(union_all([calendar, sales]), [PERIOD, *by], revenue)
-    so_far = F.sum("revenue_cents").over(Window.partitionBy(*by).orderBy(PERIOD))
-    return in_dollars(periods.withColumn("cumulative_revenue_cents", so_far))
+    own_revenue = F.when(F.col(PERIOD) == F.col("since"), F.col("revenue_cents")).otherwise(0)
+    filled = periods.withColumn(PERIOD, F.explode(F.sequence("since", "until", step))).select(
+        PERIOD,
+        *by,
+        own_revenue.alias("revenue_cents"),
+        F.col("so_far").alias("cumulative_revenue_cents"),
+    )
+    return in_dollars(filled)
 
 
 def customer_measures(
@@ -169,9 +188,9 @@ def order_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
-def revenue_metrics(order_items: DataFrame) -> DataFrame:
+def revenue_metrics(orders: DataFrame) -> DataFrame:
     """The saved export of daily item revenue."""
-    return item_measures(order_items).select(
+    return basket_measures(orders).select(
         F.col(PERIOD).alias("metric_date"), "revenue", "food_revenue", "drink_revenue"
     )
 

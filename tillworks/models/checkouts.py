@@ -112,17 +112,19 @@ def mart_revenue_profitability(fct_revenue: DataFrame) -> DataFrame:
 def fct_coupon_redemption(
     stg_coupon_redemptions: DataFrame, stg_coupons: DataFrame, stg_promotions: DataFrame
 ) -> DataFrame:
-    """Each redemption, doubles included, with its coupon's code and promotion where found."""
+    """Each redemption, doubles included, with its checkout's total, its code and its promotion."""
+    order_total = list_total(line_amounts("line_items")) + F.col("shipping_cost_cents")
     promotions = stg_promotions.withColumn("named_promotion_id", F.col("promotion_id"))
     coupons = stg_coupons.withColumnRenamed("promotion_id", "named_promotion_id")
     return (
-        stg_coupon_redemptions.join(broadcast_if_small(coupons), "coupon_id", "left")
+        without_lists(stg_coupon_redemptions.withColumn("order_total_cents", order_total))
+        .join(broadcast_if_small(coupons), "coupon_id", "left")
         .join(broadcast_if_small(promotions), "named_promotion_id", "left")
         .drop("named_promotion_id")
     )
 
 
-def promotion_discount(redemptions: DataFrame, fct_checkout: DataFrame) -> DataFrame:
+def promotion_discount(redemptions: DataFrame) -> DataFrame:
     """Add the discount that the promotion's rule gives, and how far the till was off.
 
     A promotion takes a percentage off the total, takes off a fixed amount, or else waives
@@ -139,12 +141,8 @@ def promotion_discount(redemptions: DataFrame, fct_checkout: DataFrame) -> DataF
     capped = F.when(offered.isNotNull(), F.least(offered, "max_discount_cents"))
     rule = F.when(waives_shipping & (capped == 0), FREE_SHIPPING_FALLBACK_CENTS).otherwise(capped)
     difference = F.col("discount_amount_cents") - F.col("rule_discount_cents")
-    totals = fct_checkout.select("checkout_id", "order_total_cents", "shipping_cost_cents")
-    return (
-        redemptions.join(totals, "checkout_id")
-        .withColumn("rule_discount_cents", rule)
-        .withColumn("difference_cents", difference)
-    )
+    audited = redemptions.withColumn("rule_discount_cents", rule)
+    return audited.withColumn("difference_cents", difference)
 
 
 def mart_promotions(redemptions: DataFrame, fct_revenue: DataFrame) -> DataFrame:

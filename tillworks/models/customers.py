@@ -62,13 +62,14 @@ def dim_customer(stg_customers: DataFrame, account_history: DataFrame) -> DataFr
 
 def mart_customer_360(
     customers: DataFrame,
-    dim_customer: DataFrame,
+    account_history: DataFrame,
     tickets: DataFrame,
     reviews: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
     """One profile per customer. Of several current accounts, the one with the lowest id shows."""
-    accounts = keep_one(dim_customer.where("is_current"), ["customer_id"], ["account_id"]).select(
+    current_accounts = account_history.where("is_current")
+    accounts = keep_one(current_accounts, ["customer_id"], ["account_id"]).select(
         "customer_id", "account_email", "account_status", "account_type"
     )
     ratings = reviews.groupBy("customer_id").agg(

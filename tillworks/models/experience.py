@@ -17,7 +17,11 @@ HIGHEST_NEGATIVE_RATING = 2
 
 
 def fct_review(stg_reviews: DataFrame) -> DataFrame:
-    """Each review with its votes (doubles included), responses and last moderation decision."""
+    """Each review with its votes (doubles included), responses and last moderation decision.
+
+    A negative review that nobody answered ``needs_response``.
+    """
+    is_negative = F.col("rating") <= HIGHEST_NEGATIVE_RATING
     last_decision = F.array_max(F.transform("moderation", _in_decision_order))
     responses = list_size("responses.responded_at")
     reviews = stg_reviews.withColumns(
@@ -28,17 +32,16 @@ def fct_review(stg_reviews: DataFrame) -> DataFrame:
             "moderation_reason": blank_to_null(last_decision["reason"]),
             "response_count": responses,
             "has_response": responses > 0,
+            "is_negative": is_negative,
+            "needs_response": or_false(is_negative) & (responses == 0),
         }
     )
     return without_lists(reviews)
 
 
 def mart_reviews(fct_review: DataFrame, products: DataFrame) -> DataFrame:
-    """Each review with its product's name, flagging the negative ones that nobody answered."""
-    is_negative = F.col("rating") <= HIGHEST_NEGATIVE_RATING
-    needs_response = or_false(is_negative & ~F.col("has_response"))
-    named = fct_review.join(products.select("product_id", "product_name"), "product_id", "left")
-    return named.withColumns({"is_negative": is_negative, "needs_response": needs_response})
+    """Each review with its product's name."""
+    return fct_review.join(products.select("product_id", "product_name"), "product_id", "left")
 
 
 def dim_product_rating(stg_reviews: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.aggregates import total
 from tillworks.functions.columns import classify
 from tillworks.functions.dates import period_start
 from tillworks.functions.money import in_dollars, safe_ratio, with_dollars
@@ -55,6 +56,8 @@ def orders(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
         (F.count_if("is_food_item") > 0).alias("is_food_order"),
         (F.count_if("is_drink_item") > 0).alias("is_drink_order"),
         F.sum("product_price_cents").alias("order_items_subtotal_cents"),
+        total("product_price_cents", F.col("is_food_item")).alias("food_subtotal_cents"),
+        total("product_price_cents", F.col("is_drink_item")).alias("drink_subtotal_cents"),
         F.sum("supply_cost_cents").alias("order_cost_cents"),
     )
     return with_dollars(number_orders(store_orders.join(baskets, "order_id", "left")))

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BAND_BITS = 14
+BAND_BITS = 12
 
 
 def exact_quantiles(

@@ -14,11 +14,12 @@ def review_facts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
 
     Also writes ``review_totals`` and ``review_counts``.
     """
-    reviews = Warehouse(spark, raw_dir).review_facts
+    warehouse = Warehouse(spark, raw_dir)
+    reviews = warehouse.reviews
     TableStore(spark, warehouse_dir).replace_all(
         review_totals=reports.review_totals(reviews), review_counts=reports.review_counts(reviews)
     )
-    return reviews.select(
+    return warehouse.review_facts.select(
         "review_id",
         "product_id",
         "product_name",
@@ -37,7 +38,7 @@ def review_facts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
 
 def review_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row on all reviews: mean rating, response rate, and the negative ones."""
-    return reports.review_totals(Warehouse(spark, raw_dir).review_facts)
+    return reports.review_totals(Warehouse(spark, raw_dir).reviews)
 
 
 def unanswered_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:

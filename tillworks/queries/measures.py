@@ -49,14 +49,13 @@ def revenue_by_product_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def revenue_growth_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each store's item revenue against the calendar month before."""
-    items = Warehouse(spark, raw_dir).order_items_mart.where("location_id is not null")
-    return metrics.revenue_growth_mom(items, ["location_id"]).withColumnRenamed(PERIOD, "month")
+    orders = Warehouse(spark, raw_dir).orders_mart.where("location_id is not null")
+    return metrics.revenue_growth_mom(orders, ["location_id"]).withColumnRenamed(PERIOD, "month")
 
 
 def cumulative_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All-time running item revenue for every day, carried over days without sales."""
-    warehouse = Warehouse(spark, raw_dir)
-    days = metrics.cumulative_revenue(warehouse.order_items_mart, warehouse.stg.orders)
+    days = metrics.cumulative_revenue(Warehouse(spark, raw_dir).orders_mart)
     return days.withColumnRenamed(PERIOD, "metric_date")
 
 
@@ -84,7 +83,7 @@ def revenue_metrics_export(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the table ``revenue_metrics``: daily item revenue with its food and drink parts."""
-    export = metrics.revenue_metrics(Warehouse(spark, raw_dir).order_items_mart)
+    export = metrics.revenue_metrics(Warehouse(spark, raw_dir).orders_mart)
     return TableStore(spark, warehouse_dir).replace("revenue_metrics", export)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 from tillworks.functions.text import blank_to_null
 
 # A field of RFC 4180: quoted with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 
 
 def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
@@ -28,7 +28,7 @@ def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
     as_text = ", ".join(f"{name} string" for name in columns.names)
     has_all_fields = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
     split = lines.where(~line.eqNullSafe(",".join(columns.names))).withColumn(
-        "_fields", F.when(has_all_fields, F.from_csv(line, as_text, {"escape": '"'}))
+        "_fields", F.when(has_all_fields, F.from_csv(_guarded(line), as_text, {"escape": '"'}))
     )
 
     texts = {name: blank_to_null(F.col("_fields")[name]) for name in columns.names}
@@ -47,6 +47,12 @@ def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
     return split.select(*lines.columns, record.alias("record"), reason.alias("reason"))
 
 
+def _guarded(line: Column) -> Column:
+    """Quote all fields of a line with a character that Spark takes for a file's start or end."""
+    quoted = F.regexp_replace(F.concat(line, F.lit(",")), f"{_FIELD},", '"$1$2",')
+    return F.when(line.contains("\ufeff") | line.contains("\uffff"), quoted).otherwise(line)
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == BooleanType():
         # A cast would also take yes, 1 and padded words.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.lists import without_lists
 from tillworks.sources.files import SharedPath
 from tillworks.sources.schemas import EXTRACT_KINDS, RAW_SCHEMAS
 
@@ -71,4 +72,4 @@ class RawTables:
     def _capped(self, source: DataFrame) -> DataFrame:
         if self.row_cap is None:
             return source
-        return source.orderBy(*source.columns).limit(self.row_cap)
+        return source.orderBy(*without_lists(source).columns).limit(self.row_cap)

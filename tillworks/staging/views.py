@@ -136,7 +136,12 @@ class Staging:
     checkout_events = View(children(checkouts, "event_log"))
     checkout_failures = View(children(checkouts, "failures"))
     coupon_redemptions = View(
-        children(checkouts, "redemptions", "redemption_number", inherit=("customer_id",))
+        children(
+            checkouts,
+            "redemptions",
+            "redemption_number",
+            inherit=("customer_id", "shipping_cost_cents", "line_items"),
+        )
     )
     coupons = View(lookups("coupon"), "coupon")
     promotions = View(lookups("promotion"), "promotion")

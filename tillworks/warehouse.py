@@ -138,7 +138,7 @@ class Warehouse:
     def customer_360(self) -> DataFrame:
         return customers.mart_customer_360(
             self.customers_mart,
-            self.customer_dimension,
+            self.customer_accounts_snapshot,
             self.stg.support_tickets,
             self.stg.reviews,
             self.settings.as_of,
@@ -277,7 +277,7 @@ class Warehouse:
 
     @cached_property
     def coupon_discount_audit(self) -> DataFrame:
-        return checkouts.promotion_discount(self.coupon_redemptions, self.checkout_facts)
+        return checkouts.promotion_discount(self.coupon_redemptions)
 
     @cached_property
     def promotion_performance(self) -> DataFrame:
@@ -355,9 +355,13 @@ class Warehouse:
 
     # Reviews and support
 
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return experience.fct_review(self.stg.reviews)
+
     @cached_property
     def review_facts(self) -> DataFrame:
-        return experience.mart_reviews(experience.fct_review(self.stg.reviews), self.products)
+        return experience.mart_reviews(self.reviews, self.products)
 
     @cached_property
     def support_ticket_facts(self) -> DataFrame:
