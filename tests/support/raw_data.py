@@ -36,10 +36,12 @@ class RawFolder:
         self._files += 1
         path = self._folder / f"{table}.parquet" / f"part-{self._files:04}.parquet"
         path.parent.mkdir(exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), path)
-        # A stream takes files in the order of their modification times.
+        # A stream skips hidden files, and takes the others in the order of their times.
+        unfinished = path.with_name(f".{path.name}")
+        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), unfinished)
         arrival = self._folder.stat().st_ctime + self._files
-        os.utime(path, (arrival, arrival))
+        os.utime(unfinished, (arrival, arrival))
+        unfinished.rename(path)
 
     def add_records(self, kind: str, **fields_by_id: dict | None) -> None:
         self.add("raw_records", *_packed(kind, fields_by_id))

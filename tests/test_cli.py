@@ -7,6 +7,7 @@ from tests.support.raw_data import at
 from tillworks import Warehouse
 from tillworks.cli import main
 from tillworks.queries import by_name
+from tillworks.sources.store import TableStore
 
 
 def test_every_query_is_listed_with_what_it_does(capsys):
@@ -30,6 +31,8 @@ def test_a_seed_file_becomes_a_staged_source(spark, raw, tmp_path, capsys):
     assert main(["seed", "raw_rewards", str(seed), raw.dir]) == 0
     assert "1 lines loaded, 1 rejected" in capsys.readouterr().out
     assert rows(Warehouse(spark, raw.dir).stg.rewards) == [("007", "Mug", 250, "free_item")]
+    rejects = TableStore(spark, raw.dir).read("raw_rewards_rejects")
+    assert rows(rejects) == [(f"file:{seed}", "008,Cap,many,", "invalid points_cost")]
 
 
 def test_json_files_add_to_a_raw_table(spark, raw, tmp_path, capsys):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -77,3 +79,20 @@ def test_a_match_follows_each_side_as_it_arrives(spark, raw, store):
         "o1": "matched",
         "o2": "mismatch",
     }
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, raw, store):
+    raw.add("raw_landing", order_line(1, "o1"))
+    with ThreadPoolExecutor(1) as background:
+        pace = Pace(interval="100 milliseconds")
+        orders = background.submit(loading.order_feed_stream, spark, raw.dir, store.folder, pace)
+        while not (spark.streams.active or orders.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            raw.add("raw_landing", order_line(2, "o2"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(orders.result(), "order_id") == [("o1",), ("o2",)]

@@ -121,8 +121,8 @@ def fct_payout_reconciliation(
 ) -> DataFrame:
     """Each payout against the net captures of its period.
 
-    A period without captures shows a ``capture_count`` of 1, not 0. Finance's report has always
-    counted the lines under a payout, and an empty period has one blank line.
+    ``capture_count`` is the number of lines under the payout in a listing of both, so a period
+    without captures shows 1, not 0.
     """
     payouts = stg_payouts.select(
         "payout_id",

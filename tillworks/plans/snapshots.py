@@ -29,13 +29,14 @@ SNAPSHOTS = {
 
 _PARTITION = "versions"
 _OPEN = "open"
+_LAYOUT = Layout(_PARTITION, gather=False)
 
 
 def take_snapshot(warehouse: Warehouse, store: TableStore, name: str) -> DataFrame:
     """Merge each extract that the stored history has not seen into it, and return the history."""
     view, merge = SNAPSHOTS[name]
     extracts = warehouse.table(view)
-    table = IncrementalTable(store, name, Layout(_PARTITION))
+    table = IncrementalTable(store, name, _LAYOUT)
     stored = table.open()
     if stored is None:
         table.replace(_partitioned(merge(None, extracts)))
@@ -56,7 +57,7 @@ def take_snapshots(warehouse: Warehouse, store: TableStore) -> None:
 def use_histories(warehouse: Warehouse, store: TableStore) -> None:
     """Let the warehouse read the stored histories, where there are any, instead of extracts."""
     for name in SNAPSHOTS:
-        if IncrementalTable(store, name, Layout(_PARTITION)).open() is not None:
+        if IncrementalTable(store, name, _LAYOUT).open() is not None:
             warehouse.use(name, read_history(store, name))
 
 

@@ -20,6 +20,10 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def has_content(self) -> bool:
+        """Whether there is a file here that is not empty, as one is until it has been closed."""
+        return self.exists() and self._file_system.getFileStatus(self._path).getLen() > 0
+
     def qualified(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._file_system.makeQualified(self._path).toString()

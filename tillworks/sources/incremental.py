@@ -42,8 +42,8 @@ class IncrementalTable:
 
     def open(self) -> DataFrame | None:
         """The table for its writer, after finishing any interrupted swap; None if there is none."""
-        if pending := self._read_note():
-            self._swap_in(**pending)
+        if self._note.has_content():
+            self._swap_in(**json.loads(self._note.read_text()))
         return self.read() if self.store.exists(self.name) else None
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -115,9 +115,9 @@ class IncrementalTable:
         column = self.layout.partition_by
         rows = self.store.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
         self.store.replace_partitions(self.name, rows, self.layout)
+        self.store.save_schema(self.name, rows.schema)
         for emptied in set(partitions) - partition_values(rows, column):
             self.store.empty_partition(self.name, self.layout, emptied)
-        self.store.save_schema(self.name, rows.schema)
         self._note.write_text("")
 
     def _lingers_in_files(self, added: set[str]) -> bool:
@@ -126,15 +126,6 @@ class IncrementalTable:
         files = self.store.spark.read.parquet(self.store.path(self.name), mergeSchema=True)
         return not added.isdisjoint(files.columns)
 
-    def _read_note(self) -> dict | None:
-        if not self._note.exists():
-            return None
-        try:
-            return json.loads(self._note.read_text())
-        except json.JSONDecodeError:
-            # The note was cleared after a swap, or cut short before one began.
-            return None
-
 
 def _without(rows: DataFrame, unwanted: Column | None) -> DataFrame:
     return rows if unwanted is None else rows.where(~unwanted)

@@ -18,10 +18,18 @@ from tillworks.sources.files import SharedPath
 
 @dataclass(frozen=True)
 class Layout:
-    """One directory per value of ``partition_by``, with each file sorted by ``cluster_by``."""
+    """How a table is arranged in directories and files.
+
+    Attributes:
+        partition_by: The column with one directory per value.
+        cluster_by: The columns by which each file is sorted.
+        gather: Whether to shuffle the rows of each partition together first, so that no task
+            writes a small file into every directory. A write to one or two partitions needs none.
+    """
 
     partition_by: str
     cluster_by: tuple[str, ...] = ()
+    gather: bool = True
 
 
 class TableStore:
@@ -42,7 +50,7 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written in full."""
-        return self._schema_file(name).exists()
+        return self._schema_file(name).has_content()
 
     def schema(self, name: str) -> StructType:
         """The table's current columns."""
@@ -59,9 +67,8 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace the table in full, and return it as read back."""
-        _writer(df, layout).option("partitionOverwriteMode", "static").parquet(
-            self.path(name), mode="overwrite"
-        )
+        writer = _writer(df, layout).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite")
         self.save_schema(name, df.schema)
         return self._read(name, df.schema)
 
@@ -78,9 +85,8 @@ class TableStore:
 
     def replace_partitions(self, name: str, df: DataFrame, layout: Layout) -> None:
         """Replace the partitions in which ``df`` has rows, and leave the others as they are."""
-        _writer(df, layout).option("partitionOverwriteMode", "dynamic").parquet(
-            self.path(name), mode="overwrite"
-        )
+        writer = _writer(df, layout).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), mode="overwrite")
         if not self.exists(name):
             self.save_schema(name, df.schema)
 
@@ -115,9 +121,8 @@ class TableStore:
 def _writer(df: DataFrame, layout: Layout | None) -> DataFrameWriter:
     if layout is None:
         return df.write
-    # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-    return (
-        df.hint("rebalance", layout.partition_by)
-        .sortWithinPartitions(layout.partition_by, *layout.cluster_by)
-        .write.partitionBy(layout.partition_by)
-    )
+    if layout.gather:
+        # Unlike repartitioning, this spreads a large partition over many tasks.
+        df = df.hint("rebalance", layout.partition_by)
+    in_order = df.sortWithinPartitions(layout.partition_by, *layout.cluster_by)
+    return in_order.write.partitionBy(layout.partition_by)

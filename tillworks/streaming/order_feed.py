@@ -27,6 +27,8 @@ ORDER_MATCHES = "order_matches"
 # share a partition, and older partitions are rewritten only for a straggler.
 BATCHES_PER_PARTITION = 32
 
+_BY_ARRIVAL = Layout("arrival", gather=False)
+_BY_MICRO_BATCH = Layout("micro_batch", gather=False)
 _RECORD = ["target", "record_id"]
 _FIRST_SENT = ["line_id"]
 
@@ -38,7 +40,7 @@ def stream_ingest(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> D
     def apply_batch(batch: DataFrame, number: int) -> None:
         with cached(slimmed(batch)) as lines:
             numbered = rejected(lines).withColumn("micro_batch", F.lit(number).cast("bigint"))
-            store.replace_partitions(REJECTED_LINES, numbered, Layout("micro_batch"))
+            store.replace_partitions(REJECTED_LINES, numbered, _BY_MICRO_BATCH)
 
             staged = Staging.orders.stage(accepted(lines, "line_id"))
             firsts = keep_one(staged, ["order_id"], _FIRST_SENT)
@@ -50,8 +52,8 @@ def stream_ingest(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> D
 
 def stream_order_matches(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each order matched with its items, whichever side arrives first and however late."""
-    seen = IncrementalTable(store, SEEN_RECORDS, Layout("arrival"))
-    matches = IncrementalTable(store, ORDER_MATCHES, Layout("arrival"))
+    seen = IncrementalTable(store, SEEN_RECORDS, _BY_ARRIVAL)
+    matches = IncrementalTable(store, ORDER_MATCHES, _BY_ARRIVAL)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         arrival = F.lit(number // BATCHES_PER_PARTITION).cast("bigint")

@@ -35,7 +35,7 @@ def stream_daily_sales(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP)
     added up anew from it. Both steps can be replayed. Copies of an order share its date, so a
     batch reads only its own dates of the ledger.
     """
-    sales = IncrementalTable(store, DAILY_SALES, Layout("order_year"))
+    sales = IncrementalTable(store, DAILY_SALES, Layout("order_year", gather=False))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         totals = daily_store_sales(_count_once(batch, store))
