@@ -21,7 +21,7 @@ def store_orders(stg_orders: DataFrame) -> DataFrame:
 
 def store_items(stg_order_items: DataFrame) -> DataFrame:
     """Each sold unit once."""
-    return stg_order_items.dropDuplicates(["order_item_id"])
+    return stg_order_items.distinct()
 
 
 def locations(stg_locations: DataFrame) -> DataFrame:
