@@ -43,8 +43,10 @@ def row_cap_for(target: str) -> int | None:
 def trial_store(
     spark: SparkSession, trial_dir: str | None, production_dirs: tuple[str, ...]
 ) -> TableStore:
-    """The one place that a trial writes to. It must lie outside all production folders."""
+    """The one place that a trial writes to: outside all production folders, or a new folder."""
     store = TableStore(spark, trial_dir)
+    if trial_dir is None:
+        return store
     location = SharedPath(spark, store.folder).qualified()
     for production in (SharedPath(spark, folder).qualified() for folder in production_dirs):
         if posixpath.commonpath([location, production]) == posixpath.normpath(production):

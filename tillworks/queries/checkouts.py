@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.build import publish
-from tillworks.reports import marketing
+from tillworks.reports import commerce, marketing
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.store import TableStore
 from tillworks.warehouse import Warehouse
@@ -70,6 +70,11 @@ def promotion_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).promotion_performance
 
 
+def promotion_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row on all redeemed promotions: redemptions, discount given and revenue."""
+    return commerce.promotion_totals(Warehouse(spark, raw_dir).promotion_performance)
+
+
 def last_touch_attribution(
     spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -110,6 +115,11 @@ def campaign_performance(
     )
 
 
+def campaign_totals(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row on all campaigns: budget, revenue, and the return on spend of the active ones."""
+    return marketing.campaign_totals(Warehouse(spark, raw_dir, settings).campaign_performance)
+
+
 def attribution_report(
     spark: SparkSession,
     raw_dir: str,

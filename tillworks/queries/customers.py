@@ -70,6 +70,11 @@ def acquisition_channel_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).acquisition_channel_value
 
 
+def acquisition_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row on all acquisition channels: customers, revenue and mean lifetime value."""
+    return reports.acquisition_totals(Warehouse(spark, raw_dir).acquisition_channel_value)
+
+
 def retention_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How many customers of each first-order month order again in each later month."""
     return Warehouse(spark, raw_dir).retention_cohorts

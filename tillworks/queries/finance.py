@@ -67,6 +67,13 @@ def payout_reconciliation(
     return warehouse.payout_reconciliation
 
 
+def reconciliation_report(
+    spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One row on all payouts: the amount paid, the share that reconciles, and what is open."""
+    return reports.reconciliation_totals(Warehouse(spark, raw_dir, settings).payout_reconciliation)
+
+
 def payout_exceptions(
     spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -81,6 +88,13 @@ def monthly_profitability(
     return Warehouse(spark, raw_dir, settings).monthly_profitability
 
 
+def profitability_report(
+    spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Net web revenue, margin, fees and refunds of the latest month."""
+    return reports.profitability_headline(Warehouse(spark, raw_dir, settings).monthly_profitability)
+
+
 def revenue_deductions(
     spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -53,7 +53,8 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
+        # By default, a file that is moved in with a time over a week old would be skipped.
+        reader = self.spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
