@@ -229,5 +229,27 @@ def test_a_due_gift_card_is_written_off_once(spark, raw, store):
 
 def test_a_loyalty_tier_starts_at_its_threshold(spark):
     balances = (None, -1, 499, 500, 2000, 4999, 5000)
-    tiers = spark.range(1).select(*(loyalty_tier(F.lit(points)) for points in balances)).first()
-    assert list(tiers) == "bronze bronze bronze silver gold gold platinum".split()
+    tiers = [loyalty_tier(F.lit(points), Settings().loyalty_tiers) for points in balances]
+    expected = "bronze bronze bronze silver gold gold platinum".split()
+    assert list(spark.range(1).select(*tiers).first()) == expected
+
+
+def test_fees_and_tiers_come_from_their_tables_where_those_exist(spark, raw):
+    def config(provider: str, since: str, rate: float) -> dict:
+        fee = {"percentage_fee": rate, "fixed_fee_cents": 5}
+        return {"id": since, "provider": provider, "effective_from": at(since), **fee}
+
+    raw.add(
+        "raw_processing_fee_config",
+        config("platform", "2020-01-01", 0.5),
+        config("platform", "2024-01-01", 0.015),
+        config("other", "2025-01-01", 0.5),
+        config("platform", "2030-01-01", 0.5),
+    )
+    raw.add("raw_payment_attempts", {"id": "a", "captures": [{"amount_cents": 100}]})
+    assert rows(finance.transaction_fees(spark, raw.dir), "fee_cents") == [(7,)]
+
+    tiers = {"friend": 0, "family": 10}
+    raw.add("raw_loyalty_tiers", *({"name": t, "min_points_threshold": tiers[t]} for t in tiers))
+    raw.add_records("loyalty_account", l1={"points_balance": 10})
+    assert rows(finance.loyalty_balances(spark, raw.dir), "tier") == [("family",)]

@@ -89,6 +89,16 @@ def test_a_backfill_repairs_only_what_the_merge_missed(spark, raw, store, merge)
     assert loading.web_event_late_backfill(spark, raw.dir, store.folder).isEmpty()
 
 
+def test_a_new_column_is_filled_from_its_first_load_on_and_survives_a_rerun(spark, raw, store):
+    details = {"page_url": "/search", "search_query": "tea"}
+    raw.add("raw_web_events", event("old", 1, **details), event("new", 3, **details))
+    loads = [(march(2), ["page_url"]), (None, ["search_query"])]
+    for _ in range(2):
+        slim = loading.web_event_schema_sync(spark, raw.dir, store.folder, loads)
+        assert "page_url" not in slim.columns
+        assert keyed(slim, "event_id", "search_query") == {"old": None, "new": "tea"}
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_the_stream_picks_the_same_copy_in_any_order(spark, raw, store, direction):
     raw.add("raw_sessions")

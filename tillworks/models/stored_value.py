@@ -15,8 +15,6 @@ from tillworks.functions.text import surrogate_key
 from tillworks.operators.joins import rollup_children
 from tillworks.operators.summaries import union_tagged
 
-# The points balance from which each loyalty tier starts.
-LOYALTY_TIERS = {"bronze": 0, "silver": 500, "gold": 2000, "platinum": 5000}
 ENROLMENT_POINTS = 100
 CENTS_PER_POINT = 100
 
@@ -66,7 +64,7 @@ def expire_entries(gift_card_status: DataFrame) -> DataFrame:
     )
 
 
-def loyalty_tier(points: ColumnOrName, tiers: Mapping[str, int] = LOYALTY_TIERS) -> Column:
+def loyalty_tier(points: ColumnOrName, tiers: Mapping[str, int]) -> Column:
     """The highest tier that a balance reaches, or else the lowest."""
     *higher, lowest = sorted(tiers, key=tiers.get, reverse=True)
     if not higher:
@@ -74,7 +72,9 @@ def loyalty_tier(points: ColumnOrName, tiers: Mapping[str, int] = LOYALTY_TIERS)
     return classify({name: as_column(points) >= tiers[name] for name in higher}, default=lowest)
 
 
-def fct_loyalty_account(stg_loyalty_accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+def fct_loyalty_account(
+    stg_loyalty_accounts: DataFrame, ledger: DataFrame, tiers: Mapping[str, int]
+) -> DataFrame:
     """Each account's lifetime points, whether they explain the stored balance, and its tier."""
     movements = {
         "earn_count": F.count_if(_is_type("earn")),
@@ -88,7 +88,7 @@ def fct_loyalty_account(stg_loyalty_accounts: DataFrame, ledger: DataFrame) -> D
     return accounts.withColumns(
         {
             "is_balanced": F.col("points_balance") == F.col("lifetime_points_earned") - spent,
-            "tier": loyalty_tier("points_balance"),
+            "tier": loyalty_tier("points_balance", tiers),
         }
     )
 

@@ -51,8 +51,8 @@ def transaction_fees(spark: SparkSession, raw_dir: str, settings: Settings = DEF
 
 def payout_batches(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The captures grouped into weekly payouts, net of processing fees."""
-    captures = Warehouse(spark, raw_dir).stg.captures
-    return payments.payout_batches(captures, settings.fees, settings.as_of)
+    warehouse = Warehouse(spark, raw_dir, settings)
+    return payments.payout_batches(warehouse.stg.captures, warehouse.fees, settings.as_of)
 
 
 def payout_reconciliation(

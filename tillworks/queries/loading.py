@@ -35,7 +35,9 @@ WATCHED_VIEWS = {
 # When the monthly clickstream loads ran. Each saw the events that had arrived by then.
 MONTHLY_LOADS = (datetime(2025, 4, 1), datetime(2025, 5, 1), datetime(2025, 6, 1), None)
 
-# The loads of the slim clickstream table, and the detail that it held at each.
+# The slim clickstream table: its fixed columns, and its loads with the detail that it held at each.
+SLIM_KEYS = ("event_id", "session_id", "event_type")
+SLIM_TIMES = ("occurred_at", "event_date")
 SLIM_LOADS = ((datetime(2025, 5, 1), ("page_url",)), (None, ("search_query",)))
 
 
@@ -121,17 +123,19 @@ def web_event_schema_sync(
 ) -> DataFrame:
     """Load ``slim_web_event`` incrementally while its columns change, without a rebuild.
 
-    Each load names its time and the detail columns that the table has from then on.
+    Each load names its time and the detail columns that the table has from then on. A kept table
+    resumes at the load whose columns it has.
     """
 
     def to_rows(details: Sequence[str], events: DataFrame) -> DataFrame:
-        return web.latest_events(events).select(
-            "event_id", "session_id", "event_type", *details, "occurred_at", "event_date"
-        )
+        return web.latest_events(events).select(*SLIM_KEYS, *details, *SLIM_TIMES)
 
     stg = Warehouse(spark, raw_dir).stg
     table = clickstream.fact_table(TableStore(spark, warehouse_dir), "slim_web_event")
-    for cutoff, details in loads:
+    stored = table.open()
+    held = set() if stored is None else set(stored.columns) - {*SLIM_KEYS, *SLIM_TIMES}
+    first = next((n for n, (_, details) in enumerate(loads) if held and held == set(details)), 0)
+    for cutoff, details in loads[first:]:
         events = clickstream.loaded_before(stg.web_events, cutoff)
         clickstream.incremental_merge(table, events, partial(to_rows, details))
     return table.read()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -22,7 +23,8 @@ class Settings:
     Attributes:
         as_of: The moment (UTC) at which recency, expiry and freshness are measured. No table reads
             the clock, so a build can be repeated. The command line passes today's date.
-        fees: The processing fee of a capture.
+        fees: The processing fee of a capture, unless ``raw_processing_fee_config`` gives one.
+        loyalty_tiers: The balance from which each tier starts, unless ``raw_loyalty_tiers`` says.
         attribution_window: How long a marketing click can claim a checkout.
         package: The package whose run and test records the platform reports cover.
         food_type: The product type that counts as food.
@@ -31,6 +33,9 @@ class Settings:
 
     as_of: datetime = datetime(2025, 6, 16)
     fees: FeeSchedule = FeeSchedule()
+    loyalty_tiers: Mapping[str, int] = field(
+        default_factory=lambda: {"bronze": 0, "silver": 500, "gold": 2000, "platinum": 5000}
+    )
     attribution_window: timedelta = timedelta(days=7)
     package: str = "shop"
     food_type: str = "food"

@@ -162,7 +162,7 @@ REQUIRED_TABLES = {
     "raw_landing": "line_id bigint, batch_id bigint, target string, line string",
 }
 
-# Flat sources that no mart needs. They are staged and checked where a deployment has them.
+# Flat sources that the warehouse can do without. They are used where a deployment has them.
 OPTIONAL_TABLES = {
     "raw_campaign_channels": "id string, campaign_id string, channel string",
     "raw_cart_events": "id string, cart_id string, event_type string, occurred_at timestamp_ntz",

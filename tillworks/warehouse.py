@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ from tillworks.models import (
     logistics,
     marketing,
     observability,
+    parameters,
     payments,
     sales,
     stored_value,
     web,
 )
-from tillworks.settings import DEFAULTS, Settings
+from tillworks.settings import DEFAULTS, FeeSchedule, Settings
 from tillworks.sources.raw import RawTables
 from tillworks.staging.views import VIEW_PREFIX, Staging
 
@@ -59,6 +61,21 @@ class Warehouse:
             raise ValueError(f"the warehouse has no table {name!r}")
         setattr(self, name, stored)
 
+    # Parameters. A raw table that holds one takes precedence over the settings.
+
+    @cached_property
+    def fees(self) -> FeeSchedule:
+        if not self.raw.has("raw_processing_fee_config"):
+            return self.settings.fees
+        configured = parameters.fee_schedule(self.stg.processing_fee_config, self.settings.as_of)
+        return configured or self.settings.fees
+
+    @cached_property
+    def loyalty_tiers(self) -> Mapping[str, int]:
+        if not self.raw.has("raw_loyalty_tiers"):
+            return self.settings.loyalty_tiers
+        return parameters.loyalty_tiers(self.stg.loyalty_tiers) or self.settings.loyalty_tiers
+
     # Histories. Until a stored one is in use, they are replayed from all extracts.
 
     @cached_property
@@ -303,7 +320,7 @@ class Warehouse:
 
     @cached_property
     def payment_outcomes(self) -> DataFrame:
-        return payments.fct_payment(self.stg.payment_attempts, self.settings.fees)
+        return payments.fct_payment(self.stg.payment_attempts, self.fees)
 
     @cached_property
     def payment_facts(self) -> DataFrame:
@@ -317,7 +334,7 @@ class Warehouse:
 
     @cached_property
     def transaction_fees(self) -> DataFrame:
-        return payments.fct_transaction_fee(self.stg.captures, self.settings.fees)
+        return payments.fct_transaction_fee(self.stg.captures, self.fees)
 
     @cached_property
     def payout_reconciliation(self) -> DataFrame:
@@ -331,7 +348,7 @@ class Warehouse:
     @cached_property
     def loyalty_balances(self) -> DataFrame:
         return stored_value.fct_loyalty_account(
-            self.stg.loyalty_accounts, self.stg.loyalty_transactions
+            self.stg.loyalty_accounts, self.stg.loyalty_transactions, self.loyalty_tiers
         )
 
     # Fulfilment, shipping and returns
