@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.support.plans import plan_of
+from tillworks import Warehouse, metrics
 from tillworks.queries import by_name
 
 
@@ -53,6 +54,12 @@ def test_a_summary_of_orders_skips_their_numbering_and_the_dates_of_items(plan):
     assert "customer" not in summary
 
 
+def test_order_metrics_find_first_orders_without_numbering_all(spark, data_dir):
+    orders = Warehouse(spark, str(data_dir / "sf0.001")).orders_mart
+    assert "_is_opener" not in plan_of(metrics.order_measures(orders))
+    assert orders.where("is_first_order <> (customer_order_number = 1)").isEmpty()
+
+
 def test_no_window_spans_the_whole_history_of_a_customer(plan):
     over_orders = re.findall(r"windowspecdefinition\(([^)]*_is_opener)", plan("orders_mart"))
     assert over_orders and all("_block_0" in window for window in over_orders)

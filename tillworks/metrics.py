@@ -208,7 +208,7 @@ def customer_order_metrics(customers: DataFrame) -> DataFrame:
 def _order_sums(orders: DataFrame, by: Sequence[str], grain: str | None) -> DataFrame:
     measures = {
         "orders": F.count("*"),
-        "new_customer_orders": F.count_if(F.col("customer_order_number") == 1),
+        "new_customer_orders": F.count_if("is_first_order"),
         "large_orders": F.count_if(F.col("order_total_cents") >= LARGE_ORDER_CENTS),
         "food_orders": F.count_if("is_food_order"),
         "drink_orders": F.count_if("is_drink_order"),

@@ -10,9 +10,11 @@ from tillworks.functions.columns import classify
 from tillworks.functions.dates import period_start
 from tillworks.functions.money import in_dollars, safe_ratio, with_dollars
 from tillworks.operators.joins import broadcast_if_small, skew_safe_join
-from tillworks.operators.ranking import with_rank
+from tillworks.operators.ranking import keep_one, with_rank
 from tillworks.operators.running import sequence_number
 
+ORDER_SEQUENCE = ("ordered_at", "order_id")
+
 
 def store_orders(stg_orders: DataFrame) -> DataFrame:
     """Each order once. Retried inserts repeat whole rows, so any copy will do."""
@@ -44,10 +46,16 @@ def order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     return with_dollars(dated.join(catalogue, "product_id", "left"))
 
 
-def orders(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def first_orders(stg_orders: DataFrame) -> DataFrame:
+    """The id of each customer's first order, which is far cheaper than numbering all of them."""
+    return keep_one(stg_orders, ["customer_id"], ORDER_SEQUENCE).select("order_id").distinct()
+
+
+def orders(store_orders: DataFrame, order_items: DataFrame, first_orders: DataFrame) -> DataFrame:
     """One row per order, with the totals of its items and its place in the customer's sequence.
 
-    The item totals and flags are null for an order without items.
+    The item totals and flags are null for an order without items. Spark drops the numbering and
+    the joins whose columns a reader does not use.
     """
     baskets = order_items.groupBy("order_id").agg(
         F.count("*").alias("count_order_items"),
@@ -60,7 +68,13 @@ def orders(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
         total("product_price_cents", F.col("is_drink_item")).alias("drink_subtotal_cents"),
         F.sum("supply_cost_cents").alias("order_cost_cents"),
     )
-    return with_dollars(number_orders(store_orders.join(baskets, "order_id", "left")))
+    return (
+        store_orders.join(baskets, "order_id", "left")
+        .join(first_orders.withColumn("is_first_order", F.lit(True)), "order_id", "left")
+        .fillna({"is_first_order": False})
+        .transform(number_orders)
+        .transform(with_dollars)
+    )
 
 
 def number_orders(orders: DataFrame) -> DataFrame:
@@ -72,7 +86,7 @@ def number_orders(orders: DataFrame) -> DataFrame:
     return sequence_number(
         orders,
         keys=["customer_id"],
-        order=["ordered_at", "order_id"],
+        order=ORDER_SEQUENCE,
         blocks=["ordered_at", F.left("order_id", F.lit(1))],
         name="customer_order_number",
     )

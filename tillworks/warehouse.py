@@ -110,7 +110,8 @@ class Warehouse:
 
     @cached_property
     def orders_mart(self) -> DataFrame:
-        return sales.orders(self.store_orders, self.order_items_mart)
+        first_orders = sales.first_orders(self.stg.orders)
+        return sales.orders(self.store_orders, self.order_items_mart, first_orders)
 
     @cached_property
     def store_sales_build(self) -> DataFrame:
