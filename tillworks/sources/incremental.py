@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import ColumnOrName
 from tillworks.operators.ranking import keep_one
+from tillworks.operators.summaries import union_all
 from tillworks.scratch import materialize
 from tillworks.sources.files import SharedPath
 from tillworks.sources.store import Layout, TableStore
@@ -79,22 +80,24 @@ class IncrementalTable:
         stored = _conformed(stored, rows.schema)
 
         with self.store.working_folder() as folder:
-            incoming = materialize(rows, f"{folder}/incoming")
-            displaced = stored if is_revived else stored.join(incoming, keys, "left_semi")
-            touched = partition_values(incoming.unionByName(displaced), partition)
+            arrivals, bystanders = f"{folder}/incoming", f"{folder}/bystanders"
+            incoming = materialize(rows, arrivals)
+            # Few keys are usually stored already. Once Spark has seen how few, it can take them
+            # out of the touched partitions without shuffling those.
+            matched = stored.join(incoming, keys, "left_semi").select(*{*keys, partition})
+            matched = materialize(matched, f"{folder}/matched")
+            changed = union_all([incoming, stored if is_revived else matched])
+            touched = partition_values(changed, partition)
             nearby = stored.where(F.col(partition).cast("string").isin(touched))
-            nearby.join(incoming, keys, "left_anti").write.parquet(f"{folder}/bystanders")
-
-            winners = incoming
-            if prefer:
-                rivals = nearby.join(incoming, keys, "left_semi")
-                winners = keep_one(incoming.unionByName(rivals), keys, prefer)
-            winners = _without(winners, delete_where)
-            arrivals = f"{folder}/incoming"
-            if winners is not incoming:
+            nearby.join(matched, keys, "left_anti").write.parquet(bystanders)
+
+            if prefer or delete_where is not None:
+                if prefer:
+                    rivals = nearby.join(matched, keys, "left_semi")
+                    incoming = keep_one(incoming.unionByName(rivals), keys, prefer)
                 arrivals = f"{folder}/winners"
-                winners.write.parquet(arrivals)
-            self._commit([arrivals, f"{folder}/bystanders"], rows.schema, touched)
+                _without(incoming, delete_where).write.parquet(arrivals)
+            self._commit([arrivals, bystanders], rows.schema, touched)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the content of their partitions and of the ones named.
@@ -121,7 +124,7 @@ class IncrementalTable:
         self._note.write_text("")
 
     def _lingers_in_files(self, added: set[str]) -> bool:
-        if not added or not self.read().inputFiles():
+        if not added or self.read().isEmpty():
             return False
         files = self.store.spark.read.parquet(self.store.path(self.name), mergeSchema=True)
         return not added.isdisjoint(files.columns)
