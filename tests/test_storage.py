@@ -56,6 +56,13 @@ def test_an_empty_partitioned_table_keeps_its_columns(store, frame):
     assert store.read("facts").dtypes == [("id", "string"), ("day", "int"), ("n", "int")]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(store, frame):
+    finished_task = f"{store.path('facts')}/_temporary/0/task_202501010000_0001_m_000000"
+    frame(*FIRST_ROWS).write.parquet(finished_task)
+    store.append("facts", frame(*FIRST_ROWS))
+    assert rows(store.read("facts")) == FIRST_ROWS
+
+
 def test_an_upsert_moves_keys_and_leaves_other_partitions_alone(table, frame):
     before = files_by_partition(table.store.path("facts"))
     table.upsert(frame(("a", 4, 11), ("b", 2, 21), ("e", 4, 50)), ["id"])

@@ -81,7 +81,11 @@ class TableStore:
         """Add rows to the table, creating it if need be."""
         if not self.exists(name):
             self.save_schema(name, df.schema)
-        _writer(df, layout).parquet(self.path(name), mode="append")
+        # Under the usual attempt number 0, the commit would also publish the finished tasks of an
+        # earlier append that was killed, and so double their rows.
+        attempt = uuid4().int % 2**30 + 1
+        writer = _writer(df, layout).option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path(name), mode="append")
 
     def replace_partitions(self, name: str, df: DataFrame, layout: Layout) -> None:
         """Replace the partitions in which ``df`` has rows, and leave the others as they are."""
