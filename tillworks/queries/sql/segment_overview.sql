@@ -1,4 +1,4 @@
-select label as segment, count(*) as customers, count(orders) as buyers,
+select coalesce(s.segment, 'all') as segment, count(*) as customers, count(orders) as buyers,
     avg((orders > 1)::int) as repeat_rate, avg(spend) / 100 as avg_lifetime_value
-from (select *, unnest([segment, 'all']) as label from ${_exact_segments})
-group by label
+from ${_exact_segments} s
+group by rollup (s.segment)

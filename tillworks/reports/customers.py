@@ -9,14 +9,16 @@ from tillworks.functions.aggregates import dollar_total, exact_mean, share, tota
 from tillworks.models.sales import store_orders
 from tillworks.operators.joins import broadcast_if_small
 from tillworks.operators.ranking import top_k
-from tillworks.operators.summaries import breakdown, summarize
+from tillworks.operators.summaries import breakdown, summarize, union_all
 from tillworks.reports.commerce import recent_orders, with_item_counts
 from tillworks.scratch import materialize
 
 
 def segment_overview(segments: DataFrame) -> DataFrame:
     """Size, repeat rate among buyers and mean lifetime value of each segment, and of ``all``."""
-    overview = breakdown(segments, {"segment": "segment"}, _customer_measures())
+    # A row of nulls counts for nothing, but gives ``all`` its row even without any customer.
+    padded = union_all([segments, segments.sparkSession.range(1, numPartitions=1).drop("id")])
+    overview = breakdown(padded, {"segment": "segment"}, _customer_measures())
     return overview.drop("dimension").withColumnRenamed("dimension_value", "segment")
 
 
@@ -83,7 +85,7 @@ def retention_totals(cohorts: DataFrame) -> DataFrame:
 
 def _customer_measures() -> dict[str, Column]:
     return {
-        "customers": F.count("*"),
+        "customers": F.count("customer_id"),
         "buyers": F.count("frequency"),
         "repeat_rate": share(F.col("frequency") > 1),
         "avg_lifetime_value": _lifetime_value(),
