@@ -6,12 +6,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -27,6 +33,26 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Save]:
+    """A ``materialize`` for frames that only this block needs: their files go when it ends.
+
+    The shuffle files behind a frame go as soon as it is written, so a job of many steps needs the
+    disk of its largest step, not that of all steps together.
+    """
+    with SharedPath.working_folder(spark, _shared_folder(spark)) as folder:
+
+        def save(df: DataFrame) -> DataFrame:
+            before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            try:
+                return materialize(df, f"{folder}/{uuid.uuid4().hex}")
+            finally:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+        yield save
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Lost parts are recomputed from its lineage."""
@@ -41,9 +67,13 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tillworks-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return f"file:{folder}"
