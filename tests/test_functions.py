@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import configured
 from tests.support.raw_data import at
 from tillworks.functions import dates, lists, money, text
 from tillworks.functions.aggregates import exact_mean, share, total
@@ -22,12 +23,20 @@ def moment(written: str):
     return dates.instant(at(written))
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("cents", [10**16, -(10**16), 2**63 - 1])
+def test_an_amount_too_large_for_dollars_raises_instead_of_becoming_null(spark, ansi, cents):
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="total_cents is too large for dollars"):
+            money.in_dollars(spark.sql(f"select {cents}L as total_cents")).collect()
+
+
 def test_cents_become_dollars_beside_or_in_place(spark):
-    amounts = spark.sql(f"select -1999L as fee_cents, 'x' as note, {2**63 - 1}L as huge_cents")
+    amounts = spark.sql(f"select -1999L as fee_cents, 'x' as note, {10**16 - 1}L as huge_cents")
     assert money.in_dollars(amounts).first().asDict() == {
         "fee": Decimal("-19.99"),
         "note": "x",
-        "huge": None,
+        "huge": Decimal("99999999999999.99"),
     }
     assert money.with_dollars(amounts).dtypes[3:] == [
         ("fee", "decimal(16,2)"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import ColumnOrName, as_column
 
 CENTS_SUFFIX = "_cents"
+MAX_CENTS = 10**16 - 1
 
 Rounding = Callable[[Column, int], Column]
 HALF_AWAY_FROM_ZERO: Rounding = F.round
@@ -22,8 +23,20 @@ HALF_TO_EVEN: Rounding = F.bround
 
 
 def cents_to_dollars(column: str) -> Column:
-    """Whole cents as ``decimal(16,2)`` dollars. An amount too large for that type becomes null."""
-    return F.expr(f"cast(try_cast(`{column}` as decimal(16,0)) * 0.01 as decimal(16,2))")
+    """Whole cents as ``decimal(16,2)`` dollars.
+
+    An amount too large for that type raises an error in any session. As null, it would silently
+    drop out of later totals.
+    """
+    cents = f"`{column}`"
+    refusal = f"raise_error('{column} is too large for dollars: ' || {cents})"
+    dollars = f"cast(cast({cents} as decimal(16,0)) * 0.01 as decimal(16,2))"
+    return F.expr(f"if({cents} > {MAX_CENTS} or {cents} < -{MAX_CENTS}, {refusal}, {dollars})")
+
+
+def exceeds_dollars(cents: ColumnOrName) -> Column:
+    """Whether an amount is too large to be stated in dollars."""
+    return ~as_column(cents).between(-MAX_CENTS, MAX_CENTS)
 
 
 def with_dollars(df: DataFrame) -> DataFrame:
