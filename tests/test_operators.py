@@ -18,14 +18,16 @@ from tillworks.operators import summaries
 from tillworks.operators.hierarchy import ancestors
 from tillworks.operators.joins import (
     asof_join,
+    band_join,
     broadcast_if_small,
     range_join,
     rollup_children,
+    salted_join,
     skew_safe_join,
 )
 from tillworks.operators.quantiles import BAND_BITS, exact_median, exact_quantiles
 from tillworks.operators.ranking import keep_one
-from tillworks.operators.running import floored_balance, sequence_number
+from tillworks.operators.running import floored_balance, overall_rank, sequence_number
 
 KEYS = ["hot"] * 5 + ["a", "b", "", None]
 START = at("2025-03-01")
@@ -224,3 +226,45 @@ def test_one_row_frames_combine_without_a_cross_join(spark):
 def test_row_counts_include_empty_frames(spark):
     counts = summaries.count_rows({"none": spark.range(0), "some": spark.range(3)}, "frame", "n")
     assert rows(counts) == [("none", 0), ("some", 3)]
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, chance, how):
+    many = spark.createDataFrame(
+        [(chance.choice(KEYS), n) for n in range(2000)], "key string, n int"
+    )
+    table = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, m int"
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows(salted_join(many, table, "key", "n", how)) == rows(many.join(table, "key", how))
+
+
+def test_a_value_gets_the_highest_band_that_it_reaches(spark, chance):
+    starts = chance.sample(range(-(10**6), 10**6), 40)
+    values = [None, -(10**7), *starts[:5], *(chance.randrange(-(10**6), 10**6) for _ in range(200))]
+    banded = band_join(
+        spark.createDataFrame([(value,) for value in values], "value long"),
+        spark.createDataFrame([(start,) for start in starts], "start long"),
+        "value",
+        "start",
+    )
+    assert rows(banded) == in_order(
+        (value, max((s for s in starts if value is not None and s <= value), default=None))
+        for value in values
+    )
+
+
+def test_an_overall_rank_has_no_gaps_across_ranges(spark):
+    tied = spark.range(3000).withColumn("score", F.least(F.col("id") % 50, F.lit(20)))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = rows(overall_rank(tied, ["score", "id"], "place"), "score", "id", "place")
+    assert [place for _, _, place in ranked] == list(range(1, 3001))
+
+
+def test_a_period_that_lasts_for_ages_is_not_broadcast(spark):
+    periods = spark.sql("select timestamp_ntz '2025-01-01' as a, timestamp_ntz '9999-01-01' as b")
+    points = spark.sql("select timestamp_ntz '2030-01-01' as t")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = range_join(periods, points, "a", "b", "t")
+        assert joined.count() == 1 and "Broadcast" not in plan_of(joined)

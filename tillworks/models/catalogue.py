@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.lists import list_size, list_sum, list_where, without_lists
 from tillworks.functions.money import in_dollars, safe_ratio, with_dollars
 from tillworks.functions.text import blank_to_null, whole_number
-from tillworks.operators.joins import broadcast_if_small, rollup_children
+from tillworks.operators.joins import broadcast_if_few, rollup_children
 
 
 def products(stg_products: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def category_tree_sales(
     totalled per product before they climb, and a product counts once in a subtree.
     """
     subtrees = ancestry.groupBy("ancestor_id").agg(F.count("*").alias("subtree_categories"))
-    listed_under = bridge.join(broadcast_if_small(ancestry), "category_id")
+    listed_under = bridge.join(broadcast_if_few(ancestry), "category_id")
     members = listed_under.select("ancestor_id", "product_id").distinct()
     prices = products.select("product_id", "product_price_cents")
     sold = rollup_children(prices, items, ["product_id"], {"units": F.count("*")})

@@ -1,8 +1,4 @@
-"""Joins that Spark lacks, or plans badly when a key is hot.
-
-Tables that grow with the business never get a broadcast hint. Spark decides by their size, and
-adaptive execution splits the hot keys of the joins that it shuffles.
-"""
+"""Joins that Spark lacks, or plans badly when a key is hot. Every broadcast has a checked size."""
 
 from __future__ import annotations
 
@@ -18,6 +14,11 @@ from tillworks.operators.running import fill_forward
 from tillworks.operators.summaries import summarize
 
 SMALL_LOOKUP_BYTES = 4 * 1024 * 1024
+SMALL_LOOKUP_ROWS = 50_000
+SAMPLE_ONE_IN = 16
+SALTS_PER_PARTITION = 8
+BLOOM_WORDS = 1 << 20
+BLOOM_BITS_PER_KEY = 4
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -26,8 +27,67 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     Its few keys would make a shuffle lopsided, so this holds even where a cluster has switched
     automatic broadcasts off. A larger frame is joined like any other table.
     """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(df) if size <= SMALL_LOOKUP_BYTES else df
+    return F.broadcast(df) if _estimated_bytes(df) <= SMALL_LOOKUP_BYTES else df
+
+
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """The same for an exploded lookup, whose rows are counted because estimates leave them out."""
+    return F.broadcast(df) if df.count() <= SMALL_LOOKUP_ROWS else df
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    condition: Column | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join many ``rows`` to a ``table``, splitting hot keys whatever the session's settings.
+
+    A sample of the rows, or of a cheaper frame with the same keys, gives each key as many salts as
+    its share of a fixed total. Only keys with several salts are broadcast, so there are fewer than
+    that total, and only their table rows are copied. Rows take a salt by ``spread_by``. A table
+    that Spark will broadcast anyway is joined plainly. ``how`` is ``left`` or ``inner``.
+    """
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    left, right = rows, table.withColumnRenamed(key, "_key")
+    matches = F.col(key) == F.col("_key")
+    if _estimated_bytes(table) > conf.autoBroadcastJoinThreshold():
+        all_salts = SALTS_PER_PARTITION * conf.numShufflePartitions()
+        hot = _hot_keys(rows if sample_from is None else sample_from, key, spread_by, all_salts)
+        salts = F.coalesce("_salts", F.lit(1))
+        left = left.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").select(
+            *left.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt")
+        )
+        right = right.join(hot, F.col("_key").eqNullSafe(F.col("_hot")), "left").select(
+            *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
+        )
+        matches &= F.col("_salt") == F.col("_copy")
+    if condition is not None:
+        matches &= condition
+    return left.join(right, matches, how).drop("_key", "_salt", "_copy")
+
+
+def probe_join(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a long ``history`` whose keys a stored ``batch`` has, without shuffling the rest.
+
+    A small batch is broadcast. For a larger one, a Bloom filter of its keys is, which has at most
+    ``BLOOM_WORDS`` rows of 64 bits; only the rows that pass go on to the exact join. One row in 200
+    passes falsely at a batch of four million keys, and more beyond that.
+    """
+    wanted = batch.select(*keys)
+    if _estimated_bytes(batch) <= SMALL_LOOKUP_BYTES:
+        return history.join(F.broadcast(wanted), list(keys), "left_semi")
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 32) % {BLOOM_WORDS}")
+    places = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(BLOOM_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    candidates = history.join(F.broadcast(bloom), passes, "left_semi")
+    return candidates.join(wanted, list(keys), "left_semi")
 
 
 def skew_safe_join(
@@ -90,6 +150,22 @@ def asof_join(
     return matched.where(F.col("_is_left") & is_recent).select(*left.columns, "_match.*")
 
 
+def band_join(rows: DataFrame, bands: DataFrame, value: str, start: str) -> DataFrame:
+    """Give each row the columns of the band with the greatest ``start`` that its ``value`` reaches.
+
+    Both are integers. The distinct values and the bands are merged into one sequence, so either may
+    be many. A null value, or one below all bands, gets nulls.
+    """
+    band = F.struct(start, *(name for name in bands.columns if name != start))
+    starts = bands.dropna(subset=start).select(F.col(start).alias(value), band.alias("_start"))
+    sequence = rows.select(value).distinct().unionByName(starts, allowMissingColumns=True)
+    sequence = sequence.withColumn("_is_value", F.isnull("_start"))
+    reached = fill_forward(
+        sequence, [], [value, "_is_value"], [F.shiftright(value, 16)], "_start", "_band"
+    )
+    return rows.join(reached.where("_is_value").select(value, "_band.*"), value, "left")
+
+
 def range_join(
     periods: DataFrame, points: DataFrame, start: str, end: str, time: str, bucket_days: int = 7
 ) -> DataFrame:
@@ -107,7 +183,18 @@ def range_join(
     )
     return (
         points.withColumn("_bucket", bucket(time))
-        .join(broadcast_if_small(listed), "_bucket")
+        .join(broadcast_if_few(listed), "_bucket")
         .where((F.col(start) <= F.col(time)) & (F.col(time) < F.col(end)))
         .drop("_bucket")
     )
+
+
+def _hot_keys(rows: DataFrame, key: str, spread_by: str, all_salts: int) -> DataFrame:
+    sample = rows.where(F.pmod(F.hash(spread_by), F.lit(SAMPLE_ONE_IN)) == 0)
+    counts = sample.groupBy(F.col(key).alias("_hot")).count()
+    salts = F.ceil(F.col("count") * all_salts / counts.select(F.sum("count")).scalar())
+    return F.broadcast(counts.select("_hot", salts.alias("_salts")).where("_salts > 1"))
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

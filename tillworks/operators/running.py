@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, as_column, or_zero
+from tillworks.scratch import materialize
 
 
 class BlockedHistory:
@@ -67,6 +68,12 @@ def sequence_number(
     return history.finish(history.opened_by(openers).withColumn(name, position), name)
 
 
+def overall_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1. Sampled ranges serve as blocks, so many ties are harmless."""
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return sequence_number(ranged, [], order, ["_range"], name).drop("_range")
+
+
 def fill_forward(
     df: DataFrame,
     keys: Sequence[str],
