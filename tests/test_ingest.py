@@ -6,9 +6,10 @@ import pytest
 
 from tests.support.compare import keyed, rows
 from tests.support.feed import item_line, line, order_line
-from tests.support.raw_data import at
+from tests.support.raw_data import RawFolder, at
 from tillworks.plans import ingest
 from tillworks.queries import loading
+from tillworks.sources.files import SharedPath
 from tillworks.sources.raw import RawTables
 from tillworks.sources.store import TableStore
 
@@ -27,13 +28,13 @@ FEED = (
 @pytest.fixture
 def appends(monkeypatch) -> list[str]:
     """The tables appended to, in order."""
-    names, append = [], TableStore.append
+    names, append = [], TableStore.append_once
 
     def recording(store, name, *args):
         append(store, name, *args)
         names.append(name)
 
-    monkeypatch.setattr(TableStore, "append", recording)
+    monkeypatch.setattr(TableStore, "append_once", recording)
     return names
 
 
@@ -74,7 +75,7 @@ def test_the_feed_appends_items_first_and_holds_a_spoiled_batch(spark, raw, stor
 
 def test_a_failed_append_is_tried_three_times(spark, raw, store, break_off, waits):
     raw.add("raw_landing", *FEED)
-    break_off(TableStore, "append", times=2)
+    break_off(TableStore, "append_once", times=2)
     loading.order_feed_append(spark, raw.dir, store.folder)
     assert len(waits) == 2
     assert rows(store.read("raw_items"), "id") == [("i1",), ("i2",)]
@@ -82,7 +83,7 @@ def test_a_failed_append_is_tried_three_times(spark, raw, store, break_off, wait
 
 def test_no_order_is_appended_when_its_items_cannot_be(spark, raw, store, break_off, waits):
     raw.add("raw_landing", *FEED)
-    break_off(TableStore, "append", times=3)
+    break_off(TableStore, "append_once", times=3)
     with pytest.raises(ingest.AppendError, match="raw_items"):
         loading.order_feed_append(spark, raw.dir, store.folder)
     assert not store.exists("raw_orders")
@@ -98,8 +99,34 @@ def test_the_funnel_lands_in_order_and_its_report_adds_up(spark, data_dir, store
 
 
 def test_a_failed_funnel_load_names_the_table(spark, raw, store, break_off, waits):
-    break_off(TableStore, "append", times=3, when=lambda _, name, *__: name == "raw_checkouts")
+    break_off(TableStore, "append_once", times=3, when=lambda _, name, *__: name == "raw_checkouts")
     with pytest.raises(ingest.AppendError) as failure:
         loading.hourly_funnel_load(spark, raw.dir, store.folder)
     assert failure.value.table == "raw_checkouts"
     assert not store.exists("raw_payment_attempts")
+
+
+def test_a_load_that_failed_halfway_lands_once_when_run_again(
+    spark, data_dir, store, break_off, waits
+):
+    delivery = str(data_dir / "sf0.001")
+    fourth = store.path("raw_checkouts")
+    break_off(SharedPath, "move_files_into", times=3, when=lambda _, to: to == fourth, after=True)
+    with pytest.raises(ingest.AppendError, match="raw_checkouts"):
+        loading.hourly_funnel_load(spark, delivery, store.folder)
+    for _ in range(2):
+        loading.hourly_funnel_load(spark, delivery, store.folder)
+    sent, landed = RawTables(spark, delivery), RawTables(spark, store.folder)
+    for table in ("raw_sessions", "raw_web_events", "raw_checkouts", "raw_payment_attempts"):
+        assert rows(landed.table(table), "id") == rows(sent.table(table), "id")
+    assert landed.table("raw_records").count() == sent.records("cart").count()
+
+
+def test_a_feed_is_appended_once_and_the_next_one_too(spark, raw, store, tmp_path):
+    later = RawFolder(tmp_path / "later")
+    raw.add("raw_landing", *FEED)
+    later.add("raw_landing", item_line(8, "i4", "o4"))
+    for delivery in (raw, raw, later):
+        loading.order_feed_append(spark, delivery.dir, store.folder)
+    assert rows(store.read("raw_items"), "id") == [("i1",), ("i2",), ("i4",)]
+    assert store.read(ingest.FEED_SET_ASIDE).count() == 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows
 from tests.support.plans import configured, files_by_partition
-from tillworks.scratch import materialize, new_scratch_folder
+from tillworks.scratch import intermediates, materialize, new_scratch_folder
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.store import Layout, TableStore
 
@@ -36,6 +36,13 @@ def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_intermediates_go_with_their_block(spark):
+    with intermediates(spark) as save:
+        (file,) = save(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -49,6 +56,35 @@ def test_replacing_drops_old_partitions_whatever_the_session_says(spark, store,
     assert rows(store.read("facts")) == [("z", 9, 0)]
 
 
+def test_a_rebuild_that_fails_leaves_the_old_table(store, frame):
+    store.replace("facts", frame(*FIRST_ROWS), BY_DAY)
+    failing = store.read("facts").where(F.assert_true(F.col("n") < 40, "made-up failure").isNull())
+    with pytest.raises(Exception, match="made-up failure"):
+        store.replace("facts", failing, BY_DAY)
+    assert rows(store.read("facts")) == FIRST_ROWS
+
+
+def test_a_table_stays_whole_when_its_replacement_stops_halfway(
+    spark, store, table, frame, break_off
+):
+    break_off(TableStore, "_write", when=lambda _, location, *__: location == store.path("facts"))
+    with pytest.raises(OSError):
+        table.replace(frame(("y", 1, 0), ("z", 9, 0)))
+    # The worst moment to stop: the old files have been cleared, and the new ones are not yet in.
+    for file in filter(Path.is_file, list(Path(store.path("facts")).rglob("*"))):
+        file.unlink()
+    assert rows(store.read("facts"), "id") == [("y",), ("z",)]
+    table.upsert(frame(("x", 1, 0)), ["id"])
+    assert rows(spark.read.parquet(store.path("facts")), "id") == [("x",), ("y",), ("z",)]
+
+
+def test_new_keys_add_files_and_rewrite_none(table, frame):
+    before = files_by_partition(table.store.path("facts"))
+    table.upsert(frame(("e", 2, 50)), ["id"])
+    assert before["2"] < files_by_partition(table.store.path("facts"))["2"]
+    assert rows(table.read()) == [*FIRST_ROWS, ("e", 2, 50)]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(store, frame):
     assert not store.exists("facts")
     store.replace("facts", frame(*FIRST_ROWS).limit(0), BY_DAY)
@@ -86,13 +122,13 @@ def test_an_upsert_keeps_the_preferred_row_and_obeys_deletions(table, frame):
 def test_the_next_writer_finishes_a_swap_that_stopped_halfway(table, frame, break_off):
     break_off(TableStore, "replace_partitions")
     with pytest.raises(OSError):
-        table.upsert(frame(("a", 2, 11)), ["id"])
+        table.upsert(frame(("a", 2, 11), ("b", 5, 21)), ["id"])
     # The worst moment to stop: a partition has been cleared, and its new files are not yet in.
     for file in Path(table.store.path("facts"), "day=2").iterdir():
         file.unlink()
 
     reopened = IncrementalTable(table.store, "facts", BY_DAY).open()
-    assert rows(reopened) == [("a", 2, 11), *FIRST_ROWS[1:]]
+    assert rows(reopened) == [("a", 2, 11), ("b", 5, 21), *FIRST_ROWS[2:]]
 
 
 def test_a_stop_before_the_swap_leaves_the_table_as_it_was(table, frame, break_off):

@@ -28,7 +28,11 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_a_shuffled_stream_survives_a_crash(spark, data_dir, raw, store, break_off, name):
+def test_a_shuffled_stream_survives_a_crash(
+    spark, data_dir, raw, store, break_off, monkeypatch, name
+):
+    monkeypatch.setattr("tillworks.streaming.order_feed.BATCHES_PER_PARTITION", 1)
+
     def sample(table: str) -> list[dict]:
         return pq.read_table(data_dir / "sf0.001" / f"{table}.parquet").to_pylist()
 
@@ -64,6 +68,12 @@ def test_the_first_line_of_an_order_wins_even_if_it_arrives_last(spark, raw, sto
     assert keyed(rejects, "line_id", "reason") == {6: "not a complete JSON object"}
 
 
+def test_an_absurd_amount_is_set_aside_and_stops_no_stream(spark, raw, store):
+    raw.add("raw_landing", order_line(1, "o1", order_total=10**16), order_line(2, "o2", subtotal=5))
+    assert rows(loading.order_feed_stream(spark, raw.dir, store.folder), "order_id") == [("o2",)]
+    assert keyed(store.read(REJECTED_LINES), "line_id", "reason") == {1: "amount too large"}
+
+
 def test_a_match_follows_each_side_as_it_arrives(spark, raw, store):
     def states(*lines: dict) -> dict[str, str]:
         raw.add("raw_landing", *lines)

@@ -1,4 +1,8 @@
-"""Loading CSV seeds, the order feed and the web shop's hourly batches into raw tables."""
+"""Loading CSV seeds, the order feed and the web shop's hourly batches into raw tables.
+
+A delivery is known by its content, and each table takes it once. A load that failed halfway is thus
+simply run again.
+"""
 
 from __future__ import annotations
 
@@ -61,16 +65,27 @@ def append_json(lines: DataFrame, table: str, store: TableStore) -> DataFrame:
     Returns those rejects.
     """
     parsed = _parsed_once(parse_json_lines(lines, RAW_SCHEMAS[table]))
-    append_in_order(store, {table: accepted(parsed), f"{table}_rejects": rejected(parsed)})
+    batches = {table: accepted(parsed), f"{table}_rejects": rejected(parsed)}
+    append_in_order(store, batches, fingerprint(lines))
     return rejected(parsed)
 
 
-def append_in_order(store: TableStore, batches: Mapping[str, DataFrame]) -> None:
+def fingerprint(*parts: DataFrame) -> str:
+    """A name for a delivery that depends on its rows alone, not on their order or their files."""
+    hashes = union_all(
+        part.select(F.xxhash64(F.lit(number), *part.columns).alias("hash"))
+        for number, part in enumerate(parts)
+    )
+    count, checksum = hashes.agg(F.count("*"), total(F.col("hash").cast("decimal(38,0)"))).first()
+    return f"{count}-{int(checksum) % 2**64:016x}"
+
+
+def append_in_order(store: TableStore, batches: Mapping[str, DataFrame], delivery: str) -> None:
     """Append to several tables in turn, each up to three times. A failure stops the later ones."""
     appended: list[str] = []
     for table, rows in batches.items():
         try:
-            with_retries(f"Appending to {table}", partial(store.append, table, rows))
+            with_retries(f"Appending to {table}", partial(store.append_once, table, rows, delivery))
         except Exception as error:
             failure = AppendError(table, appended)
             log.error("Load failed: %s", failure)
@@ -99,12 +114,13 @@ def append_order_feed(landing: DataFrame, store: TableStore) -> DataFrame:
         .drop("hold")
     )
     appended = {"raw_items": accepted(items), "raw_orders": accepted(orders)}
-    append_in_order(store, appended)
+    delivery = fingerprint(landing.where(F.col("target").isin("items", "orders")))
+    append_in_order(store, appended, delivery)
 
     outcomes = union_all(_with_outcome(lines) for lines in (items, orders))
-    store.append(FEED_SET_ASIDE, outcomes.where(F.isnotnull("reason")))
+    store.append_once(FEED_SET_ASIDE, outcomes.where(F.isnotnull("reason")), delivery)
     report = count_rows(appended, "table_name", "rows_appended")
-    store.append(FEED_REPORT, report.withColumn("appended_at", F.current_timestamp()))
+    store.append_once(FEED_REPORT, report.withColumn("appended_at", F.now()), delivery)
     return outcomes.drop("line", "reason")
 
 
@@ -118,7 +134,7 @@ def append_funnel(raw: RawTables, store: TableStore) -> None:
         "raw_checkouts": raw.table("raw_checkouts"),
         "raw_payment_attempts": raw.table("raw_payment_attempts"),
     }
-    append_in_order(store, batches)
+    append_in_order(store, batches, fingerprint(*batches.values()))
 
 
 def funnel_batch_report(stg: Staging) -> DataFrame:

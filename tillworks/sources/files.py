@@ -13,6 +13,7 @@ class SharedPath:
     """A path, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,8 +36,27 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create the file, or replace its content."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """The same for binary content."""
         with closing(self._file_system.create(self._path, True)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
+
+    def children(self) -> list[str]:
+        """The names in the folder, apart from the hidden ones that readers skip."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_files_into(self, folder: str) -> None:
+        """Add this folder's files to another. Each moves at once, so a stopped move can resume."""
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system.mkdirs(path(folder))
+        for name in self.children():
+            if not self._file_system.rename(path(self._path, name), path(folder, name)):
+                raise OSError(f"could not move {name} into {folder}")
 
     @classmethod
     @contextmanager

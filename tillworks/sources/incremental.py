@@ -1,25 +1,31 @@
 """Updating a partitioned Parquet table in place, one writer at a time.
 
-Only the partitions that a change touches are rewritten. Their new content is first written aside,
-because Spark swaps partitions one by one: a job that stops halfway would otherwise have lost the
-rows that it needs to start again. The next writer finishes an interrupted swap.
+A partition that only gains rows gains files. One that loses or changes a row is rewritten. Either
+is first written aside, because partitions change one by one: a job that stops halfway would
+otherwise have lost the rows that it needs to start again. The next writer finishes the change.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
+from dataclasses import replace
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import ColumnOrName
+from tillworks.operators.joins import probe_join
 from tillworks.operators.ranking import keep_one
 from tillworks.operators.summaries import union_all
 from tillworks.scratch import materialize
 from tillworks.sources.files import SharedPath
-from tillworks.sources.store import Layout, TableStore
+from tillworks.sources.store import Layout, TableStore, laid_out
 
 
 def partition_values(df: DataFrame, column: str) -> set[str]:
@@ -43,10 +49,19 @@ class IncrementalTable:
 
     def open(self) -> DataFrame | None:
         """The table for its writer, after finishing any interrupted swap; None if there is none."""
+        self.store.finish_replacement(self.name)
         if self._note.has_content():
             self._swap_in(**json.loads(self._note.read_text()))
         return self.read() if self.store.exists(self.name) else None
 
+    def partitions(self) -> list[str]:
+        """The values that have a directory, as text. An emptied partition may keep its own."""
+        return list(self._directories(self.store.path(self.name)))
+
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """A filter that reads only these partitions."""
+        return F.col(self.layout.partition_by).cast("string").isin(list(partitions))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table in full."""
         return self.store.replace(self.name, rows, self.layout)
@@ -57,12 +72,14 @@ class IncrementalTable:
         keys: Sequence[str],
         prefer: Sequence[ColumnOrName] = (),
         delete_where: Column | None = None,
+        within: Collection[str] | None = None,
     ) -> None:
         """Insert ``rows``, in place of the stored rows with the same keys in any partition.
 
-        The table takes on the columns of ``rows``. Partitions that are not touched keep their
-        files: an added column reads as null there, and a removed one is no longer read. Only a
-        removed column that comes back forces a full rewrite, to clear its old values.
+        The stored keys are scanned but not shuffled, so what moves follows the batch and not the
+        table. The table takes on the columns of ``rows``. Partitions that are not touched keep
+        their files: an added column reads as null there, and a removed one is no longer read. Only
+        a removed column that comes back forces a full rewrite, to clear its old values.
 
         Args:
             rows: The incoming rows. Their keys are not null.
@@ -70,6 +87,7 @@ class IncrementalTable:
             prefer: An order in which the first of the stored and the incoming row wins. By default
                 the incoming row does.
             delete_where: Marks the incoming rows that only remove their key.
+            within: The only partitions that can hold the keys, if the caller knows them.
         """
         keys, partition = list(keys), self.layout.partition_by
         stored = self.open()
@@ -80,49 +98,69 @@ class IncrementalTable:
         stored = _conformed(stored, rows.schema)
 
         with self.store.working_folder() as folder:
-            arrivals, bystanders = f"{folder}/incoming", f"{folder}/bystanders"
-            incoming = materialize(rows, arrivals)
-            # Few keys are usually stored already. Once Spark has seen how few, it can take them
-            # out of the touched partitions without shuffling those.
-            matched = stored.join(incoming, keys, "left_semi").select(*{*keys, partition})
+            incoming = materialize(rows, f"{folder}/incoming")
+            searched = stored if within is None else stored.where(self.is_in(within))
+            matched = probe_join(searched, incoming, keys).select(*{*keys, partition})
             matched = materialize(matched, f"{folder}/matched")
-            changed = union_all([incoming, stored if is_revived else matched])
-            touched = partition_values(changed, partition)
-            nearby = stored.where(F.col(partition).cast("string").isin(touched))
-            nearby.join(matched, keys, "left_anti").write.parquet(bystanders)
-
-            if prefer or delete_where is not None:
-                if prefer:
-                    rivals = nearby.join(matched, keys, "left_semi")
-                    incoming = keep_one(incoming.unionByName(rivals), keys, prefer)
-                arrivals = f"{folder}/winners"
-                _without(incoming, delete_where).write.parquet(arrivals)
-            self._commit([arrivals, bystanders], rows.schema, touched)
+            outdated = self.partitions() if is_revived else partition_values(matched, partition)
+
+            nearby = stored.where(self.is_in(outdated))
+            if prefer and outdated:
+                rivals = nearby.join(matched, keys, "left_semi")
+                incoming = keep_one(incoming.unionByName(rivals), keys, prefer)
+            parts = {f"{folder}/arrivals": (_without(incoming, delete_where), self.layout)}
+            if outdated:
+                bystanders = nearby.join(matched, keys, "left_anti")
+                parts[f"{folder}/bystanders"] = bystanders, replace(self.layout, gather=False)
+            for aside, (part, layout) in parts.items():
+                laid_out(part, layout).parquet(aside)
+            self._commit(list(parts), rows.schema, outdated)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the content of their partitions and of the ones named.
-
-        ``rows`` may be computed from the table itself. A named partition without rows is emptied.
-        """
+        """Drop what the named partitions hold and add ``rows``, which may be computed from that."""
         with self.store.working_folder() as folder:
-            rows.write.parquet(folder)
+            laid_out(rows, self.layout).parquet(folder)
             self._commit([folder], rows.schema, partitions)
 
-    def _commit(self, folders: list[str], schema: StructType, partitions: Collection[str]) -> None:
-        pending = {"folders": folders, "schema": schema.jsonValue(), "partitions": [*partitions]}
+    def _commit(self, folders: list[str], schema: StructType, outdated: Collection[str]) -> None:
+        pending = {"folders": folders, "schema": schema.jsonValue(), "outdated": [*outdated]}
         self._note.write_text(json.dumps(pending))
         self._swap_in(**pending)
 
-    def _swap_in(self, folders: list[str], schema: dict, partitions: list[str]) -> None:
-        """Copy the rows written aside into the table. Doing so twice does no harm."""
-        column = self.layout.partition_by
-        rows = self.store.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
-        self.store.replace_partitions(self.name, rows, self.layout)
-        self.store.save_schema(self.name, rows.schema)
-        for emptied in set(partitions) - partition_values(rows, column):
+    def _swap_in(self, folders: list[str], schema: dict, outdated: list[str]) -> None:
+        """Bring the rows written aside into the table. Doing so twice does no harm."""
+        spark, columns = self.store.spark, StructType.fromJson(schema)
+        refilled = set()
+        for folder in folders:
+            for value, directory in self._directories(folder).items():
+                if value in outdated:
+                    refilled.add(value)
+                else:
+                    gained = SharedPath(spark, f"{folder}/{directory}")
+                    gained.move_files_into(f"{self.store.path(self.name)}/{directory}")
+        if refilled:
+            rows = union_all(spark.read.schema(columns).parquet(folder) for folder in folders)
+            self.store.replace_partitions(self.name, rows, replace(self.layout, gather=False))
+        if self.store.schema(self.name).names != columns.names:
+            self._publish_columns(columns)
+        for emptied in set(outdated) - refilled:
             self.store.empty_partition(self.name, self.layout, emptied)
         self._note.write_text("")
 
+    def _publish_columns(self, schema: StructType) -> None:
+        """Plain Parquet readers take a table's columns from its summary file, if it has one."""
+        in_files = StructType([field for field in schema if field.name != self.layout.partition_by])
+        summary = pa.BufferOutputStream()
+        pq.write_metadata(to_arrow_schema(in_files), summary)
+        location = f"{self.store.path(self.name)}/_common_metadata"
+        SharedPath(self.store.spark, location).write_bytes(summary.getvalue().to_pybytes())
+        self.store.save_schema(self.name, schema)
+
+    def _directories(self, folder: str) -> dict[str, str]:
+        prefix = f"{self.layout.partition_by}="
+        names = SharedPath(self.store.spark, folder).children()
+        return {unquote(n.removeprefix(prefix)): n for n in names if n.startswith(prefix)}
+
     def _lingers_in_files(self, added: set[str]) -> bool:
         if not added or self.read().isEmpty():
             return False

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -50,27 +49,52 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written in full."""
-        return self._schema_file(name).has_content()
+        return self._schema_file(self._location(name)).has_content()
 
     def schema(self, name: str) -> StructType:
         """The table's current columns."""
-        return StructType.fromJson(json.loads(self._schema_file(name).read_text()))
+        return StructType.fromJson(json.loads(self._schema_file(self._location(name)).read_text()))
 
     def read(self, name: str) -> DataFrame:
         """The table under its current schema. A column that an older file lacks is null."""
-        return self._read(name, self.schema(name))
+        return self._read(self._location(name), self.schema(name))
 
-    def register(self, names: Iterable[str]) -> None:
-        """Make those of the tables that exist available to Spark SQL, under their names."""
-        for name in filter(self.exists, names):
+    def names(self) -> list[str]:
+        """The tables in the store."""
+        entries = SharedPath(self.spark, self.folder).children()
+        return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+
+    def register(self) -> None:
+        """Make every table available to Spark SQL, under its name and its current columns."""
+        for name in filter(self.exists, self.names()):
             self.read(name).createOrReplaceTempView(name)
 
+    def note(self, name: str) -> SharedPath:
+        """A small file in which a job says what it has begun. It is empty once that is done."""
+        return SharedPath(self.spark, f"{self.folder}/_notes/{name}")
+
     def replace(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Replace the table in full, and return it as read back."""
-        writer = _writer(df, layout).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite")
-        self.save_schema(name, df.schema)
-        return self._read(name, df.schema)
+        """Replace the table in full, and return it as read back.
+
+        The old table stays until the new one has been computed aside. While that is copied into
+        place, and if the copying breaks off, ``read`` takes it from where it lies.
+        """
+        if self.exists(name):
+            with self.working_folder() as aside:
+                self._write(aside, df, layout)
+                pending = {"aside": aside, "layout": layout and astuple(layout)[:2]}
+                self.note(f"{name}.replacement").write_text(json.dumps(pending))
+                self.finish_replacement(name)
+        else:
+            self._write(self.path(name), df, layout)
+        return self._read(self.path(name), df.schema)
+
+    def finish_replacement(self, name: str) -> None:
+        """Copy a table that lies aside into place, if there is one."""
+        if pending := self._replacement(name):
+            layout = pending["layout"] and Layout(*pending["layout"], gather=False)
+            self._write(self.path(name), self.read(name), layout)
+            self.note(f"{name}.replacement").write_text("")
 
     def replace_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several independent tables side by side, and return them as read back."""
@@ -79,17 +103,29 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, layout: Layout | None = None) -> None:
         """Add rows to the table, creating it if need be."""
-        if not self.exists(name):
-            self.save_schema(name, df.schema)
+        self._prepare_append(name, df.schema)
         # Under the usual attempt number 0, the commit would also publish the finished tasks of an
         # earlier append that was killed, and so double their rows.
         attempt = uuid4().int % 2**30 + 1
-        writer = _writer(df, layout).option("mapreduce.job.application.attempt.id", attempt)
+        writer = laid_out(df, layout).option("mapreduce.job.application.attempt.id", attempt)
         writer.parquet(self.path(name), mode="append")
 
+    def append_once(self, name: str, df: DataFrame, delivery: str) -> None:
+        """Add the rows of a delivery exactly once, however often this is called or stopped.
+
+        They are written aside, marked as complete and then moved in. The mark stays as a receipt.
+        """
+        aside = f"{self.folder}/_deliveries/{name}/{delivery}"
+        receipt = SharedPath(self.spark, f"{aside}/_receipt")
+        if not receipt.has_content():
+            df.write.parquet(aside, mode="overwrite")
+            receipt.write_text(delivery)
+        self._prepare_append(name, df.schema)
+        SharedPath(self.spark, aside).move_files_into(self.path(name))
+
     def replace_partitions(self, name: str, df: DataFrame, layout: Layout) -> None:
         """Replace the partitions in which ``df`` has rows, and leave the others as they are."""
-        writer = _writer(df, layout).option("partitionOverwriteMode", "dynamic")
+        writer = laid_out(df, layout).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
         if not self.exists(name):
             self.save_schema(name, df.schema)
@@ -108,21 +144,39 @@ class TableStore:
 
     def save_schema(self, name: str, schema: StructType) -> None:
         """Set the columns under which the table is read from now on."""
-        self._schema_file(name).write_text(schema.json())
+        self._schema_file(self.path(name)).write_text(schema.json())
 
     def working_folder(self) -> AbstractContextManager[str]:
         """A new folder beside the tables, removed when the block ends well and kept if it fails."""
         return SharedPath.working_folder(self.spark, f"{self.folder}/_pending")
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        table = self.spark.read.schema(schema).parquet(self.path(name))
+    def _prepare_append(self, name: str, schema: StructType) -> None:
+        self.finish_replacement(name)
+        if not self.exists(name):
+            self.save_schema(name, schema)
+
+    def _replacement(self, name: str) -> dict:
+        note = self.note(f"{name}.replacement")
+        return json.loads(note.read_text()) if note.has_content() else {}
+
+    def _location(self, name: str) -> str:
+        return self._replacement(name).get("aside", self.path(name))
+
+    def _write(self, location: str, df: DataFrame, layout: Layout | None) -> None:
+        writer = laid_out(df, layout).option("partitionOverwriteMode", "static")
+        writer.parquet(location, mode="overwrite")
+        self._schema_file(location).write_text(df.schema.json())
+
+    def _read(self, location: str, schema: StructType) -> DataFrame:
+        table = self.spark.read.schema(schema).parquet(location)
         return table if table.columns == schema.names else table.select(*schema.names)
 
-    def _schema_file(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path(name)}/_schema.json")
+    def _schema_file(self, location: str) -> SharedPath:
+        return SharedPath(self.spark, f"{location}/_schema.json")
 
 
-def _writer(df: DataFrame, layout: Layout | None) -> DataFrameWriter:
+def laid_out(df: DataFrame, layout: Layout | None) -> DataFrameWriter:
+    """A writer that arranges the rows as the layout says."""
     if layout is None:
         return df.write
     if layout.gather:

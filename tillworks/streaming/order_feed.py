@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import total
 from tillworks.functions.columns import classify
-from tillworks.operators.joins import skew_safe_join
+from tillworks.functions.money import exceeds_dollars
+from tillworks.operators.joins import probe_join
 from tillworks.operators.ranking import keep_one
 from tillworks.plans.ingest import parse_feed
 from tillworks.scratch import cached, materialize
-from tillworks.sources.incremental import IncrementalTable
+from tillworks.sources.incremental import IncrementalTable, partition_values
 from tillworks.sources.lines import accepted, rejected, slimmed
 from tillworks.sources.raw import RawTables
 from tillworks.sources.store import Layout, TableStore
@@ -31,6 +32,7 @@ _BY_ARRIVAL = Layout("arrival", gather=False)
 _BY_MICRO_BATCH = Layout("micro_batch", gather=False)
 _RECORD = ["target", "record_id"]
 _FIRST_SENT = ["line_id"]
+_FIRST_STORED = ["line_id", "arrival"]
 
 
 def stream_ingest(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> DataFrame:
@@ -47,23 +49,30 @@ def stream_ingest(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> D
             orders.upsert(firsts, ["order_id"], prefer=_FIRST_SENT)
 
     stream = parse_feed(raw.stream("raw_landing", pace.files_per_batch), "orders")
-    return follow(stream, apply_batch, orders, pace)
+    return follow(_without_absurd_amounts(stream), apply_batch, orders, pace)
 
 
 def stream_order_matches(raw: RawTables, store: TableStore, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep each order matched with its items, whichever side arrives first and however late."""
+    """Keep each order matched with its items, whichever side arrives first and however late.
+
+    A micro-batch probes the stored records once. A match lies in the partition of its earliest
+    record, so that probe also tells which partitions of both tables can be affected.
+    """
     seen = IncrementalTable(store, SEEN_RECORDS, _BY_ARRIVAL)
     matches = IncrementalTable(store, ORDER_MATCHES, _BY_ARRIVAL)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        arrival = F.lit(number // BATCHES_PER_PARTITION).cast("bigint")
+        arrival = number // BATCHES_PER_PARTITION
         records = _records(batch, Staging(raw.relisted()).products)
+        records = records.withColumn("arrival", F.lit(arrival).cast("bigint"))
         with store.working_folder() as folder:
             incoming = materialize(records, f"{folder}/incoming")
+            related = _related(seen.open(), incoming, folder)
+            within = {str(arrival), *partition_values(related, "arrival")}
             # The matches go first: until the records are stored too, a replay finds the same work.
-            changed = _rematch(incoming, seen.open(), folder).withColumn("arrival", arrival)
-            matches.upsert(changed, ["order_id"], delete_where=F.isnull("state"))
-            seen.upsert(incoming.withColumn("arrival", arrival), _RECORD, prefer=_FIRST_SENT)
+            changed = _rematch(incoming.unionByName(related))
+            matches.upsert(changed, ["order_id"], delete_where=F.isnull("state"), within=within)
+            seen.upsert(incoming, _RECORD, prefer=_FIRST_STORED, within=within)
 
     stream = _feed_lines(raw.stream("raw_landing", pace.files_per_batch))
     return follow(stream, apply_batch, matches, pace).drop("arrival")
@@ -90,28 +99,40 @@ def match_orders(records: DataFrame) -> DataFrame:
             items_cents.alias("items_cents"),
             subtotal.alias("subtotal_cents"),
             state.alias("state"),
+            F.min("arrival").alias("arrival"),
         )
     )
 
 
-def _rematch(incoming: DataFrame, seen: DataFrame | None, folder: str) -> DataFrame:
-    """The new match of each order that a batch affects. One left with nothing has no state.
-
-    The batch's side of each join is stored first. Knowing its size, Spark can then filter the long
-    history of records without shuffling it.
-    """
+def _related(seen: DataFrame | None, incoming: DataFrame, folder: str) -> DataFrame:
+    """The stored copies of a batch's records, and all stored records of the orders of either."""
     if seen is None:
-        return match_orders(incoming)
-    seen = seen.drop("arrival")
-    rivals = seen.join(incoming, _RECORD, "left_semi")
-    contested = materialize(incoming.unionByName(rivals), f"{folder}/contested")
-    affected = contested.select("order_id").dropna().distinct()
-    settled = seen.join(incoming, _RECORD, "left_anti")
-    siblings = skew_safe_join(settled, affected, ["order_id"], "left_semi")
-    records = keep_one(contested, _RECORD, _FIRST_SENT).unionByName(siblings)
+        return incoming.limit(0)
+    sought = F.explode(F.array(F.concat_ws(" ", *_RECORD), F.concat(F.lit("of "), "order_id")))
+    found = probe_join(seen.withColumn("key", sought), incoming.withColumn("key", sought), ["key"])
+    related = materialize(found.drop("key"), f"{folder}/related")
+    # Only a record that was sent again under another order brings up an order that was not sought.
+    other_orders = related.select("order_id").dropna().join(incoming, "order_id", "left_anti")
+    if other_orders.isEmpty():
+        return related
+    more = materialize(probe_join(seen, other_orders, ["order_id"]), f"{folder}/more")
+    return related.unionByName(more)
+
+
+def _rematch(candidates: DataFrame) -> DataFrame:
+    """The new match of each order that any candidate names. One left with nothing has no state."""
+    affected = candidates.select("order_id").dropna().distinct()
+    records = keep_one(candidates, _RECORD, _FIRST_STORED)
     return affected.join(match_orders(records), "order_id", "left")
 
 
+def _without_absurd_amounts(lines: DataFrame) -> DataFrame:
+    """Reject the orders whose amounts cannot be stated in dollars, so that they stop no stream."""
+    amounts = (f"record.{name}" for name in ("subtotal", "tax_paid", "order_total"))
+    is_absurd = F.array_contains(F.array(*map(exceeds_dollars, amounts)), True)
+    return lines.withColumn("reason", F.coalesce("reason", F.when(is_absurd, "amount too large")))
+
+
 def _feed_lines(landing: DataFrame) -> DataFrame:
     """The lines of both record types, with the few fields that matching needs."""
     shared = ("line_id", "target", "reason", "record.id as record_id")
