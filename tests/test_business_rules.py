@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import keyed, rows
@@ -234,22 +235,30 @@ def test_a_loyalty_tier_starts_at_its_threshold(spark):
     assert list(spark.range(1).select(*tiers).first()) == expected
 
 
-def test_fees_and_tiers_come_from_their_tables_where_those_exist(spark, raw):
+def test_listed_fees_and_tiers_apply_on_request_and_a_second_fee_is_refused(spark, raw):
     def config(provider: str, since: str, rate: float) -> dict:
         fee = {"percentage_fee": rate, "fixed_fee_cents": 5}
         return {"id": since, "provider": provider, "effective_from": at(since), **fee}
 
+    def listed() -> Warehouse:
+        return Warehouse(spark, raw.dir, Settings(listed_terms=True))
+
     raw.add(
         "raw_processing_fee_config",
-        config("platform", "2020-01-01", 0.5),
         config("platform", "2024-01-01", 0.015),
         config("other", "2025-01-01", 0.5),
         config("platform", "2030-01-01", 0.5),
     )
     raw.add("raw_payment_attempts", {"id": "a", "captures": [{"amount_cents": 100}]})
-    assert rows(finance.transaction_fees(spark, raw.dir), "fee_cents") == [(7,)]
-
-    tiers = {"friend": 0, "family": 10}
-    raw.add("raw_loyalty_tiers", *({"name": t, "min_points_threshold": tiers[t]} for t in tiers))
-    raw.add_records("loyalty_account", l1={"points_balance": 10})
-    assert rows(finance.loyalty_balances(spark, raw.dir), "tier") == [("family",)]
+    assert rows(listed().transaction_fees, "fee_cents") == [(7,)]
+    assert rows(finance.transaction_fees(spark, raw.dir), "fee_cents") == [(33,)]
+    raw.add("raw_processing_fee_config", config("platform", "2020-01-01", 0.5))
+    with pytest.raises(ValueError, match="exactly one fee"):
+        listed().transaction_fees
+
+    many = ({"name": f"t{n}", "min_points_threshold": n * 1000} for n in range(1, 301))
+    raw.add("raw_loyalty_tiers", *many)
+    balances = {"l1": None, "l2": 5, "l3": 1999, "l4": 2000, "l5": 10**9}
+    raw.add_records("loyalty_account", **{k: {"points_balance": n} for k, n in balances.items()})
+    tiers = keyed(listed().loyalty_balances, "loyalty_account_id", "tier")
+    assert tiers == {"l1": "t1", "l2": "t1", "l3": "t1", "l4": "t2", "l5": "t300"}

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from tests.support.compare import rows
 from tests.support.raw_data import at
 from tillworks import Warehouse
@@ -30,19 +32,21 @@ def test_a_seed_file_becomes_a_staged_source(spark, raw, tmp_path, capsys):
     seed.write_text("id,name,points_cost,reward_type\r\n007,Mug,250,free_item\r\n008,Cap,many,\r\n")
     assert main(["seed", "raw_rewards", str(seed), raw.dir]) == 0
     assert "1 lines loaded, 1 rejected" in capsys.readouterr().out
-    assert rows(Warehouse(spark, raw.dir).stg.rewards) == [("007", "Mug", 250, "free_item")]
+    assert rows(Warehouse(spark, raw.dir).stg.rewards) == [("007", "Mug", 250, "free_item", None)]
     rejects = TableStore(spark, raw.dir).read("raw_rewards_rejects")
     assert rows(rejects) == [(f"file:{seed}", "008,Cap,many,", "invalid points_cost")]
 
 
-def test_json_files_add_to_a_raw_table(spark, raw, tmp_path, capsys):
+def test_a_json_file_adds_to_a_raw_table_once(spark, raw, tmp_path, capsys):
     records = tmp_path / "tags.json"
     # The second line is cut short on purpose.
     records.write_text('{"sku": "p1", "tag": "new"}\n{"sku": "p2", "ta\n')
     for _ in range(2):
         assert main(["append", "raw_product_tags", str(records), raw.dir]) == 0
         assert "1 lines rejected" in capsys.readouterr().out
-    assert rows(Warehouse(spark, raw.dir).stg.product_tags) == [("p1", "new")] * 2
+    records.write_text('{"sku": "p3", "tag": "new"}\n')
+    assert main(["append", "raw_product_tags", str(records), raw.dir]) == 0
+    assert rows(Warehouse(spark, raw.dir).stg.product_tags, "product_id") == [("p1",), ("p3",)]
 
 
 def test_a_failing_check_fails_a_trial_run_away_from_production(spark, raw, tmp_path):
@@ -51,3 +55,37 @@ def test_a_failing_check_fails_a_trial_run_away_from_production(spark, raw, tmp_
     assert main(["run", raw.dir, str(production), "--step", "test", "--target", "ci"]) == 1
     assert Path(f"{production}_ci", "data_test_run.parquet").exists()
     assert not production.exists()
+
+
+def test_a_query_exits_with_1_only_if_its_checks_fail(spark, raw):
+    assert main(["query", "data_test_run", raw.dir]) == 0
+    raw.add("raw_items", *[{"id": "twice", "order_id": "o1"}] * 2)
+    assert main(["query", "data_test_run", raw.dir]) == 1
+
+
+def test_an_option_that_a_query_would_ignore_is_refused(spark, raw, tmp_path):
+    with pytest.raises(SystemExit, match="sampled_trial_build takes no warehouse-dir"):
+        main(["query", "sampled_trial_build", raw.dir, "--warehouse-dir", str(tmp_path)])
+
+
+def test_the_rows_behind_a_check_can_be_listed(spark, raw, store, capsys):
+    raw.add("raw_orders", {"id": "o1"})
+    raw.add("raw_items", {"id": "sound", "order_id": "o1"}, {"id": "stray", "order_id": "gone"})
+    check = "stg_order_items.order_id.relationship"
+    assert main(["check", raw.dir, store.folder, "--rows-of", check]) == 0
+    shown = capsys.readouterr().out
+    assert "stray" in shown and "sound" not in shown
+
+
+def test_an_increment_takes_late_events_and_sql_sees_its_table(spark, raw, store, tmp_path):
+    def deliver(event_id: str, day: str, kind: str = "search") -> None:
+        times = {"occurred_at": at(day), "loaded_at": at(day)}
+        raw.add("raw_web_events", {"id": event_id, "session_id": "s1", "event_type": kind, **times})
+
+    deliver("e1", "2025-03-05")
+    assert main(["increment", raw.dir, store.folder]) == 0
+    deliver("late", "2025-03-04", kind="unheard of")
+    assert main(["increment", raw.dir, store.folder, "--lookback", "2"]) == 1
+    output = str(tmp_path / "events")
+    main(["sql", raw.dir, store.folder, "select event_id from fct_web_event", "--output", output])
+    assert rows(spark.read.parquet(output)) == [("e1",), ("late",)]

@@ -9,9 +9,9 @@ import pytest
 from tests.support.compare import assert_matches_plain_sql, keyed, rows
 from tests.support.plans import files_by_partition
 from tests.support.raw_data import at
-from tillworks.plans.clickstream import FACT_COLUMNS, FACT_TABLE
+from tillworks.plans.clickstream import FACT_COLUMNS, FACT_TABLE, fact_table, high_water_mark
 from tillworks.queries import loading
-from tillworks.sources.store import TableStore
+from tillworks.sources.files import SharedPath
 from tillworks.streaming.runner import Pace
 
 
@@ -66,13 +66,20 @@ def test_a_lookback_takes_events_that_are_slightly_late(raw, merge):
 
 def test_a_stopped_merge_loses_and_doubles_nothing(raw, store, merge, break_off):
     raw.add("raw_web_events", event("e1", 4), event("e5", 5))
-    break_off(TableStore, "replace_partitions", after=True)
+    # One date has arrived and moved the mark, while the old copy of its event is still there.
+    break_off(SharedPath, "move_files_into", after=True)
     with pytest.raises(OSError):
         merge()
-    # Only the later date arrived, so the mark has moved past an event that is not stored.
-    for file in Path(store.path(FACT_TABLE), "event_date=2025-03-04").iterdir():
-        file.unlink()
-    assert keyed(merge(), "event_id", "occurred_at")["e1"] == march(4)
+    assert rows(store.read(FACT_TABLE), "event_id") == [("e1",), ("e1",), ("e2",), ("e3",)]
+    expected = {"e1": march(4), "e2": march(2), "e3": march(3), "e5": march(5)}
+    assert keyed(merge(), "event_id", "occurred_at") == expected
+
+
+def test_the_mark_reads_only_the_newest_date(store, merge):
+    for file in Path(store.path(FACT_TABLE)).glob("event_date=2025-03-0[12]/*.parquet"):
+        file.write_text("corrupted on purpose for the test")
+    Path(store.path(FACT_TABLE), "event_date=2025-03-09").mkdir()
+    assert high_water_mark(fact_table(store)) == march(3)
 
 
 def test_a_backfill_repairs_only_what_the_merge_missed(spark, raw, store, merge):
@@ -97,6 +104,8 @@ def test_a_new_column_is_filled_from_its_first_load_on_and_survives_a_rerun(spar
         slim = loading.web_event_schema_sync(spark, raw.dir, store.folder, loads)
         assert "page_url" not in slim.columns
         assert keyed(slim, "event_id", "search_query") == {"old": None, "new": "tea"}
+    plainly_read = spark.read.parquet(store.path("slim_web_event"))
+    assert (plainly_read.dtypes, rows(plainly_read)) == (slim.dtypes, rows(slim))
 
 
 @pytest.mark.parametrize("direction", [1, -1])

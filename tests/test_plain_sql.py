@@ -57,4 +57,5 @@ def test_query_matches_its_plain_sql(comparisons, name):
 
 
 def test_only_open_ended_queries_lack_plain_sql():
-    assert set(QUERIES) - set(STATED) == {"customer_segments", "full_check_suite"}
+    tested_otherwise = {"customer_segments", "full_check_suite", "scheduled_incremental_run"}
+    assert set(QUERIES) - set(STATED) == tested_otherwise

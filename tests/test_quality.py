@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import keyed, rows
-from tillworks.models.observability import latest_results
+from tests.support.raw_data import at
+from tillworks.models.observability import result_trends
 from tillworks.quality import violations
 from tillworks.quality.checks import (
     WARN,
@@ -16,6 +17,7 @@ from tillworks.quality.checks import (
     Unique,
 )
 from tillworks.quality.report import HISTORY_TABLE, quality_report, recorded_results
+from tillworks.queries import quality
 
 SUITE = (
     NotNull("filled", "children", "parent_id"),
@@ -24,6 +26,9 @@ SUITE = (
     AcceptedValues("known_word", "children", "parent_id", ("p",)),
     Unique("once", "children", ("parent_id",)),
     Unique("triple_once", "children", ("id", "parent_id", "n")),
+    Relationship("every_row_known", "children", "parent_id", "parents", is_strict=True),
+    Unique("parent_once", "parents", ("parent_id",)),
+    NotNull("undelivered", "children", "note", needs=("note",)),
     Relationship("has_parent", "children", "parent_id", "parents", row_id="id"),
 )
 
@@ -52,7 +57,7 @@ def test_each_kind_of_check_returns_its_violations(tables):
         ("P", 9, 2),
     ]
     orphans = violations.check_relationships(children, "parent_id", parents, "parent_id")
-    assert rows(orphans, "id") == [("b",), ("b",)]
+    assert rows(orphans, "id") == [("b",), ("b",), ("c",)]
 
 
 def test_a_suite_runs_every_check_and_grades_it(spark, tables):
@@ -64,9 +69,15 @@ def test_a_suite_runs_every_check_and_grades_it(spark, tables):
         "known_word": (2, "fail"),
         "once": (1, "fail"),
         "triple_once": (1, "fail"),
+        "every_row_known": (3, "fail"),
+        "parent_once": (1, "fail"),
+        "undelivered": (None, "skipped"),
         "has_parent": (1, "fail"),
     }
-    assert set(report.failed) == {"filled", "known_word", "once", "triple_once", "has_parent"}
+    assert {check.name for check in SUITE} - set(report.failed) == {
+        "small", "positive", "undelivered"
+    }
+    assert rows(report.skipped()) == [("undelivered", "children", "note")]
 
 
 def test_only_relationships_are_excused_on_a_sample(spark, tables):
@@ -79,8 +90,8 @@ def test_only_relationships_are_excused_on_a_sample(spark, tables):
 
 def test_each_run_adds_to_the_history_and_reports_its_verdict(spark, tables, store, caplog):
     report = quality_report(spark, tables.get, SUITE[:2])
-    report.record(store)
-    report.record(store)
+    for run_id in (None, "nightly", "nightly"):
+        report.record(store, run_id)
     assert rows(store.read(HISTORY_TABLE).groupBy("test_run_id").count(), "count") == [(2,), (2,)]
     assert "failed" in caplog.text and "filled" in caplog.text
 
@@ -89,8 +100,28 @@ def test_the_history_feeds_the_data_quality_reports(spark, tables, store):
     quality_report(spark, tables.get, SUITE[:2]).record(store)
     repaired = {"children": tables["children"].dropna()}
     quality_report(spark, repaired.get, SUITE[:1]).record(store)
-    latest = latest_results(recorded_results(store))
-    assert keyed(latest, "test_name", "status") == {"filled": "pass", "small": "warn"}
+    latest = result_trends(recorded_results(store))
+    assert keyed(latest, "test_name", "status", "previous_status") == {
+        "filled": ("pass", "fail"),
+        "small": ("warn", None),
+    }
+
+
+def test_the_history_report_sets_the_second_run_beside_the_first(spark, raw, store):
+    events = [("e1", "2025-04-30"), ("e1", "2025-05-01"), ("e2", "2025-04-01")]
+    raw.add(
+        "raw_web_events", *({"id": e, "session_id": "gone", "loaded_at": at(d)} for e, d in events)
+    )
+    for _ in range(2):
+        report = quality.check_history_report(spark, raw.dir, store.folder)
+    found = keyed(report, "check_name", "runs_recorded", "previous_failures", "failures", "status")
+    assert found["event_unique"] == (2, 0, 1, "fail")
+    assert found["event_session"] == (2, 2, 2, "warn")
+    assert found["order_unique"] == (1, None, 0, "pass")
+    assert [
+        row.test_name for row in store.read("check_issues").collect()
+    ] == ["event_unique", "event_session"]
+    assert rows(store.read("check_summary")) == [(30, 28 / 30, 1, 1)]
 
 
 def test_checks_need_distinct_names(spark, tables):

@@ -1,20 +1,20 @@
 from __future__ import annotations
 
-from collections import Counter
-
+import duckdb
 import pytest
 
 from tests.support.compare import assert_matches_plain_sql, keyed, rows
 from tillworks import Warehouse
 from tillworks.cli import main
+from tillworks.concurrency import concurrently
 from tillworks.plans import build, trial
 from tillworks.plans.scheduled import STEPS, TEST_RESULTS, ScheduledRun
-from tillworks.quality.full_suite import NATURAL_KEYS, TOLERATED, declared_checks
-from tillworks.quality.report import HISTORY_TABLE
-from tillworks.quality.vocabulary import VOCABULARY
+from tillworks.quality.checks import AcceptedValues, Check, InRange, NotNull, Rule, Unique
+from tillworks.quality.full_suite import checked_tables, declared_checks, expectations
+from tillworks.quality.report import HISTORY_TABLE, SKIPPED_TABLE, quality_report
+from tillworks.quality.routine import ROUTINE_CHECKS
 from tillworks.queries import quality, runs
 from tillworks.queries.plain_sql import has_plain_sql
-from tillworks.sources.schemas import OPTIONAL_TABLES
 from tillworks.sources.store import TableStore
 from tillworks.tables import ALL_TABLES, BUILD_LAYERS, HISTORIES, TABLES_BY_NAME
 
@@ -59,8 +59,10 @@ def test_failing_checks_fail_the_run_but_the_tables_stay(finished):
 
 def test_each_published_table_holds_the_rows_of_its_query(finished):
     run, _ = finished
-    for name in filter(has_plain_sql, [*TABLES_BY_NAME, TEST_RESULTS]):
-        assert_matches_plain_sql(run.store.read(name), name, run.raw_dir, may_have_more=True)
+    stored_as = {table.query or table.name: table.name for table in ALL_TABLES}
+    for name in filter(has_plain_sql, [*stored_as, TEST_RESULTS]):
+        stored = run.store.read(stored_as.get(name, name))
+        assert_matches_plain_sql(stored, name, run.raw_dir, may_have_more=True)
 
 
 def test_the_command_line_joins_published_tables_with_staged_views(spark, finished, tmp_path):
@@ -74,35 +76,108 @@ def test_the_command_line_joins_published_tables_with_staged_views(spark, finish
 def test_a_second_run_gives_the_same_tables_even_if_it_breaks_off(finished, break_off, waits):
     run, _ = finished
     counts, orders = rows(run.row_counts(STEPS)), rows(run.store.read("orders_mart"))
-    break_off(TableStore, "save_schema", when=lambda _, name, *__: name == "store_orders")
+    break_off(TableStore, "_write", when=lambda _, path, *__: path.endswith("store_orders.parquet"))
     assert rows(runs.scheduled_warehouse_run(run.spark, run.raw_dir, run.store.folder)) == counts
     assert rows(run.store.read("orders_mart")) == orders
     assert waits == [5]
 
 
-def test_the_full_suite_covers_every_table_and_finds_what_the_routine_finds(spark, finished):
+@pytest.fixture(scope="module")
+def full_results(finished):
     run, _ = finished
-    results = quality.full_check_suite(spark, run.raw_dir, run.store.folder)
-    checked = Counter(table for (table,) in rows(results, "table_name"))
-    views = {f"stg_{view.name}" for view in Warehouse(spark, run.raw_dir).stg.available()}
-    assert set(checked) == views | set(TABLES_BY_NAME)
-
-    full = keyed(results, "check_name", "failures")
-    routine = keyed(run.store.read("data_test_run"), "check_name", "failures")
-    assert full["stg_web_events.key.unique"] == routine["event_unique"] > 0
-    assert full["orders_mart.items_match"] == routine["order_items_match"] > 0
-    assert full["stg_web_events.event_type.accepted"] == routine["event_type_values"]
-    assert not [t.name for t in ALL_TABLES if t.key and full[f"{t.name}.key.unique"]]
-    assert set(full) < {name for (name,) in rows(run.store.read(HISTORY_TABLE), "check_name")}
-
-
-def test_every_declaration_of_the_full_suite_names_something(spark, raw):
-    for table in OPTIONAL_TABLES:
-        raw.add(table)
-    warehouse = Warehouse(spark, raw.dir)
-    assert TOLERATED <= {check.name for check in declared_checks(warehouse)}
-    for table, columns in [*NATURAL_KEYS.items(), *((t, [column]) for t, column in VOCABULARY)]:
-        assert set(columns) <= set(warehouse.table(table).columns)
+    return quality.full_check_suite(run.spark, run.raw_dir, run.store.folder)
+
+
+def test_the_full_suite_grades_or_skips_every_declared_check(finished, full_results):
+    run, _ = finished
+    assert keyed(full_results.groupBy("check_type").count(), "check_type", "count") == {
+        "not_null": 250,
+        "unique": 149,
+        "relationship": 128,
+        "accepted_values": 74,
+        "rule": 27,
+        "unique_combination": 12,
+        "range": 7,
+    }
+    assert full_results.where("severity = 'warn'").count() == 24
+    assert full_results.where(
+        "check_name <> concat_ws('.', table_name, subject, check_type)"
+    ).isEmpty()
+    skipped = keyed(run.store.read(SKIPPED_TABLE), "check_name", "lacking_columns")
+    assert len(skipped) == full_results.where(
+        "status = 'skipped' and failures is null"
+    ).count() == 71
+    assert skipped["stg_promotions.1.rule"] == "starts_at,ends_at"
+    assert set(rows(full_results, "check_name")) < set(
+        rows(run.store.read(HISTORY_TABLE), "check_name")
+    )
+
+
+def test_the_full_suite_counts_what_one_plain_query_per_check_counts(finished, full_results):
+    run, _ = finished
+    tables, found = checked_tables(run.published(list(TABLES_BY_NAME))), keyed(
+        full_results, "check_name", "failures"
+    )
+    names = list(expectations())
+    with duckdb.connect() as connection:
+        for name, table in zip(
+            names, concurrently(run.spark, lambda n: tables(n).toArrow(), names)
+        ):
+            connection.register(name, table)
+        for check in declared_checks():
+            if found[check.name] is not None:
+                wanted = len(connection.sql(offenders(check)).fetchall())
+                assert found[check.name] == wanted, check.name
+    assert sum(map(bool, found.values())) > 50
+
+
+def offenders(check: Check) -> str:
+    source = f"select 1 from {check.table} c"
+    match check:
+        case NotNull():
+            return f"{source} where {check.column} is null"
+        case Rule():
+            return f"{source} where not ({check.condition})"
+        case InRange():
+            highest = "null" if check.highest is None else check.highest
+            return f"{source} where {check.column} < {check.lowest} or {check.column} > {highest}"
+        case AcceptedValues():
+            return f"{source} where {check.column} not in {check.values} group by {check.column}"
+        case Unique():
+            kept = "true" if check.columns[1:] else f"{check.columns[0]} is not null"
+            return f"{source} where {kept} group by {', '.join(check.columns)} having count(*) > 1"
+    parent, key = check.target
+    has_parent = f"exists (select 1 from {parent} p where p.{key} = c.{check.column})"
+    return f"{source} where {check.column} is not null and not {has_parent}"
+
+
+def test_fifty_orphans_of_one_key_count_fifty(spark, raw):
+    raw.add("raw_items", *({"id": f"i{n}", "order_id": "gone"} for n in range(50)))
+    tables = checked_tables(Warehouse(spark, raw.dir))
+    results = quality_report(spark, tables, declared_checks("stg_order_items")).results
+    assert keyed(results, "check_name", "failures")["stg_order_items.order_id.relationship"] == 50
+
+
+def test_each_routine_check_has_a_counterpart_that_grades_alike(finished, full_results):
+    renamed = {
+        "order_customer": "orders.customer_id.relationship",
+        "order_total_adds_up": "orders.2.rule",
+        "order_items_match": "orders.1.rule",
+        "session_ends_after_start": "stg_sessions.1.rule",
+        "checkout_completed_has_time": "fct_checkout.1.rule",
+        "refund_within_capture": "fct_payment.1.rule",
+        "cart_quantity_positive": "stg_cart_items.1.rule",
+        "review_rating_range": "stg_reviews.1.rule",
+        "tax_rate_range": "stg_tax_rates.tax_rate.range",
+        "checkout_coupon_unique": "stg_coupon_redemptions.coupon_id,checkout_id.unique_combination",
+        "review_voter_unique": "stg_review_votes.review_id,customer_id.unique_combination",
+    }
+    full = keyed(full_results, "check_name", "severity", "status")
+    routine = keyed(finished[0].store.read(TEST_RESULTS), "check_name", "severity", "status")
+    for check in ROUTINE_CHECKS:
+        subject = check.columns[0] if isinstance(check, Unique) else getattr(check, "column", "")
+        counterpart = renamed.get(check.name, f"{check.table}.{subject}.{check.check_type}")
+        assert full[counterpart] == routine[check.name], check.name
 
 
 def test_a_step_is_tried_three_times(spark, store, steps_taken, break_off, waits):

@@ -83,3 +83,30 @@ def test_a_restart_after_a_stop_loses_and_adds_no_version(spark, tmp_path, store
         ("e1", month(2), None),
         ("e2", month(1), None),
     ]
+
+
+def test_a_late_extract_opens_its_unseen_keys_and_sets_overtaken_rows_aside(
+    spark, raw, store, caplog
+):
+    def level(number: int, warehouse: str, count: int) -> dict:
+        return extract("stock_level", number, warehouse_id=warehouse, quantity_on_hand=count)
+
+    def history() -> list[tuple]:
+        versions = runs.inventory_levels_snapshot(spark, raw.dir, store.folder)
+        return rows(versions, "warehouse_id", "valid_from", "valid_to", "quantity_on_hand")
+
+    raw.add("raw_extracts", level(1, "A", 1), level(3, "A", 3), level(1, "C", 1), level(3, "C", 1))
+    history()
+    raw.add("raw_extracts", level(2, "A", 2), level(2, "B", 2), level(2, "C", 2))
+    for _ in range(2):
+        assert history() == [
+            ("A", month(1), month(3), 1),
+            ("A", month(3), None, 3),
+            ("B", month(2), None, 2),
+            ("C", month(1), month(2), 1),
+            ("C", month(2), month(3), 2),
+            ("C", month(3), None, 1),
+        ]
+    late = store.read("inventory_levels_snapshot_late")
+    assert rows(late, "warehouse_id", "extracted_at") == [("A", month(2))]
+    assert "1 rows came too late" in caplog.text

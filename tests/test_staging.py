@@ -9,7 +9,7 @@ from tests.support.compare import keyed, rows
 from tests.support.raw_data import arrow_schema, at
 from tillworks import Settings, Warehouse
 from tillworks.operators.summaries import count_rows
-from tillworks.sources.schemas import OPTIONAL_TABLES, REQUIRED_TABLES
+from tillworks.sources.schemas import REQUIRED_TABLES, SIDE_SEEDS
 from tillworks.staging import Staging
 
 
@@ -32,14 +32,24 @@ def test_every_row_and_list_element_is_in_exactly_one_flat_view(spark, data_dir)
     views = {name: spark.table(name) for name in Warehouse(spark, str(folder)).stg.publish()}
     assert not [kind for view in views.values() for _, kind in view.dtypes if "<" in kind]
     sizes = keyed(count_rows(views, "view", "rows"), "view", "rows")
-    assert sizes.pop("stg_customer_acquisition") == sizes["stg_customers"]
+    assert all(sizes.values())
+    acquired = [row for row in raw_rows if row.get("acquisition_channel") is not None]
+    assert sizes.pop("stg_customer_acquisition") == len(acquired)
+    for view, kind in (
+        ("stg_customer_accounts", "account"), ("stg_inventory_levels", "stock_level")
+    ):
+        times = [row["extracted_at"] for row in raw_rows if row.get("kind") == kind]
+        assert sizes.pop(view) == times.count(max(times))
     assert sizes.pop("stg_product_brands") == sizes["stg_products"]
     assert sum(sizes.values()) == len(raw_rows) + sum(map(elements, raw_rows))
 
 
-def test_optional_sources_are_staged_once_they_are_delivered(spark, raw):
-    assert Staging.customer_consent not in Warehouse(spark, raw.dir).stg.available()
-    for table in OPTIONAL_TABLES:
+def test_a_seeded_table_takes_the_place_of_its_side_source(spark, raw):
+    raw.add("raw_side_records", {"record_id": 7, "kind": "consent", "consent": {"id": "k0"}})
+    assert rows(
+        Warehouse(spark, raw.dir).stg.customer_consent, "consent_id", "record_id"
+    ) == [("k0", 7)]
+    for table in SIDE_SEEDS.values():
         raw.add(table)
     raw.add("raw_customer_consent", {"id": "k1"}, {"id": "k2", "revoked_at": at("2025-01-01")})
     raw.add("raw_supplier_products", {"id": "s1", "sku": "p1", "unit_cost_cents": 250})

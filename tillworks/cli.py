@@ -6,13 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, time
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import queries
 from tillworks.plans import ingest, trial
+from tillworks.plans.increment import IncrementalRun
 from tillworks.plans.scheduled import STEPS, ScheduledRun
+from tillworks.quality.checks import Check
+from tillworks.quality.full_suite import checked_tables, declared_checks
 from tillworks.session import create_session
 from tillworks.settings import Settings
 from tillworks.sources.lines import read_lines
@@ -23,6 +26,7 @@ from tillworks.tables import TABLES_BY_NAME
 from tillworks.warehouse import Warehouse
 
 FLAT_TABLES = [name for name, schema in RAW_SCHEMAS.items() if "<" not in schema]
+_QUERY_OPTIONS = ("warehouse_dir", "trial_dir", "customer_id", "region", "lookback", "since")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,39 +50,51 @@ def _run(args: argparse.Namespace) -> int:
         beside = f"{store.folder}_{args.target}"
         store = trial.trial_store(spark, beside, (args.raw_dir, args.warehouse_dir))
     row_cap = trial.row_cap_for(args.target)
-    run = ScheduledRun(spark, args.raw_dir, store, Settings(args.as_of), row_cap)
+    run = ScheduledRun(spark, args.raw_dir, store, _settings(args), row_cap)
     return 0 if run.run([args.step] if args.step else STEPS).is_success else 1
 
 
+def _increment(args: argparse.Namespace) -> int:
+    spark = _session()
+    run = IncrementalRun(spark, args.raw_dir, TableStore(spark, args.warehouse_dir))
+    return 1 if run.call(args.cutoff, args.lookback).failed else 0
+
+
 def _check(args: argparse.Namespace) -> int:
     spark = _session()
-    store = TableStore(spark, args.warehouse_dir)
-    report = ScheduledRun(spark, args.raw_dir, store, Settings(args.as_of)).test_everything()
-    _deliver(report.results.where("status <> 'pass'").orderBy("status", "check_name"), args)
+    run = ScheduledRun(spark, args.raw_dir, TableStore(spark, args.warehouse_dir), _settings(args))
+    if args.rows_of:
+        tables = checked_tables(run.published(list(TABLES_BY_NAME)))
+        _deliver(args.rows_of.violations(tables), args)
+        return 0
+    report = run.test_everything()
+    _deliver(
+        report.results.where("status in ('fail', 'warn')").orderBy("status", "check_name"), args
+    )
     return 1 if report.failed else 0
 
 
 def _sql(args: argparse.Namespace) -> int:
     spark = _session()
     Warehouse(spark, args.raw_dir).stg.publish()
-    TableStore(spark, args.warehouse_dir).register(TABLES_BY_NAME)
+    TableStore(spark, args.warehouse_dir).register()
     _deliver(spark.sql(args.statement), args)
     return 0
 
 
 def _query(args: argparse.Namespace) -> int:
-    query = queries.by_name()[args.name]
-    options = {
-        "warehouse_dir": args.warehouse_dir,
-        "settings": Settings(args.as_of),
-        "pace": Pace(args.files_per_batch, args.interval),
-        "customer_id": args.customer_id,
-        "region": args.region,
-    }
+    query, failed = queries.by_name()[args.name], []
     accepted = inspect.signature(query).parameters
-    result = query(_session(), args.raw_dir, **{k: v for k, v in options.items() if k in accepted})
-    _deliver(result, args)
-    return 0
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS}
+    if args.files_per_batch or args.interval:
+        options["pace"] = Pace(args.files_per_batch, args.interval)
+    given = {name: value for name, value in options.items() if value is not None}
+    if refused := [name.replace("_", "-") for name in given if name not in accepted]:
+        raise SystemExit(f"tillworks query: {args.name} takes no {' or '.join(refused)}")
+    implied = {"settings": _settings(args), "on_failure": failed.extend}
+    given |= {name: value for name, value in implied.items() if name in accepted}
+    _deliver(query(_session(), args.raw_dir, **given), args)
+    return 1 if failed else 0
 
 
 def _seed(args: argparse.Namespace) -> int:
@@ -105,6 +121,21 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=48)
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings(args.as_of, listed_terms=args.listed_terms)
+
+
+def _days(written: str) -> timedelta:
+    return timedelta(days=float(written))
+
+
+def _declared_check(name: str) -> Check:
+    for check in declared_checks():
+        if check.name == name:
+            return check
+    raise argparse.ArgumentTypeError(f"there is no check {name}")
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or create_session()
 
@@ -119,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.combine(datetime.now(UTC).date(), time()),
         help="the date at which recency and expiry are measured (default: today, UTC)",
     )
+    dated.add_argument(
+        "--listed-terms", action="store_true", help="take the fee and tiers from their sources"
+    )
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the result to this new folder instead of showing it")
     shown.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"))
@@ -143,7 +177,17 @@ def _parser() -> argparse.ArgumentParser:
         default=trial.PRODUCTION,
         help="any other than prod caps the sources and writes to <warehouse_dir>_<target>",
     )
-    command("check", _check, "run the full suite of checks", placed, dated, shown)
+    increment = command("increment", _increment, "merge new extracts and events once", placed)
+    increment.add_argument(
+        "--lookback", type=int, default=0, metavar="DAYS", help="also take events this late"
+    )
+    increment.add_argument(
+        "--cutoff", type=datetime.fromisoformat, help="see only what arrived before this time"
+    )
+    check = command("check", _check, "run the full suite of checks", placed, dated, shown)
+    check.add_argument(
+        "--rows-of", type=_declared_check, metavar="CHECK", help="list what fails this one instead"
+    )
     sql = command("sql", _sql, "run Spark SQL on staged views and built tables", placed, shown)
     sql.add_argument("statement")
 
@@ -152,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries.by_name(), metavar="name")
     query.add_argument("raw_dir")
     query.add_argument("--warehouse-dir", help="where a job keeps its tables between runs")
+    query.add_argument("--trial-dir", help="where a trial build writes")
+    query.add_argument("--lookback", type=_days, metavar="DAYS", help="also merge events this late")
+    query.add_argument("--since", type=datetime.fromisoformat, help="sum up runs from this time on")
     query.add_argument("--interval", help="keep a stream running, such as every '1 minute'")
     query.add_argument("--files-per-batch", type=int, help="the size of a stream's micro-batches")
     query.add_argument("--customer-id", help="the customer to drill down on")

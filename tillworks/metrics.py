@@ -34,7 +34,11 @@ _PERIOD_LENGTHS = {
 def slice_by_entity(
     fact: DataFrame, dimension: DataFrame, key: str, by: Sequence[str]
 ) -> DataFrame:
-    """Give a mart the attributes ``by`` of a related entity, null where that is unknown."""
+    """Give rows the attributes ``by`` of a related entity, null where that is unknown.
+
+    Unless the entity is a lookup, total the rows per entity and period first, so that no key is
+    hot.
+    """
     return fact.join(dimension.select(key, *by), key, "left")
 
 
@@ -45,6 +49,16 @@ def order_measures(
     return in_dollars(_order_sums(orders, by, grain))
 
 
+def order_measures_by_entity(
+    orders: DataFrame, dimension: DataFrame, key: str, by: Sequence[str], grain: str = "month"
+) -> DataFrame:
+    """``order_measures`` by the attributes of an entity that grows, such as the customer."""
+    per_entity = _order_sums(orders, [key], grain)
+    sums = {name: F.sum(name) for name in per_entity.columns if name not in (PERIOD, key)}
+    sliced = slice_by_entity(per_entity, dimension, key, by)
+    return in_dollars(summarize(sliced, [PERIOD, *by], sums))
+
+
 def order_measures_at_every_grain(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``order_measures`` for all five grains, named in ``grain``.
 
@@ -66,7 +80,8 @@ def item_measures(
 ) -> DataFrame:
     """Item revenue before tax, its food and drink parts, and the cost of supplies.
 
-    Items are valued at today's prices. Those of unknown orders have no date and are left out.
+    Items are valued at today's prices. Those of unknown orders have no date and are left out. A row
+    is one item, or as many as its ``units`` say, as in ``Warehouse.daily_product_sales``.
     """
     groups = _groups("ordered_at", by, grain)
     return in_dollars(summarize(_dated(order_items), groups, _item_sums()))
@@ -96,7 +111,9 @@ def item_measures_with_median(
     keys = [*by] if grain is None else [PERIOD, *by]
     sums = _item_sums()
     by_price = [*_groups("ordered_at", by, grain), "product_price_cents"]
-    prices = materialize(summarize(_dated(order_items), by_price, {"count": F.count("*"), **sums}))
+    prices = materialize(
+        summarize(_dated(order_items), by_price, {"count": F.sum("units"), **sums})
+    )
     medians = exact_median(prices, keys, "product_price_cents", "median")
     measures = {name: F.sum(name) for name in sums} | {"median_revenue": F.max("median") / 100}
     return in_dollars(summarize(union_all([prices, medians]), keys, measures))
@@ -220,11 +237,12 @@ def _order_sums(orders: DataFrame, by: Sequence[str], grain: str | None) -> Data
 
 
 def _item_sums() -> dict[str, Column]:
+    revenue = F.col("units") * F.col("product_price_cents")
     return {
-        "revenue_cents": F.sum("product_price_cents"),
-        "food_revenue_cents": total("product_price_cents", F.col("is_food_item")),
-        "drink_revenue_cents": total("product_price_cents", F.col("is_drink_item")),
-        "order_cost_cents": F.sum("supply_cost_cents"),
+        "revenue_cents": F.sum(revenue),
+        "food_revenue_cents": total(revenue, F.col("is_food_item")),
+        "drink_revenue_cents": total(revenue, F.col("is_drink_item")),
+        "order_cost_cents": F.sum(F.col("units") * F.col("supply_cost_cents")),
     }
 
 
@@ -233,7 +251,8 @@ def _average_order_value() -> Column:
 
 
 def _dated(order_items: DataFrame) -> DataFrame:
-    return order_items.where(F.col("ordered_at").isNotNull())
+    dated = order_items.where(F.col("ordered_at").isNotNull())
+    return dated if "units" in dated.columns else dated.withColumn("units", F.lit(1))
 
 
 def _groups(time: str, by: Sequence[str], grain: str | None) -> list[Column | str]:

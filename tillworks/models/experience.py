@@ -10,7 +10,7 @@ from tillworks.functions.dates import HOUR, elapsed
 from tillworks.functions.lists import list_count, list_size, without_lists
 from tillworks.functions.money import safe_ratio
 from tillworks.functions.text import blank_to_null
-from tillworks.operators.joins import broadcast_if_small
+from tillworks.operators.joins import broadcast_if_small, salted_join
 
 LOWEST_POSITIVE_RATING = 4
 HIGHEST_NEGATIVE_RATING = 2
@@ -41,13 +41,14 @@ def fct_review(stg_reviews: DataFrame) -> DataFrame:
 
 def mart_reviews(fct_review: DataFrame, products: DataFrame) -> DataFrame:
     """Each review with its product's name."""
-    return fct_review.join(products.select("product_id", "product_name"), "product_id", "left")
+    names = products.select("product_id", "product_name")
+    return salted_join(fct_review, names, "product_id", "review_id")
 
 
 def dim_product_rating(stg_reviews: DataFrame) -> DataFrame:
     """The published ratings of each reviewed product, whether or not it was ever sold."""
     rating = F.col("rating")
-    published = stg_reviews.where(F.col("status") == "published").dropna(subset="product_id")
+    published = stg_reviews.where(F.col("status") == "published")
     return published.groupBy("product_id").agg(
         F.count("*").alias("published_review_count"),
         safe_ratio(F.sum(rating), F.count(rating), 2).alias("average_rating"),

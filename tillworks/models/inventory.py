@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.aggregates import total
 from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import hour_of
 from tillworks.operators.joins import broadcast_if_small, rollup_children, skew_safe_join
+from tillworks.operators.ranking import keep_one
 from tillworks.operators.running import floored_balance
+from tillworks.operators.summaries import summarize
 
 POSITION = ("warehouse_id", "product_id")
 
@@ -20,9 +23,14 @@ def dim_inventory_level(level_history: DataFrame) -> DataFrame:
     )
 
 
+def latest_levels(stock_extracts: DataFrame) -> DataFrame:
+    """The open version of each level, without working out the history that led to it."""
+    return keep_one(stock_extracts, POSITION, [F.desc("extracted_at")])
+
+
 def fct_inventory_position(levels: DataFrame, stg_stock_reservations: DataFrame) -> DataFrame:
     """Current stock net of held reservations. The reorder alert goes by the stock on hand."""
-    current = levels.where("is_current").select(*POSITION, "quantity_on_hand", "reorder_point")
+    current = levels.select(*POSITION, "quantity_on_hand", "reorder_point")
     held = stg_stock_reservations.where(F.col("status") == "held")
     on_hand = F.col("quantity_on_hand")
     positions = rollup_children(current, held, POSITION, {"held_quantity": F.sum("quantity")})
@@ -90,3 +98,41 @@ def fct_purchase_order_item(
         or_zero("issues").alias("quality_issue_count"),
         F.try_divide(received, ordered).alias("fill_rate"),
     )
+
+
+def mart_supplier_performance(
+    stg_purchase_orders: DataFrame,
+    stg_suppliers: DataFrame,
+    purchase_lines: DataFrame,
+    stg_goods_receipts: DataFrame,
+) -> DataFrame:
+    """Ordered value, fill rate, quality issues and late arrivals of each supplier with orders.
+
+    An order arrives with its first receipt. Lines and receipts are totalled per order before they
+    meet it, and orders per supplier before they meet that.
+    """
+    sums = ["quantity_ordered", "quantity_received", "ordered_value_cents", "quality_issue_count"]
+    per_order = {"line_count": F.count("*"), **{name: F.sum(name) for name in sums}}
+    key = ["purchase_order_id"]
+    orders = rollup_children(
+        _first_records(stg_purchase_orders, *key), purchase_lines, key, per_order
+    )
+    arrivals = summarize(stg_goods_receipts, key, {"arrived_at": F.min("received_at")})
+    measures = {
+        "purchase_orders": F.count("*"),
+        **{name: total(name) for name in per_order},
+        "fill_rate": F.try_divide(F.sum("quantity_received"), F.sum("quantity_ordered")),
+        "arrived_orders": F.count("arrived_at"),
+        "late_orders": F.count_if(F.col("arrived_at") > F.col("expected_at")),
+    }
+    names = _first_records(stg_suppliers, "supplier_id").select("supplier_id", "supplier_name")
+    return (
+        summarize(orders.join(arrivals, key, "left"), ["supplier_id"], measures)
+        .join(broadcast_if_small(names), "supplier_id", "left")
+        .select("supplier_id", "supplier_name", *measures)
+    )
+
+
+def _first_records(side_source: DataFrame, key: str) -> DataFrame:
+    """The first delivery of each record that has an id."""
+    return keep_one(side_source.dropna(subset=key), [key], ["record_id"])

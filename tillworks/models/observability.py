@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_false, or_zero
@@ -23,7 +23,7 @@ def mart_data_quality(
     return latest_results(stg_test_results.join(own_models, "model_unique_id", "left_semi"))
 
 
-def latest_results(test_results: DataFrame) -> DataFrame:
+def latest_results(test_results: DataFrame, *kept: str) -> DataFrame:
     """The most recent result of each test. The greater record id decides between equal times."""
     newest_first = [F.desc_nulls_last("created_at"), F.desc("test_result_id")]
     return keep_one(test_results, ["test_unique_id"], newest_first).select(
@@ -37,9 +37,22 @@ def latest_results(test_results: DataFrame) -> DataFrame:
         F.col("created_at").alias("last_run_at"),
         (F.col("status") == "fail").alias("is_failing"),
         (F.col("status") == "warn").alias("is_warning"),
+        *kept,
     )
 
 
+def result_trends(test_results: DataFrame) -> DataFrame:
+    """``latest_results`` with the number of results and the one before. A test has one per run."""
+    test = Window.partitionBy("test_unique_id")
+    in_time = test.orderBy("created_at", "test_result_id")
+    trend = {
+        "runs_recorded": F.count("*").over(test),
+        "previous_status": F.lag("status").over(in_time),
+        "previous_failures": F.lag("failures").over(in_time),
+    }
+    return latest_results(test_results.withColumns(trend), *trend)
+
+
 def mart_pipeline_health(stg_invocations: DataFrame, stg_run_results: DataFrame) -> DataFrame:
     """Each run's nodes by outcome. Only an error in building fails it, not a failed test."""
     node, status = F.col("resource_type"), F.col("status")

@@ -1,4 +1,4 @@
-"""Business parameters that a deployment may keep in small raw tables instead of in its settings."""
+"""Business parameters that a deployment may keep in its sources instead of in its settings."""
 
 from __future__ import annotations
 
@@ -9,29 +9,33 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_false
 from tillworks.functions.dates import instant
+from tillworks.operators.joins import band_join
 from tillworks.settings import FeeSchedule
 
 FEE_PROVIDER = "platform"
-MAX_TIERS = 100
 
 
-def fee_schedule(stg_processing_fee_config: DataFrame, as_of: datetime) -> FeeSchedule | None:
-    """The provider's newest complete fee configuration that is in force, if there is one."""
+def fee_schedule(stg_processing_fee_config: DataFrame, as_of: datetime) -> FeeSchedule:
+    """The provider's fee. It applies to every capture, so there must be exactly one so far.
+
+    Taking the newest of several would restate old captures, and break old payouts' reconciliation.
+    """
     is_future = or_false(F.col("effective_from") > instant(as_of))
-    newest = (
+    fees = (
         stg_processing_fee_config.where((F.col("provider") == FEE_PROVIDER) & ~is_future)
-        .dropna(subset=["percentage_fee", "fixed_fee_cents"])
-        .orderBy(F.desc_nulls_last("effective_from"), "fee_config_id")
         .select(F.col("percentage_fee").cast("decimal(9,6)"), "fixed_fee_cents")
-        .first()
+        .dropna()
+        .distinct()
+        .take(2)
     )
-    return newest and FeeSchedule(*newest)
+    if len(fees) != 1:
+        raise ValueError(f"the provider {FEE_PROVIDER!r} needs exactly one fee up to {as_of}")
+    return FeeSchedule(*fees[0])
 
 
-def loyalty_tiers(stg_loyalty_tiers: DataFrame) -> dict[str, int]:
-    """The points balance from which each tier starts."""
-    tiers = stg_loyalty_tiers.select("tier_name", "min_points_threshold").dropna()
-    found = tiers.take(MAX_TIERS + 1)
-    if len(found) > MAX_TIERS:
-        raise ValueError(f"a loyalty programme has at most {MAX_TIERS} tiers")
-    return dict(sorted(found))
+def with_listed_tiers(accounts: DataFrame, stg_loyalty_tiers: DataFrame) -> DataFrame:
+    """Set each account's ``tier`` to the highest listed one that it reaches, or else the lowest."""
+    tiers = stg_loyalty_tiers.select("min_points_threshold", "tier_name").dropna()
+    lowest = tiers.select(F.min(F.struct(*tiers.columns)).tier_name).scalar()
+    banded = band_join(accounts, tiers, "points_balance", "min_points_threshold")
+    return banded.withColumn("tier", F.coalesce("tier_name", lowest)).select(*accounts.columns)

@@ -9,9 +9,10 @@ from tillworks.functions.aggregates import total
 from tillworks.functions.columns import classify
 from tillworks.functions.dates import period_start
 from tillworks.functions.money import in_dollars, safe_ratio, with_dollars
-from tillworks.operators.joins import broadcast_if_small, skew_safe_join
+from tillworks.operators.joins import broadcast_if_small, salted_join, skew_safe_join
 from tillworks.operators.ranking import keep_one, with_rank
 from tillworks.operators.running import sequence_number
+from tillworks.operators.summaries import union_all
 
 ORDER_SEQUENCE = ("ordered_at", "order_id")
 
@@ -31,19 +32,81 @@ def locations(stg_locations: DataFrame) -> DataFrame:
     return stg_locations.select("location_id", "location_name", "tax_rate", "opened_date")
 
 
-def order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per sold unit, with its order's date and store and today's price and supply cost."""
-    placed = orders.select("order_id", "ordered_at", "location_id")
+def priced(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Give sold units their product's name and type, and today's price and supply cost."""
     catalogue = products.select(
         "product_id",
         "product_name",
+        "product_type",
         "product_price_cents",
         "is_food_item",
         "is_drink_item",
         "supply_cost_cents",
     )
-    dated = skew_safe_join(items, placed, ["order_id"])
-    return with_dollars(dated.join(catalogue, "product_id", "left"))
+    return salted_join(items, catalogue, "product_id", "order_item_id")
+
+
+def order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per sold unit, with its order's date and store and today's price and supply cost."""
+    placed = orders.select("order_id", "ordered_at", "location_id")
+    return with_dollars(
+        salted_join(priced(items, products), placed, "order_id", "order_item_id", sample_from=items)
+    )
+
+
+def daily_product_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``units`` of each product sold on each day, priced like single items.
+
+    Units are counted before either join, so a huge order brings one row per product to its join,
+    and a best-seller one row per day.
+    """
+    lines = items.groupBy("order_id", "product_id").agg(F.count("*").alias("units"))
+    dated = skew_safe_join(lines, orders.select("order_id", "ordered_at"), ["order_id"], "inner")
+    days = dated.groupBy("ordered_at", "product_id").agg(F.sum("units").alias("units"))
+    return days.join(products, "product_id", "left")
+
+
+def sales_as_of_then(
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    product_history: DataFrame,
+    account_history: DataFrame,
+) -> DataFrame:
+    """Each sold unit with the versions of its product and its buyer's account that held then.
+
+    ``orders`` need their time of day, and may repeat. Of several accounts, the one with the lowest
+    id counts.
+    """
+    moment, start, end = F.col("ordered_at"), F.col("valid_from"), F.col("valid_to")
+    holds = (start.isNull() | (start <= moment)) & (end.isNull() | (moment < end))
+    validity = ["valid_from", "valid_to"]
+
+    accounts = account_history.select(
+        "customer_id", "account_id", "account_status", "account_type", *validity
+    )
+    placed = orders.select("order_id", "customer_id", "ordered_at")
+    with_accounts = salted_join(placed, accounts, "customer_id", "order_id", condition=holds)
+    buyers = keep_one(with_accounts.drop(*validity), ["order_id"], ["account_id"])
+    sold = salted_join(items, buyers, "order_id", "order_item_id", "inner")
+
+    # The time before a product's first version is a span too, so one join finds both prices.
+    versions = product_history.select("product_id", *validity, F.col("product_price").alias("then"))
+    before_first = (
+        union_all([versions, products.select("product_id")])
+        .groupBy("product_id")
+        .agg(F.min("valid_from").alias("valid_to"))
+    )
+    today = products.select("product_id", F.col("product_price").alias("now"))
+    spans = union_all([versions, before_first]).join(today, "product_id", "left")
+    return salted_join(sold, spans, "product_id", "order_item_id", "left", holds, items).select(
+        *("order_item_id", "order_id", "product_id", "customer_id", "ordered_at"),
+        start.alias("product_valid_from"),
+        F.col("then").alias("price_at_sale"),
+        F.col("now").alias("current_price"),
+        (F.col("now") - F.col("then")).cast("decimal(16,2)").alias("price_change"),
+        *("account_id", "account_status", "account_type"),
+    )
 
 
 def first_orders(stg_orders: DataFrame) -> DataFrame:
@@ -51,11 +114,14 @@ def first_orders(stg_orders: DataFrame) -> DataFrame:
     return keep_one(stg_orders, ["customer_id"], ORDER_SEQUENCE).select("order_id").distinct()
 
 
-def orders(store_orders: DataFrame, order_items: DataFrame, first_orders: DataFrame) -> DataFrame:
+def orders(
+    store_orders: DataFrame, order_items: DataFrame, first_orders: DataFrame | None = None
+) -> DataFrame:
     """One row per order, with the totals of its items and its place in the customer's sequence.
 
     The item totals and flags are null for an order without items. Spark drops the numbering and
-    the joins whose columns a reader does not use.
+    the joins whose columns a reader does not use. With ``first_orders``, one who needs only
+    ``is_first_order`` is spared the numbering too; leave it out when all columns are written.
     """
     baskets = order_items.groupBy("order_id").agg(
         F.count("*").alias("count_order_items"),
@@ -68,13 +134,14 @@ def orders(store_orders: DataFrame, order_items: DataFrame, first_orders: DataFr
         total("product_price_cents", F.col("is_drink_item")).alias("drink_subtotal_cents"),
         F.sum("supply_cost_cents").alias("order_cost_cents"),
     )
-    return (
-        store_orders.join(baskets, "order_id", "left")
-        .join(first_orders.withColumn("is_first_order", F.lit(True)), "order_id", "left")
-        .fillna({"is_first_order": False})
-        .transform(number_orders)
-        .transform(with_dollars)
+    filled = store_orders.join(baskets, "order_id", "left")
+    if first_orders is None:
+        is_first = F.col("customer_order_number") == 1
+        return with_dollars(number_orders(filled).withColumn("is_first_order", is_first))
+    flagged = filled.join(
+        first_orders.withColumn("is_first_order", F.lit(True)), "order_id", "left"
     )
+    return with_dollars(number_orders(flagged.fillna({"is_first_order": False})))
 
 
 def number_orders(orders: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tillworks.functions.lists import (
     without_lists,
 )
 from tillworks.functions.money import in_dollars, with_dollars
-from tillworks.operators.joins import skew_safe_join
+from tillworks.operators.joins import salted_join, skew_safe_join
 from tillworks.operators.ranking import keep_one
 from tillworks.operators.summaries import summarize
 
@@ -47,8 +47,9 @@ def latest_events(stg_web_events: DataFrame) -> DataFrame:
 
 def fct_web_event(stg_web_events: DataFrame, stg_sessions: DataFrame) -> DataFrame:
     """The clickstream: each event once, with its session's customer where the session is known."""
+    events = latest_events(stg_web_events)
     visitors = stg_sessions.select("session_id", "customer_id", "is_authenticated")
-    return latest_events(stg_web_events).join(visitors, "session_id", "left")
+    return salted_join(events, visitors, "session_id", "event_id", sample_from=stg_web_events)
 
 
 def fct_session(stg_sessions: DataFrame, stg_web_events: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def fct_cart_item(stg_cart_items: DataFrame, products: DataFrame) -> DataFrame:
     """Each cart line's price when it was added, against today's catalogue price."""
     prices = products.select("product_id", "product_price_cents", F.lit(True).alias("is_listed"))
     then, now = F.col("unit_price_cents"), F.col("product_price_cents")
-    lines = stg_cart_items.join(prices, "product_id", "left").select(
+    lines = salted_join(stg_cart_items, prices, "product_id", "cart_id").select(
         "cart_id",
         "line_number",
         "product_id",

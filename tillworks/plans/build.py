@@ -36,6 +36,7 @@ def build_all(warehouse: Warehouse, store: TableStore) -> None:
 
 def require_keys(warehouse: Warehouse, names: Iterable[str]) -> None:
     """Raise ``BrokenKeyError`` unless the key of each of these tables is unique and never null."""
-    checks = [check for name in names for check in key_checks(name, TABLES_BY_NAME[name].key)]
+    tables = [TABLES_BY_NAME[name] for name in names]
+    checks = [check for t in tables for check in key_checks(t.name, t.key, not t.has_null_key)]
     if failed := quality_report(warehouse.spark, warehouse.table, checks).failed:
         raise BrokenKeyError(", ".join(failed))

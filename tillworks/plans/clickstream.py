@@ -12,9 +12,9 @@ from tillworks.functions.columns import classify
 from tillworks.functions.dates import instant
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.store import TableStore
-from tillworks.tables import CLICKSTREAM_LAYOUT
+from tillworks.tables import CLICKSTREAM
 
-FACT_TABLE = "fct_web_event"
+FACT_TABLE = CLICKSTREAM.name
 REPAIRS_TABLE = "web_event_repairs"
 
 # What readers use. The table also keeps the columns that decide between the copies of an event.
@@ -34,7 +34,7 @@ FACT_COLUMNS = (
 
 def fact_table(store: TableStore, name: str = FACT_TABLE) -> IncrementalTable:
     """The stored fact: partitioned by event date, and clustered by event type."""
-    return IncrementalTable(store, name, CLICKSTREAM_LAYOUT)
+    return IncrementalTable(store, name, CLICKSTREAM.layout)
 
 
 def loaded_before(stg_web_events: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -44,6 +44,20 @@ def loaded_before(stg_web_events: DataFrame, cutoff: datetime | None) -> DataFra
     return stg_web_events.where(F.col("loaded_at") < instant(cutoff))
 
 
+def high_water_mark(table: IncrementalTable) -> datetime | None:
+    """The time of the newest stored event, read from the newest date that has any."""
+    stored = table.open()
+    for day in [] if stored is None else reversed(table.partitions()):
+        if mark := stored.where(table.is_in([day])).agg(F.max("occurred_at")).first()[0]:
+            return mark
+    return None
+
+
+def past_mark(events: DataFrame, mark: datetime | None, lookback: timedelta) -> DataFrame:
+    """The events strictly after the mark less the lookback. The scan skips older row groups."""
+    return events if mark is None else events.where(F.col("occurred_at") > instant(mark - lookback))
+
+
 def incremental_merge(
     table: IncrementalTable,
     events: DataFrame,
@@ -52,15 +66,10 @@ def incremental_merge(
 ) -> None:
     """Upsert the events that occurred after the newest one in the table, less ``lookback``.
 
-    The mark goes into the source's scan as a constant, so older row groups are skipped. It is
-    strict: events delayed beyond the lookback never load this way, and ``backfill`` fetches them.
+    Events delayed beyond the lookback never load this way, and ``backfill`` fetches them.
     ``to_rows`` makes one row per event, and its columns become the table's.
     """
-    stored = table.open()
-    mark = None if stored is None else stored.agg(F.max("occurred_at")).first()[0]
-    if mark is not None:
-        events = events.where(F.col("occurred_at") > instant(mark - lookback))
-    table.upsert(to_rows(events), ["event_id"])
+    table.upsert(to_rows(past_mark(events, high_water_mark(table), lookback)), ["event_id"])
 
 
 def find_repairs(stored: DataFrame, expected: DataFrame) -> DataFrame:

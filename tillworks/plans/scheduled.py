@@ -16,9 +16,9 @@ from tillworks.operators.summaries import count_rows, union_tagged
 from tillworks.plans.build import build_all
 from tillworks.plans.retry import with_retries
 from tillworks.plans.snapshots import take_snapshots, use_histories
-from tillworks.quality.checks import Check
-from tillworks.quality.full_suite import declared_checks
-from tillworks.quality.report import QualityReport, quality_report
+from tillworks.quality.checks import Check, Tables
+from tillworks.quality.full_suite import checked_tables, declared_checks
+from tillworks.quality.report import SKIPPED_TABLE, QualityReport, quality_report
 from tillworks.quality.routine import ROUTINE_CHECKS
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.store import TableStore
@@ -29,11 +29,11 @@ log = logging.getLogger(__name__)
 
 TEST_RESULTS = "data_test_run"
 
-# The steps in their order, and the tables that each reports.
+# The steps in their order, and the tables that each reports, by their name in the report.
 STEP_TABLES = {
-    "snapshot": [table.name for table in HISTORIES],
-    "build": [table.name for table in BUILT_TABLES if not table.is_supporting],
-    "test": [TEST_RESULTS],
+    "snapshot": {table.name: table.name for table in HISTORIES},
+    "build": {t.query or t.name: t.name for t in BUILT_TABLES if not t.is_supporting},
+    "test": {TEST_RESULTS: TEST_RESULTS},
 }
 STEPS = tuple(STEP_TABLES)
 
@@ -98,7 +98,7 @@ class ScheduledRun:
         """Run the routine checks, publish their results and add them to the history of results."""
         checked = {check.table for check in ROUTINE_CHECKS}
         warehouse = self.published([t.name for t in BUILT_TABLES if t.name in checked])
-        report = self._check(warehouse, ROUTINE_CHECKS)
+        report = self._check(warehouse.table, ROUTINE_CHECKS)
         self.store.replace(TEST_RESULTS, report.results)
         return report
 
@@ -108,8 +108,9 @@ class ScheduledRun:
         if not all(map(self.store.exists, names)):
             self.snapshot()
             self.build()
-        warehouse = self.published(names)
-        return self._check(warehouse, declared_checks(warehouse))
+        report = self._check(checked_tables(self.published(names)), declared_checks())
+        self.store.replace(SKIPPED_TABLE, report.skipped())
+        return report
 
     def published(self, names: Sequence[str]) -> Warehouse:
         """A warehouse that reads these tables from the store, as far as they were built."""
@@ -122,7 +123,7 @@ class ScheduledRun:
         """``step``, ``table_name`` and ``row_count`` of the steps' tables, as read back."""
 
         def counts(step: str) -> DataFrame:
-            tables = {name: self.store.read(name) for name in STEP_TABLES[step]}
+            tables = {shown: self.store.read(name) for shown, name in STEP_TABLES[step].items()}
             return count_rows(tables, "table_name", "row_count")
 
         return union_tagged({step: counts(step) for step in steps}, "step")
@@ -140,9 +141,9 @@ class ScheduledRun:
                 return Outcome(completed, failed_step=step, failed_checks=report.failed)
         return Outcome(completed)
 
-    def _check(self, warehouse: Warehouse, checks: Sequence[Check]) -> QualityReport:
+    def _check(self, tables: Tables, checks: Sequence[Check]) -> QualityReport:
         is_sampled = self.row_cap is not None
-        report = quality_report(self.spark, warehouse.table, checks, is_sampled)
+        report = quality_report(self.spark, tables, checks, is_sampled)
         report.record(self.store)
         return report
 

@@ -7,6 +7,10 @@ and rewrites only what is current, however long the history grows.
 
 from __future__ import annotations
 
+import json
+import logging
+from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -16,15 +20,19 @@ from tillworks.concurrency import concurrently
 from tillworks.functions.dates import instant
 from tillworks.models import histories
 from tillworks.operators.history import EXTRACTED_AT
+from tillworks.operators.summaries import union_all
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.store import Layout, TableStore
+from tillworks.tables import TABLES_BY_NAME
 from tillworks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # History: the staged view with its extracts, and the rule that merges them.
 SNAPSHOTS = {
-    "customer_accounts_snapshot": ("stg_customer_accounts", histories.customer_accounts_snapshot),
+    "customer_accounts_snapshot": ("stg_account_extracts", histories.customer_accounts_snapshot),
     "products_snapshot": ("stg_product_extracts", histories.products_snapshot),
-    "inventory_levels_snapshot": ("stg_inventory_levels", histories.inventory_levels_snapshot),
+    "inventory_levels_snapshot": ("stg_stock_extracts", histories.inventory_levels_snapshot),
 }
 
 _PARTITION = "versions"
@@ -32,26 +40,49 @@ _OPEN = "open"
 _LAYOUT = Layout(_PARTITION, gather=False)
 
 
-def take_snapshot(warehouse: Warehouse, store: TableStore, name: str) -> DataFrame:
-    """Merge each extract that the stored history has not seen into it, and return the history."""
+def take_snapshot(
+    warehouse: Warehouse, store: TableStore, name: str, before: datetime | None = None
+) -> DataFrame:
+    """Merge each extract that the stored history has not seen into it, and return the history.
+
+    Every key is judged by itself, so a late extract still opens versions for keys that have no
+    newer one. A row that is older than its own key's open version, and would have opened one had it
+    come in time, is counted in the log and kept in ``<name>_late``. ``before`` hides later
+    extracts.
+    """
     view, merge = SNAPSHOTS[name]
     extracts = warehouse.table(view)
-    table = IncrementalTable(store, name, _LAYOUT)
-    stored = table.open()
+    if before is not None:
+        extracts = extracts.where(F.col(EXTRACTED_AT) < instant(before))
+    table, receipts = IncrementalTable(store, name, _LAYOUT), store.note(f"{name}.extracts")
+    stored, delivered = table.open(), _checksums(extracts)
+    is_known = stored is not None and receipts.has_content()
+    merged = json.loads(receipts.read_text()) if is_known else {}
+    unseen = [time for time, checksum in delivered.items() if merged.get(time) != checksum]
+
     if stored is None:
         table.replace(_partitioned(merge(None, extracts)))
-    else:
-        open_versions = stored.where(F.col(_PARTITION) == _OPEN)
-        (last_change,) = open_versions.agg(F.max(EXTRACTED_AT)).first()
-        if last_change is not None:
-            extracts = extracts.where(F.col(EXTRACTED_AT) >= instant(last_change))
-        table.rewrite(_partitioned(merge(open_versions, extracts)), [_OPEN])
+    elif unseen:
+        news = extracts.where(F.col(EXTRACTED_AT) >= instant(datetime.fromisoformat(min(unseen))))
+        table.rewrite(_partitioned(merge(stored.where(table.is_in([_OPEN])), news)), [_OPEN])
+        if not is_known or min(unseen) < max(merged, default=""):
+            _set_aside_late_rows(store, name, news)
+    receipts.write_text(json.dumps(merged | delivered))
     return read_history(store, name)
 
 
-def take_snapshots(warehouse: Warehouse, store: TableStore) -> None:
+def take_snapshots(warehouse: Warehouse, store: TableStore, before: datetime | None = None) -> None:
     """Bring all stored histories up to date."""
-    concurrently(warehouse.spark, lambda name: take_snapshot(warehouse, store, name), SNAPSHOTS)
+    concurrently(
+        warehouse.spark, partial(take_snapshot, warehouse, store, before=before), SNAPSHOTS
+    )
+
+
+def count_versions(store: TableStore) -> int:
+    """The versions in all stored histories together."""
+    stored = (IncrementalTable(store, name, _LAYOUT).open() for name in SNAPSHOTS)
+    versions = [history.select(_PARTITION) for history in stored if history is not None]
+    return union_all(versions).count() if versions else 0
 
 
 def use_histories(warehouse: Warehouse, store: TableStore) -> None:
@@ -66,6 +97,25 @@ def read_history(store: TableStore, name: str) -> DataFrame:
     return store.read(name).drop(_PARTITION)
 
 
+def _checksums(extracts: DataFrame) -> dict[str, int]:
+    """One number for each extract, by its time, that changes when rows are added to it."""
+    checksums = extracts.groupBy(EXTRACTED_AT).agg(F.bit_xor(F.xxhash64(*extracts.columns)))
+    return {time.isoformat(): checksum for time, checksum in checksums.collect()}
+
+
+def _set_aside_late_rows(store: TableStore, name: str, extracts: DataFrame) -> None:
+    """Replay the history with the extracts in their places, and keep the versions that it lacks."""
+    _, merge = SNAPSHOTS[name]
+    history, late_table = read_history(store, name), f"{name}_late"
+    row = [*TABLES_BY_NAME[name].key[:-1], EXTRACTED_AT]
+    replayed = merge(None, history.select(*extracts.columns).union(extracts).dropDuplicates(row))
+    late = replayed.join(history, row, "left_anti").select(*extracts.columns)
+    if store.exists(late_table):
+        late = late.union(store.read(late_table)).dropDuplicates(row)
+    if count := store.replace(late_table, late).count():
+        log.warning("%d rows came too late for %s, and are in %s", count, name, late_table)
+
+
 def _partitioned(versions: DataFrame) -> DataFrame:
     closed_now = f"closed_{uuid4().hex}"
     return versions.withColumn(_PARTITION, F.when(F.col("is_current"), _OPEN).otherwise(closed_now))

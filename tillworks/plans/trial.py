@@ -11,7 +11,7 @@ from tillworks.functions.lists import without_lists
 from tillworks.operators.summaries import count_rows
 from tillworks.quality import routine
 from tillworks.quality.checks import Relationship
-from tillworks.quality.report import quality_report
+from tillworks.quality.report import OnFailure, quality_report
 from tillworks.sources.files import SharedPath
 from tillworks.sources.store import TableStore
 from tillworks.warehouse import Warehouse
@@ -54,12 +54,15 @@ def trial_store(
     return store
 
 
-def run_trial(warehouse: Warehouse, store: TableStore) -> DataFrame:
+def run_trial(
+    warehouse: Warehouse, store: TableStore, on_failure: OnFailure | None = None
+) -> DataFrame:
     """Store the main staged views, and check the stored copies. Every failing row counts."""
     views = {name: without_lists(warehouse.table(name)) for name in TRIAL_VIEWS}
     staged = store.replace_all(**views)
     is_sampled = warehouse.raw.row_cap is not None
     report = quality_report(warehouse.spark, staged.get, TRIAL_CHECKS, is_sampled, by_row=True)
+    report.notify(on_failure)
     sizes = count_rows(staged, "table_name", "rows_checked")
     return report.results.join(sizes, "table_name").select(
         "check_name", "rows_checked", "failures", "status"

@@ -1,7 +1,4 @@
-"""Declared checks, and the listing of what fails them.
-
-Checks of one kind are evaluated together, so that hundreds of them share their scans and shuffles.
-"""
+"""Declared checks, and the listing of what fails them."""
 
 from __future__ import annotations
 
@@ -10,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import reduce
+from operator import and_
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -33,23 +31,30 @@ class Check(ABC):
         table: The name of the checked table.
         severity: Whether failures fail the run (``error``) or are known and only ``warn``.
         row_id: The column that identifies a failing row in a listing.
+        needs: The columns without which the check is skipped.
     """
 
     check_type: ClassVar[str]
+    counts_rows: ClassVar[bool] = True
 
     name: str
     table: str
     _: KW_ONLY
     severity: str = ERROR
     row_id: str | None = None
+    needs: tuple[str, ...] = ()
+
+    @abstractmethod
+    def observed(self) -> Column:
+        """What the check has to remember of a row, as text. Null for a row that cannot fail."""
 
-    @staticmethod
     @abstractmethod
-    def failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-        """One row per failure of any of these checks, which are all of one kind."""
+    def violations(self, tables: Tables) -> DataFrame:
+        """The rows that fail this check, or the values with their counts."""
 
-    def _row_id(self) -> str:
-        return f"cast({self.row_id or 'null'} as string) as row_id"
+    def identity(self) -> Column:
+        """The id of a row in a listing."""
+        return F.expr(f"cast({self.row_id or 'null'} as string) as row_id")
 
 
 @dataclass(frozen=True)
@@ -60,15 +65,18 @@ class RowCheck(Check):
     def rule(self) -> Column:
         """What must not be false."""
 
+    def observed(self) -> Column:
+        return F.when(~self.rule(), "")
+
     @staticmethod
     def failures(tables: Tables, checks: Sequence[RowCheck]) -> DataFrame:
         """``check_name`` and ``row_id`` of each failing row, from one scan per table."""
         listings = []
-        for (table, row_id), group in grouped(checks, lambda c: (c.table, c._row_id())).items():
+        for (table, _), group in grouped(checks, lambda c: (c.table, c.row_id)).items():
             rules = {check.name: check.rule() for check in group}
-            failing = violations.check_expression(tables(table), reduce(_both, rules.values()))
+            failing = violations.check_expression(tables(table), reduce(and_, rules.values()))
             broken = F.explode(F.array(*(F.when(~rule, name) for name, rule in rules.items())))
-            listings.append(failing.select(broken.alias("check_name"), F.expr(row_id)))
+            listings.append(failing.select(broken.alias("check_name"), group[0].identity()))
         return union_all(listings).dropna(subset="check_name")
 
 
@@ -83,6 +91,9 @@ class NotNull(RowCheck):
     def rule(self) -> Column:
         return F.isnotnull(self.column)
 
+    def violations(self, tables: Tables) -> DataFrame:
+        return violations.check_not_null(tables(self.table), self.column)
+
 
 @dataclass(frozen=True)
 class Rule(RowCheck):
@@ -95,12 +106,15 @@ class Rule(RowCheck):
     def rule(self) -> Column:
         return F.expr(self.condition)
 
+    def violations(self, tables: Tables) -> DataFrame:
+        return violations.check_expression(tables(self.table), self.rule())
+
 
 @dataclass(frozen=True)
 class InRange(RowCheck):
     """A column stays within inclusive bounds, either of which may be missing."""
 
-    check_type = "rule"
+    check_type = "range"
 
     column: str
     lowest: float | None = None
@@ -109,26 +123,31 @@ class InRange(RowCheck):
     def rule(self) -> Column:
         return violations.is_within(self.column, self.lowest, self.highest)
 
+    def violations(self, tables: Tables) -> DataFrame:
+        rows = tables(self.table)
+        return violations.check_accepted_range(rows, self.column, self.lowest, self.highest)
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
     """A column holds only the values of a set."""
 
     check_type = "accepted_values"
+    counts_rows = False
 
     column: str
     values: tuple[object, ...]
 
+    def observed(self) -> Column:
+        return F.when(~F.col(self.column).isin(*self.values), as_text(self.column))
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return violations.check_accepted_values(tables(self.table), self.column, self.values)
+
     @staticmethod
     def failures(tables: Tables, checks: Sequence[AcceptedValues]) -> DataFrame:
         """``check_name``, ``bad_value`` and ``row_count`` of each value outside its set."""
-        listings = {
-            check.name: violations.check_accepted_values(
-                tables(check.table), check.column, check.values
-            )
-            for check in checks
-        }
-        return union_tagged(listings, "check_name")
+        return union_tagged({c.name: c.violations(tables) for c in checks}, "check_name")
 
 
 @dataclass(frozen=True)
@@ -136,51 +155,72 @@ class Unique(Check):
     """A key of one or more columns occurs once. A key of one column may be null."""
 
     check_type = "unique"
+    counts_rows = False
 
     columns: tuple[str, ...]
 
+    def observed(self) -> Column:
+        is_single = len(self.columns) == 1
+        return as_text(self.columns[0]) if is_single else F.to_json(F.struct(*self._exact()))
+
+    def violations(self, tables: Tables) -> DataFrame:
+        if len(self.columns) == 1:
+            return violations.check_unique(tables(self.table), self.columns[0])
+        return violations.check_unique_combination(tables(self.table), self.columns)
+
     @staticmethod
     def failures(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
         """``check_name``, ``key_value``, ``second_value`` and ``occurrences`` of each repeat."""
         keys = union_tagged({c.name: c._keys(tables(c.table)) for c in checks}, "check_name")
         return violations.check_unique_combination(keys, keys.columns)
 
+    def _exact(self) -> list[Column]:
+        """The key's columns as text, since JSON would cut a time to milliseconds."""
+        return [as_text(column).alias(f"_{place}") for place, column in enumerate(self.columns)]
+
     def _keys(self, rows: DataFrame) -> DataFrame:
-        first, *others = self.columns
+        first, *others = self._exact()
         if not others:
-            rows, rest = rows.where(F.isnotnull(first)), "null"
+            rows, rest = rows.where(first.isNotNull()), F.lit(None).cast("string")
         else:
-            rest = others[0] if len(others) == 1 else f"to_json(struct({', '.join(others)}))"
-        return rows.selectExpr(
-            f"cast({first} as string) as key_value", f"cast({rest} as string) as second_value"
-        )
+            rest = others[0] if len(others) == 1 else F.to_json(F.struct(*others))
+        return rows.select(first.alias("key_value"), rest.alias("second_value"))
+
+
+@dataclass(frozen=True)
+class UniqueCombination(Unique):
+    """A key of several columns, for a suite that reports those as a type of their own."""
+
+    check_type = "unique_combination"
 
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """A column points at a row of a parent table, whose key has the same name unless given."""
+    """A column points at a row of a parent table, whose key has the same name unless given.
+
+    Null points nowhere and passes, and so does the empty string unless ``is_strict``. With a
+    ``row_id``, the copies of a row count as one failure.
+    """
 
     check_type = "relationship"
 
     column: str
     parent: str
     parent_key: str | None = None
+    is_strict: bool = False
 
-    @staticmethod
-    def failures(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
-        """``check_name``, ``row_id``, ``missing_key`` and ``row_count``; one join per parent."""
-        orphans = []
-        by_parent = grouped(checks, lambda check: (check.parent, check.parent_key or check.column))
-        for (parent, key), group in by_parent.items():
-            pointers = {
-                c.name: tables(c.table).selectExpr(c._row_id(), f"{c.column} as missing_key")
-                for c in group
-            }
-            children = union_tagged(pointers, "check_name")
-            missing = violations.check_relationships(children, "missing_key", tables(parent), key)
-            orphans.append(missing.withColumn("missing_key", F.col("missing_key").cast("string")))
-        listing = union_all(orphans).groupBy("check_name", "row_id", "missing_key")
-        return listing.agg(F.count("*").alias("row_count"))
+    @property
+    def target(self) -> tuple[str, str]:
+        """The parent table and its key."""
+        return self.parent, self.parent_key or self.column
+
+    def observed(self) -> Column:
+        return as_text(self.column) if self.is_strict else F.nullif(as_text(self.column), F.lit(""))
+
+    def violations(self, tables: Tables) -> DataFrame:
+        parent, key = self.target
+        rows = tables(self.table).where(self.observed().isNotNull())
+        return violations.check_relationships(rows, self.column, tables(parent), key)
 
 
 AnyCheck = TypeVar("AnyCheck", bound=Check)
@@ -197,5 +237,6 @@ def grouped(
     return groups
 
 
-def _both(first: Column, second: Column) -> Column:
-    return first & second
+def as_text(column: str) -> Column:
+    """A value in the one type in which the checks of all tables are tallied together."""
+    return F.expr(f"cast({column} as string)")

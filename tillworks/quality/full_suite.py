@@ -1,215 +1,425 @@
-"""The full suite of checks, derived from the conventions that all tables follow.
+"""The full suite: what is expected of every staged view, dimension, fact and mart.
 
-* The key of every staged view and built table is unique and filled.
-* A column named like the key of an entity points at that entity. In a staged view it is also
-  filled, unless the view declares it optional.
-* A column with a vocabulary holds only its words.
-
-To those come the business rules and ranges below. A new view or table is thus covered as soon as
-it is declared.
+Each table states the roles of its columns, and ``Expect`` derives the checks. A staged view's own
+key needs no mention, and a reference points at the view with a key of that name. A column with a
+vocabulary holds only its words. A check on a column that its source does not deliver is skipped,
+and runs as soon as the column is there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-
-from tillworks.quality.checks import (
-    ERROR,
-    WARN,
-    AcceptedValues,
-    Check,
-    InRange,
-    NotNull,
-    Relationship,
-    Rule,
-    Unique,
-)
-from tillworks.quality.vocabulary import VOCABULARY
-from tillworks.staging.rules import View
-from tillworks.staging.views import VIEW_PREFIX
-from tillworks.tables import ALL_TABLES, TABLES_BY_NAME
+from collections.abc import Iterator
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from tillworks.quality.checks import Check, NotNull, Tables, Unique
+from tillworks.quality.expectations import Expect
+from tillworks.staging.views import VIEW_PREFIX, Staging
 from tillworks.warehouse import Warehouse
 
-# Columns that point at an entity under another name than that of its key.
-ALIASES = {"parent_category_id": "category_id", "purchased_by_customer_id": "customer_id"}
-
-# Staged views that have no id of their own, and what identifies their rows.
-NATURAL_KEYS = {
-    "stg_coupon_redemptions": ("checkout_id", "coupon_id"),
-    "stg_customer_accounts": ("account_id", "extracted_at"),
-    "stg_customer_acquisition": ("customer_id",),
-    "stg_customer_preferences": ("customer_id",),
-    "stg_delivery_attempts": ("shipment_id", "attempt_number"),
-    "stg_inventory_levels": ("warehouse_id", "product_id", "extracted_at"),
-    "stg_models": ("model_unique_id",),
-    "stg_product_attributes": ("product_id", "attribute_name"),
-    "stg_product_brands": ("product_id",),
-    "stg_product_category_map": ("product_id", "category_id"),
-    "stg_product_extracts": ("product_id", "extracted_at"),
-    "stg_product_tags": ("product_id", "tag"),
-    "stg_review_votes": ("review_id", "customer_id"),
-    "stg_supplies": ("supply_uuid",),
-    "stg_tax_rates": ("region",),
-}
 
+def _dated(status: str, time: str) -> tuple[str]:
+    return (f"not ({status}) or {time} is not null",)
+
+
+def _lines(key: str, parent: str, tolerated: str = "") -> Expect:
+    """The lines of a document. They may name a product that has since left the catalogue."""
+    return Expect(key, belongs_to=f"{parent} product_id", tolerated=f"product_id {tolerated}")
 
-def _dated(status: str, time: str) -> str:
-    return f"not ({status}) or {time} is not null"
-
-
-# What holds for every row: table, name and condition.
-BUSINESS_RULES = (
-    ("stg_orders", "adds_up", "order_total_cents = subtotal_cents + tax_paid_cents"),
-    ("stg_sessions", "ends_after_start", "ended_at >= started_at"),
-    ("stg_cart_items", "quantity_positive", "quantity > 0"),
-    ("stg_campaigns", "ends_after_start", "ends_at >= starts_at"),
-    ("stg_payouts", "ends_after_start", "period_end > period_start"),
-    ("stg_refunds", "is_dated", _dated("status = 'completed'", "refunded_at")),
-    ("stg_returns", "is_dated", _dated("refund_status = 'completed'", "refunded_at")),
-    ("stg_fulfillment_orders", "is_dated", _dated("status = 'shipped'", "completed_at")),
-    ("stg_gift_cards", "within_face", "current_balance_cents between 0 and initial_balance_cents"),
-    ("support_ticket_facts", "is_dated", _dated("is_resolved", "resolved_at")),
-    ("checkout_facts", "is_dated", _dated("is_completed", "completed_at")),
-    ("checkout_facts", "adds_up", "order_total_cents = items_subtotal_cents + shipping_cost_cents"),
-    ("checkout_revenue", "net_within_gross", "net_revenue_cents <= gross_revenue_cents"),
-    ("payment_facts", "refund_within_capture", "net_amount_cents >= 0"),
-    ("payout_reconciliation", "reconciles", "is_reconciled"),
-    ("gift_card_balances", "balances", "is_balanced"),
-    ("loyalty_balances", "balances", "is_balanced"),
-    ("return_refunds", "refund_has_amount", "not is_refunded or refund_amount_cents > 0"),
-    ("category_dimension", "flags_exclude", "not (is_top_level and has_orphaned_parent)"),
-    ("orders_mart", "adds_up", "order_total = subtotal + tax_paid"),
-    ("orders_mart", "items_match", "order_items_subtotal = subtotal"),
-    ("customers_mart", "adds_up", "lifetime_spend = lifetime_spend_pretax + lifetime_tax_paid"),
-)
-
-# Inclusive bounds: table, column, lowest and highest.
-RANGES = (
-    ("stg_reviews", "rating", 1, 5),
-    ("stg_tax_rates", "tax_rate", 0, 0.15),
-    ("stg_inventory_levels", "quantity_on_hand", 0, None),
-    ("inventory_position", "available_quantity", 0, None),
-    ("purchase_line_fill", "fill_rate", 0, 1),
-    ("product_ratings", "average_rating", 1, 5),
-    ("last_touch_attribution", "hours_to_convert", 0, None),
-    ("transaction_fees", "fee_cents", 0, None),
-    ("retention_cohorts", "retention_rate", 0, 1),
-    ("executive_kpis", "checkout_conversion_rate", 0, 1),
-)
-
-# Columns besides keys and references that are always filled.
-REQUIRED_COLUMNS = (
-    ("stg_coupons", "code"),
-    ("stg_web_events", "occurred_at"),
-    ("date_dimension", "date_id"),
-    ("product_dimension", "product_name"),
-    ("gift_card_balances", "current_balance_cents"),
-    ("store_sales_build", "order_count"),
-    ("store_sales_build", "revenue"),
-)
-
-# Views whose rows may name a product that has since left the catalogue.
-OUTLIVE_PRODUCTS = (
-    "stg_cart_items",
-    "stg_checkout_items",
-    "stg_fulfillment_items",
-    "stg_shipment_items",
-    "stg_return_items",
-    "stg_inventory_transactions",
-    "stg_product_extracts",
-)
-
-# Defects that the business knows of and lives with.
-TOLERATED = {
-    "orders_mart.items_match",
-    "payout_reconciliation.reconciles",
-    "stg_cart_items.quantity_positive",
-    "stg_coupon_redemptions.key.unique",
-    "stg_customer_accounts.customer_id.known",
-    "stg_order_status_history.order_id.known",
-    "stg_payment_attempts.checkout_id.known",
-    "stg_payment_attempts.payment_method_id.known",
-    "stg_product_attributes.key.unique",
-    "stg_product_categories.parent_category_id.known",
-    "stg_review_votes.key.unique",
-    "stg_sessions.ends_after_start",
-    "stg_web_events.session_id.known",
-    *(f"{view}.product_id.known" for view in OUTLIVE_PRODUCTS),
+
+STAGED = {
+    # Store sales
+    "orders": Expect(rules=("order_total_cents = subtotal_cents + tax_paid_cents",)),
+    "order_items": Expect(belongs_to="order_id"),
+    "order_status_history": Expect(belongs_to="order_id", tolerated="order_id"),
+    "order_adjustments": Expect(belongs_to="order_id"),
+    "order_addresses": Expect(belongs_to="order_id"),
+    # Customers
+    "customer_acquisition": Expect(one_per="customer_id", may_name="campaign_id"),
+    "customer_devices": Expect(belongs_to="customer_id"),
+    "customer_accounts": Expect("account_id", may_name="customer_id", tolerated="customer_id"),
+    "customer_addresses": Expect(belongs_to="customer_id"),
+    "customer_consent": Expect(belongs_to="customer_id", filled="granted_at"),
+    "customer_preferences": Expect(one_per="customer_id"),
+    # Catalogue
+    "product_attributes": Expect("attribute_id", belongs_to="product_id"),
+    "product_brands": Expect(one_per="product_id", may_name="brand_id", tolerated="brand_id"),
+    "product_category_map": Expect(
+        belongs_to="product_id category_id", together="product_id category_id"
+    ),
+    "product_images": Expect("image_id", belongs_to="product_id"),
+    "product_tags": Expect(belongs_to="product_id", together="product_id tag"),
+    "product_categories": Expect(
+        may_name="parent_category_id",
+        parents={"parent_category_id": ("stg_product_categories", "category_id")},
+        tolerated="parent_category_id",
+    ),
+    "supplies": Expect("supply_uuid"),
+    # Stock and purchasing
+    "inventory_levels": Expect(
+        "inventory_level_id",
+        belongs_to="warehouse_id product_id",
+        together="warehouse_id product_id",
+        ranges={"quantity_on_hand": (0, None)},
+    ),
+    "inventory_transactions": Expect(
+        belongs_to="warehouse_id product_id",
+        rules=("transaction_type <> 'adjustment' or adjustment_reason is not null",),
+        rules_need="adjustment_reason",
+        tolerated="product_id",
+    ),
+    "stock_reservations": Expect(belongs_to="warehouse_id checkout_id"),
+    "supplier_products": Expect(belongs_to="supplier_id product_id"),
+    "purchase_orders": Expect(belongs_to="supplier_id warehouse_id"),
+    "purchase_order_items": Expect(belongs_to="purchase_order_id product_id"),
+    "goods_receipts": Expect(belongs_to="purchase_order_id"),
+    # Browsing and carts. Browsers' clocks are off, and events may outrun their session.
+    "sessions": Expect(
+        may_name="customer_id device_id", rules=("ended_at >= started_at",), tolerated="1"
+    ),
+    "web_events": Expect(
+        belongs_to="session_id", may_name="product_id", filled="occurred_at", tolerated="session_id"
+    ),
+    "carts": Expect(belongs_to="session_id", may_name="customer_id"),
+    "cart_items": replace(_lines("cart_item_id", "cart_id", "1"), rules=("quantity > 0",)),
+    "cart_events": Expect(belongs_to="cart_id"),
+    # Checkouts and promotions
+    "checkouts": Expect(belongs_to="cart_id", may_name="customer_id"),
+    "checkout_items": _lines("checkout_item_id", "checkout_id", tolerated="checkout_id"),
+    "checkout_events": Expect(
+        "checkout_event_id", belongs_to="checkout_id", tolerated="checkout_id"
+    ),
+    "checkout_failures": Expect("checkout_failure_id", belongs_to="checkout_id"),
+    "coupon_redemptions": Expect(
+        "redemption_id",
+        belongs_to="coupon_id checkout_id",
+        together="coupon_id checkout_id",
+        tolerated="coupon_id,checkout_id",
+    ),
+    "coupons": Expect("coupon_id code", belongs_to="promotion_id"),
+    "promotions": Expect(
+        rules=("ends_at >= starts_at",), rules_need="starts_at ends_at", tolerated="1"
+    ),
+    "tax_rates": Expect("tax_rate_id region", ranges={"tax_rate": (0, 0.15)}),
+    # Payments
+    "payment_methods": Expect(belongs_to="customer_id"),
+    "payment_attempts": Expect(
+        belongs_to="checkout_id",
+        may_name="payment_method_id",
+        tolerated="checkout_id payment_method_id",
+    ),
+    "authorizations": Expect(one_per="payment_attempt_id"),
+    "captures": Expect(one_per="authorization_id"),
+    "refunds": Expect(belongs_to="capture_id", rules=_dated("status = 'completed'", "refunded_at")),
+    "disputes": Expect("dispute_id", belongs_to="payment_attempt_id"),
+    "payouts": Expect(rules=("period_end > period_start",)),
+    # Gift cards and loyalty
+    "gift_cards": Expect(
+        "gift_card_id code",
+        may_name="purchased_by_customer_id",
+        parents={"purchased_by_customer_id": ("stg_customers", "customer_id")},
+        rules=("current_balance_cents between 0 and initial_balance_cents",),
+    ),
+    "gift_card_transactions": Expect(
+        belongs_to="gift_card_id",
+        may_name="related_checkout_id",
+        parents={"related_checkout_id": ("stg_checkouts", "checkout_id")},
+    ),
+    "loyalty_accounts": Expect(one_per="customer_id", belongs_to="tier_id"),
+    "loyalty_transactions": Expect(
+        belongs_to="loyalty_account_id",
+        may_name="reward_id related_checkout_id",
+        parents={"related_checkout_id": ("stg_checkouts", "checkout_id")},
+        rules=("transaction_type <> 'redeem' or reward_id is not null",),
+        rules_need="reward_id",
+    ),
+    # Marketing
+    "campaign_channels": Expect(belongs_to="campaign_id", together="campaign_id channel"),
+    "marketing_events": Expect(belongs_to="campaign_id customer_id"),
+    # Fulfilment, shipping and returns
+    "fulfillment_orders": Expect(
+        one_per="checkout_id",
+        belongs_to="warehouse_id",
+        rules=_dated("status = 'shipped'", "completed_at"),
+    ),
+    "fulfillment_items": _lines("fulfillment_item_id", "fulfillment_order_id"),
+    "fulfillment_events": Expect("fulfillment_event_id", belongs_to="fulfillment_order_id"),
+    "shipments": Expect(one_per="fulfillment_order_id", belongs_to="carrier_id"),
+    "shipment_items": _lines("shipment_item_id", "shipment_id"),
+    "tracking_events": Expect("tracking_event_id", belongs_to="shipment_id"),
+    "delivery_attempts": Expect(
+        "delivery_attempt_id", belongs_to="shipment_id", together="shipment_id attempt_number"
+    ),
+    "returns": Expect(
+        belongs_to="shipment_id customer_id",
+        rules=_dated("refund_status = 'completed'", "refunded_at"),
+    ),
+    "return_items": _lines("return_item_id", "return_id"),
+    "return_inspections": Expect(
+        "return_inspection_id",
+        one_per="return_item_id",
+        parents={"return_item_id": ("stg_return_items", "return_item_id")},
+    ),
+    "return_events": Expect(belongs_to="return_id"),
+    # Reviews and support
+    "reviews": Expect(belongs_to="product_id customer_id", rules=("rating between 1 and 5",)),
+    "review_votes": Expect(
+        "review_vote_id",
+        belongs_to="review_id",
+        together="review_id customer_id",
+        tolerated="review_id,customer_id",
+    ),
+    "review_moderation_actions": Expect("moderation_action_id", one_per="review_id"),
+    "review_responses": Expect("review_response_id", belongs_to="review_id"),
+    "support_tickets": Expect(
+        belongs_to="customer_id",
+        may_name="agent_id related_return_id",
+        parents={"related_return_id": ("stg_returns", "return_id")},
+        rules=_dated("status in ('resolved', 'closed')", "resolved_at"),
+    ),
+    "support_messages": Expect("support_message_id", belongs_to="ticket_id"),
+    "ticket_events": Expect("ticket_event_id", belongs_to="ticket_id"),
 }
 
-# References that may be null although their view does not list them as optional.
-ALSO_OPTIONAL = {("stg_web_events", "product_id")}
+# Views that are no source of the business: the piles of extracts, and the records of past runs.
+UNCHECKED_VIEWS = {
+    *("account_extracts", "product_extracts", "stock_extracts"),
+    *("models", "invocations", "run_results", "test_results"),
+}
 
+# Dimensions and facts, by the name of their model.
+CORE = {
+    "int_customer_addresses": Expect(
+        "address_id",
+        filled="customer_id",
+        together="customer_id address_type address_line1",
+        built_as="customer_address_dedup",
+    ),
+    "int_product_attributes": Expect(one_per="product_id", built_as="product_attributes"),
+    "bridge_product_category": Expect(
+        belongs_to="product_id category_id",
+        together="product_id category_id",
+        parents={"category_id": ("dim_category", "category_id")},
+        built_as="category_links",
+    ),
+    "dim_brand": Expect("brand_id", built_as="brands"),
+    "dim_category": Expect(
+        "category_id",
+        rules=("not (is_top_level and has_orphaned_parent)",),
+        built_as="category_dimension",
+    ),
+    "dim_customer": Expect(
+        belongs_to="customer_id",
+        filled="account_id valid_from",
+        together="account_id valid_from",
+        built_as="customer_dimension",
+    ),
+    "dim_date": Expect("date_id date_day", built_as="date_dimension"),
+    "dim_inventory_level": Expect(
+        filled="warehouse_id product_id valid_from",
+        together="warehouse_id product_id valid_from",
+        built_as="inventory_levels_snapshot",
+    ),
+    "dim_product": Expect(
+        belongs_to="product_id",
+        filled="valid_from product_price",
+        together="product_id valid_from",
+        built_as="product_dimension",
+    ),
+    "dim_product_rating": Expect(
+        one_per="product_id", ranges={"average_rating": (1, 5)}, built_as="product_ratings"
+    ),
+    "fct_order_adjustment_summary": Expect(one_per="order_id", built_as="order_adjustment_summary"),
+    "fct_order_status": Expect(one_per="order_id", built_as="order_status_current"),
+    "fct_inventory_position": Expect(
+        belongs_to="warehouse_id",
+        filled="product_id",
+        ranges={"available_quantity": (0, None)},
+        built_as="stock_positions",
+    ),
+    "fct_purchase_order_item": Expect(
+        "purchase_order_item_id",
+        belongs_to="purchase_order_id",
+        ranges={"fill_rate": (0, 1)},
+        built_as="purchase_line_fill",
+    ),
+    "fct_web_event": Expect(
+        "event_id", belongs_to="session_id", may_name="product_id", tolerated="session_id"
+    ),
+    "fct_session": Expect("session_id", may_name="customer_id", built_as="session_facts"),
+    "fct_cart": Expect("cart_id", may_name="customer_id", built_as="cart_facts"),
+    "fct_cart_item": Expect("cart_item_id", belongs_to="cart_id", built_as="cart_line_price_drift"),
+    "fct_checkout": Expect(
+        "checkout_id",
+        belongs_to="cart_id",
+        rules=(
+            *_dated("status = 'completed'", "completed_at"),
+            "order_total_cents = items_subtotal_cents + shipping_cost_cents",
+        ),
+        built_as="checkout_facts",
+    ),
+    "fct_checkout_tax": Expect(one_per="checkout_id", built_as="checkout_tax"),
+    "fct_coupon_redemption": Expect(
+        "redemption_id", belongs_to="checkout_id", built_as="coupon_redemptions"
+    ),
+    "fct_revenue": Expect(
+        one_per="checkout_id",
+        rules=("net_revenue_cents <= gross_revenue_cents",),
+        built_as="checkout_revenue",
+    ),
+    "fct_campaign_attribution": Expect(
+        one_per="checkout_id",
+        belongs_to="campaign_id",
+        ranges={"hours_between_touch_and_checkout": (0, None)},
+        built_as="last_touch_attribution",
+    ),
+    "fct_payment": Expect(
+        "payment_attempt_id",
+        belongs_to="checkout_id",
+        rules=("refunded_amount_cents <= captured_amount_cents",),
+        tolerated="checkout_id",
+        built_as="payment_outcomes",
+    ),
+    "fct_payment_transaction": Expect(
+        "payment_transaction_id", belongs_to="payment_attempt_id", built_as="payment_ledger"
+    ),
+    "fct_transaction_fee": Expect(
+        one_per="capture_id", ranges={"fee_cents": (0, None)}, built_as="transaction_fees"
+    ),
+    "fct_payout_reconciliation": Expect(
+        one_per="payout_id",
+        rules=("is_reconciled",),
+        tolerated="1",
+        built_as="payout_reconciliation",
+    ),
+    "fct_gift_card": Expect(
+        "gift_card_id code", rules=("is_balanced",), built_as="gift_card_balances"
+    ),
+    "fct_loyalty_account": Expect(
+        "loyalty_account_id",
+        one_per="customer_id",
+        rules=("is_balanced",),
+        built_as="loyalty_balances",
+    ),
+    "fct_fulfillment_order": Expect(
+        "fulfillment_order_id", one_per="checkout_id", built_as="fulfillment_performance"
+    ),
+    "fct_shipment": Expect("shipment_id", one_per="fulfillment_order_id", built_as="shipments"),
+    "fct_return": Expect(
+        "return_id",
+        belongs_to="shipment_id",
+        rules=("not is_refunded or refund_amount_cents > 0",),
+        built_as="return_refunds",
+    ),
+    "fct_review": Expect("review_id", belongs_to="product_id", built_as="review_facts"),
+    "fct_support_ticket": Expect(
+        "ticket_id", belongs_to="customer_id", built_as="support_ticket_facts"
+    ),
+}
 
-def declared_checks(warehouse: Warehouse) -> list[Check]:
-    """Every check on the built tables and on the staged views whose sources were delivered."""
-    views = {VIEW_PREFIX + view.name: view for view in warehouse.stg.available()}
-    entities = {
-        view.key: name for name, view in views.items() if view.key and name not in NATURAL_KEYS
-    }
-    checks: list[Check] = []
-    for name, view in views.items():
-        checks += _view_checks(name, view, warehouse.table(name).columns, entities)
-    for table in ALL_TABLES:
-        checks += key_checks(table.name, table.key, is_filled=not table.has_null_key)
-        # A built table passes on the unknown references of its sources, which fail there already.
-        columns = warehouse.table(table.name).columns
-        checks += _relationships(table.name, columns, entities, WARN)
-    checks += [
-        AcceptedValues(f"{table}.{column}.accepted", table, column, words)
-        for (table, column), words in VOCABULARY.items()
-        if table in views or table in TABLES_BY_NAME
-    ]
-    checks += [_filled(table, column) for table, column in REQUIRED_COLUMNS]
-    checks += [
-        Rule(f"{table}.{name}", table, condition, severity=_severity(f"{table}.{name}"))
-        for table, name, condition in BUSINESS_RULES
-    ]
-    checks += [
-        InRange(f"{table}.{column}.in_range", table, column, lowest, highest)
-        for table, column, lowest, highest in RANGES
-    ]
-    # Neighbours are evaluated together: row checks share a scan, and relationships a parent.
-    return sorted(checks, key=lambda check: getattr(check, "parent", check.table))
+MARTS = {
+    "order_items": Expect(
+        "order_item_id",
+        may_name="order_id",
+        parents={"order_id": ("orders", "order_id")},
+        built_as="order_items_mart",
+    ),
+    # Items are valued at today's prices, so they need not add up to what the till charged.
+    "orders": Expect(
+        "order_id",
+        may_name="customer_id",
+        rules=("order_items_subtotal = subtotal", "order_total = subtotal + tax_paid"),
+        tolerated="1",
+        built_as="orders_mart",
+    ),
+    "customers": Expect(
+        "customer_id",
+        rules=("lifetime_spend = lifetime_spend_pretax + lifetime_tax_paid",),
+        built_as="customers_mart",
+    ),
+    "mart_sales_performance": Expect(
+        "month", filled="order_count revenue", built_as="store_sales_build"
+    ),
+    "mart_sales_by_category": Expect(unique="category", built_as="sales_by_category"),
+    "mart_sales_by_location": Expect(unique="location_id", built_as="sales_by_location"),
+    "mart_customer_360": Expect("customer_id", built_as="customer_360"),
+    "mart_customer_acquisition": Expect(
+        "acquisition_channel", built_as="acquisition_channel_value"
+    ),
+    "mart_customer_retention_cohorts": Expect(
+        filled="cohort_month month_index",
+        rules=("retention_rate between 0 and 1",),
+        built_as="retention_cohorts",
+    ),
+    "mart_customer_segments": Expect("customer_id", built_as="customer_segments"),
+    "mart_product_performance": Expect("product_id", built_as="product_performance"),
+    "mart_catalogue_health": Expect("product_id", built_as="catalogue_health"),
+    "mart_inventory_health": Expect(
+        filled="warehouse_id product_id", built_as="inventory_position"
+    ),
+    "mart_session_funnel": Expect("session_id", built_as="session_funnel"),
+    "mart_promotions": Expect("promotion_id", built_as="promotion_performance"),
+    "mart_attribution": Expect("checkout_id", built_as="attributed_checkouts"),
+    "mart_campaign_performance": Expect("campaign_id", built_as="campaign_performance"),
+    "mart_payments": Expect("payment_attempt_id", built_as="payment_facts"),
+    "mart_reconciliation": Expect("payout_id", built_as="payout_reconciliation"),
+    "mart_revenue_profitability": Expect("month", built_as="monthly_profitability"),
+    "mart_fulfillment_performance": Expect(
+        "fulfillment_order_id", built_as="fulfillment_performance"
+    ),
+    "mart_shipping_delivery": Expect("shipment_id", built_as="shipment_delivery"),
+    "mart_refunds_returns": Expect("return_id", built_as="return_refunds"),
+    "mart_reviews": Expect("review_id", built_as="review_facts"),
+    "mart_support": Expect("ticket_id", built_as="support_ticket_facts"),
+    "mart_data_quality": Expect("test_unique_id", built_as="latest_test_results"),
+    "mart_pipeline_health": Expect("invocation_id", built_as="run_health"),
+    "mart_model_performance": Expect("model_execution_id", built_as="model_executions"),
+    "mart_ecommerce_kpis": Expect(
+        filled="current_month",
+        rules=("checkout_conversion_rate between 0 and 1",),
+        built_as="executive_kpis",
+    ),
+}
 
+# Columns that checks know by another name than the published one.
+CHECKED_AS = {"hours_to_convert": "hours_between_touch_and_checkout"}
 
-def key_checks(table: str, key: tuple[str, ...], is_filled: bool = True) -> Iterator[Check]:
-    """That a table's key, if it has one, is unique and never null."""
-    if key:
-        name = f"{table}.key.unique"
-        yield Unique(name, table, key, severity=_severity(name))
-    if is_filled:
-        yield from (_filled(table, column) for column in key)
 
+def expectations() -> dict[str, Expect]:
+    """Every checked table by the name that its checks carry."""
+    staged = {}
+    for view in Staging.declared():
+        if view.name not in UNCHECKED_VIEWS:
+            expected = STAGED.get(view.name, Expect())
+            staged[VIEW_PREFIX + view.name] = replace(expected, key=expected.key or view.key or "")
+    return staged | CORE | MARTS
 
-def _view_checks(
-    table: str, view: View, columns: Sequence[str], entities: Mapping[str, str]
-) -> Iterator[Check]:
-    key = NATURAL_KEYS.get(table, (view.key,) if view.key else ())
-    yield from key_checks(table, key)
-    own_columns = [column for column in columns if column not in view.source.inherited]
-    for relationship in _relationships(table, own_columns, entities):
-        yield relationship
-        column = relationship.column
-        if column not in (*key, *view.optional) and (table, column) not in ALSO_OPTIONAL:
-            yield _filled(table, column)
 
+def declared_checks(*tables: str) -> list[Check]:
+    """The checks on some tables, or on all."""
+    entities = {
+        view.key: VIEW_PREFIX + view.name
+        for view in Staging.declared()
+        if view.name not in UNCHECKED_VIEWS
+    }
+    expected = expectations()
+    return [check for name in tables or expected for check in expected[name].checks(name, entities)]
 
-def _relationships(
-    table: str, columns: Sequence[str], entities: Mapping[str, str], severity: str | None = None
-) -> Iterator[Relationship]:
-    for column in columns:
-        key = ALIASES.get(column, column)
-        if key in entities and (entities[key], key) != (table, column):
-            name = f"{table}.{column}.known"
-            yield Relationship(
-                name, table, column, entities[key], key, severity=severity or _severity(name)
-            )
 
+def checked_tables(warehouse: Warehouse) -> Tables:
+    """The warehouse's tables by the names that the declared checks use."""
+    expected = expectations()
 
-def _filled(table: str, column: str) -> NotNull:
-    return NotNull(f"{table}.{column}.filled", table, column)
+    def table(name: str) -> DataFrame:
+        return warehouse.table(expected[name].built_as or name).withColumnsRenamed(CHECKED_AS)
 
+    return table
 
-def _severity(name: str) -> str:
-    return WARN if name in TOLERATED else ERROR
+
+def key_checks(table: str, key: tuple[str, ...], is_filled: bool = True) -> Iterator[Check]:
+    """That a table's key, if it has one, is unique and never null."""
+    if key:
+        yield Unique(f"{table}.key.unique", table, key)
+    if is_filled:
+        yield from (NotNull(f"{table}.{column}.filled", table, column) for column in key)

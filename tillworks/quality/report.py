@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.concurrency import concurrently
 from tillworks.functions.dates import instant
-from tillworks.quality.checks import WARN, Check, Relationship, Tables, grouped
+from tillworks.quality.checks import WARN, Check, Relationship, Tables
+from tillworks.quality.tally import count_failures
+from tillworks.scratch import intermediates
 from tillworks.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 HISTORY_TABLE = "test_history"
-CHECKS_PER_JOB = 40
+SKIPPED_TABLE = "skipped_checks"
+
+_RESULTS = pa.schema(
+    {
+        **dict.fromkeys(["check_name", "table_name", "check_type", "severity"], pa.string()),
+        "failures": pa.int64(),
+        "status": pa.string(),
+        "lacking_columns": pa.string(),
+    }
+)
+
+# Takes the names of the failed checks, for a caller that has to act on them.
+OnFailure = Callable[[Sequence[str]], None]
 
 
 @dataclass(frozen=True)
@@ -30,19 +44,35 @@ class QualityReport:
     results: DataFrame
     failed: tuple[str, ...]
 
-    def record(self, store: TableStore) -> None:
-        """Append the results and the run's verdict to the stored history, and log the verdict."""
+    def record(
+        self, store: TableStore, run_id: str | None = None, tested_at: datetime | None = None
+    ) -> None:
+        """Append the results and the run's verdict to the stored history, and log the verdict.
+
+        By default this is a new run, dated now. A ``run_id`` is recorded only once.
+        """
+        run_id = run_id or uuid4().hex
         stamp = {
-            "test_run_id": F.lit(uuid4().hex),
-            "tested_at": instant(datetime.now(UTC).replace(tzinfo=None)),
+            "test_run_id": F.lit(run_id),
+            "tested_at": instant(tested_at or datetime.now(UTC).replace(tzinfo=None)),
             "run_status": F.lit("fail" if self.failed else "pass"),
         }
-        store.append(HISTORY_TABLE, self.results.withColumns(stamp))
+        store.append_once(HISTORY_TABLE, self.results.withColumns(stamp).coalesce(1), run_id)
         if self.failed:
             log.error("The test run failed %d checks: %s", len(self.failed), " ".join(self.failed))
         else:
             log.info("The test run passed")
 
+    def notify(self, on_failure: OnFailure | None) -> None:
+        """Tell the caller if any check failed."""
+        if on_failure and self.failed:
+            on_failure(self.failed)
+
+    def skipped(self) -> DataFrame:
+        """Each check that could not run, with the columns that its table lacks."""
+        skipped = self.results.where(F.col("status") == "skipped")
+        return skipped.select("check_name", "table_name", "lacking_columns")
+
 
 def recorded_results(store: TableStore) -> DataFrame:
     """The stored history in the shape of staged test results, for the data quality reports."""
@@ -68,6 +98,8 @@ def quality_report(
 ) -> QualityReport:
     """Run all checks, however many fail, and grade each as ``pass``, ``warn`` or ``fail``.
 
+    A check that needs a column which its table lacks is ``skipped``.
+
     Args:
         spark: The session to run in.
         tables: Gives the table of a name.
@@ -78,31 +110,17 @@ def quality_report(
     """
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("the checks of a suite need distinct names")
-    failures = _count_failures(spark, tables, checks, by_row)
-    results = [_grade(check, failures.get(check.name, 0), sampled) for check in checks]
+    table = cache(tables)
+    lacking = {c.name: [n for n in c.needs if n not in table(c.table).columns] for c in checks}
+    with intermediates(spark) as save:
+        runnable = [check for check in checks if not lacking[check.name]]
+        failures = count_failures(table, runnable, by_row, save) if runnable else {}
+    results = [_grade(c, failures.get(c.name, 0), lacking[c.name], sampled) for c in checks]
     failed = tuple(result["check_name"] for result in results if result["status"] == "fail")
-    return QualityReport(spark.createDataFrame(pa.Table.from_pylist(results)), failed)
-
-
-def _count_failures(
-    spark: SparkSession, tables: Tables, checks: Sequence[Check], by_row: bool
-) -> dict[str, int]:
-    """Count on the cluster, and fetch one number per failing check."""
-
-    def count(batch: Sequence[Check]) -> list[Row]:
-        listing = batch[0].failures(tables, batch)
-        weight = F.col("row_count") if by_row and "row_count" in listing.columns else F.lit(1)
-        return listing.groupBy("check_name").agg(F.sum(weight)).collect()
-
-    batches = [
-        alike[start : start + CHECKS_PER_JOB]
-        for alike in grouped(checks, lambda check: check.failures).values()
-        for start in range(0, len(alike), CHECKS_PER_JOB)
-    ]
-    return {name: n for counts in concurrently(spark, count, batches) for name, n in counts}
+    return QualityReport(spark.createDataFrame(pa.Table.from_pylist(results, _RESULTS)), failed)
 
 
-def _grade(check: Check, failures: int, sampled: bool) -> dict[str, object]:
+def _grade(check: Check, failures: int, lacking: list[str], sampled: bool) -> dict[str, object]:
     severity = WARN if sampled and isinstance(check, Relationship) else check.severity
     status_on_failure = "warn" if severity == WARN else "fail"
     return {
@@ -110,6 +128,7 @@ def _grade(check: Check, failures: int, sampled: bool) -> dict[str, object]:
         "table_name": check.table,
         "check_type": check.check_type,
         "severity": severity,
-        "failures": failures,
-        "status": status_on_failure if failures else "pass",
+        "failures": None if lacking else failures,
+        "status": "skipped" if lacking else status_on_failure if failures else "pass",
+        "lacking_columns": ",".join(lacking) or None,
     }

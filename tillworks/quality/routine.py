@@ -8,7 +8,6 @@ from __future__ import annotations
 from tillworks.quality.checks import (
     WARN,
     AcceptedValues,
-    InRange,
     NotNull,
     Relationship,
     Rule,
@@ -118,8 +117,8 @@ ROW_RULES = (
         row_id="cart_id",
         severity=WARN,
     ),
-    InRange("review_rating_range", "stg_reviews", "rating", 1, 5, row_id="review_id"),
-    InRange("tax_rate_range", "stg_tax_rates", "tax_rate", 0, 0.15, row_id="region"),
+    Rule("review_rating_range", "stg_reviews", "rating between 1 and 5", row_id="review_id"),
+    Rule("tax_rate_range", "stg_tax_rates", "tax_rate between 0 and 0.15", row_id="region"),
 )
 
 FILLED_COLUMNS = (

@@ -46,13 +46,13 @@ def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """The child rows that point at no parent. Null and the empty string point nowhere, and pass.
+    """The child rows that point at no parent. Null points nowhere, and passes.
 
-    The parent's keys are made distinct first, since a check cannot rely on their being unique.
+    The missing keys are found among the distinct ones, so that only they meet the child rows.
     """
-    keys = parent.select(F.col(key).alias(column)).distinct()
-    pointing = child.where(F.col(column).cast("string") != "")
-    return skew_safe_join(pointing, keys, [column], "left_anti")
+    pointers = child.select(column).dropna().distinct()
+    missing = pointers.join(parent.select(F.col(key).alias(column)).distinct(), column, "left_anti")
+    return skew_safe_join(child, missing, [column], "left_semi")
 
 
 def is_within(column: str, lowest: float | None, highest: float | None) -> Column:

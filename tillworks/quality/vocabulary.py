@@ -5,6 +5,7 @@ _ADDRESS_TYPES = "shipping billing"
 
 # What the source systems send, by staged view and column.
 _SENT = {
+    "authorizations.status": "approved",
     "campaign_channels.channel": _CHANNELS,
     "campaigns.campaign_type": "lifecycle promotional retargeting acquisition engagement retention",
     "cart_events.event_type": "created item_added item_removed abandoned converted",
@@ -27,6 +28,7 @@ _SENT = {
     "customer_devices.device_type": "ios android web",
     "customer_preferences.preferred_channel": "email sms push none",
     "delivery_attempts.outcome": "delivered no_access refused",
+    "disputes.reason": "fraudulent product_not_received product_unacceptable duplicate",
     "disputes.status": "open resolved_merchant_favor resolved_customer_favor chargeback",
     "fulfillment_events.event_type": (
         "created picking_started picking_completed packing_started packing_completed "
@@ -34,6 +36,7 @@ _SENT = {
     ),
     "fulfillment_orders.status": "pending picking packed shipped cancelled",
     "gift_card_transactions.transaction_type": "issue redeem refund_credit expire",
+    "gift_cards.status": "active redeemed expired",
     "goods_receipts.condition": "good damaged short_shipped",
     "inventory_transactions.transaction_type": "receipt sale transfer_in transfer_out adjustment",
     "loyalty_accounts.status": "active inactive suspended",
@@ -51,7 +54,8 @@ _SENT = {
     "return_events.event_type": (
         "requested approved rejected item_received inspection_completed refund_issued"
     ),
-    "return_inspections.inspection_result": "resellable damaged incomplete not_as_described",
+    "return_inspections.inspection_result": "resellable damaged missing_parts not_as_described",
+    "return_items.condition_reported": "opened unopened damaged",
     "returns.reason": "defective wrong_item no_longer_needed damaged_in_transit not_as_described",
     "returns.status": "closed inspected rejected",
     "review_moderation_actions.action": "approved rejected",
@@ -74,28 +78,28 @@ _SENT = {
     "web_events.event_type": "page_view product_view search add_to_cart",
 }
 
-# What the built tables derive or pass on, by table and column.
+# What the models derive or pass on, by model and column.
 _BUILT = {
-    "cart_facts.status": _SENT["carts.status"],
-    "checkout_facts.status": _SENT["checkouts.status"],
-    "customer_dimension.account_status": _SENT["customer_accounts.account_status"],
-    "customer_dimension.account_type": _SENT["customer_accounts.account_type"],
-    "customers_mart.customer_type": "new returning",
-    "fulfillment_performance.status": _SENT["fulfillment_orders.status"],
-    "loyalty_balances.tier": "bronze silver gold platinum",
-    "order_status_current.current_status": _SENT["order_status_history.status"],
-    "payment_facts.attempt_status": _SENT["payment_attempts.status"],
-    "payment_ledger.transaction_type": "authorization capture refund",
-    "return_refunds.status": _SENT["returns.status"],
-    "review_facts.status": _SENT["reviews.status"],
-    "sales_by_category.category": "food_and_drink food_only drink_only other",
-    "shipment_delivery.status": _SENT["shipments.status"],
-    "support_ticket_facts.status": _SENT["support_tickets.status"],
-    "web_event_full_refresh.event_type": _SENT["web_events.event_type"],
+    "customers.customer_type": "new returning",
+    "dim_customer.account_status": _SENT["customer_accounts.account_status"],
+    "fct_cart.status": _SENT["carts.status"],
+    "fct_checkout.status": _SENT["checkouts.status"],
+    "fct_coupon_redemption.promotion_type": _SENT["promotions.promotion_type"],
+    "fct_fulfillment_order.status": _SENT["fulfillment_orders.status"],
+    "fct_order_status.current_status": _SENT["order_status_history.status"],
+    "fct_payment.attempt_status": _SENT["payment_attempts.status"],
+    "fct_payment_transaction.transaction_type": "authorization capture refund",
+    "fct_return.reason": _SENT["returns.reason"],
+    "fct_review.status": _SENT["reviews.status"],
+    "fct_shipment.status": _SENT["shipments.status"],
+    "fct_support_ticket.category": _SENT["support_tickets.category"],
+    "fct_web_event.event_type": _SENT["web_events.event_type"],
+    "mart_sales_by_category.category": "food_and_drink food_only drink_only other",
 }
+_SEGMENTS = ("Champions", "Loyal", "High Value", "New", "Occasional", "At Risk", "Churned")
 
 VOCABULARY = {
     tuple(f"{prefix}{column}".split(".")): tuple(words.split())
     for prefix, columns in (("stg_", _SENT), ("", _BUILT))
     for column, words in columns.items()
-}
+} | {("mart_customer_segments", "segment"): _SEGMENTS}

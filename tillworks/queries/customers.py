@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.models.customers import mart_customer_segments
 from tillworks.reports import customers as reports
@@ -138,6 +139,29 @@ def customer_drilldown(
     return reports.customer_drilldown(customer, stg.orders, stg.order_items, orders)
 
 
+def customer_lookup_profiles(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    customer_id: str | None = None,
+) -> DataFrame:
+    """Every customer in order of spend, with their orders, segment, tickets, channel and account.
+
+    Writes that as ``customer_lookup``, and as ``customer_profile`` the row of one customer: the one
+    named, or else the first.
+    """
+    warehouse, store = Warehouse(spark, raw_dir, settings), TableStore(spark, warehouse_dir)
+    warehouse.compute_once("customers_mart")
+    segments = mart_customer_segments(warehouse.customer_scores, exact=True)
+    lookup = store.replace(
+        "customer_lookup", reports.lookup_profiles(warehouse.customer_360, segments)
+    )
+    column, value = ("lookup_rank", 1) if customer_id is None else ("customer_id", customer_id)
+    store.replace("customer_profile", lookup.where(F.col(column) == value))
+    return lookup
+
+
 def _segments(spark: SparkSession, raw_dir: str, settings: Settings, exact: bool) -> DataFrame:
     """The segments, from scores that are computed once for both passes."""
     scores = materialize(Warehouse(spark, raw_dir, settings).customer_scores)

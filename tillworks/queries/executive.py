@@ -22,6 +22,7 @@ def alert_summary(spark: SparkSession, raw_dir: str, settings: Settings = DEFAUL
 def business_health(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Eight business areas, each graded as Strong, Watch or Attention."""
     warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse.compute_once("stock_positions")
     return reports.business_health(
         warehouse.executive_kpis,
         warehouse.catalogue_health,
@@ -35,6 +36,7 @@ def executive_signals(
 ) -> DataFrame:
     """The opportunities, risks and trends that the headline figures and alerts trigger."""
     warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse.compute_once("stock_positions")
     return reports.executive_signals(
         warehouse.executive_kpis, warehouse.campaign_performance, _alerts(warehouse)
     )
@@ -53,6 +55,7 @@ def executive_overview(
 def dashboard_totals(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline totals of the promotion, acquisition, campaign, finance and platform pages."""
     warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse.compute_once("web_revenue")
     return reports.dashboard_totals(
         warehouse.promotion_performance,
         warehouse.acquisition_channel_value,

@@ -90,7 +90,7 @@ def web_event_full_refresh(
 ) -> DataFrame:
     """Rebuild the clickstream fact ``fct_web_event`` from all events."""
     table = clickstream.fact_table(TableStore(spark, warehouse_dir))
-    stored = table.replace(Warehouse(spark, raw_dir).web_event_full_refresh)
+    stored = table.replace(Warehouse(spark, raw_dir).fct_web_event)
     return stored.select(*clickstream.FACT_COLUMNS)
 
 
@@ -98,18 +98,19 @@ def web_event_incremental_merge(
     spark: SparkSession,
     raw_dir: str,
     warehouse_dir: str | None = None,
-    loads: Sequence[datetime | None] = MONTHLY_LOADS,
+    loads: Sequence[datetime | None] = (),
     lookback: timedelta = timedelta(0),
 ) -> DataFrame:
     """Merge the events past its high-water mark into ``fct_web_event``, load after load.
 
-    A load sees the events that arrived before its time, or all if that is None. For a regular run
-    on a kept table, pass ``loads=[None]``. A ``lookback`` also takes events that are that late.
+    A load sees the events that arrived before its time, or all if that is None. By default a new
+    table is built up by the monthly loads, and a kept one gets a single merge. A ``lookback`` also
+    takes events that are that late.
     """
     stg = Warehouse(spark, raw_dir).stg
     table = clickstream.fact_table(TableStore(spark, warehouse_dir))
     to_rows = partial(web.fct_web_event, stg_sessions=stg.sessions)
-    for cutoff in loads:
+    for cutoff in loads or ([None] if table.store.exists(table.name) else MONTHLY_LOADS):
         events = clickstream.loaded_before(stg.web_events, cutoff)
         clickstream.incremental_merge(table, events, to_rows, lookback)
     return table.read().select(*clickstream.FACT_COLUMNS)
@@ -152,7 +153,7 @@ def web_event_late_backfill(
     table = clickstream.fact_table(store)
     if not store.exists(table.name):
         web_event_incremental_merge(spark, raw_dir, store.folder)
-    repairs = clickstream.backfill(table, Warehouse(spark, raw_dir).web_event_full_refresh)
+    repairs = clickstream.backfill(table, Warehouse(spark, raw_dir).fct_web_event)
     return repairs.select("event_id", "problem", "stored_occurred_at", "occurred_at", "event_date")
 
 

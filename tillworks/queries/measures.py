@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import metrics
+from tillworks.functions.dates import period_start
 from tillworks.metrics import PERIOD
 from tillworks.operators.joins import broadcast_if_small
 from tillworks.sources.store import TableStore
@@ -19,9 +20,18 @@ def order_measures_by_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.order_measures_at_every_grain(orders, by)
 
 
+def order_measures_by_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The monthly order metrics by the customer's type and first month, both over all time."""
+    warehouse, by = Warehouse(spark, raw_dir), ["customer_type", "first_order_month"]
+    first_month = period_start("first_ordered_at", "month")
+    customers = warehouse.customers_mart.withColumn("first_order_month", first_month)
+    months = metrics.order_measures_by_entity(warehouse.orders_mart, customers, "customer_id", by)
+    return months.withColumnRenamed(PERIOD, "month")
+
+
 def revenue_mix_and_profit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly item revenue, the median item price, food and drink shares, and gross profit."""
-    items = Warehouse(spark, raw_dir).order_items_mart
+    items = Warehouse(spark, raw_dir).daily_product_sales
     months = metrics.item_measures_with_median(items, grain="month")
     return (
         metrics.order_gross_profit(metrics.revenue_mix(months))
@@ -40,10 +50,8 @@ def revenue_mix_and_profit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def revenue_by_product_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quarterly item revenue, supply cost and gross profit, sliced by the product's type."""
-    warehouse, by = Warehouse(spark, raw_dir), ["product_type"]
-    sold = warehouse.order_items_mart
-    items = metrics.slice_by_entity(sold, warehouse.products, "product_id", by)
-    quarters = metrics.order_gross_profit(metrics.item_measures(items, by, "quarter"))
+    sold = Warehouse(spark, raw_dir).daily_product_sales
+    quarters = metrics.order_gross_profit(metrics.item_measures(sold, ["product_type"], "quarter"))
     return quarters.withColumnRenamed(PERIOD, "quarter").drop("food_revenue", "drink_revenue")
 
 

@@ -56,6 +56,11 @@ def purchase_line_fill(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).purchase_line_fill
 
 
+def supplier_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Suppliers compared by ordered value, fill rate, quality issues and late arrivals."""
+    return Warehouse(spark, raw_dir).supplier_performance
+
+
 def fulfillment_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The picking, packing and shipping time of each fulfilment order."""
     return Warehouse(spark, raw_dir).fulfillment_performance.select(

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.models.observability import result_trends
+from tillworks.plans.clickstream import loaded_before
 from tillworks.plans.scheduled import ScheduledRun
-from tillworks.quality import freshness, routine
-from tillworks.quality.checks import AcceptedValues, Relationship, RowCheck, Unique
-from tillworks.quality.report import quality_report
+from tillworks.quality import freshness, routine, tally
+from tillworks.quality.checks import AcceptedValues, RowCheck, Unique
+from tillworks.quality.report import OnFailure, quality_report, recorded_results
 from tillworks.reports import observability
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.raw import RawTables
 from tillworks.sources.store import TableStore
 from tillworks.warehouse import Warehouse
 
+_GRADE = ("check_type", "severity", "failures", "status")
+
 
 def orphan_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The rows whose foreign key has no parent."""
-    return Relationship.failures(Warehouse(spark, raw_dir).table, routine.RELATIONSHIPS)
+    return tally.orphans(Warehouse(spark, raw_dir).table, routine.RELATIONSHIPS)
 
 
 def duplicate_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -35,11 +42,17 @@ def row_rule_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     return RowCheck.failures(Warehouse(spark, raw_dir).table, routine.ROW_RULES)
 
 
-def data_test_run(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def data_test_run(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    on_failure: OnFailure | None = None,
+) -> DataFrame:
     """Grade all routine checks, append them to ``test_history``, and log whether any failed."""
     report = quality_report(spark, Warehouse(spark, raw_dir).table, routine.ROUTINE_CHECKS)
     report.record(TableStore(spark, warehouse_dir))
-    return report.results.drop("table_name")
+    report.notify(on_failure)
+    return report.results.select("check_name", *_GRADE)
 
 
 def full_check_suite(
@@ -47,13 +60,59 @@ def full_check_suite(
     raw_dir: str,
     warehouse_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    on_failure: OnFailure | None = None,
 ) -> DataFrame:
     """Grade every declared check on all staged views and built tables, and record the results.
 
-    Checks the tables published in ``warehouse_dir``, and builds them first if any is missing.
+    Checks the tables published in ``warehouse_dir``, and builds them first if any is missing. A
+    check's subject is its column, its columns or its rule's number. Also writes ``skipped_checks``.
+    """
+    report = ScheduledRun(
+        spark, raw_dir, TableStore(spark, warehouse_dir), settings
+    ).test_everything()
+    report.notify(on_failure)
+    subject = F.split_part("check_name", F.lit("."), F.lit(2)).alias("subject")
+    return report.results.select("check_name", "table_name", subject, *_GRADE)
+
+
+def check_history_report(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    first_run_at: datetime = datetime(2025, 5, 1),
+) -> DataFrame:
+    """Each check's latest recorded result beside the one before, from ``test_history``.
+
+    Records two runs first, unless they are there: all routine checks on the events that had arrived
+    by ``first_run_at``, and the checks on events again, on all of them, as of today. Also writes
+    ``check_summary``, ``check_counts`` and ``check_issues``.
     """
-    run = ScheduledRun(spark, raw_dir, TableStore(spark, warehouse_dir), settings)
-    return run.test_everything().results
+    warehouse, store = Warehouse(spark, raw_dir), TableStore(spark, warehouse_dir)
+
+    def as_it_was(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        return loaded_before(table, first_run_at) if name == "stg_web_events" else table
+
+    on_events = [check for check in routine.ROUTINE_CHECKS if check.table == "stg_web_events"]
+    for moment, tables, checks in (
+        (first_run_at, as_it_was, routine.ROUTINE_CHECKS),
+        (settings.as_of, warehouse.table, on_events),
+    ):
+        quality_report(spark, tables, checks).record(store, f"{moment:%Y%m%dT%H%M%S}", moment)
+
+    latest = store.replace("check_trends", result_trends(recorded_results(store)))
+    store.replace_all(
+        check_summary=observability.quality_summary(latest),
+        check_counts=observability.quality_counts(latest),
+        check_issues=observability.quality_issues(latest),
+    )
+    return latest.select(
+        F.col("test_name").alias("check_name"),
+        F.col("test_type").alias("check_type"),
+        *("severity", "status", "failures", "last_run_at", "is_failing", "is_warning"),
+        *("runs_recorded", "previous_status", "previous_failures"),
+    )
 
 
 def source_freshness(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.functions.dates import instant
 from tillworks.models.inventory import dim_inventory_level
 from tillworks.plans import trial
 from tillworks.plans.build import publish
+from tillworks.plans.increment import RUN_LOG, IncrementalRun
 from tillworks.plans.scheduled import STEPS, ScheduledRun
 from tillworks.plans.snapshots import take_snapshot
+from tillworks.quality.report import OnFailure
 from tillworks.reports import observability
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.store import TableStore
 from tillworks.warehouse import Warehouse
 
+# The calls that build up a new warehouse: what had arrived by then, and the lookback in days.
+FIRST_CALLS = (
+    (datetime(2025, 4, 1), 0),
+    (datetime(2025, 5, 1), 0),
+    (datetime(2025, 6, 1), 7),
+    (None, 7),
+)
+
 
 def scheduled_warehouse_run(
     spark: SparkSession,
@@ -21,6 +36,7 @@ def scheduled_warehouse_run(
     warehouse_dir: str | None = None,
     settings: Settings = DEFAULTS,
     step: str | None = None,
+    on_failure: OnFailure | None = None,
 ) -> DataFrame:
     """Take the snapshots, build all tables and test them, or run one ``step``; return row counts.
 
@@ -31,15 +47,38 @@ def scheduled_warehouse_run(
     outcome = run.run([step] if step else STEPS)
     if outcome.error:
         raise outcome.error
+    if on_failure and outcome.failed_checks:
+        on_failure(outcome.failed_checks)
     return run.row_counts(outcome.completed)
 
 
+def scheduled_incremental_run(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    calls: Sequence[tuple[datetime | None, int]] = (),
+    on_failure: OnFailure | None = None,
+) -> DataFrame:
+    """Update the histories and the clickstream call by call, check it, and return the run log.
+
+    A call has a cutoff, or None, and a lookback in days. By default a new warehouse is built up
+    month by month, and a kept one gets a single call. A call whose checks fail does not stop later
+    ones.
+    """
+    store = TableStore(spark, warehouse_dir)
+    run = IncrementalRun(spark, raw_dir, store)
+    for call in calls or (FIRST_CALLS[-1:] if store.exists(RUN_LOG) else FIRST_CALLS):
+        run.call(*call).notify(on_failure)
+    return store.read(RUN_LOG).drop("run_status")
+
+
 def sampled_trial_build(
     spark: SparkSession,
     raw_dir: str,
     trial_dir: str | None = None,
     target: str = "dev",
     production_dirs: tuple[str, ...] = (),
+    on_failure: OnFailure | None = None,
 ) -> DataFrame:
     """Stage and check the main sources outside production, each capped at 1,000 rows.
 
@@ -47,7 +86,8 @@ def sampled_trial_build(
     cap. ``trial_dir`` may lie neither in ``raw_dir`` nor in any of the ``production_dirs``.
     """
     store = trial.trial_store(spark, trial_dir, (raw_dir, *production_dirs))
-    return trial.run_trial(Warehouse(spark, raw_dir, row_cap=trial.row_cap_for(target)), store)
+    warehouse = Warehouse(spark, raw_dir, row_cap=trial.row_cap_for(target))
+    return trial.run_trial(warehouse, store, on_failure)
 
 
 def customer_accounts_snapshot(
@@ -96,9 +136,10 @@ def run_health(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).run_health
 
 
-def recent_run_summary(spark: SparkSession, raw_dir: str, runs: int = 100) -> DataFrame:
-    """Success rate, failures and mean duration of the most recent warehouse runs."""
-    return observability.pipeline_summary(Warehouse(spark, raw_dir).run_health, latest=runs)
+def run_summary(spark: SparkSession, raw_dir: str, since: datetime | None = None) -> DataFrame:
+    """Success rate, failures and mean duration of all warehouse runs, or of those since a time."""
+    runs = Warehouse(spark, raw_dir).run_health
+    return observability.pipeline_summary(_since(runs, "started_at", since))
 
 
 def model_executions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -106,12 +147,12 @@ def model_executions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).model_executions
 
 
-def recent_execution_summary(
-    spark: SparkSession, raw_dir: str, executions: int = 2000
+def execution_summary(
+    spark: SparkSession, raw_dir: str, since: datetime | None = None
 ) -> DataFrame:
-    """Success rate and mean duration of the most recent table builds."""
-    recent = observability.recent_executions(Warehouse(spark, raw_dir).model_executions, executions)
-    return observability.execution_totals(recent)
+    """Success rate and mean duration of all table builds, or of those since a time."""
+    executions = Warehouse(spark, raw_dir).model_executions
+    return observability.execution_totals(_since(executions, "executed_at", since))
 
 
 def slowest_models(
@@ -121,3 +162,7 @@ def slowest_models(
     warehouse = Warehouse(spark, raw_dir)
     publish(warehouse, TableStore(spark, warehouse_dir), "model_executions")
     return observability.slow_models(warehouse.model_executions)
+
+
+def _since(rows: DataFrame, time: str, since: datetime | None) -> DataFrame:
+    return rows if since is None else rows.where(F.col(time) >= instant(since))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.models.sales import sales_as_of_then
 from tillworks.plans.build import publish, require_keys
+from tillworks.plans.snapshots import use_histories
 from tillworks.reports import commerce
 from tillworks.scratch import materialize
 from tillworks.sources.store import TableStore
+from tillworks.staging import Staging
 from tillworks.warehouse import Warehouse
 
 
@@ -17,7 +22,7 @@ def store_sales_build(
     """Publish the item, order and monthly sales tables, check their keys, and return the months."""
     warehouse, store = Warehouse(spark, raw_dir), TableStore(spark, warehouse_dir)
     tables = ("order_items_mart", "orders_mart", "store_sales_build")
-    for name in tables:
+    for name in ("store_orders", *tables):
         publish(warehouse, store, name)
     require_keys(warehouse, tables)
     return warehouse.store_sales_build
@@ -38,6 +43,26 @@ def order_items_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def point_in_time_sales(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each sold unit with the price that it had, and its buyer's account as it was, at that moment.
+
+    Reads the histories kept in ``warehouse_dir`` where there are any, and otherwise the extracts.
+    """
+    warehouse = Warehouse(spark, raw_dir)
+    if warehouse_dir:
+        use_histories(warehouse, TableStore(spark, warehouse_dir))
+    timed_orders = replace(Staging.orders, days=()).stage(warehouse.raw.table("raw_orders"))
+    return sales_as_of_then(
+        warehouse.store_items,
+        timed_orders,
+        warehouse.products,
+        warehouse.products_snapshot,
+        warehouse.customer_accounts_snapshot,
+    )
+
+
 def orders_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each store order with its item counts and cost, and its place in the customer's sequence."""
     return Warehouse(spark, raw_dir).orders_mart.select(

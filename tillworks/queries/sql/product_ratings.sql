@@ -3,5 +3,5 @@ select product_id, count(*) as published_review_count,
     count(*) filter (rating >= 4) as positive_review_count,
     count(*) filter (rating <= 2) as negative_review_count
 from (select review.* from raw_records where kind = 'review')
-where status = 'published' and product_id is not null
+where status = 'published'
 group by product_id

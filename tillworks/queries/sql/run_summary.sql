@@ -1,3 +1,3 @@
 select count(*) as runs, avg(is_successful::int) as run_success_rate,
     count(*) filter (not is_successful) as failed_runs, avg(total_seconds) as avg_run_seconds
-from (select * from ${run_health} order by started_at desc nulls last, invocation_id limit 100)
+from ${run_health}

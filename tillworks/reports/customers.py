@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import dollar_total, exact_mean, share, total
+from tillworks.functions.money import MAX_CENTS
+from tillworks.functions.text import blank_to_null
 from tillworks.models.sales import store_orders
 from tillworks.operators.joins import broadcast_if_small
 from tillworks.operators.ranking import top_k
+from tillworks.operators.running import overall_rank
 from tillworks.operators.summaries import breakdown, summarize, union_all
 from tillworks.reports.commerce import recent_orders, with_item_counts
 from tillworks.scratch import materialize
@@ -45,6 +48,22 @@ def pick_customer(customers: DataFrame, customer_id: str | None = None) -> DataF
     return top_k(buyers, [F.desc_nulls_last("lifetime_spend_cents"), "customer_id"], 1)
 
 
+def lookup_profiles(customer_360: DataFrame, segments: DataFrame) -> DataFrame:
+    """Every customer's profile, ranked by spend. Those who never ordered come last, by id."""
+    spend = F.col("lifetime_spend_cents")
+    profiles = customer_360.join(segments.select("customer_id", "segment"), "customer_id").select(
+        *("customer_id", "customer_name", "count_lifetime_orders", "lifetime_spend"),
+        *("segment", "support_ticket_count"),
+        F.coalesce(
+            blank_to_null("acquisition_channel"), F.lit("unknown")
+        ).alias("acquisition_channel"),
+        F.coalesce(blank_to_null("account_status"), F.lit("n/a")).alias("account_status"),
+        F.coalesce(-spend, F.lit(MAX_CENTS + 1)).alias("sort_key"),
+    )
+    ranked = overall_rank(profiles, ["sort_key", "customer_id"], "lookup_rank")
+    return ranked.select("customer_id", "lookup_rank", *profiles.columns[1:-1])
+
+
 def customer_drilldown(
     customer: DataFrame, stg_orders: DataFrame, stg_order_items: DataFrame, n: int
 ) -> DataFrame:

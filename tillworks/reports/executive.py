@@ -89,6 +89,11 @@ def business_health(
         payments.agg(share(is_captured).alias("payment_success_rate")),
         marketing.campaign_totals(campaigns).fillna({"avg_active_roas": 0.0}),
     )
+    return health_grades(figures)
+
+
+def health_grades(figures: DataFrame) -> DataFrame:
+    """The ``area``, ``measure`` and ``status`` of each of ``HEALTH_BOUNDS`` for some figures."""
     grades = []
     for area, (name, meets, strong, watch) in HEALTH_BOUNDS.items():
         measure = F.col(name).cast("double")
@@ -99,12 +104,16 @@ def business_health(
 
 def executive_signals(kpis: DataFrame, campaigns: DataFrame, alerts: DataFrame) -> DataFrame:
     """The opportunities, risks and trends that fire. An unknown measure never does."""
+    return fired_signals(_beside_kpis(kpis, marketing.campaign_totals(campaigns), alerts))
+
+
+def fired_signals(figures: DataFrame) -> DataFrame:
+    """The ``section``, ``signal`` and ``measure`` of those of ``SIGNALS`` that figures trigger."""
     candidates = []
     for signal, (section, name, meets, bound) in SIGNALS.items():
         measure = F.col(name).cast("double")
         labels = {"section": F.lit(section), "signal": F.lit(signal)}
         candidates.append(_row(**labels, measure=measure, fires=meets(measure, bound)))
-    figures = _beside_kpis(kpis, marketing.campaign_totals(campaigns), alerts)
     return figures.select(F.inline(F.array(*candidates))).where("fires").drop("fires")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import share, total
-from tillworks.operators.ranking import top_k, with_rank
+from tillworks.operators.ranking import with_rank
 from tillworks.operators.summaries import value_counts
 
 
@@ -31,10 +31,8 @@ def quality_issues(latest_results: DataFrame) -> DataFrame:
     return issues.orderBy(F.desc("is_failing"), "test_unique_id")
 
 
-def pipeline_summary(runs: DataFrame, latest: int | None = None) -> DataFrame:
-    """Success and mean duration of the ``latest`` runs, or of all of them."""
-    if latest is not None:
-        runs = top_k(runs, [F.desc_nulls_last("started_at"), "invocation_id"], latest)
+def pipeline_summary(runs: DataFrame) -> DataFrame:
+    """Success and mean duration of warehouse runs."""
     return runs.agg(
         F.count("*").alias("runs"),
         share("is_successful").alias("run_success_rate"),
@@ -43,11 +41,6 @@ def pipeline_summary(runs: DataFrame, latest: int | None = None) -> DataFrame:
     )
 
 
-def recent_executions(executions: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most recent builds of any table."""
-    return top_k(executions, [F.desc_nulls_last("executed_at"), "model_execution_id"], n)
-
-
 def execution_totals(executions: DataFrame) -> DataFrame:
     """Table builds, the tables that they cover, their success rate and their mean duration."""
     return executions.agg(

@@ -23,12 +23,13 @@ class Settings:
     Attributes:
         as_of: The moment (UTC) at which recency, expiry and freshness are measured. No table reads
             the clock, so a build can be repeated. The command line passes today's date.
-        fees: The processing fee of a capture, unless ``raw_processing_fee_config`` gives one.
-        loyalty_tiers: The balance from which each tier starts, unless ``raw_loyalty_tiers`` says.
+        fees: The processing fee of a capture.
+        loyalty_tiers: The balance from which each tier starts.
         attribution_window: How long a marketing click can claim a checkout.
         package: The package whose run and test records the platform reports cover.
         food_type: The product type that counts as food.
         drink_type: The product type that counts as drink.
+        listed_terms: Take the fee and the tiers from their staged sources instead of from here.
     """
 
     as_of: datetime = datetime(2025, 6, 16)
@@ -40,6 +41,7 @@ class Settings:
     package: str = "shop"
     food_type: str = "food"
     drink_type: str = "beverage"
+    listed_terms: bool = False
 
 
 DEFAULTS = Settings()

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.lists import without_lists
 from tillworks.sources.files import SharedPath
-from tillworks.sources.schemas import EXTRACT_KINDS, RAW_SCHEMAS
+from tillworks.sources.schemas import EXTRACT_KINDS, RAW_SCHEMAS, SIDE_RECORD_KINDS, SIDE_SEEDS
 
 
 class RawTables:
     """Reads the sources in ``folder``, each under its declared schema.
 
-    Three tables hold several sources, told apart by ``kind``. ``row_cap`` is for trial builds: it
+    Five tables hold several sources, told apart by ``kind``. ``row_cap`` is for trial builds: it
     keeps only that many rows of each source, those with the lowest keys.
     """
 
@@ -43,6 +43,13 @@ class RawTables:
         """One lookup source, with its fields as columns."""
         return self._unpack("raw_lookups", kind)
 
+    def side(self, kind: str) -> DataFrame:
+        """One side source with its fields and ``record_id``, which a seeded table leaves null."""
+        if self.has(SIDE_SEEDS[kind]):
+            return self.table(SIDE_SEEDS[kind]).withColumn("record_id", F.lit(None).cast("bigint"))
+        packed = self._scan("raw_side_records" if kind in SIDE_RECORD_KINDS else "raw_side_lookups")
+        return self._capped(packed.where(F.col("kind") == kind).select(f"{kind}.*", "record_id"))
+
     def extracts(self, kind: str) -> DataFrame:
         """All full copies of one source that changes in place."""
         columns = EXTRACT_KINDS[kind]

@@ -106,10 +106,43 @@ EXTRACT_KINDS = {
     "stock_level": ("warehouse_id", "quantity_on_hand", "reorder_point", "updated_at"),
 }
 
+# The sources in raw_side_records. Their own ids may be null or repeat, so each is one more field.
+SIDE_RECORD_KINDS = {
+    "cart_event": "id string, cart_id string, event_type string, occurred_at timestamp_ntz",
+    "consent": """
+        id string, customer_id string, consent_type string, consent_version string,
+        granted_at timestamp_ntz, revoked_at timestamp_ntz""",
+    "order_address": """
+        id string, order_id string, address_type string, line1 string, city string, region string,
+        postal_code string, country_code string""",
+    "preference": """
+        customer_id string, marketing_opt_in boolean, preferred_channel string,
+        preferred_language string""",
+    "product_tag": "sku string, tag string",
+    "purchase_order": """
+        id string, supplier_id string, warehouse_id string, status string,
+        ordered_at timestamp_ntz, expected_at timestamp_ntz""",
+    "return_event": "id string, return_id string, event_type string, occurred_at timestamp_ntz",
+    "supplier_product": """
+        id string, supplier_id string, sku string, supplier_sku string, unit_cost_cents bigint,
+        lead_time_days bigint""",
+}
+
+# The small sources in raw_side_lookups, packed in the same way.
+SIDE_LOOKUP_KINDS = {
+    "campaign_channel": "id string, campaign_id string, channel string",
+    "fee_config": """
+        id string, provider string, percentage_fee double, fixed_fee_cents bigint,
+        effective_from timestamp_ntz""",
+    "loyalty_tier": "id string, name string, min_points_threshold bigint, perk_description string",
+    "reward": "id string, name string, points_cost bigint, reward_type string",
+    "supplier": "id string, name string, contact_email string, is_active boolean",
+}
+
 
-def _packed(kinds: dict[str, str]) -> str:
+def _packed(kinds: dict[str, str], key: str = "id string") -> str:
     structs = ", ".join(f"{kind} struct<{fields}>" for kind, fields in kinds.items())
-    return f"id string, kind string, {structs}"
+    return f"{key}, kind string, {structs}"
 
 
 REQUIRED_TABLES = {
@@ -159,39 +192,30 @@ REQUIRED_TABLES = {
         quantity_on_hand bigint, reorder_point bigint""",
     "raw_records": _packed(RECORD_KINDS),
     "raw_lookups": _packed(LOOKUP_KINDS),
+    "raw_side_records": _packed(SIDE_RECORD_KINDS, "record_id bigint"),
+    "raw_side_lookups": _packed(SIDE_LOOKUP_KINDS, "record_id bigint"),
     "raw_landing": "line_id bigint, batch_id bigint, target string, line string",
 }
 
-# Flat sources that the warehouse can do without. They are used where a deployment has them.
-OPTIONAL_TABLES = {
-    "raw_campaign_channels": "id string, campaign_id string, channel string",
-    "raw_cart_events": "id string, cart_id string, event_type string, occurred_at timestamp_ntz",
-    "raw_customer_addresses": f"id string, {RECORD_KINDS['address']}",
-    "raw_customer_consent": """
-        id string, customer_id string, consent_type string, consent_version string,
-        granted_at timestamp_ntz, revoked_at timestamp_ntz""",
-    "raw_customer_preferences": """
-        customer_id string, marketing_opt_in boolean, preferred_channel string,
-        preferred_language string""",
-    "raw_loyalty_tiers": """
-        id string, name string, min_points_threshold bigint, perk_description string""",
-    "raw_order_addresses": """
-        id string, order_id string, address_type string, line1 string, city string, region string,
-        postal_code string, country_code string""",
-    "raw_processing_fee_config": """
-        id string, provider string, percentage_fee double, fixed_fee_cents bigint,
-        effective_from timestamp_ntz""",
-    "raw_product_tags": "sku string, tag string",
-    "raw_purchase_orders": """
-        id string, supplier_id string, warehouse_id string, status string,
-        ordered_at timestamp_ntz, expected_at timestamp_ntz""",
-    "raw_return_events": """
-        id string, return_id string, event_type string, occurred_at timestamp_ntz""",
-    "raw_rewards": "id string, name string, points_cost bigint, reward_type string",
-    "raw_supplier_products": """
-        id string, supplier_id string, sku string, supplier_sku string, unit_cost_cents bigint,
-        lead_time_days bigint""",
-    "raw_suppliers": "id string, name string, contact_email string, is_active boolean",
+# A flat table that can be seeded for each side source, and then takes its place.
+SIDE_SEEDS = {
+    "cart_event": "raw_cart_events",
+    "consent": "raw_customer_consent",
+    "order_address": "raw_order_addresses",
+    "preference": "raw_customer_preferences",
+    "product_tag": "raw_product_tags",
+    "purchase_order": "raw_purchase_orders",
+    "return_event": "raw_return_events",
+    "supplier_product": "raw_supplier_products",
+    "campaign_channel": "raw_campaign_channels",
+    "fee_config": "raw_processing_fee_config",
+    "loyalty_tier": "raw_loyalty_tiers",
+    "reward": "raw_rewards",
+    "supplier": "raw_suppliers",
 }
 
-RAW_SCHEMAS = REQUIRED_TABLES | OPTIONAL_TABLES
+RAW_SCHEMAS = {
+    **REQUIRED_TABLES,
+    **{SIDE_SEEDS[k]: fields for k, fields in (SIDE_RECORD_KINDS | SIDE_LOOKUP_KINDS).items()},
+    "raw_customer_addresses": f"id string, {RECORD_KINDS['address']}",
+}

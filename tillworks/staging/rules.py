@@ -12,13 +12,13 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.money import with_dollars
 from tillworks.functions.text import blank_to_null
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.raw import RawTables
-from tillworks.sources.schemas import OPTIONAL_TABLES
 
 
 class Layer(Protocol):
@@ -28,44 +28,48 @@ class Layer(Protocol):
     settings: Settings
 
 
-@dataclass(frozen=True)
-class Source:
-    """Where a view's rows come from.
-
-    Attributes:
-        read: Gives the rows.
-        optional_table: The raw table that they need, if a deployment may lack it.
-        inherited: The columns that are copied from another view, apart from its key.
-    """
-
-    read: Callable[[Layer], DataFrame]
-    optional_table: str | None = None
-    inherited: tuple[str, ...] = ()
+# Where a view's rows come from.
+Source = Callable[[Layer], DataFrame]
 
 
 def table(name: str) -> Source:
     """A whole raw table."""
-    return Source(lambda layer: layer.raw.table(name), name if name in OPTIONAL_TABLES else None)
+    return lambda layer: layer.raw.table(name)
 
 
 def records(kind: str) -> Source:
     """One kind of back-office record."""
-    return Source(lambda layer: layer.raw.records(kind))
+    return lambda layer: layer.raw.records(kind)
 
 
 def lookups(kind: str) -> Source:
     """One kind of lookup record."""
-    return Source(lambda layer: layer.raw.lookups(kind))
+    return lambda layer: layer.raw.lookups(kind)
+
+
+def side(kind: str) -> Source:
+    """One side source."""
+    return lambda layer: layer.raw.side(kind)
 
 
 def extracts(kind: str) -> Source:
     """All extracts of one source."""
-    return Source(lambda layer: layer.raw.extracts(kind))
+    return lambda layer: layer.raw.extracts(kind)
+
+
+def newest_of(all_extracts: View) -> Source:
+    """A source as it stands today: the rows of its newest extract."""
+
+    def read(layer: Layer) -> DataFrame:
+        rows = all_extracts.of(layer)
+        return rows.where(F.col("extracted_at") == rows.select(F.max("extracted_at")).scalar())
+
+    return read
 
 
-def part_of(parent: View, *columns: str) -> Source:
+def part_of(parent: View, *columns: str, where: str = "true") -> Source:
     """Some columns of another view, with its key."""
-    return Source(lambda layer: parent.of(layer).select(parent.key, *columns), inherited=columns)
+    return lambda layer: parent.of(layer).where(where).select(parent.key, *columns)
 
 
 def children(
@@ -78,7 +82,7 @@ def children(
         elements = parent.of(layer).selectExpr(*kept, f"posexplode({column}) as (_index, _element)")
         return elements.selectExpr(*kept, f"_index + 1 as {position}", "_element.*")
 
-    return Source(read, inherited=inherit)
+    return read
 
 
 def listed(parent: View, column: str, name: str) -> Source:
@@ -88,7 +92,7 @@ def listed(parent: View, column: str, name: str) -> Source:
         values = parent.of(layer).selectExpr(parent.key, f"posexplode({column})")
         return values.selectExpr(parent.key, "pos + 1 as position", f"col as {name}")
 
-    return Source(read)
+    return read
 
 
 @dataclass(eq=False)
@@ -141,5 +145,5 @@ class View:
     def __get__(self, layer: Layer | None, owner: type | None = None) -> DataFrame | View:
         if layer is None:
             return self
-        staged = self.stage(self.source.read(layer), layer.settings)
+        staged = self.stage(self.source(layer), layer.settings)
         return vars(layer).setdefault(self.name, staged)

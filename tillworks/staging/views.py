@@ -15,8 +15,10 @@ from tillworks.staging.rules import (
     extracts,
     listed,
     lookups,
+    newest_of,
     part_of,
     records,
+    side,
     table,
 )
 
@@ -34,6 +36,7 @@ _PRODUCT_NAMES = {
     "description": "product_description",
     "price": "product_price_cents",
 }
+_ACQUISITION = ("campaign_id", "acquisition_channel", "acquired_at")
 _ADDRESS_NAMES = {"line1": "address_line1"}
 _SUPPLY_NAMES = {"cost": "supply_cost_cents", "perishable": "is_perishable_supply"}
 
@@ -58,7 +61,7 @@ class Staging:
     order_items = View(table("raw_items"), "order_item")
     order_status_history = View(records("order_status"), "order_status")
     order_adjustments = View(records("order_adjustment"), "order_adjustment")
-    order_addresses = View(table("raw_order_addresses"), "order_address", _ADDRESS_NAMES)
+    order_addresses = View(side("order_address"), "order_address", _ADDRESS_NAMES)
     locations = View(
         lookups("store"), "location", {"opened_at": "opened_date"}, days=("opened_date",)
     )
@@ -66,22 +69,23 @@ class Staging:
     # Customers
     customers = View(table("raw_customers"), "customer", optional=("campaign_id",))
     customer_acquisition = View(
-        part_of(customers, "campaign_id", "acquisition_channel", "acquired_at")
+        part_of(customers, *_ACQUISITION, where="acquisition_channel is not null")
     )
     customer_devices = View(children(customers, "devices"), "device")
-    customer_accounts = View(
+    account_extracts = View(
         extracts("account"), "account", {"email": "account_email"}, optional=("customer_id",)
     )
+    customer_accounts = View(newest_of(account_extracts))
     customer_addresses = View(
         records("address"), "address", _ADDRESS_NAMES, optional=("postal_code",)
     )
     customer_consent = View(
-        table("raw_customer_consent"),
+        side("consent"),
         "consent",
         derive=lambda _: {"is_active": F.isnull("revoked_at")},
     )
     customer_preferences = View(
-        table("raw_customer_preferences"), rename={"marketing_opt_in": "is_marketing_opt_in"}
+        side("preference"), rename={"marketing_opt_in": "is_marketing_opt_in"}
     )
 
     # Catalogue
@@ -97,7 +101,7 @@ class Staging:
     product_brands = View(part_of(products, "brand_id"))
     product_category_map = View(listed(products, "category_ids", "category_id"))
     product_images = View(listed(products, "image_urls", "image_url"))
-    product_tags = View(table("raw_product_tags"))
+    product_tags = View(side("product_tag"))
     product_categories = View(lookups("category"), "category", optional=("parent_category_id",))
     brands = View(lookups("brand"), "brand", {"description": "brand_description"})
     supplies = View(
@@ -109,12 +113,13 @@ class Staging:
 
     # Stock and purchasing
     warehouses = View(lookups("warehouse"), "warehouse")
-    inventory_levels = View(extracts("stock_level"), rename={"entity_id": "product_id"})
+    stock_extracts = View(extracts("stock_level"), rename={"entity_id": "product_id"})
+    inventory_levels = View(newest_of(stock_extracts))
     inventory_transactions = View(records("stock_move"), "inventory_transaction")
     stock_reservations = View(records("reservation"), "reservation")
-    suppliers = View(table("raw_suppliers"), "supplier")
-    supplier_products = View(table("raw_supplier_products"), "supplier_product")
-    purchase_orders = View(table("raw_purchase_orders"), "purchase_order")
+    suppliers = View(side("supplier"), "supplier")
+    supplier_products = View(side("supplier_product"), "supplier_product")
+    purchase_orders = View(side("purchase_order"), "purchase_order")
     purchase_order_items = View(records("purchase_line"), "purchase_order_item")
     goods_receipts = View(records("goods_receipt"), "goods_receipt")
 
@@ -128,7 +133,7 @@ class Staging:
     )
     carts = View(records("cart"), "cart", optional=("customer_id",))
     cart_items = View(children(carts, "line_items", "line_number"))
-    cart_events = View(table("raw_cart_events"), "cart_event")
+    cart_events = View(side("cart_event"), "cart_event")
 
     # Checkouts and promotions
     checkouts = View(table("raw_checkouts"), "checkout", optional=("customer_id",))
@@ -145,7 +150,9 @@ class Staging:
     )
     coupons = View(lookups("coupon"), "coupon")
     promotions = View(lookups("promotion"), "promotion")
-    tax_rates = View(lookups("tax_region"), rename={"id": "region"})
+    tax_rates = View(
+        lookups("tax_region"), "tax_rate", derive=lambda _: {"region": F.col("tax_rate_id")}
+    )
 
     # Payments
     payment_methods = View(
@@ -165,19 +172,19 @@ class Staging:
     refunds = View(children(payment_attempts, "refunds", inherit=("checkout_id",)), "refund")
     disputes = View(children(payment_attempts, "disputes"))
     payouts = View(lookups("payout"), "payout")
-    processing_fee_config = View(table("raw_processing_fee_config"), "fee_config")
+    processing_fee_config = View(side("fee_config"), "fee_config")
 
     # Gift cards and loyalty
     gift_cards = View(records("gift_card"), "gift_card", optional=("purchased_by_customer_id",))
     gift_card_transactions = View(records("gift_card_entry"), "gift_card_transaction")
     loyalty_accounts = View(records("loyalty_account"), "loyalty_account")
     loyalty_transactions = View(records("loyalty_entry"), "loyalty_transaction")
-    loyalty_tiers = View(table("raw_loyalty_tiers"), "tier")
-    rewards = View(table("raw_rewards"), "reward")
+    loyalty_tiers = View(side("loyalty_tier"), "tier")
+    rewards = View(side("reward"), "reward")
 
     # Marketing
     campaigns = View(lookups("campaign"), "campaign")
-    campaign_channels = View(table("raw_campaign_channels"), "campaign_channel")
+    campaign_channels = View(side("campaign_channel"), "campaign_channel")
     marketing_events = View(records("marketing_event"), "marketing_event")
 
     # Fulfilment, shipping and returns
@@ -192,7 +199,7 @@ class Staging:
     returns = View(records("return_request"), "return")
     return_items = View(children(returns, "line_items", "line_number"))
     return_inspections = View(children(returns, "inspections"))
-    return_events = View(table("raw_return_events"), "return_event")
+    return_events = View(side("return_event"), "return_event")
 
     # Reviews and support
     reviews = View(records("review"), "review")
@@ -216,20 +223,12 @@ class Staging:
 
     @classmethod
     def declared(cls) -> list[View]:
-        """All views, whether or not their sources were delivered."""
+        """All views."""
         return [view for view in vars(cls).values() if isinstance(view, View)]
 
-    def available(self) -> list[View]:
-        """The views whose sources were delivered."""
-        return [
-            view
-            for view in self.declared()
-            if view.source.optional_table is None or self.raw.has(view.source.optional_table)
-        ]
-
     def publish(self) -> dict[str, DataFrame]:
-        """Register every available view, flat, as ``stg_<name>`` in the Spark session."""
-        views = {VIEW_PREFIX + view.name: without_lists(view.of(self)) for view in self.available()}
+        """Register every view, flat, as ``stg_<name>`` in the Spark session."""
+        views = {VIEW_PREFIX + view.name: without_lists(view.of(self)) for view in self.declared()}
         for name, view in views.items():
             view.createOrReplaceTempView(name)
         return views

@@ -19,6 +19,7 @@ class Table:
         is_supporting: Whether it is mainly stored for other tables to share. The run's report
             leaves those out.
         layout: Its partitioning, if any.
+        query: The query whose rows it holds, if that has another name. The report gives that one.
     """
 
     name: str
@@ -26,9 +27,16 @@ class Table:
     has_null_key: bool = False
     is_supporting: bool = False
     layout: Layout | None = None
+    query: str | None = None
 
 
-CLICKSTREAM_LAYOUT = Layout(partition_by="event_date", cluster_by=("event_type",))
+# The one clickstream table, which the full build, the merges and the stream all maintain.
+CLICKSTREAM = Table(
+    "fct_web_event",
+    ("event_id",),
+    layout=Layout(partition_by="event_date", cluster_by=("event_type",)),
+    query="web_event_full_refresh",
+)
 
 HISTORIES = (
     Table("customer_accounts_snapshot", ("account_id", "valid_from")),
@@ -39,7 +47,7 @@ HISTORIES = (
 # A table reads only staged views, histories and tables of earlier layers.
 BUILD_LAYERS = (
     (
-        Table("web_event_full_refresh", ("event_id",), layout=CLICKSTREAM_LAYOUT),
+        CLICKSTREAM,
         Table("session_facts", ("session_id",)),
         Table("store_orders", ("order_id",), is_supporting=True),
         Table("store_items", ("order_item_id",), is_supporting=True),
@@ -53,7 +61,7 @@ BUILD_LAYERS = (
         Table("supply_dimension", ()),
         Table("product_dimension", ("product_id", "valid_from")),
         Table("product_category_bridge", ("product_id", "category_id"), is_supporting=True),
-        Table("product_ratings", ("product_id",), is_supporting=True),
+        Table("product_ratings", ("product_id",), has_null_key=True, is_supporting=True),
         Table("stock_positions", ("warehouse_id", "product_id"), is_supporting=True),
         Table("purchase_line_fill", ("purchase_order_item_id",)),
         Table("cart_facts", ("cart_id",)),

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.concurrency import concurrently
 from tillworks.models import (
     calendar,
     catalogue,
@@ -25,6 +25,7 @@ from tillworks.models import (
     stored_value,
     web,
 )
+from tillworks.scratch import materialize
 from tillworks.settings import DEFAULTS, FeeSchedule, Settings
 from tillworks.sources.raw import RawTables
 from tillworks.staging.views import VIEW_PREFIX, Staging
@@ -48,6 +49,7 @@ class Warehouse:
         self.settings = settings
         self.raw = RawTables(spark, raw_dir, row_cap)
         self.stg = Staging(self.raw, settings)
+        self._stored: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
         """A table, or a staged view, by its published name."""
@@ -60,27 +62,25 @@ class Warehouse:
         if not isinstance(getattr(Warehouse, name, None), cached_property):
             raise ValueError(f"the warehouse has no table {name!r}")
         setattr(self, name, stored)
+        self._stored.add(name)
 
-    # Parameters. A raw table that holds one takes precedence over the settings.
+    def compute_once(self, *names: str) -> None:
+        """Store tables that one result reads several times, as Spark would repeat their plans."""
+        stored = concurrently(self.spark, lambda name: materialize(self.table(name)), names)
+        for name, table in zip(names, stored):
+            self.use(name, table)
 
     @cached_property
     def fees(self) -> FeeSchedule:
-        if not self.raw.has("raw_processing_fee_config"):
+        if not self.settings.listed_terms:
             return self.settings.fees
-        configured = parameters.fee_schedule(self.stg.processing_fee_config, self.settings.as_of)
-        return configured or self.settings.fees
-
-    @cached_property
-    def loyalty_tiers(self) -> Mapping[str, int]:
-        if not self.raw.has("raw_loyalty_tiers"):
-            return self.settings.loyalty_tiers
-        return parameters.loyalty_tiers(self.stg.loyalty_tiers) or self.settings.loyalty_tiers
+        return parameters.fee_schedule(self.stg.processing_fee_config, self.settings.as_of)
 
     # Histories. Until a stored one is in use, they are replayed from all extracts.
 
     @cached_property
     def customer_accounts_snapshot(self) -> DataFrame:
-        return histories.customer_accounts_snapshot(None, self.stg.customer_accounts)
+        return histories.customer_accounts_snapshot(None, self.stg.account_extracts)
 
     @cached_property
     def products_snapshot(self) -> DataFrame:
@@ -88,7 +88,7 @@ class Warehouse:
 
     @cached_property
     def inventory_levels_snapshot(self) -> DataFrame:
-        return histories.inventory_levels_snapshot(None, self.stg.inventory_levels)
+        return histories.inventory_levels_snapshot(None, self.stg.stock_extracts)
 
     # Store sales
 
@@ -110,8 +110,14 @@ class Warehouse:
 
     @cached_property
     def orders_mart(self) -> DataFrame:
-        first_orders = sales.first_orders(self.stg.orders)
-        return sales.orders(self.store_orders, self.order_items_mart, first_orders)
+        if "order_items_mart" in self._stored:
+            return sales.orders(self.store_orders, self.order_items_mart)
+        items = sales.priced(self.store_items, self.products)
+        return sales.orders(self.store_orders, items, sales.first_orders(self.stg.orders))
+
+    @cached_property
+    def daily_product_sales(self) -> DataFrame:
+        return sales.daily_product_sales(self.store_items, self.store_orders, self.products)
 
     @cached_property
     def store_sales_build(self) -> DataFrame:
@@ -192,10 +198,18 @@ class Warehouse:
     def supply_dimension(self) -> DataFrame:
         return catalogue.supplies(self.stg.supplies)
 
+    @cached_property
+    def product_attributes(self) -> DataFrame:
+        return catalogue.int_product_attributes(self.stg.products)
+
     @cached_property
     def product_dimension(self) -> DataFrame:
-        attributes = catalogue.int_product_attributes(self.stg.products)
-        return catalogue.dim_product(self.products_snapshot, attributes)
+        return catalogue.dim_product(self.products_snapshot, self.product_attributes)
+
+    @cached_property
+    def category_links(self) -> DataFrame:
+        """The bridge as the catalogue lists it, with its repeated and empty links."""
+        return self.stg.product_category_map.select("product_id", "category_id")
 
     @cached_property
     def product_category_bridge(self) -> DataFrame:
@@ -225,7 +239,10 @@ class Warehouse:
 
     @cached_property
     def stock_positions(self) -> DataFrame:
-        levels = inventory.dim_inventory_level(self.inventory_levels_snapshot)
+        if "inventory_levels_snapshot" in self._stored:
+            levels = self.inventory_levels_snapshot.where("is_current")
+        else:
+            levels = inventory.latest_levels(self.stg.stock_extracts)
         return inventory.fct_inventory_position(levels, self.stg.stock_reservations)
 
     @cached_property
@@ -240,10 +257,17 @@ class Warehouse:
             self.stg.purchase_order_items, self.stg.goods_receipts
         )
 
+    @cached_property
+    def supplier_performance(self) -> DataFrame:
+        stg = self.stg
+        return inventory.mart_supplier_performance(
+            stg.purchase_orders, stg.suppliers, self.purchase_line_fill, stg.goods_receipts
+        )
+
     # Browsing and carts
 
     @cached_property
-    def web_event_full_refresh(self) -> DataFrame:
+    def fct_web_event(self) -> DataFrame:
         return web.fct_web_event(self.stg.web_events, self.stg.sessions)
 
     @cached_property
@@ -348,9 +372,12 @@ class Warehouse:
 
     @cached_property
     def loyalty_balances(self) -> DataFrame:
-        return stored_value.fct_loyalty_account(
-            self.stg.loyalty_accounts, self.stg.loyalty_transactions, self.loyalty_tiers
+        accounts = stored_value.fct_loyalty_account(
+            self.stg.loyalty_accounts, self.stg.loyalty_transactions, self.settings.loyalty_tiers
         )
+        if not self.settings.listed_terms:
+            return accounts
+        return parameters.with_listed_tiers(accounts, self.stg.loyalty_tiers)
 
     # Fulfilment, shipping and returns
 
