@@ -10,7 +10,6 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillworks.llm.grouping import ROW_KEY, row_key
-from tillworks.llm.tasks import doc_id, map_rows, map_slices, whole_text
+from tillworks.llm.tasks import doc_id, map_rows, map_slices
 
 MIN_SENTENCE_WORDS = 4
 
@@ -79,10 +78,17 @@ def remove_repeated_lines(
     Null and empty texts stay as they are, and a text that loses everything stays as an empty row.
     Rows that are equal in id, rank and text are one document, and each gets that document's result.
     """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
     rank = F.lit(0.0) if rank is None else F.nanvl(rank.cast("double"), F.lit(math.inf))
-    ranked = docs.select(F.coalesce(rank, F.lit(math.inf)).alias("rank"), *row_key(), whole_text())
+    keyed = docs.select(
+        F.coalesce(rank, F.lit(math.inf)).alias("rank"),
+        *row_key(),
+        F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
+        F.struct(doc_id(), *carry).alias("carried"),
+    )
     occurrences = map_slices(
-        ranked,
+        keyed.select("rank", *ROW_KEY, "text").dropna(subset="text"),
         lambda batch: _occurrences(batch, units),
         "digest binary, rank double, row_id long, row_hash int, unit int, is_beaten boolean",
     )
@@ -100,12 +106,6 @@ def remove_repeated_lines(
         spans = list(_removed_spans(text or "", units, set(numbers or ()), min_words))
         return (_without(text, spans) if spans else text), spans
 
-    keyed = docs.select(
-        F.coalesce(rank, F.lit(math.inf)).alias("rank"),
-        *row_key(),
-        F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
-        F.struct(doc_id(), *carry).alias("carried"),
-    )
     joined = keyed.join(repeats, ["rank", *ROW_KEY], "left")
     rewritten = map_rows(joined, rewrite, _RESULT, ["text", "repeats"], ["carried"])
     return rewritten.select("carried.*", "text", "removed")
@@ -141,29 +141,24 @@ def _occurrences(batch: pa.RecordBatch, units: Units) -> list:
 def _removed_spans(
     text: str, units: Units, beaten: set[int], min_words: int
 ) -> Iterator[tuple[int, int, int]]:
-    """Long runs of units that are beaten by another text or repeat an earlier unit of this one."""
-    found, first_at = list(units.of(text)), {}
-    is_repeat = [
-        first_at.setdefault(unit.digest, number) < number or number in beaten
-        for number, unit in enumerate(found)
-    ]
-    for repeated, run in groupby(range(len(found)), is_repeat.__getitem__):
-        numbers = list(run)
-        n_words = sum(found[number].n_words for number in numbers)
-        if repeated and n_words >= min_words:
-            yield *_with_separator(text, found, numbers[0], numbers[-1]), n_words
-
-
-def _with_separator(text: str, units: list[Unit], first: int, last: int) -> tuple[int, int]:
-    """A run takes the weaker of the gaps around it along, so that the other lines stay apart."""
-    start, end = units[first].start, units[last].end
-    before = units[first - 1].end if first else 0
-    if last + 1 == len(units):
-        return before, (end if first else len(text))
-    after = units[last + 1].start
-    if first and text.count("\n", before, start) <= text.count("\n", end, after):
-        return before, end
-    return start, after
+    """Long runs of units that are beaten by another text or repeat an earlier unit of this one.
+
+    A run takes the weaker of the gaps around it along, so that the other lines stay apart.
+    """
+    seen: set[bytes] = set()
+    kept_to = start = end = n_words = 0
+    for number, unit in enumerate(units.of(text)):
+        if number in beaten or unit.digest in seen:
+            start, end, n_words = start if n_words else unit.start, unit.end, n_words + unit.n_words
+        else:
+            if n_words >= min_words:
+                breaks_before = text.count("\n", kept_to, start) if kept_to else math.inf
+                takes_gap_before = breaks_before <= text.count("\n", end, unit.start)
+                yield (kept_to, end, n_words) if takes_gap_before else (start, unit.start, n_words)
+            kept_to, n_words = unit.end, 0
+        seen.add(unit.digest)
+    if n_words >= min_words:
+        yield kept_to, end if kept_to else len(text), n_words
 
 
 def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
