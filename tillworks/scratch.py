@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,9 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 Save = Callable[[DataFrame], DataFrame]
 
+_cleanup_lock = Lock()
+_cleanup_users: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """An unused path inside the cluster's shared checkpoint folder."""
@@ -43,12 +48,8 @@ def intermediates(spark: SparkSession) -> Iterator[Save]:
     with SharedPath.working_folder(spark, _shared_folder(spark)) as folder:
 
         def save(df: DataFrame) -> DataFrame:
-            before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-            try:
+            with _shuffle_cleanup(spark):
                 return materialize(df, f"{folder}/{uuid.uuid4().hex}")
-            finally:
-                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
         yield save
 
@@ -62,6 +63,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session's settings, so the last one out restores what the first one found."""
+    with _cleanup_lock:
+        found = _cleanup_users.setdefault(spark, [])
+        found.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, found.pop())
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
