@@ -4,12 +4,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, sample_table
+from tests.llm.corpus import documents, prose, sample_table, words
 from tests.support.compare import keyed, rows
 from tillworks.llm import queries
 from tillworks.llm.line_dedup import Units, remove_repeated_lines
 
-WHOLE_LINES = Units(by_sentence=False)
+WHOLE_LINES = Units(in_parts=False)
 
 
 def test_whole_lines_equal_brute_force(spark):
@@ -33,9 +33,9 @@ def test_spans_are_offsets_into_the_original_and_every_cut_has_an_earlier_source
         for start, end, _ in reversed(spans):
             rest = rest[:start] + rest[end:]
         assert (text, n_removed) == (rest, len(original) - len(rest))
-        for unit in Units().of(original):
-            assert unit.digest in seen or not any(s <= unit.start < e for s, e, _ in spans)
-            seen.add(unit.digest)
+        for digest, (at, _, _) in Units().of(original):
+            assert digest in seen or not any(start <= at < end for start, end, _ in spans)
+            seen.add(digest)
     assert len(found) == len(originals) and any(row[2] for row in found)
 
 
@@ -50,6 +50,14 @@ def test_a_long_passage_goes_wherever_it_stands_and_a_stock_line_stays(spark):
     assert found == {0: texts[0], 1: f"{b}\n{c}", 2: f"{d} {e}", 3: texts[3]}
 
 
+def test_a_passage_of_51_words_is_found_in_the_middle_of_lines_without_punctuation(spark):
+    rng = random.Random(3)
+    passages = [words(rng, 51) for _ in range(100)]
+    texts = [" ".join(words(rng, 30) + passage + words(rng, 30)) for passage in passages * 2]
+    removed = keyed(remove_repeated_lines(documents(spark, texts)), "doc_id", "removed")
+    assert [len(removed[at]) for at in range(200)] == [0] * 100 + [1] * 100
+
+
 def test_paragraphs_are_normalised_and_the_best_ranked_keeps_them(spark):
     docs = documents(
         spark, ["one\n\nThe ﬁrst\nStraße", "THE  FIRST STRASSE\r\n\r\ntwo", "the first strasse"]

@@ -1,6 +1,6 @@
 """Removing repeated passages by hashing lines or paragraphs and keeping their first occurrence.
 
-Only digests are grouped; the texts move once, to meet the numbers of the units that they lose.
+Only digests and offsets are grouped; the texts move once, to meet the spans that they lose.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from itertools import pairwise
+from typing import Literal
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,44 +22,49 @@ from xxhash import xxh3_128_digest
 from tillworks.llm.grouping import ROW_KEY, row_key
 from tillworks.llm.tasks import doc_id, map_rows, map_slices
 
-MIN_SENTENCE_WORDS = 4
+MIN_CLAUSE_WORDS = 4
+CUT_EVERY_WORDS = 8
 
 _BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
-_SENTENCE_END = re.compile(r"[.!?]\s+")
+_CLAUSE_END = re.compile(r"[.!?,;:]\s+")
+_WORD = re.compile(r"\S+")
+_OCCURRENCES = """digest binary, rank double, row_id long, row_hash int, is_beaten boolean,
+    start int, end int, n_words int"""
 _RESULT = "text string, removed array<struct<start: long, end: long, n_words: long>>"
 
-
-class Unit(NamedTuple):
-    start: int
-    end: int
-    n_words: int
-    digest: bytes
+# A stretch of text: its start, its end and its number of words.
+Span = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
 class Units:
     """How a text is cut into the units that are hashed.
 
-    With ``by_sentence``, a long line or paragraph is hashed in parts that end with a sentence. One
-    that repeats still goes as a whole, and a passage pasted into the middle of one is found too.
+    With ``in_parts``, a long line or paragraph is hashed in parts whose ends depend only on the
+    words nearby. One that repeats still goes as a whole, and a passage that was pasted into the
+    middle of one is found too, but for a few words at either end.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    by_sentence: bool = True
+    in_parts: bool = True
 
-    def of(self, text: str) -> Iterator[Unit]:
-        """The units that have words, normalised for case, white space and Unicode variants."""
-        for start, end in self._spans(text):
+    def of(self, text: str) -> Iterator[tuple[bytes, Span]]:
+        """Each unit's digest, normalised for case, white space and Unicode variants, and span."""
+        for start, end in pairwise([0, *self._ends(text)]):
             raw = text[start:end]
-            if words := unicodedata.normalize("NFKC", raw).casefold().split():
-                digest = xxh3_128_digest(" ".join(words).encode())
-                yield Unit(end - len(raw.lstrip()), start + len(raw.rstrip()), len(words), digest)
+            if words := _normalised(raw).split():
+                span = end - len(raw.lstrip()), start + len(raw.rstrip()), len(words)
+                yield xxh3_128_digest(" ".join(words).encode()), span
 
-    def _spans(self, text: str) -> Iterator[tuple[int, int]]:
-        breaks = [match.end() for match in _BREAKS[self.kind].finditer(text)]
-        for start, end in zip([0, *breaks], [*breaks, len(text)]):
-            cuts = _sentence_cuts(text, start, end) if self.by_sentence else []
-            yield from zip([start, *cuts], [*cuts, end])
+    def _ends(self, text: str) -> Iterator[int]:
+        breaks = (match.end() for match in _BREAKS[self.kind].finditer(text))
+        for start, end in pairwise([0, *breaks, len(text)]):
+            if not self.in_parts:
+                yield end
+                continue
+            for clause in pairwise([start, *_clause_cuts(text, start, end), end]):
+                yield from _word_cuts(text, *clause)
+                yield clause[1]
 
 
 def remove_repeated_lines(
@@ -71,15 +78,13 @@ def remove_repeated_lines(
 
     A unit is a repeat unless it is the earliest with its digest: by the numeric ``rank`` (lowest
     first, nulls last), then ``doc_id`` (nulls last), then offset. Consecutive repeats go if they
-    have ``min_words`` words together, so that a stock phrase stays in a text that is otherwise new;
-    at 1, every repeat goes. ``removed`` has their half-open spans in code points of the original
-    text, and the new text is exactly the rest.
+    have ``min_words`` words together, so that a stock phrase stays in a text that is otherwise new.
+    With whole lines and 1, every repeated line goes. ``removed`` has half-open spans in code points
+    of the original text, and the new text is exactly the rest.
 
     Null and empty texts stay as they are, and a text that loses everything stays as an empty row.
     Rows that are equal in id, rank and text are one document, and each gets that document's result.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
     rank = F.lit(0.0) if rank is None else F.nanvl(rank.cast("double"), F.lit(math.inf))
     keyed = docs.select(
         F.coalesce(rank, F.lit(math.inf)).alias("rank"),
@@ -87,11 +92,8 @@ def remove_repeated_lines(
         F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
         F.struct(doc_id(), *carry).alias("carried"),
     )
-    occurrences = map_slices(
-        keyed.select("rank", *ROW_KEY, "text").dropna(subset="text"),
-        lambda batch: _occurrences(batch, units),
-        "digest binary, rank double, row_id long, row_hash int, unit int, is_beaten boolean",
-    )
+    texts = keyed.select("rank", *ROW_KEY, "text").dropna(subset="text")
+    occurrences = map_slices(texts, lambda batch: _occurrences(batch, units), _OCCURRENCES)
     # An occurrence that lost within its slice needs no rival, so a hot digest spreads by document.
     rivals = Window.partitionBy("digest", F.when(F.col("is_beaten"), F.col("row_id")))
     place = F.dense_rank().over(rivals.orderBy("rank", *ROW_KEY))
@@ -99,11 +101,11 @@ def remove_repeated_lines(
         occurrences.withColumn("place", place)
         .where("is_beaten OR place > 1")
         .groupBy("rank", *ROW_KEY)
-        .agg(F.collect_set("unit").alias("repeats"))
+        .agg(F.collect_set(F.array("start", "end", "n_words")).alias("repeats"))
     )
 
-    def rewrite(text: str | None, numbers: list[int] | None) -> tuple[str | None, list]:
-        spans = list(_removed_spans(text or "", units, set(numbers or ()), min_words))
+    def rewrite(text: str | None, found: list[Span] | None) -> tuple[str | None, list[Span]]:
+        spans = [_with_gap(text, *run) for run in _runs(text, found or []) if run[2] >= min_words]
         return (_without(text, spans) if spans else text), spans
 
     joined = keyed.join(repeats, ["rank", *ROW_KEY], "left")
@@ -111,56 +113,68 @@ def remove_repeated_lines(
     return rewritten.select("carried.*", "text", "removed")
 
 
-def _sentence_cuts(text: str, start: int, end: int) -> list[int]:
-    """Short sentences repeat by chance, so they stay with a neighbour."""
+def _normalised(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
+def _clause_cuts(text: str, start: int, end: int) -> list[int]:
+    """Cuts after punctuation. Short clauses repeat by chance, so they stay with a neighbour."""
     cuts = []
-    for match in _SENTENCE_END.finditer(text, start, end):
-        if _is_sentence(text[start : match.end()]):
+    for match in _CLAUSE_END.finditer(text, start, end):
+        if _has_words(text[start : match.end()], MIN_CLAUSE_WORDS):
             cuts.append(match.end())
         start = match.end()
-    return cuts if cuts and _is_sentence(text[cuts[-1] : end]) else cuts[:-1]
+    return cuts if cuts and _has_words(text[cuts[-1] : end], MIN_CLAUSE_WORDS) else cuts[:-1]
+
 
+def _word_cuts(text: str, start: int, end: int) -> list[int]:
+    """Cuts within a long clause: before the word that hashes lowest among any few in a row."""
+    if not _has_words(text[start:end], CUT_EVERY_WORDS + 2 * MIN_CLAUSE_WORDS - 1):
+        return []
+    words = list(_WORD.finditer(text, start, end))[MIN_CLAUSE_WORDS : 1 - MIN_CLAUSE_WORDS]
+    lots = [(crc32(_normalised(word[0]).encode()), word.start()) for word in words]
+    windows = range(len(lots) - CUT_EVERY_WORDS + 1)
+    return sorted({min(lots[first : first + CUT_EVERY_WORDS])[1] for first in windows})
 
-def _is_sentence(text: str) -> bool:
-    return len(text.split(None, MIN_SENTENCE_WORDS - 1)) == MIN_SENTENCE_WORDS
+
+def _has_words(text: str, count: int) -> bool:
+    return len(text.split(None, count - 1)) == count
 
 
 def _occurrences(batch: pa.RecordBatch, units: Units) -> list:
-    """Each text's first occurrence of each digest, and whether the slice has an earlier one."""
-    found, owners = [], {}
-    for *document, text in sorted(zip(*(column.to_pylist() for column in batch.columns))):
-        numbers: dict[bytes, int] = {}
-        for number, unit in enumerate(units.of(text)):
-            numbers.setdefault(unit.digest, number)
-        for digest, number in numbers.items():
-            is_beaten = owners.setdefault(digest, document) != document
-            found.append((digest, *document, number, is_beaten))
+    """Every unit of a slice, and whether an earlier one in the slice has beaten it already."""
+    found, seen = [], set()
+    for *document, text in sorted(set(zip(*(column.to_pylist() for column in batch.columns)))):
+        for digest, span in units.of(text):
+            is_beaten = digest in seen
+            found.append((None if is_beaten else digest, *document, is_beaten, *span))
+            seen.add(digest)
     return list(zip(*found))
 
 
-def _removed_spans(
-    text: str, units: Units, beaten: set[int], min_words: int
-) -> Iterator[tuple[int, int, int]]:
-    """Long runs of units that are beaten by another text or repeat an earlier unit of this one.
+def _runs(text: str | None, repeats: list[Span]) -> list[Span]:
+    """Repeats that only white space separates, as one span each."""
+    runs: list[Span] = []
+    for start, end, n_words in sorted(repeats):
+        if runs and not _WORD.search(text, runs[-1][1], start):
+            start, _, earlier_words = runs.pop()
+            n_words += earlier_words
+        runs.append((start, end, n_words))
+    return runs
 
-    A run takes the weaker of the gaps around it along, so that the other lines stay apart.
-    """
-    seen: set[bytes] = set()
-    kept_to = start = end = n_words = 0
-    for number, unit in enumerate(units.of(text)):
-        if number in beaten or unit.digest in seen:
-            start, end, n_words = start if n_words else unit.start, unit.end, n_words + unit.n_words
-        else:
-            if n_words >= min_words:
-                breaks_before = text.count("\n", kept_to, start) if kept_to else math.inf
-                takes_gap_before = breaks_before <= text.count("\n", end, unit.start)
-                yield (kept_to, end, n_words) if takes_gap_before else (start, unit.start, n_words)
-            kept_to, n_words = unit.end, 0
-        seen.add(unit.digest)
-    if n_words >= min_words:
-        yield kept_to, end if kept_to else len(text), n_words
-
-
-def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
+
+def _with_gap(text: str, start: int, end: int, n_words: int) -> Span:
+    """A run takes the weaker of the gaps around it along, so that the other lines stay apart."""
+    before, following = start, _WORD.search(text, end)
+    while before and text[before - 1].isspace():
+        before -= 1
+    if not following:
+        return before, end if before else len(text), n_words
+    if before and text.count("\n", before, start) <= text.count("\n", end, following.start()):
+        return before, end, n_words
+    return start, following.start(), n_words
+
+
+def _without(text: str, spans: list[Span]) -> str:
     starts, ends, _ = zip(*spans)
     return "".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
