@@ -66,8 +66,10 @@ def test_copies_other_hosts_and_quoted_paragraphs_delete_nothing(spark):
         "http://b.example/1": unmarked("Site", "Alone"),
         "http://c.example/1": "<article><p>Quote<p>One</p><div>Print this</div></article>Today",
         "http://c.example/2": "<article><p>Quote<p>Two</p><div>Print this</div></article>Tomorrow",
+        "http://d.example/1": '<h1>Title</h1>Today<div class="post-body">Story</div>',
     }
     wanted = ["First", "First", "Zeroth", "Second", "Site\nAlone", "Quote\nOne", "Quote\nTwo"]
+    wanted += ["Title\nStory"]
     assert extracted(spark, pages) == dict(zip(pages, wanted))
 
 
@@ -101,6 +103,8 @@ def test_odd_rows(spark):
         ),
         ('<body class="sidebar"><div class="has-sidebar road">k</div><p hidden>h', ["k"]),
         ("<form>Name<main>wrapped<form>Search</form></main></form>", ["wrapped"]),
+        ('<div class="sidebar-left"><main><h2 id="social-life">k</h2></main>s</div>', ["k"]),
+        ("<article>k<article>reply</article></article>", ["k"]),
         ('<ul><li class="ad">x<li>y</ul>', ["y"]),
     ],
 )

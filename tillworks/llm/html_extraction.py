@@ -6,6 +6,7 @@ the same order, are the template's. Only hashes of lines are sorted by URL; no H
 
 from __future__ import annotations
 
+from itertools import takewhile
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, Window
@@ -103,14 +104,18 @@ def _with_neighbours(outlines: DataFrame, save: Save) -> DataFrame:
 
 
 def _candidate_lines(page: str) -> list[Line]:
-    """The lines of the innermost zone that the page marks, without lists of links."""
+    """The innermost zone that the page marks and the headline over it, without lists of links."""
     lines = [
         line
         for line in read_lines(page)
         if _is_protected(line) or line.link_share <= MAX_LINK_SHARE
     ]
     zone = max((line.zone for line in lines), default=PAGE)
-    return [line for line in lines if line.zone == zone]
+    inside = [line for line in lines if line.zone == zone]
+    if any(line.is_headline for line in inside):
+        return inside
+    above = takewhile(lambda line: line.zone < zone, lines)
+    return [line for line in above if line.is_headline][-1:] + inside
 
 
 def _is_protected(line: Line) -> bool:

@@ -27,6 +27,8 @@ _FURNITURE_NAMES = set(
 _ARTICLE_NAMES = set(
     "article articlebody article-body article-content entry-content post-content post-body".split()
 )
+# The names of these describe the page's layout or repeat their own text.
+_UNNAMED = set("html body h1 h2 h3 h4 h5 h6".split())
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
 PAGE, MAIN, ARTICLE = range(3)
@@ -47,6 +49,7 @@ class Line(NamedTuple):
     text: str
     zone: int
     is_prose: bool
+    is_headline: bool
     link_share: float
 
 
@@ -56,6 +59,7 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     is_suspect: bool = False
     is_prose: bool = False
+    is_headline: bool = False
     is_link: bool = False
 
 
@@ -98,7 +102,8 @@ class _OpenElements:
             self.close("p")
         if name == "a" or (name in _PROSE and name != "blockquote" and self.innermost.name == name):
             self.close(name)
-        self._stack.append(_child(self.innermost, name, attributes))
+        is_inner_article = name == "article" and self._open[name] > 0
+        self._stack.append(_child(self.innermost, name, attributes, is_inner_article))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -125,10 +130,13 @@ def _is_self_closed(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    """Forms and page headers are only suspect, since some sites wrap their article in one."""
-    is_named = attributes and name not in ("html", "body")
-    names, is_hidden = _names(attributes) if is_named else ([], False)
+def _child(parent: _Element, name: str, attributes: str, is_inner_article: bool) -> _Element:
+    """What an element inherits and adds.
+
+    An article within an article is a comment or a teaser. Forms and page headers are only suspect,
+    since some sites wrap their article in one, and whatever wraps the main element is no furniture.
+    """
+    names, is_hidden = _names(attributes) if attributes and name not in _UNNAMED else ([], False)
     own_zone = PAGE
     if name == "article" or not _ARTICLE_NAMES.isdisjoint(names):
         own_zone = ARTICLE
@@ -136,13 +144,15 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
         own_zone = MAIN
     words = (word for full in names for word in re.split(r"[-_\d]+", full))
     is_furniture = name in _FURNITURE or is_hidden or not _FURNITURE_NAMES.isdisjoint(words)
-    is_page_header = (name == "header" or "header" in names) and parent.zone == PAGE
     return _Element(
         name,
         max(parent.zone, own_zone),
-        parent.is_furniture or is_furniture,
-        name == "form" or is_page_header or (parent.is_suspect and own_zone == PAGE),
+        name != "main" and (parent.is_furniture or is_furniture or is_inner_article),
+        name == "form"
+        or ((name == "header" or "header" in names) and parent.zone == PAGE)
+        or (parent.is_suspect and own_zone == PAGE),
         parent.is_prose or name in _PROSE,
+        parent.is_headline or name == "h1",
         parent.is_link or name == "a",
     )
 
@@ -164,4 +174,4 @@ def _line(pieces: list[tuple[str, _Element]]) -> Iterator[Line]:
     if text := " ".join("".join(piece for piece, _ in pieces).split()):
         context = pieces[0][1]
         linked = sum(len(piece.strip()) for piece, element in pieces if element.is_link)
-        yield Line(text, context.zone, context.is_prose, linked / len(text))
+        yield Line(text, context.zone, context.is_prose, context.is_headline, linked / len(text))
