@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.grouping import broadcast_if_small
-from tillworks.scratch import materialize
+from tillworks.scratch import Save
 
 
-def labelled_sample(labels: DataFrame, column: str, max_examples: int) -> DataFrame:
+def labelled_sample(labels: DataFrame, column: str, max_examples: int, save: Save) -> DataFrame:
     """``doc_id`` and ``label``, 0 or 1, of at most so many documents, chosen by a hash of the id.
 
     Rows with a null id or label are ignored. Of conflicting labels, 1 wins.
@@ -22,4 +22,4 @@ def labelled_sample(labels: DataFrame, column: str, max_examples: int) -> DataFr
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    return broadcast_if_small(materialize(sample), row_bytes=24)
+    return broadcast_if_small(save(sample), row_bytes=24)

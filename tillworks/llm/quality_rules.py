@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.labels import labelled_sample
 from tillworks.llm.text_statistics import RATIOS, text_statistics
-from tillworks.scratch import materialize
+from tillworks.scratch import intermediates, materialize
 
 FEATURES = ["n_words", *RATIOS]
 MIN_WORDS = 50
@@ -70,14 +70,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000
     measured = materialize(text_statistics(docs)).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive
     )
-    sample = (
-        measured.where(~F.col("base_failed"))
-        .join(labelled_sample(labels, "quality", max_examples), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), *FEATURES)
-        .limit(max_examples)
-        .select(*FEATURES, "label")
-    )
-    *columns, is_good = np.array(sample.collect(), float).reshape(-1, len(FEATURES) + 1).T
+    with intermediates(docs.sparkSession) as save:
+        sample = (
+            measured.where(~F.col("base_failed"))
+            .join(labelled_sample(labels, "quality", max_examples, save), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), *FEATURES)
+            .limit(max_examples)
+            .select(*FEATURES, "label")
+            .collect()
+        )
+    *columns, is_good = np.array(sample, float).reshape(-1, len(FEATURES) + 1).T
     rules = learn_rules(dict(zip(FEATURES, columns)), is_good == 0)
     judged = measured.withColumn("rejected_by", first_match(rules))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

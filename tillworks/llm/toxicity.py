@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.llm.labels import labelled_sample
@@ -85,8 +85,8 @@ def fit_toxicity(
     background. ``prior`` is the Dirichlet pseudo-count of each. Without both toxic and clean
     examples, the model scores everything 0.
     """
-    examples = _examples(docs, labels, max_examples)
     with intermediates(docs.sparkSession) as save:
+        examples = _examples(docs, labels, max_examples, save)
         counts = _token_counts(examples, save)
         totals = counts.agg(
             *(F.sum(name).alias(name) for name in counts.columns[1:]),
@@ -94,31 +94,14 @@ def fit_toxicity(
         ).first()
         if not (totals.tested and totals.clean_uses):
             return ToxicityModel({})
-        toxic_share = totals.toxic_texts / (totals.toxic_texts + totals.clean_texts)
-        significant = (
-            counts.where(F.col("toxic_texts") >= MIN_TOXIC_EXAMPLES)
-            .withColumn("evidence", _log_likelihood_ratio(toxic_share))
-            .where(F.col("evidence") > math.log(totals.tested))
-            .orderBy(F.desc("evidence"), "token")
-            .limit(max_lexicon)
-            .collect()
-        )
-    votes = _votes(examples.where("label = 1"), [row.token for row in significant])
-    lexicon = [
-        row for row in significant if votes[row.token] >= max(2, MIN_VOTE_SHARE * row.toxic_texts)
-    ]
-
-    def log_odds(toxic_uses: int, clean_uses: int) -> float:
-        all_priors = prior * (len(lexicon) + 1)
-        in_toxic = (toxic_uses + prior) / (totals.toxic_uses + all_priors)
-        return math.log(in_toxic * (totals.clean_uses + all_priors) / (clean_uses + prior))
-
-    background = log_odds(
-        totals.toxic_uses - sum(row.toxic_uses for row in lexicon),
-        totals.clean_uses - sum(row.clean_uses for row in lexicon),
-    )
-    odds = {row.token: log_odds(row.toxic_uses, row.clean_uses) for row in lexicon}
-    return _calibrated(ToxicityModel(odds, min(background, 0.0)), examples.where("label = 0"))
+        significant = _significant(counts, totals).limit(max_lexicon).collect()
+        votes = _votes(examples.where("label = 1"), [row.token for row in significant])
+        lexicon = [
+            row
+            for row in significant
+            if votes[row.token] >= max(2, MIN_VOTE_SHARE * row.toxic_texts)
+        ]
+        return _calibrated(_weighed(lexicon, totals, prior), examples.where("label = 0"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,15 +133,15 @@ def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(_folded(text))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, save: Save) -> DataFrame:
     """The labelled texts. Copies are no independent evidence, so only the first is taken."""
     texts = docs.select(doc_id(), whole_text())
     originals = (
-        texts.join(labelled_sample(labels, "toxic", max_examples), "doc_id")
+        texts.join(labelled_sample(labels, "toxic", max_examples, save), "doc_id")
         .groupBy(F.xxhash64("text"), "label")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    return texts.join(labelled_sample(originals, "label", max_examples), "doc_id")
+    return texts.join(labelled_sample(originals, "label", max_examples, save), "doc_id")
 
 
 def _token_counts(examples: DataFrame, save: Save) -> DataFrame:
@@ -178,6 +161,17 @@ def _token_counts(examples: DataFrame, save: Save) -> DataFrame:
     return save(partial.groupBy("token").agg(*(F.sum(name).alias(name) for name in names)))
 
 
+def _significant(counts: DataFrame, totals: Row) -> DataFrame:
+    """The tokens, strongest first, with more evidence than one of all tested gets by chance."""
+    toxic_share = totals.toxic_texts / (totals.toxic_texts + totals.clean_texts)
+    return (
+        counts.where(F.col("toxic_texts") >= MIN_TOXIC_EXAMPLES)
+        .withColumn("evidence", _log_likelihood_ratio(toxic_share))
+        .where(F.col("evidence") > math.log(totals.tested))
+        .orderBy(F.desc("evidence"), "token")
+    )
+
+
 def _log_likelihood_ratio(toxic_share: float) -> Column:
     """How badly chance explains the number of a token's texts that are toxic; 0 if it is low."""
     toxic, clean = F.col("toxic_texts"), F.col("clean_texts")
@@ -200,6 +194,22 @@ def _votes(toxic: DataFrame, strongest_first: list[str]) -> Counter[str]:
     return Counter(dict(ballots.select(F.explode("tokens")).groupBy("col").count().collect()))
 
 
+def _weighed(lexicon: list[Row], totals: Row, prior: float) -> ToxicityModel:
+    """The log-odds of the posterior means of two Dirichlet distributions, one for either side."""
+    all_priors = prior * (len(lexicon) + 1)
+
+    def log_odds(toxic_uses: int, clean_uses: int) -> float:
+        in_toxic = (toxic_uses + prior) / (totals.toxic_uses + all_priors)
+        return math.log(in_toxic * (totals.clean_uses + all_priors) / (clean_uses + prior))
+
+    background = log_odds(
+        totals.toxic_uses - sum(row.toxic_uses for row in lexicon),
+        totals.clean_uses - sum(row.clean_uses for row in lexicon),
+    )
+    odds = {row.token: log_odds(row.toxic_uses, row.clean_uses) for row in lexicon}
+    return ToxicityModel(odds, min(background, 0.0))
+
+
 def _calibrated(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
     """Fit the Gumbel distribution to the clean examples by its first two moments."""
 
