@@ -101,10 +101,10 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 def test_odd_rows_and_a_similarity_of_exactly_three_quarters(spark):
     long = " ".join(f"w{n}" for n in range(100_000))
     staying = [
-        (None, "a b"), (1, None), (2, ""), (3, " "), (4, "a b"), (4, "a b"), (6, "É"), (7, "é"),
+        (None, "a b"), (1, None), (2, ""), (3, " "), (4, "a b"), (6, "É"), (7, "é"),
         (8, "1 2 3 4 5 6 7 8"), (10, "1 2 3 4 5 6"), (11, long),
     ]
-    going = [(5, "A\tB"), (9, "1 2 3 4 5 6 7"), (12, long + " more")]
+    going = [(4, "a b"), (5, "A\tB"), (9, "1 2 3 4 5 6 7"), (12, long + " more")]
     assert rows(drop_near_duplicates(documents(spark, staying + going))) == staying
 
 

@@ -12,7 +12,7 @@ from tillworks.llm.pieces import PieceModel, decode_pieces
 from tillworks.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
-TOXIC, COPY, NEAR_COPY, QUOTING = range(0, 200, 10), 201, 202, 203
+TOXIC, REPEATED, COPY, NEAR_COPY, QUOTING = range(0, 200, 10), 5, 201, 202, 203
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,9 @@ def corpus(spark, tmp_path_factory) -> tuple[str, dict]:
         for at, text in texts.items()
     ]
     folder = tmp_path_factory.mktemp("corpus")
-    spark.createDataFrame([*table, table[5]], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(
+        [*table, table[REPEATED]], SCHEMA
+    ).write.parquet(f"{folder}/documents.parquet")
     labels = [(at, int(at in TOXIC)) for at in range(160)]
     spark.createDataFrame(
         labels, "doc_id long, toxic int"
@@ -49,7 +51,7 @@ def test_each_stage_takes_effect_and_the_run_gives_the_same(spark, corpus):
     )
 
     assert {at for at, _ in given - harmless} == set(TOXIC)
-    assert {at for at, _ in harmless - distinct} == {COPY, NEAR_COPY}
+    assert {at for at, _ in harmless - distinct} == {REPEATED, COPY, NEAR_COPY}
     own_part = texts[QUOTING].split("\n")[0]
     assert (list(distinct - cut), list(cut - distinct)) == (
         [(QUOTING, texts[QUOTING])], [(QUOTING, own_part)]

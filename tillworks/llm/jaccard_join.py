@@ -76,16 +76,23 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all columns, of the smallest ``doc_id`` of each group of near duplicates.
 
-    Rows without an id stay. Rows that share an id stay together if one of them leads its group.
+    Rows without an id stay. Rows that share an id stay if one of them leads its group, but only one
+    for each of their texts.
     """
-    followers = (
-        near_duplicate_groups(docs, similarity)
-        .groupBy("doc_id")
-        .agg(F.max("component_id").alias("component_id"))
-        .where("component_id < doc_id")
+    ids = near_duplicate_groups(docs, similarity).dropna(subset="doc_id").groupBy("doc_id")
+    is_follower = (F.max("component_id") < F.col("doc_id")).alias("is_follower")
+    affected = materialize(
+        ids.agg(is_follower, F.count("*").alias("n")).where("is_follower OR n > 1")
     )
-    dropped = broadcast_if_small(materialize(followers.select("doc_id")), row_bytes=16)
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+    def rows_of(chosen: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(chosen.select("doc_id"), row_bytes=16)
+        return docs.join(keys, "doc_id", how).select(*(f"`{name}`" for name in docs.columns))
+
+    alone, repeated = rows_of(affected, "left_anti"), affected.where("NOT is_follower")
+    if repeated.isEmpty():
+        return alone
+    return alone.union(rows_of(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 class _FragmentJoin:
