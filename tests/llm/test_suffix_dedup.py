@@ -53,7 +53,8 @@ def test_tiny_alphabets_equal_brute_force_across_many_boundaries(spark, size, al
     assert keyed(found, "doc_id", "kept", "removed") == by_brute_force(texts, size)
 
 
-def test_a_hot_passage_shorter_than_a_window_is_split_over_buckets(spark):
+def test_a_hot_passage_shorter_than_a_window_is_split_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr("tillworks.llm.suffix_dedup._MAX_RANGES", 5)
     rng = random.Random(5)
     passage, sides = prose(rng, 10)[:330], [prose(rng, 2) for _ in range(150)]
     texts = [rng.choice(sides) + passage + rng.choice(sides) for _ in range(200)]
@@ -61,6 +62,16 @@ def test_a_hot_passage_shorter_than_a_window_is_split_over_buckets(spark):
     assert keyed(found, "doc_id", "kept", "removed") == by_brute_force(texts, 400)
 
 
+def test_periodic_and_very_long_texts_equal_brute_force(spark):
+    rng = random.Random(6)
+    long = rng.randbytes(140_000).hex()
+    periods = ["a", "ab", "abc", "-"]
+    runs = ["".join(rng.choice(periods) * rng.randint(1, 50) for _ in range(5)) for _ in range(40)]
+    texts = [long, long[131_000:131_200], *runs]
+    found = remove_repeated_substrings(documents(spark, texts), 60, bucket_suffixes=50)
+    assert keyed(found, "doc_id", "kept", "removed") == by_brute_force(texts, 60)
+
+
 def test_odd_rows_and_the_exact_length(spark):
     a, b, c = (random.Random(seed).randbytes(200).hex() for seed in range(3))
     docs = [

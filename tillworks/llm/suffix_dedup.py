@@ -18,11 +18,11 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,8 +36,10 @@ from tillworks.scratch import materialize
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
-_PLACES = "places array<struct<row_id: long, row_hash: int, anchor: int>>"
-_SUFFIXES = f"ahead binary, behind binary, {_PLACES}"
+_WINDOWS_AT_ONCE = 1 << 17
+_MAX_RANGES = 100_000
+_PLACES = "places array<struct<row_id: long, row_hash: int, anchor: int, run: int>>"
+_SUFFIXES = f"ahead binary, behind binary, {_PLACES}, is_copied boolean"
 _FINDINGS = f"{_PLACES}, behind int, ahead int, digest binary"
 
 
@@ -51,13 +53,27 @@ class _Windows:
     def lead(self) -> int:
         return min(64, (self.size + 1) // 2)
 
-    def anchors(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """Each anchor, and the start and end of the stretch that its windows cover.
+    def anchors(self, text: bytes) -> Iterator[tuple[int, bytes, bytes, int]]:
+        """Each anchor, the bytes that its windows cover ahead of and behind it, and its ``run``.
 
-        A window's anchor is the first of its positions at which the next few bytes hash lowest.
+        Periodic text gives the same bytes at anchor after anchor. Only the first is reported, and
+        its run is how much later the last one lies.
         """
-        if len(text) < self.size:
-            return iter(())
+        for around, alike in groupby(self._stretches(text), key=itemgetter(1, 2)):
+            first = next(alike)[0]
+            yield first, *around, max((anchor for anchor, _, _ in alike), default=first) - first
+
+    def _stretches(self, text: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+        for offset in range(0, len(text) - self.size + 1, _WINDOWS_AT_ONCE):
+            part = text[offset : offset + _WINDOWS_AT_ONCE + self.size - 1]
+            chosen = self._choices(part)
+            bounds = run_bounds(chosen)
+            anchors = chosen[bounds[:-1]].tolist()
+            for anchor, (start, stop) in zip(anchors, pairwise(bounds.tolist())):
+                yield offset + anchor, part[anchor : stop - 1 + self.size], part[start:anchor]
+
+    def _choices(self, text: bytes) -> np.ndarray:
+        """Each window's anchor: the first of its positions at which the next bytes hash lowest."""
         count, choices = len(text) - self.lead + 1, self.size - self.lead + 1
         grams = np.ndarray(count, "<u8", text + bytes(8), strides=(1,))
         hashes = (grams << np.uint64(8 * max(8 - self.lead, 0))) * _MULTIPLIER
@@ -66,9 +82,7 @@ class _Windows:
         while width < choices:
             step = min(width, choices - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
-        bounds = run_bounds(least)
-        anchors = least[bounds[:-1]] & _POSITION_BITS
-        return zip(anchors.tolist(), bounds[:-1].tolist(), (bounds[1:] - 1 + self.size).tolist())
+        return least & _POSITION_BITS
 
 
 def remove_repeated_substrings(
@@ -79,7 +93,7 @@ def remove_repeated_substrings(
     A byte of a text's UTF-8 goes if it lies in a string of ``min_bytes`` that also starts anywhere
     else, in the same text or another, overlaps included. Every occurrence goes, and strings are
     judged on the input. Spans are maximal, half-open and counted in bytes. They may cut a
-    character, so ``kept`` is binary. A task sorts about ``bucket_suffixes``, which never changes
+    character, so ``kept`` is binary. A bucket has about ``bucket_suffixes``, which never changes
     the result.
 
     A null text is empty, and a text shorter than ``min_bytes`` loses nothing. Every row is a
@@ -95,18 +109,22 @@ def remove_repeated_substrings(
     suffixes = map_slices(
         rows.join(suspects, ROW_KEY), lambda batch: _cut_suffixes(batch, windows), _SUFFIXES
     )
-    buckets = suffixes.repartitionByRange(
-        max(1, math.ceil(n_suffixes / bucket_suffixes)),
-        F.substring("ahead", 1, windows.lead),
-        F.xxhash64("ahead", "behind"),
-    )
+    lead = F.substring("ahead", 1, windows.lead)
+    n_ranges = min(max(1, math.ceil(n_suffixes / bucket_suffixes)), _MAX_RANGES)
+    ranges = suffixes.repartitionByRange(n_ranges, lead, F.xxhash64("ahead", "behind"))
     schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
-    findings = buckets.mapInArrow(lambda batches: _search(batches, windows, schema), _FINDINGS)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _at_most(2 * bucket_suffixes, batches):
+            yield from _findings(_Bucket(rows, windows), schema)
+
+    # In the order of leading bytes, a range too large for memory falls into several buckets.
+    findings = ranges.sortWithinPartitions(lead).mapInArrow(search, _FINDINGS)
     spans = (
         _confirmed(findings)
         .select(F.inline("places"), "behind", "ahead")
         .groupBy(*ROW_KEY)
-        .agg(F.expr("sort_array(collect_set(array(anchor - behind, anchor + ahead))) AS spans"))
+        .agg(F.expr("collect_set(array(anchor - behind, anchor + run + ahead)) AS spans"))
     )
     return map_rows(
         rows.join(spans, ROW_KEY, "left"),
@@ -137,36 +155,44 @@ def _suspect_anchors(rows: DataFrame, windows: _Windows) -> DataFrame:
 def _sight_anchors(batch: pa.RecordBatch, windows: _Windows) -> list:
     found, counts = [], Counter()
     for row_id, row_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
-        for anchor, _, _ in windows.anchors(text):
-            lead = xxh3_64_intdigest(text[anchor : anchor + windows.lead]) - 2**63
+        for anchor, ahead, _, run in windows.anchors(text):
+            lead = xxh3_64_intdigest(ahead[: windows.lead]) - 2**63
             found.append((lead, row_id, row_hash, anchor, lead not in counts))
-            counts[lead] += 1
+            counts[lead] += 2 if run else 1
     return found and [*zip(*found), [counts[sighting[0]] == 1 for sighting in found]]
 
 
 def _cut_suffixes(batch: pa.RecordBatch, windows: _Windows) -> list:
-    """The bytes around suspect anchors. Equal ones, as in copies and periodic text, go once."""
+    """The bytes around suspect anchors. Equal ones go once, with all their places."""
     places: dict[tuple[bytes, bytes], list] = {}
     for row in batch.to_pylist():
-        text, suspects = row["text"], set(row["anchors"])
-        for anchor, start, end in windows.anchors(text):
+        suspects = set(row["anchors"])
+        for anchor, ahead, behind, run in windows.anchors(row["text"]):
             if anchor in suspects:
-                around = text[anchor:end], text[start:anchor]
-                places.setdefault(around, []).append((row["row_id"], row["row_hash"], anchor))
-    return places and [*zip(*places), list(places.values())]
+                place = row["row_id"], row["row_hash"], anchor, run
+                places.setdefault((ahead, behind), []).append(place)
+    is_copied = [len(found) > 1 or found[0][-1] > 0 for found in places.values()]
+    return places and [*zip(*places), list(places.values()), is_copied]
+
+
+def _at_most(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in as few batches of this size as hold them."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        while held.num_rows > size:
+            yield held.slice(0, size)
+            held = held.slice(size)
+    if held:
+        yield held
 
 
-def _search(
-    batches: Iterable[pa.RecordBatch], windows: _Windows, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _findings(bucket: _Bucket, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """How far behind and ahead of each anchor a bucket's text repeats.
 
     A finding with a digest is one window at a boundary, and holds only if another bucket has it
     too.
     """
-    if not (batches := list(batches)):
-        return
-    bucket = _Bucket(pa.concat_batches(batches), windows)
     for rows, behind, ahead, digests in chain([bucket.repeats()], bucket.boundary_windows()):
         yield pa.record_batch([bucket.places.take(rows), behind, ahead, digests], schema=schema)
 
@@ -176,6 +202,7 @@ class _Bucket:
 
     def __init__(self, suffixes: pa.RecordBatch, windows: _Windows) -> None:
         self.places = suffixes["places"]
+        self._is_copied = suffixes["is_copied"].to_numpy(zero_copy_only=False)
         self._size, self._lead = windows.size, windows.lead
         self._ahead, self._behind = suffixes["ahead"].to_pylist(), suffixes["behind"].to_pylist()
         self._forward = SortedSuffixes(self._ahead, self._size)
@@ -185,9 +212,8 @@ class _Bucket:
 
     def repeats(self) -> tuple:
         """All windows of an anchor contain it, so those that repeat cover one stretch."""
-        is_copied = pc.list_value_length(self.places).to_numpy() > 1
-        behind = np.where(is_copied, self._backward.lengths, 0)
-        ahead = np.where(is_copied, self._forward.lengths, 0)
+        behind = np.where(self._is_copied, self._backward.lengths, 0)
+        ahead = np.where(self._is_copied, self._forward.lengths, 0)
         first_possible = self._size - self._forward.longest_matches()
         last_possible = self._backward.longest_matches()
         for shift in range(self._size - self._lead + 1):
@@ -230,7 +256,7 @@ def _confirmed(findings: DataFrame) -> DataFrame:
 
 def _remove(text: bytes, spans: list[list[int]] | None) -> tuple[int, bytes, list[tuple]]:
     merged: list[list[int]] = []
-    for start, end in spans or ():
+    for start, end in sorted(spans or ()):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
