@@ -88,6 +88,8 @@ def _query(args: argparse.Namespace) -> int:
     options = {name: getattr(args, name) for name in _QUERY_OPTIONS}
     if args.files_per_batch or args.interval:
         options["pace"] = Pace(args.files_per_batch, args.interval)
+    if args.as_of or args.listed_terms:
+        options["settings"] = _settings(args)
     given = {name: value for name, value in options.items() if value is not None}
     if refused := [name.replace("_", "-") for name in given if name not in accepted]:
         raise SystemExit(f"tillworks query: {args.name} takes no {' or '.join(refused)}")
@@ -122,7 +124,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.as_of, listed_terms=args.listed_terms)
+    today = datetime.combine(datetime.now(UTC).date(), time())
+    return Settings(args.as_of or today, listed_terms=args.listed_terms)
 
 
 def _days(written: str) -> timedelta:
@@ -147,7 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
-        default=datetime.combine(datetime.now(UTC).date(), time()),
         help="the date at which recency and expiry are measured (default: today, UTC)",
     )
     dated.add_argument(
