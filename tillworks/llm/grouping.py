@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillworks.scratch import Save
 
-SALTS = 4096
 BROADCAST_BYTES = 16 << 20
 ROW_KEY = ["row_id", "row_hash"]
 _LAST_ID = 2**63 - 1
@@ -34,7 +33,8 @@ def with_group_min(df: DataFrame, key: str, value: Column, name: str, spread_by:
 
     The rows of a key are salted by ``spread_by`` and never meet: only one minimum per salt does.
     """
-    salted = df.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = df.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     least = (
         salted.groupBy(key, "salt")
         .agg(F.min(value).alias(name))

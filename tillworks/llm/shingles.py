@@ -19,6 +19,7 @@ _SIGHTINGS_OF_HOT = 30
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEVEL_SHIFT = 56
 _HOT_LEVEL = 127
+_POSTINGS = "bucket long, set_ids array<long>, members array<long>"
 
 
 def shingle_set(text: bytes, n: int) -> tuple[int, np.ndarray]:
@@ -59,19 +60,15 @@ def shared_tokens(docs: DataFrame, n: int, n_postings: int, bucket_postings: int
     postings = map_slices(
         docs.select(text_bytes()),
         lambda batch: _deal(batch, n, n_buckets, hot.value),
-        "bucket long, shingles array<long>, set_ids array<long>",
+        _POSTINGS,
     )
 
     def number(bucket: pa.Table) -> pa.Table:
-        return _number_shingles(bucket, n_buckets, hot.value)
-
-    return (
-        postings.groupBy("bucket")
-        .applyInArrow(number, "set_id long, tokens array<long>")
-        .repartition("set_id")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    )
+        set_ids, tokens = _number_shingles(bucket, n_buckets, hot.value)
+        return pa.table(_packed(set_ids % n_buckets, set_ids, tokens))
+
+    numbered = postings.groupBy("bucket").applyInArrow(number, _POSTINGS)
+    return numbered.groupBy("bucket").applyInArrow(_as_sets, "set_id long, tokens array<long>")
 
 
 def _hot_shingles(docs: DataFrame, n: int, bucket_postings: int) -> np.ndarray:
@@ -95,20 +92,39 @@ def _hot_shingles(docs: DataFrame, n: int, bucket_postings: int) -> np.ndarray:
 
 
 def _deal(batch: pa.RecordBatch, n: int, n_buckets: int, hot: np.ndarray) -> list:
-    """One packed row per bucket. Copies are sent once, and hot shingles are spread by their set."""
+    """Send shingles to buckets. Copies are sent once, and hot shingles are spread by their set."""
     sets = dict(shingle_set(text, n) for text in batch["text"].to_pylist())
     shingles = np.concatenate(list(sets.values()))
     set_ids = np.repeat(np.array(list(sets), np.int64), [len(found) for found in sets.values()])
     buckets = np.where(_is_among(shingles, hot), set_ids, shingles) % n_buckets
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    return _packed(buckets, set_ids, shingles).columns
+
+
+def _packed(buckets: np.ndarray, set_ids: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
+    """Postings as one row per bucket, since a row for each would cost several times their size."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     bounds = run_bounds(buckets[order])
-    packed = [as_lists(bounds, column[order]) for column in (shingles, set_ids)]
-    return [buckets[order[bounds[:-1]]], *packed]
+    lists = [as_lists(bounds, column[order]) for column in (set_ids, members)]
+    return pa.record_batch([buckets[order[bounds[:-1]]], *lists], ["bucket", "set_ids", "members"])
+
+
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(bucket[column]).to_numpy() for column in ("set_ids", "members")]
 
 
-def _number_shingles(bucket: pa.Table, n_buckets: int, hot: np.ndarray) -> pa.Table:
+def _as_sets(bucket: pa.Table) -> pa.Table:
+    set_ids, tokens = _unpacked(bucket)
+    order = np.lexsort((tokens, set_ids))
+    bounds = run_bounds(set_ids[order])
+    sets = [set_ids[order[bounds[:-1]]], as_lists(bounds, tokens[order])]
+    return pa.table(sets, ["set_id", "tokens"])
+
+
+def _number_shingles(
+    bucket: pa.Table, n_buckets: int, hot: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """A token is the logarithm of its shingle's frequency, followed by a number of its own."""
-    shingles, set_ids = (pc.list_flatten(bucket[c]).to_numpy() for c in ("shingles", "set_ids"))
+    set_ids, shingles = _unpacked(bucket)
     order = np.argsort(shingles)
     shingles, set_ids, _ = _shared(shingles[order], set_ids[order], hot)
 
@@ -119,16 +135,11 @@ def _number_shingles(bucket: pa.Table, n_buckets: int, hot: np.ndarray) -> pa.Ta
 
     levels = (3 * np.log2(frequency)).astype(np.int64)
     numbers = np.arange(len(frequency)) * n_buckets + bucket["bucket"][0].as_py()
-    tokens = np.where(
+    return set_ids, np.where(
         _is_among(shingles, hot),
         _HOT_LEVEL << _LEVEL_SHIFT | np.searchsorted(hot, shingles),
         np.repeat(levels << _LEVEL_SHIFT | numbers, frequency),
     )
-    order = np.argsort(set_ids)
-    bounds = run_bounds(set_ids[order])
-    return pa.table(
-        {"set_id": set_ids[order[bounds[:-1]]], "tokens": as_lists(bounds, tokens[order])}
-    )
 
 
 def _shared(
