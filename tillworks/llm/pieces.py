@@ -73,6 +73,16 @@ class PieceModel:
             self.byte_ids[byte] for byte in piece.encode()
         ] if self.byte_ids else [self.unknown_id]
 
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids, without the leading space that encoding adds."""
+        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), lists.offsets.to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        surfaces = as_lists(
+            offsets - offsets[0], pa.array(self.surfaces, pa.large_binary()).take(ids)
+        )
+        joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary()))
+        return [text.decode(errors="replace").removeprefix(" ") for text in joined.to_pylist()]
+
     def viterbi(self) -> StreamingViterbi:
         """The search that segments as this model does. Whole numbers as scores are BPE ranks."""
         costs = {piece: -score for piece, (_, score) in self.pieces.items()}
@@ -102,12 +112,15 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     no ids. Each row is encoded whole and alone, so null ids and repeated rows pass through. No
     shuffle.
     """
-    codec = _Codec(model)
+    # A worker keeps its copy of a broadcast from task to task, and so the words that it has seen.
+    kept = docs.sparkSession.sparkContext.broadcast([])
 
     def encode(batch: pa.RecordBatch) -> list:
+        if not kept.value:
+            kept.value.append(_Encoder(model))
         texts = batch["text"].to_pylist()
-        ids = codec.encode(texts)
-        round_trips = [text == again for text, again in zip(texts, codec.decode(ids))]
+        ids = kept.value[0].encode(texts)
+        round_trips = [text == again for text, again in zip(texts, model.decode(ids))]
         return [batch["doc_id"], ids, ids.value_lengths(), round_trips]
 
     schema = "doc_id long, ids array<int>, n_tokens long, round_trips boolean"
@@ -120,57 +133,49 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list gives the empty text, and control ids give nothing. A null or unknown id gives the
     mark ``⁇``, and bytes that are not UTF-8 give the replacement character.
     """
-    codec = _Codec(model)
     ids = F.coalesce(F.col("ids"), F.array()).cast("array<long>").alias("ids")
     return map_slices(
         encoded.select(doc_id(), ids),
-        lambda batch: [batch["doc_id"], codec.decode(batch["ids"])],
+        lambda batch: [batch["doc_id"], model.decode(batch["ids"])],
         "doc_id long, text string",
     )
 
 
-class _Codec:
-    """The tables behind a model, which each task builds when it first needs them."""
+class _Encoder(dict):
+    """The packed ids of words. One that goes unused for two generations is dropped."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._model = model
-        self._words: _EncodedWords | None = None
-        self._surfaces = pa.array(model.surfaces, pa.large_binary())
+        self._viterbi = model.viterbi()
+        self._packed = lru_cache(CACHED_PAIRS)(
+            lambda piece: array("i", model.ids_of(piece)).tobytes()
+        )
+        self._joinable = {pair for piece in model.pieces for pair in pairwise(piece)}
         self._splits_at_spaces = all(_WORD.fullmatch(piece) for piece in model.pieces)
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        if self._words is None:
-            self._words = _EncodedWords(self._model)
-        packed = [b"".join(map(self._words.__getitem__, self._split(text))) for text in texts]
+        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts]
         ids = np.frombuffer(b"".join(packed), np.intc)
         return as_lists(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
 
-    def decode(self, lists: pa.ListArray) -> list[str]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unknown_id)
-        offsets = lists.offsets.to_numpy()
-        surfaces = as_lists(offsets - offsets[0], self._surfaces.take(ids))
-        joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary()))
-        return [text.decode(errors="replace").removeprefix(" ") for text in joined.to_pylist()]
-
     def _split(self, text: str) -> list[str]:
         """If no piece runs from a word into a space, all paths meet there and words stand alone."""
         if not text:
             return []
         return _WORD.findall(" " + text) if self._splits_at_spaces else [" " + text]
 
-
-class _EncodedWords(dict):
-    """The packed ids of words, worked out on first use and remembered within a bound."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self._viterbi, self._ids_of = model.viterbi(), model.ids_of
-
     def __missing__(self, word: str) -> bytes:
-        pieces = chain.from_iterable(self._viterbi.segment(word))
-        packed = array("i", chain.from_iterable(map(self._ids_of, pieces))).tobytes()
+        packed = self._older.pop(word, None) or self._spell(word)
         if len(self) >= CACHED_WORDS:
+            self._older = self.copy()
             self.clear()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = packed
         return packed
+
+    def _spell(self, word: str) -> bytes:
+        """All paths also meet between two characters that no piece joins, as before a comma."""
+        if self._joinable.issuperset(pairwise(word)):
+            return b"".join(map(self._packed, chain.from_iterable(self._viterbi.segment(word))))
+        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
+        return b"".join([self[word[start:end]] for start, end in pairwise([0, *cuts, len(word)])])

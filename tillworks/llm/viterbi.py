@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
-_Backpointers = dict[int, tuple[int, str]]
+# For each boundary, the cost of the best path to it and that path's last piece, which points back.
+_Lattice = dict[int, tuple[float, str]]
+
+
+class _Window:
+    """The longest stretch of the last characters read with which some piece begins."""
+
+    __slots__ = ("endings", "length", "longer", "shorter")
+
+    def __init__(self, length: int, shorter: _Window | None) -> None:
+        self.length, self.shorter = length, shorter
+        self.longer: dict[str, _Window] = {}
+        self.endings: tuple[tuple[int, str, float], ...] = shorter.endings if shorter else ()
 
 
 class StreamingViterbi:
@@ -23,59 +35,71 @@ class StreamingViterbi:
     ) -> None:
         self._longest = max(map(len, costs), default=1)
         self._fallback_cost, self._may_follow = fallback_cost, may_follow
-        # A node of the trie is [children by character, the piece that ends here or None, its cost].
-        self._trie: dict[str, list] = {}
-        for piece, cost in costs.items():
-            children = self._trie
-            for character in piece:
-                node = children.setdefault(character, [{}, None, 0.0])
-                children = node[0]
-            node[1:] = piece, cost
+        self._empty_window = _link_windows(costs)
 
     def segment(self, characters: Iterable[str]) -> Iterator[list[str]]:
         """Yield pieces as soon as they are certain.
 
-        The window is the pieces that have begun and may yet end, so it is never longer than the
+        The window holds the pieces that have begun and may yet end, so it is never longer than the
         longest piece. Every future path runs through the start of one of them. Once the
         backpointers from all those starts meet at one boundary, the pieces before it are committed
         and forgotten.
         """
-        window: list[tuple[int, float, str, dict]] = []
-        backpointers: _Backpointers = {}
-        cost, last, end, committed, next_check = 0.0, "", 0, 0, self._longest
-        for character in characters:
-            window.append((end, cost, last, self._trie))
+        window, may_follow = self._empty_window, self._may_follow
+        lattice: _Lattice = {0: (0.0, "")}
+        cost, end, committed, next_check = 0.0, 0, 0, self._longest
+        for end, character in enumerate(characters, 1):
+            while character not in window.longer and window.shorter:
+                window = window.shorter
+            window = window.longer.get(character, window)
+
+            cost, last = cost + self._fallback_cost, character
+            for length, piece, price in window.endings:
+                so_far, before = lattice[end - length]
+                if so_far + price < cost and may_follow(before, piece):
+                    cost, last = so_far + price, piece
+            lattice[end] = cost, last
+
             if end >= next_check:
-                meeting = _meeting_point({begun[0] for begun in window}, backpointers)
-                yield _trace(backpointers, committed, meeting)
-                for boundary in range(committed + 1, meeting + 1):
-                    del backpointers[boundary]
+                meeting = _meeting_point(lattice, window, end)
+                yield _trace(lattice, committed, meeting)
+                for boundary in range(committed, meeting):
+                    del lattice[boundary]
                 committed, next_check = meeting, end + max(self._longest, end - meeting)
+        yield _trace(lattice, committed, end)
+
 
-            cost, step, unfinished = cost + self._fallback_cost, (end, character), []
-            for start, so_far, before, children in window:
-                if character in children:
-                    children, piece, price = children[character]
-                    if piece and so_far + price < cost and self._may_follow(before, piece):
-                        cost, step = so_far + price, (start, piece)
-                    if children:
-                        unfinished.append((start, so_far, before, children))
-            window, last, end = unfinished, step[1], end + 1
-            backpointers[end] = step
-        yield _trace(backpointers, committed, end)
+def _link_windows(costs: Mapping[str, float]) -> _Window:
+    """One window per beginning of a piece, each with the pieces that end it, longest first."""
+    windows = {"": _Window(0, None)}
+    beginnings = {piece[:end] for piece in costs for end in range(1, len(piece) + 1)}
+    for text in sorted(beginnings, key=len):
+        tail = text[1:]
+        while tail not in windows:
+            tail = tail[1:]
+        window = windows[text] = _Window(len(text), windows[tail])
+        windows[text[:-1]].longer[text[-1]] = window
+        if text in costs:
+            window.endings = ((len(text), text, costs[text]), *window.endings)
+    return windows[""]
 
 
-def _meeting_point(boundaries: set[int], backpointers: _Backpointers) -> int:
+def _meeting_point(lattice: _Lattice, window: _Window | None, end: int) -> int:
+    boundaries = set()
+    while window:
+        boundaries.add(end - window.length)
+        window = window.shorter
     while len(boundaries) > 1:
         latest = max(boundaries)
         boundaries.remove(latest)
-        boundaries.add(backpointers[latest][0])
+        boundaries.add(latest - len(lattice[latest][1]))
     return boundaries.pop()
 
 
-def _trace(backpointers: _Backpointers, start: int, end: int) -> list[str]:
+def _trace(lattice: _Lattice, start: int, end: int) -> list[str]:
     backwards = []
     while end > start:
-        end, piece = backpointers[end]
+        _, piece = lattice[end]
         backwards.append(piece)
+        end -= len(piece)
     return backwards[::-1]
