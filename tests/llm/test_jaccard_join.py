@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, sample_table, words
 from tests.support.compare import keyed, rows
-from tillworks.llm import jaccard_join, queries
+from tests.support.plans import configured
+from tillworks.llm import grouping, jaccard_join, queries
 from tillworks.llm.grouping import connected_components, with_group_min
 from tillworks.llm.jaccard_join import (
     Similarity,
@@ -59,9 +60,11 @@ def test_groups_of_the_sample_equal_brute_force(spark, data_dir):
     assert keyed(found, "doc_id", "n_shingles", "component_id") == wanted
 
 
-def test_groups_near_the_threshold_equal_brute_force_over_many_buckets(spark):
+def test_groups_near_the_threshold_equal_brute_force_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "BROADCAST_BYTES", 0)
     texts, similarity = edited_texts(1, 400), Similarity(bucket_postings=2_000)
-    found = near_duplicate_groups(documents(spark, texts), similarity)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicate_groups(documents(spark, texts), similarity)
     assert keyed(
         found, "doc_id", "n_shingles", "component_id"
     ) == groups_by_brute_force(texts, similarity)
@@ -118,7 +121,7 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 def test_every_row_of_a_hot_key_gets_its_minimum(spark):
     table = spark.range(30_000).withColumn("key", F.least("id", F.lit(5)))
-    found = with_group_min(table, "key", F.col("id"), "least", "id")
+    found = with_group_min(table, "key", F.col("id"), "id", materialize)
     assert found.where("least = key").count() == found.count() == 30_000
 
 

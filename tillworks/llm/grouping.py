@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import salted_join
 from tillworks.scratch import Save
 
 BROADCAST_BYTES = 16 << 20
 ROW_KEY = ["row_id", "row_hash"]
+_NARROW_ROW_BYTES = 64
 _LAST_ID = 2**63 - 1
 
 
@@ -28,19 +30,18 @@ def broadcast_if_small(saved: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(saved) if size <= BROADCAST_BYTES else saved
 
 
-def with_group_min(df: DataFrame, key: str, value: Column, name: str, spread_by: str) -> DataFrame:
-    """Give each row the least value of its key, which must not be null.
+def looked_up(rows: DataFrame, saved: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a narrow table: by broadcast if it is small, and else with hot keys salted."""
+    if saved.count() * _NARROW_ROW_BYTES <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(saved), key, "left")
+    return salted_join(rows, saved, key, spread_by)
 
-    The rows of a key are salted by ``spread_by`` and never meet: only one minimum per salt does.
-    """
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    least = (
-        salted.groupBy(key, "salt")
-        .agg(F.min(value).alias(name))
-        .withColumn(name, F.min(name).over(Window.partitionBy(key)))
-    )
-    return salted.join(least, [key, "salt"]).drop("salt")
+
+def with_group_min(
+    rows: DataFrame, key: str, value: Column, spread_by: str, save: Save
+) -> DataFrame:
+    """Give each row the ``least`` value of its key. The rows of a key never meet in one task."""
+    return looked_up(rows, save(rows.groupBy(key).agg(F.min(value).alias("least"))), key, spread_by)
 
 
 def connected_components(edges: DataFrame, save: Save) -> DataFrame:
@@ -50,33 +51,18 @@ def connected_components(edges: DataFrame, save: Save) -> DataFrame:
     alternate until the graph is a forest of stars, which takes a logarithmic number of passes.
     """
     one, other = edges.columns
-    graph = save(
-        edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        .where("node != root")
-        .distinct()
-    )
-    while not _is_forest_of_stars(graph):
-        graph = save(_small_star(save(_large_star(graph))))
-    return graph
-
-
-def _both_ways(graph: DataFrame) -> DataFrame:
-    return graph.union(graph.select("root", "node"))
-
-
-def _large_star(graph: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to the least of its neighbourhood."""
-    around = with_group_min(_both_ways(graph), "node", F.least("node", "root"), "least", "root")
-    return around.where("root > node").selectExpr("root AS node", "least AS root")
-
-
-def _small_star(graph: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of them."""
-    around = with_group_min(graph, "node", F.col("root"), "least", "root")
-    return around.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
-
-
-def _is_forest_of_stars(graph: DataFrame) -> bool:
-    neighbours = _both_ways(graph).groupBy("node")
-    degrees = neighbours.agg(F.count("*").alias("n"), F.min("root").alias("least"))
-    return degrees.where("least < node AND n > 1").count() == 0
+    graph = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    while True:
+        graph = save(graph.where("node != root").distinct())
+        both_ways = graph.union(graph.select("root", "node"))
+        around = save(
+            both_ways.groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("least"))
+        )
+        if around.where("least < node AND n > 1").isEmpty():
+            return graph
+        # Large star: link the larger neighbours of each node to the least of its neighbourhood.
+        upwards = looked_up(both_ways.where("root > node"), around, "node", "root")
+        linked = save(upwards.selectExpr("root AS node", "least(node, least) AS root"))
+        # Small star: link each node and its smaller neighbours to the least of them.
+        downwards = with_group_min(linked, "node", F.col("root"), "root", save)
+        graph = downwards.selectExpr("if(root = least, node, root) AS node", "least AS root")

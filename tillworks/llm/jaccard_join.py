@@ -13,7 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.grouping import broadcast_if_small, connected_components, with_group_min
+from tillworks.llm.grouping import (
+    broadcast_if_small,
+    connected_components,
+    looked_up,
+    with_group_min,
+)
 from tillworks.llm.shingles import shared_tokens, shingle_profiles
 from tillworks.scratch import Save, intermediates, materialize
 
@@ -51,9 +56,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         near_hubs = connected_components(join.links(join.pairs_with_hubs()).select("a", "b"), save)
         bridges = join.links(join.pairs_across(near_hubs)).select("a", "b")
         components = connected_components(near_hubs.union(bridges), save)
-        placed = save(_with_root(profiles.where("n_shingles > 0"), components))
-        named = with_group_min(placed, "root", F.col("doc_id"), "component_id", "doc_id")
-        linkable = materialize(named.select("doc_id", "n_shingles", "component_id"))
+        placed = save(_with_root(profiles.where("n_shingles > 0"), components, "doc_id"))
+        named = with_group_min(placed, "root", F.col("doc_id"), "doc_id", save)
+        linkable = materialize(named.selectExpr("doc_id", "n_shingles", "least AS component_id"))
     return linkable.union(profiles.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
@@ -116,7 +121,8 @@ class _FragmentJoin:
             (F.col("size") - F.col("reach")).alias("lack"), "set_id", "size", "reach"
         )
         return (
-            with_group_min(self._prefixes(self._sets), "token", candidate, "hub", "set_id")
+            with_group_min(self._prefixes(self._sets), "token", candidate, "set_id", self._save)
+            .withColumnRenamed("least", "hub")
             .where("set_id != hub.set_id AND size <= hub.reach AND hub.size <= reach")
             .selectExpr("set_id AS a", "hub.set_id AS b")
         )
@@ -127,7 +133,7 @@ class _FragmentJoin:
         The smaller set of a pair has a reach of its own size at least. A prefix is matched against
         one summary of such sets per component, and meets a component's sets only if it passes that.
         """
-        prefixes = self._save(self._prefixes(_with_root(self._sets, components)))
+        prefixes = self._save(self._prefixes(_with_root(self._sets, components, "set_id")))
         smaller = prefixes.where("size <= reach").selectExpr(
             "token", "root AS b_root", "set_id AS b", "size AS b_size", "reach AS b_reach"
         )
@@ -147,10 +153,11 @@ class _FragmentJoin:
     def links(self, candidates: DataFrame) -> DataFrame:
         """The pairs that link: their overlap is counted fragment by fragment, and then summed."""
         pairs = self._save(candidates.distinct())
+        ours = self._segments(pairs.join(self._sets, F.col("a") == F.col("set_id")), "a")
+        theirs = self._segments(self._sets.withColumn("b", F.col("set_id")), "b")
         partial_overlap = F.size(F.array_intersect("a_segment", "b_segment"))
         return (
-            pairs.join(self._segments(pairs, "a"), "a")
-            .join(self._segments(pairs, "b"), ["b", "fragment"])
+            ours.join(theirs, ["b", "fragment"])
             .groupBy("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"))
             .agg(F.sum(partial_overlap).alias("overlap"))
             .where(f"100 * overlap >= {self._percent} * (sizes - overlap)")
@@ -173,22 +180,18 @@ class _FragmentJoin:
             .selectExpr(*others, "token", f"{reach} AS reach")
         )
 
-    def _segments(self, pairs: DataFrame, side: str) -> DataFrame:
-        """The tokens that each set on one side of the pairs has in each fragment."""
+    def _segments(self, sets: DataFrame, side: str) -> DataFrame:
+        """One row for each fragment in which a set has tokens, named for one side of a pair."""
 
         def within(bounds: Column) -> Column:
             return F.filter("tokens", lambda token: (token >= bounds[0]) & (token < bounds[1]))
 
         fragments = F.lit([list(bounds) for bounds in zip(self._pivots, self._pivots[1:])])
-        return (
-            self._sets.join(pairs.select(F.col(side).alias("set_id")).distinct(), "set_id")
-            .select(
-                F.col("set_id").alias(side),
-                F.col("size").alias(f"{side}_size"),
-                F.posexplode(F.transform(fragments, within)).alias("fragment", f"{side}_segment"),
-            )
-            .where(F.size(f"{side}_segment") > 0)
-        )
+        return sets.select(
+            *(name for name in sets.columns if name not in self._sets.columns),
+            F.col("size").alias(f"{side}_size"),
+            F.posexplode(F.transform(fragments, within)).alias("fragment", f"{side}_segment"),
+        ).where(F.size(f"{side}_segment") > 0)
 
 
 def _pivots(sets: DataFrame, fragments: int) -> list[int]:
@@ -199,6 +202,6 @@ def _pivots(sets: DataFrame, fragments: int) -> list[int]:
     return sorted({0, *quantiles[1:], 2**63 - 1})
 
 
-def _with_root(sets: DataFrame, components: DataFrame) -> DataFrame:
-    rooted = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+def _with_root(sets: DataFrame, components: DataFrame, spread_by: str) -> DataFrame:
+    rooted = looked_up(sets, components.withColumnRenamed("node", "set_id"), "set_id", spread_by)
     return rooted.withColumn("root", F.coalesce("root", "set_id"))
