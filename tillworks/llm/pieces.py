@@ -9,7 +9,6 @@ the one that merging the whole text gives, so the ids are those that the model w
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -33,7 +32,7 @@ CACHED_PAIRS = 200_000
 _LONGEST_CACHED_WORD = 64
 _FALLBACK_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ ".encode()
-_WORD = re.compile(r" *+[^ ]++| ++")
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 @dataclass(frozen=True)
@@ -142,40 +141,47 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class _Encoder(dict):
-    """The packed ids of words. One that goes unused for two generations is dropped."""
+    """The packed ids of words. One that goes unused for two generations is dropped.
+
+    All paths meet between two characters that no piece joins, as before a space or a comma. A word
+    is what lies between such places, so its ids are the same wherever it stands.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self._viterbi = model.viterbi()
-        self._packed = lru_cache(CACHED_PAIRS)(
-            lambda piece: array("i", model.ids_of(piece)).tobytes()
-        )
-        self._joinable = {pair for piece in model.pieces for pair in pairwise(piece)}
-        self._splits_at_spaces = all(_WORD.fullmatch(piece) for piece in model.pieces)
+        self._packed = lru_cache(CACHED_PAIRS)(lambda p: array("i", model.ids_of(p)).tobytes())
         self._older: dict[str, bytes] = {}
+        self._is_meeting = np.ones((256, 256), bool)
+        self._is_meeting[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in model.pieces for pair in pairwise(piece.encode())}:
+            self._is_meeting[pair] = False
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts]
+        spaced = [f" {text}".encode() if text else b"" for text in texts]
+        content, text_bounds = b"".join(spaced), np.cumsum([0, *map(len, spaced)])
+        letters = np.frombuffer(content, np.uint8)
+        is_bound = np.zeros(len(letters) + 1, bool)
+        is_bound[1:-1] = self._is_meeting[letters[:-1], letters[1:]]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+
+        words = pa.LargeStringArray.from_buffers(
+            len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content)
+        ).dictionary_encode()
+        packed = list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
         ids = np.frombuffer(b"".join(packed), np.intc)
-        return as_lists(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
-
-    def _split(self, text: str) -> list[str]:
-        """If no piece runs from a word into a space, all paths meet there and words stand alone."""
-        if not text:
-            return []
-        return _WORD.findall(" " + text) if self._splits_at_spaces else [" " + text]
+        by_word = as_lists(
+            np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids
+        ).take(words.indices)
+        return as_lists(by_word.offsets.take(np.searchsorted(bounds, text_bounds)), by_word.values)
 
     def __missing__(self, word: str) -> bytes:
-        packed = self._older.pop(word, None) or self._spell(word)
+        packed = self._older.pop(word, None) or b"".join(
+            map(self._packed, chain.from_iterable(self._viterbi.segment(word)))
+        )
         if len(self) >= CACHED_WORDS:
             self._older = self.copy()
             self.clear()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = packed
         return packed
-
-    def _spell(self, word: str) -> bytes:
-        """All paths also meet between two characters that no piece joins, as before a comma."""
-        if self._joinable.issuperset(pairwise(word)):
-            return b"".join(map(self._packed, chain.from_iterable(self._viterbi.segment(word))))
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return b"".join([self[word[start:end]] for start, end in pairwise([0, *cuts, len(word)])])

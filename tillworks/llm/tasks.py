@@ -71,7 +71,7 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
 
 
-def as_lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
+def as_lists(bounds: np.ndarray | pa.Array, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values between each bound and the next, as one list each."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
