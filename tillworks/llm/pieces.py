@@ -27,7 +27,7 @@ from tillworks.llm.viterbi import StreamingViterbi
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 170_000
 CACHED_PAIRS = 200_000
 _LONGEST_CACHED_WORD = 64
 _FALLBACK_PENALTY = 10.0

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def doc_id() -> Column:
@@ -31,7 +32,13 @@ def text_bytes() -> Column:
 def map_slices(
     df: DataFrame, transform: Callable[[pa.RecordBatch], Sequence], schema: str | StructType
 ) -> DataFrame:
-    """Apply a function to slices of a few megabytes. It returns the result's columns, or none."""
+    """Apply a function to slices of a few megabytes. It returns the result's columns, or none.
+
+    Spark's own batches are far larger, and it holds several copies of one outside the heap. So
+    their size is lowered for the session, unless it has been set.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
     spark_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -40,6 +47,7 @@ def map_slices(
             for part in _slices(batch):
                 if columns := transform(part):
                     yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, spark_schema)
 
