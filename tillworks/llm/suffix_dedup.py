@@ -15,8 +15,8 @@ the suffixes at anchors are sorted, together with the bytes behind them:
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -31,16 +31,17 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillworks.llm.grouping import ROW_KEY, row_key
 from tillworks.llm.suffix_sorting import SortedSuffixes
-from tillworks.llm.tasks import doc_id, map_rows, map_slices, run_bounds, text_bytes
+from tillworks.llm.tasks import as_lists, doc_id, map_rows, map_slices, run_bounds, text_bytes
 from tillworks.scratch import materialize
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 _WINDOWS_AT_ONCE = 1 << 17
 _MAX_RANGES = 100_000
+_SHIFTS_PER_CORE = 16
 _PLACES = "places array<struct<row_id: long, row_hash: int, anchor: int, run: int>>"
 _SUFFIXES = f"ahead binary, behind binary, {_PLACES}, is_copied boolean"
-_FINDINGS = f"{_PLACES}, behind int, ahead int, digest binary"
+_FINDINGS = f"core binary, findings array<struct<{_PLACES}, behind int, ahead int, digest binary>>"
 
 
 @dataclass(frozen=True)
@@ -191,10 +192,21 @@ def _findings(bucket: _Bucket, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """How far behind and ahead of each anchor a bucket's text repeats.
 
     A finding with a digest is one window at a boundary, and holds only if another bucket has it
-    too.
+    too. Such windows are listed under the core that they share, so one comparison rules out
+    several.
     """
-    for rows, behind, ahead, digests in chain([bucket.repeats()], bucket.boundary_windows()):
-        yield pa.record_batch([bucket.places.take(rows), behind, ahead, digests], schema=schema)
+
+    def listed(cores: list, sizes: list[int], rows: Sequence[int], *details) -> pa.RecordBatch:
+        fields = list(schema.field("findings").type.value_type)
+        columns = [bucket.places.take(np.array(rows, int)), *details]
+        findings = pa.record_batch(columns, schema=pa.schema(fields)).to_struct_array()
+        return pa.record_batch([cores, as_lists(np.cumsum([0, *sizes]), findings)], schema=schema)
+
+    rows, behind, ahead = bucket.repeats()
+    yield listed([None] * len(rows), [1] * len(rows), rows, behind, ahead, [None] * len(rows))
+    for by_core in bucket.boundary_windows():
+        sizes = [len(windows) for windows in by_core.values()]
+        yield listed(list(by_core), sizes, *zip(*chain.from_iterable(by_core.values())))
 
 
 class _Bucket:
@@ -210,7 +222,7 @@ class _Bucket:
         self._first_shift = self._size - self._forward.lengths
         self._last_shift = self._backward.lengths
 
-    def repeats(self) -> tuple:
+    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All windows of an anchor contain it, so those that repeat cover one stretch."""
         behind = np.where(self._is_copied, self._backward.lengths, 0)
         ahead = np.where(self._is_copied, self._forward.lengths, 0)
@@ -225,18 +237,33 @@ class _Bucket:
             behind[repeated] = np.maximum(behind[repeated], shift)
             ahead[repeated] = np.maximum(ahead[repeated], self._size - shift)
         rows = np.flatnonzero(ahead)
-        return rows, behind[rows], ahead[rows], pa.nulls(len(rows), pa.binary())
+        return rows, behind[rows], ahead[rows]
 
-    def boundary_windows(self) -> Iterator[tuple]:
-        """One of each kind of window whose leading bytes may go on in a neighbouring bucket."""
+    def boundary_windows(self) -> Iterator[dict[bytes, list[tuple[int, int, int, bytes]]]]:
+        """One of each kind of window whose leading bytes may go on in a neighbouring bucket.
+
+        They come a few shifts at a time, by the digest of their core: the part that those shifts
+        share.
+        """
         ends = tuple(self._ahead[row][: self._lead] for row in self._forward.order[[0, -1]])
         is_at_end = np.array([suffix.startswith(ends) for suffix in self._ahead])
-        for shift in range(self._size - self._lead + 1):
-            has_window = (self._first_shift <= shift) & (shift <= self._last_shift)
-            if len(rows := np.flatnonzero(is_at_end & has_window)):
-                rows = rows[np.unique(self._window_classes(shift)[rows], return_index=True)[1]]
-                digests = [xxh3_128_digest(self._window(row, shift)) for row in rows]
-                yield rows, [shift] * len(rows), [self._size - shift] * len(rows), digests
+        all_shifts = range(self._size - self._lead + 1)
+        for first in all_shifts[::_SHIFTS_PER_CORE]:
+            shifts, by_core = all_shifts[first : first + _SHIFTS_PER_CORE], defaultdict(list)
+            for shift in shifts:
+                for row in self._one_of_each_window(is_at_end, shift):
+                    window = self._window(row, shift)
+                    core = window[shift - first : self._size - (shifts[-1] - shift)]
+                    finding = row, shift, self._size - shift, xxh3_128_digest(window)
+                    by_core[xxh3_128_digest(core)].append(finding)
+            if by_core:
+                yield by_core
+
+    def _one_of_each_window(self, is_wanted: np.ndarray, shift: int) -> np.ndarray:
+        rows = np.flatnonzero(
+            is_wanted & (self._first_shift <= shift) & (shift <= self._last_shift)
+        )
+        return rows[np.unique(self._window_classes(shift)[rows], return_index=True)[1]]
 
     def _window_classes(self, shift: int) -> np.ndarray:
         ahead, behind = self._forward.classes(self._size - shift), self._backward.classes(shift)
@@ -247,11 +274,17 @@ class _Bucket:
         return behind[len(behind) - shift :] + self._ahead[row][: self._size - shift]
 
 
-def _confirmed(findings: DataFrame) -> DataFrame:
+def _confirmed(listed: DataFrame) -> DataFrame:
     """Findings within buckets, and boundary windows that two buckets have."""
-    together = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.xxhash64("places")))
-    counted = findings.withColumn("buckets", F.count("*").over(together))
-    return counted.where("digest IS NULL OR buckets > 1")
+
+    def in_two_buckets(rows: DataFrame, digest: str, content: str) -> DataFrame:
+        is_local = F.col(digest).isNull()
+        together = Window.partitionBy(digest, F.when(is_local, F.xxhash64(content)))
+        counted = rows.withColumn("buckets", F.count("*").over(together))
+        return counted.where(is_local | (F.col("buckets") > 1))
+
+    findings = in_two_buckets(listed, "core", "findings").select(F.inline("findings"))
+    return in_two_buckets(findings, "digest", "places")
 
 
 def _remove(text: bytes, spans: list[list[int]] | None) -> tuple[int, bytes, list[tuple]]:
