@@ -22,6 +22,8 @@ from tillworks.llm.grouping import (
 from tillworks.llm.shingles import shared_tokens, shingle_profiles
 from tillworks.scratch import Save, intermediates, materialize
 
+_MIN_SETS_PER_FILE = 1_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,9 +55,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     profiles = materialize(shingle_profiles(docs, similarity.words))
     with intermediates(docs.sparkSession) as save:
         join = _FragmentJoin(docs, profiles, similarity, save)
-        near_hubs = connected_components(join.links(join.pairs_with_hubs()).select("a", "b"), save)
+        near_hubs = connected_components(
+            join.links(join.pairs_with_hubs()).select("a", "b"), join.save
+        )
         bridges = join.links(join.pairs_across(near_hubs)).select("a", "b")
-        components = connected_components(near_hubs.union(bridges), save)
+        components = connected_components(near_hubs.union(bridges), join.save)
         placed = save(_with_root(profiles.where("n_shingles > 0"), components, "doc_id"))
         named = with_group_min(placed, "root", F.col("doc_id"), "doc_id", save)
         linkable = materialize(named.selectExpr("doc_id", "n_shingles", "least AS component_id"))
@@ -106,7 +110,7 @@ class _FragmentJoin:
     def __init__(
         self, docs: DataFrame, profiles: DataFrame, similarity: Similarity, save: Save
     ) -> None:
-        self._percent, self._save = similarity.percent, save
+        self._percent, self._write = similarity.percent, save
         n_postings = profiles.agg(F.sum("n_shingles")).first()[0] or 0
         self._sets = save(
             shared_tokens(docs, similarity.words, n_postings, similarity.bucket_postings)
@@ -114,6 +118,12 @@ class _FragmentJoin:
             .where(100 * F.size("tokens").cast("long") >= self._percent * F.col("size"))
         )
         self._pivots = _pivots(self._sets, similarity.fragments)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._max_files = max(cores, self._sets.count() // _MIN_SETS_PER_FILE)
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Store a table about these sets. If they are few, so are its files."""
+        return self._write(df.coalesce(self._max_files))
 
     def pairs_with_hubs(self) -> DataFrame:
         """Each set with the hub of each of its prefix tokens: the set of greatest spare reach."""
@@ -121,7 +131,7 @@ class _FragmentJoin:
             (F.col("size") - F.col("reach")).alias("lack"), "set_id", "size", "reach"
         )
         return (
-            with_group_min(self._prefixes(self._sets), "token", candidate, "set_id", self._save)
+            with_group_min(self._prefixes(self._sets), "token", candidate, "set_id", self.save)
             .withColumnRenamed("least", "hub")
             .where("set_id != hub.set_id AND size <= hub.reach AND hub.size <= reach")
             .selectExpr("set_id AS a", "hub.set_id AS b")
@@ -133,7 +143,7 @@ class _FragmentJoin:
         The smaller set of a pair has a reach of its own size at least. A prefix is matched against
         one summary of such sets per component, and meets a component's sets only if it passes that.
         """
-        prefixes = self._save(self._prefixes(_with_root(self._sets, components, "set_id")))
+        prefixes = self.save(self._prefixes(_with_root(self._sets, components, "set_id")))
         smaller = prefixes.where("size <= reach").selectExpr(
             "token", "root AS b_root", "set_id AS b", "size AS b_size", "reach AS b_reach"
         )
@@ -152,7 +162,7 @@ class _FragmentJoin:
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """The pairs that link: their overlap is counted fragment by fragment, and then summed."""
-        pairs = self._save(candidates.distinct())
+        pairs = self.save(candidates.distinct())
         ours = self._segments(pairs.join(self._sets, F.col("a") == F.col("set_id")), "a")
         theirs = self._segments(self._sets.withColumn("b", F.col("set_id")), "b")
         partial_overlap = F.size(F.array_intersect("a_segment", "b_segment"))
