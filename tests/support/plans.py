@@ -10,6 +10,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|collect_list"
+# A session that neither broadcasts nor, on small tables, splits or merges partitions by itself.
+UNAIDED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
 
 
 def plan_of(df: DataFrame) -> str:

@@ -12,14 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import in_order, keyed, rows
-from tests.support.plans import assert_scales_out, configured, plan_of
+from tests.support.plans import UNAIDED, assert_scales_out, configured, plan_of
 from tests.support.raw_data import at
+from tests.support.work import observed
 from tillworks.operators import summaries
 from tillworks.operators.hierarchy import ancestors
 from tillworks.operators.joins import (
     asof_join,
     band_join,
     broadcast_if_small,
+    grid_join,
     range_join,
     rollup_children,
     salted_join,
@@ -240,6 +242,18 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, chance, how):
         assert rows(salted_join(many, table, "key", "n", how)) == rows(many.join(table, "key", how))
 
 
+def test_a_grid_join_splits_keys_that_are_hot_on_either_side(spark):
+    def side(name: str, hot: int):
+        key = f"case when id % 3 = 0 then {hot} when id % 100 = 1 then 7 when id > 2 then id end"
+        return spark.range(9000).selectExpr(f"{key} as key", f"id as {name}")
+
+    left, right = side("n", hot=4), side("m", hot=5)
+    with configured(spark, UNAIDED), observed(spark) as work:
+        found = rows(grid_join(left, right, "key", "n", "m"))
+    assert found == rows(left.join(right, "key"))
+    assert work.busiest_share(least_rows=9000) < 0.1
+
+
 def test_a_value_gets_the_highest_band_that_it_reaches(spark, chance):
     starts = chance.sample(range(-(10**6), 10**6), 40)
     values = [None, -(10**7), *starts[:5], *(chance.randrange(-(10**6), 10**6) for _ in range(200))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_plain_sql, rows
 from tests.support.feed import item_line, order_line
-from tests.support.plans import UNSCALABLE, configured
+from tests.support.plans import UNAIDED, UNSCALABLE, configured
 from tests.support.raw_data import RawFolder
 from tests.support.work import observed
 from tillworks.operators import joins
@@ -20,13 +20,6 @@ from tillworks.sources.store import Layout
 
 ROWS = 18_000
 FULL_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
-# A session that neither broadcasts nor, at this size, splits or merges partitions by itself.
-UNAIDED = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "16",
-}
 
 
 @pytest.fixture(scope="module")

@@ -51,23 +51,32 @@ def salted_join(
     that total, and only their table rows are copied. Rows take a salt by ``spread_by``. A table
     that Spark will broadcast anyway is joined plainly. ``how`` is ``left`` or ``inner``.
     """
-    conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    left, right = rows, table.withColumnRenamed(key, "_key")
     matches = F.col(key) == F.col("_key")
-    if _estimated_bytes(table) > conf.autoBroadcastJoinThreshold():
-        all_salts = SALTS_PER_PARTITION * conf.numShufflePartitions()
-        hot = _hot_keys(rows if sample_from is None else sample_from, key, spread_by, all_salts)
-        salts = F.coalesce("_salts", F.lit(1))
-        left = left.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").select(
-            *left.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt")
-        )
-        right = right.join(hot, F.col("_key").eqNullSafe(F.col("_hot")), "left").select(
-            *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
-        )
+    if not _is_broadcast_anyway(table):
+        hot = _hot_keys(rows if sample_from is None else sample_from, key, spread_by)
+        rows, table = _salted(rows, hot, key, spread_by, "_salt"), _copied(table, hot, key, "_copy")
         matches &= F.col("_salt") == F.col("_copy")
     if condition is not None:
         matches &= condition
-    return left.join(right, matches, how).drop("_key", "_salt", "_copy")
+    joined = rows.join(table.withColumnRenamed(key, "_key"), matches, how)
+    return joined.drop("_key", "_salt", "_copy")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, spread_left_by: str, spread_right_by: str
+) -> DataFrame:
+    """An inner join of two stored tables in which a key may be hot on either side, or on both.
+
+    Each side takes salts as in ``salted_join`` and is copied for those of the other, so the pairs
+    of a hot key fall into a grid of tasks.
+    """
+    if _is_broadcast_anyway(left) or _is_broadcast_anyway(right):
+        return left.join(right, key)
+    hot_left = _hot_keys(left, key, spread_left_by)
+    hot_right = _hot_keys(right, key, spread_right_by)
+    left = _copied(_salted(left, hot_left, key, spread_left_by, "_x"), hot_right, key, "_y")
+    right = _copied(_salted(right, hot_right, key, spread_right_by, "_y"), hot_left, key, "_x")
+    return left.join(right, [key, "_x", "_y"]).drop("_x", "_y")
 
 
 def probe_join(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -189,11 +198,39 @@ def range_join(
     )
 
 
-def _hot_keys(rows: DataFrame, key: str, spread_by: str, all_salts: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A key gets no more salts than it has sampled rows, so it has fewer copies than pairs."""
+    all_salts = SALTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
     sample = rows.where(F.pmod(F.hash(spread_by), F.lit(SAMPLE_ONE_IN)) == 0)
     counts = sample.groupBy(F.col(key).alias("_hot")).count()
-    salts = F.ceil(F.col("count") * all_salts / counts.select(F.sum("count")).scalar())
-    return F.broadcast(counts.select("_hot", salts.alias("_salts")).where("_salts > 1"))
+    share = F.ceil(F.col("count") * all_salts / counts.select(F.sum("count")).scalar())
+    salts = F.least(share, "count").alias("_salts")
+    return F.broadcast(counts.select("_hot", salts).where("_salts > 1"))
+
+
+def _salted(rows: DataFrame, hot: DataFrame, key: str, spread_by: str, name: str) -> DataFrame:
+    """Each row with one of its key's salts."""
+    salt = F.pmod(F.xxhash64(spread_by), F.col("_salts"))
+    return _with_salt_count(rows, hot, key).withColumn(name, salt).drop("_salts")
+
+
+def _copied(rows: DataFrame, hot: DataFrame, key: str, name: str) -> DataFrame:
+    """Each row once for every salt of its key."""
+    salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _with_salt_count(rows, hot, key).withColumn(name, salts).drop("_salts")
+
+
+def _with_salt_count(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    joined = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
+    return joined.select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
+
+
+def _is_broadcast_anyway(df: DataFrame) -> bool:
+    return _estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
+
+
+def _sql_settings(df: DataFrame):
+    return df.sparkSession._jsparkSession.sessionState().conf()
 
 
 def _estimated_bytes(df: DataFrame) -> int:
