@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.grouping import ROW_KEY, broadcast_if_small, row_key
+from tillworks.llm.grouping import ROW_KEY, looked_up, row_key
 from tillworks.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -134,9 +134,9 @@ def _draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
             F.sum("n_tokens").alias("source_tokens"), F.ceil(F.sqrt(F.count("*"))).alias("n_blocks")
         )
     )
-    weights = broadcast_if_small(source_weights(totals, recipe), row_bytes=64)
+    weighed = looked_up(sized, source_weights(totals, recipe), "source_key", "row_hash")
     lot = F.xxhash64(F.lit(recipe.seed), *ROW_KEY)
-    dealt = sized.join(weights, "source_key").withColumn("block", F.pmod(lot, F.col("n_blocks")))
+    dealt = weighed.withColumn("block", F.pmod(lot, F.col("n_blocks")))
 
     within_block = Window.partitionBy("source_key", "block").orderBy(lot, *ROW_KEY)
     so_far = F.sum("n_tokens").over(within_block.rowsBetween(Window.unboundedPreceding, 0))
