@@ -20,6 +20,7 @@ from tillworks.llm.grouping import (
     with_group_min,
 )
 from tillworks.llm.shingles import shared_tokens, shingle_profiles
+from tillworks.operators.joins import grid_join, salted_join
 from tillworks.scratch import Save, intermediates, materialize
 
 _MIN_SETS_PER_FILE = 1_000
@@ -142,6 +143,7 @@ class _FragmentJoin:
 
         The smaller set of a pair has a reach of its own size at least. A prefix is matched against
         one summary of such sets per component, and meets a component's sets only if it passes that.
+        Either side of such a meeting may be a huge component.
         """
         prefixes = self.save(self._prefixes(_with_root(self._sets, components, "set_id")))
         smaller = prefixes.where("size <= reach").selectExpr(
@@ -151,23 +153,32 @@ class _FragmentJoin:
             F.min("b_size").alias("b_size"), F.max("b_reach").alias("b_reach")
         )
         may_link = "b_size <= least(size, reach) AND size <= b_reach"
-        return (
-            prefixes.join(summaries, "token")
+        meeting = F.xxhash64("token", "b_root").alias("meeting")
+        passed = self.save(
+            salted_join(prefixes, summaries, "token", "set_id", "inner")
             .where(f"root != b_root AND {may_link}")
-            .drop("b_size", "b_reach")
-            .join(smaller, ["token", "b_root"])
+            .select(meeting, "set_id", "size", "reach")
+        )
+        members = smaller.select(meeting, "b", "b_size", "b_reach")
+        return (
+            grid_join(passed, members, "meeting", "set_id", "b")
             .where(f"{may_link} AND (b_size < size OR b < set_id)")
             .selectExpr("set_id AS a", "b")
         )
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        """The pairs that link: their overlap is counted fragment by fragment, and then summed."""
+        """The pairs that link: their overlap is counted fragment by fragment, and then summed.
+
+        One set, such as a hub, may be in a large share of all pairs, so both lookups are salted.
+        """
         pairs = self.save(candidates.distinct())
-        ours = self._segments(pairs.join(self._sets, F.col("a") == F.col("set_id")), "a")
-        theirs = self._segments(self._sets.withColumn("b", F.col("set_id")), "b")
+        a_sets, b_sets = (self._sets.withColumnRenamed("set_id", side) for side in "ab")
+        ours = self._segments(salted_join(pairs, a_sets, "a", "b", "inner"), "a")
+        theirs = self._segments(b_sets, "b")
+        same_fragment = F.col("a_fragment") == F.col("b_fragment")
         partial_overlap = F.size(F.array_intersect("a_segment", "b_segment"))
         return (
-            ours.join(theirs, ["b", "fragment"])
+            salted_join(ours, theirs, "b", "a", "inner", same_fragment, sample_from=pairs)
             .groupBy("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"))
             .agg(F.sum(partial_overlap).alias("overlap"))
             .where(f"100 * overlap >= {self._percent} * (sizes - overlap)")
@@ -197,10 +208,11 @@ class _FragmentJoin:
             return F.filter("tokens", lambda token: (token >= bounds[0]) & (token < bounds[1]))
 
         fragments = F.lit([list(bounds) for bounds in zip(self._pivots, self._pivots[1:])])
+        segments = F.posexplode(F.transform(fragments, within))
         return sets.select(
             *(name for name in sets.columns if name not in self._sets.columns),
             F.col("size").alias(f"{side}_size"),
-            F.posexplode(F.transform(fragments, within)).alias("fragment", f"{side}_segment"),
+            segments.alias(f"{side}_fragment", f"{side}_segment"),
         ).where(F.size(f"{side}_segment") > 0)
 
 
