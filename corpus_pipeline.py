@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``documents``; other columns are dropped. ``sf_dir`` is the folder of
 the tables ``documents`` and ``labels``. An empty table passes through every stage.
+
+From the command line: ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from tillworks.llm.pieces import PieceModel, encode_pieces
 from tillworks.llm.queries import read_table, toxicity_model
 from tillworks.llm.toxicity import drop_toxic
 from tillworks.scratch import intermediates, materialize
+from tillworks.session import create_session
+from tillworks.sources.store import TableStore
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -73,3 +79,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's table as ``output_dir/<stage>.parquet``.
+
+    A run that was stopped resumes at the first stage whose table is not complete, and rebuilds all
+    after it. Complete tables are trusted, so a changed corpus needs a new ``output_dir``.
+    """
+    store, tables = TableStore(spark, output_dir), {}
+    docs, is_done = read_table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        is_done = is_done and store.exists(name)
+        docs = store.read(name) if is_done else store.replace(name, stage(spark, docs, sf_dir))
+        tables[name] = docs
+    return tables
+
+
+def main() -> None:
+    """Publish the stages, and print how many rows each gave."""
+    parser = ArgumentParser(description="Turn raw documents into a tokenized training corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the stages' tables go; give it again to resume")
+    args = parser.parse_args()
+    for name, table in publish(create_session(), args.tables, args.output).items():
+        print(f"{name}: {table.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

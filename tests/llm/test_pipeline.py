@@ -70,3 +70,27 @@ def test_an_empty_table_passes_through_every_stage(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, corpus[0]))
     assert docs.count() == 0
+
+
+def test_a_stopped_publication_resumes_at_the_stage_that_failed(
+    spark, corpus, tmp_path, monkeypatch
+):
+    started = []
+
+    def keeping(name: str, condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first = keeping("low", "doc_id < 4")
+    failing = keeping("odd", "raise_error('made-up outage') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.publish(spark, corpus[0], str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("odd", "doc_id % 2 = 1")])
+    tables = corpus_pipeline.publish(spark, corpus[0], str(tmp_path))
+    assert started == ["low", "odd", "odd"]
+    assert rows(tables["odd"], "doc_id") == [(1,), (3,)]

@@ -68,9 +68,9 @@ class PieceModel:
         """The id of a piece. Any other character is spelled in bytes, if the model has them."""
         if piece in self.pieces:
             return self.pieces[piece][:1]
-        return [
-            self.byte_ids[byte] for byte in piece.encode()
-        ] if self.byte_ids else [self.unknown_id]
+        if not self.byte_ids:
+            return [self.unknown_id]
+        return [self.byte_ids[byte] for byte in piece.encode()]
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         """The text of each list of ids, without the leading space that encoding adds."""
