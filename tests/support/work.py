@@ -12,11 +12,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The plans that ran, writes included, and the shuffled rows that each stage's tasks read."""
+    """The plans that ran, writes included, and the shuffled rows that each stage's tasks read.
+
+    ``shuffled_bytes`` has what each stage wrote to its shuffle.
+    """
 
     plans: list[str] = field(default_factory=list)
     nodes: list[str] = field(default_factory=list)
     stages: list[list[int]] = field(default_factory=list)
+    shuffled_bytes: list[int] = field(default_factory=list)
 
     def scans(self, table: str) -> int:
         return sum(bool(re.match(rf"FileScan.*/{table}\.parquet", node)) for node in self.nodes)
@@ -48,6 +52,7 @@ def observed(spark: SparkSession) -> Iterator[Work]:
             tasks = _items(context.statusStore().taskList(stage, 0, 10_000))
             metrics = [task.taskMetrics().get() for task in tasks if task.status() == "SUCCESS"]
             work.stages.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+            work.shuffled_bytes.append(sum(t.shuffleWriteMetrics().bytesWritten() for t in metrics))
         number += 1
 
 

@@ -17,7 +17,7 @@ from tillworks.functions.lists import (
 )
 from tillworks.functions.money import in_dollars, with_dollars
 from tillworks.operators.joins import salted_join, skew_safe_join
-from tillworks.operators.ranking import keep_one
+from tillworks.operators.ranking import drop_rare_copies
 from tillworks.operators.summaries import summarize
 
 # Of the copies of an event, the greatest in these columns wins. Listing all of them makes the
@@ -41,7 +41,7 @@ def latest_copy_first() -> list[Column]:
 
 def latest_events(stg_web_events: DataFrame) -> DataFrame:
     """Each event once, with its date."""
-    events = keep_one(stg_web_events, ["event_id"], latest_copy_first())
+    events = drop_rare_copies(stg_web_events, ["event_id"], latest_copy_first())
     return events.withColumn("event_date", day_of("occurred_at"))
 
 

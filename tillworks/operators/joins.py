@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +21,18 @@ BLOOM_WORDS = 1 << 20
 BLOOM_BITS_PER_KEY = 4
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a frame's size says that it can be broadcast, and costs little to shuffle."""
+    return _estimated_bytes(df) <= SMALL_LOOKUP_BYTES
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a lookup or a top-k list for broadcast, unless its size says that it has outgrown that.
 
     Its few keys would make a shuffle lopsided, so this holds even where a cluster has switched
     automatic broadcasts off. A larger frame is joined like any other table.
     """
-    return F.broadcast(df) if _estimated_bytes(df) <= SMALL_LOOKUP_BYTES else df
+    return F.broadcast(df) if is_small(df) else df
 
 
 def broadcast_if_few(df: DataFrame) -> DataFrame:
@@ -79,26 +84,65 @@ def grid_join(
     return left.join(right, [key, "_x", "_y"]).drop("_x", "_y")
 
 
-def probe_join(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_hash(keys: Sequence[str]) -> Column:
+    """The column ``key_hash``, by which ``sift`` knows a key. It is never null."""
+    return F.xxhash64(*keys).alias("key_hash")
+
+
+def sift(rows: DataFrame, hashes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, unshuffled, into those whose ``key_hash`` may be among ``hashes``, and the rest.
+
+    A Bloom filter is broadcast, which has at most ``BLOOM_WORDS`` rows of 64 bits. One row in 200
+    passes falsely at four million hashes, and more beyond that. Rows of one key stay together.
+    """
+
+    def word_and_bits(hashed: str) -> tuple[Column, Column]:
+        places = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(BLOOM_BITS_PER_KEY))
+        bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        return F.expr(f"shiftrightunsigned({hashed}, 32) % {BLOOM_WORDS}"), bits
+
+    word, bits = word_and_bits("key_hash")
+    bloom = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = word_and_bits(f"xxhash64({', '.join(keys)})")
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys ``others`` has, and a few more, without shuffling any."""
+    return sift(rows, others.select(key_hash(keys)), keys)[0]
+
+
+def probe_join(
+    history: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    save: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The rows of a long ``history`` whose keys a stored ``batch`` has, without shuffling the rest.
 
-    A small batch is broadcast. For a larger one, a Bloom filter of its keys is, which has at most
-    ``BLOOM_WORDS`` rows of 64 bits; only the rows that pass go on to the exact join. One row in 200
-    passes falsely at a batch of four million keys, and more beyond that.
+    A small batch is broadcast. For a larger one, only the rows that may match go on to the exact
+    join. Given a way to ``save`` those, the batch's keys that match none are not shuffled either.
     """
     wanted = batch.select(*keys)
-    if _estimated_bytes(batch) <= SMALL_LOOKUP_BYTES:
+    if is_small(batch):
         return history.join(F.broadcast(wanted), list(keys), "left_semi")
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"shiftrightunsigned({hashed}, 32) % {BLOOM_WORDS}")
-    places = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(BLOOM_BITS_PER_KEY))
-    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    candidates = history.join(F.broadcast(bloom), passes, "left_semi")
+    candidates = may_match(history, wanted, keys)
+    if save:
+        candidates = save(candidates)
+        wanted = may_match(wanted, candidates, keys)
     return candidates.join(wanted, list(keys), "left_semi")
 
 
+def probe_anti_join(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``probe_join`` leaves out. Only those that may match are shuffled."""
+    unwanted = batch.select(*keys)
+    if is_small(batch):
+        return history.join(F.broadcast(unwanted), list(keys), "left_anti")
+    doubtful, others = sift(history, unwanted.select(key_hash(keys)), keys)
+    return doubtful.join(unwanted, list(keys), "left_anti").unionByName(others)
+
+
 def skew_safe_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
+from tillworks.operators.joins import is_small, key_hash, sift
 
 
 def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -20,6 +21,20 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def drop_rare_copies(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """``keep_one`` for a stored table of wide rows, most of which are alone with their key.
+
+    Hashes of the keys are counted first, and only the rows that may have a copy are shuffled. That
+    takes two more scans, which a small table is not worth.
+    """
+    if is_small(df):
+        return keep_one(df, keys, order)
+    doubtful, single = sift(df, df.groupBy(key_hash(keys)).count().where("count > 1"), keys)
+    return single.unionByName(keep_one(doubtful, keys, order))
+
+
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows. Each task keeps its own best ``k``, so nothing is sorted in full."""
     return df.orderBy(*order).limit(k)

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import classify
 from tillworks.functions.dates import instant
+from tillworks.functions.digests import digest
+from tillworks.models import web
+from tillworks.operators.joins import is_small, key_hash, may_match, sift
+from tillworks.scratch import intermediates
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.store import TableStore
 from tillworks.tables import CLICKSTREAM
 
 FACT_TABLE = CLICKSTREAM.name
 REPAIRS_TABLE = "web_event_repairs"
+EVENT_KEY = CLICKSTREAM.key
 
 # What readers use. The table also keeps the columns that decide between the copies of an event.
 FACT_COLUMNS = (
@@ -58,6 +63,13 @@ def past_mark(events: DataFrame, mark: datetime | None, lookback: timedelta) ->
     return events if mark is None else events.where(F.col("occurred_at") > instant(mark - lookback))
 
 
+def batch_rows(events: DataFrame, stg_sessions: DataFrame) -> DataFrame:
+    """The fact's rows for some of the events. Sessions that they do not name stay unshuffled."""
+    if not is_small(stg_sessions):
+        stg_sessions = may_match(stg_sessions, events, ["session_id"])
+    return web.fct_web_event(events, stg_sessions)
+
+
 def incremental_merge(
     table: IncrementalTable,
     events: DataFrame,
@@ -86,7 +98,22 @@ def find_repairs(stored: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def backfill(table: IncrementalTable, expected: DataFrame) -> DataFrame:
-    """Make the table hold the ``expected`` rows, rewriting only the dates that need repair."""
-    repairs = table.store.replace(REPAIRS_TABLE, find_repairs(table.open(), expected))
-    table.upsert(repairs.select(*expected.columns), ["event_id"])
+    """Make the table hold the ``expected`` rows, rewriting only the dates that need repair.
+
+    All rows are compared by their digests, and only those that differ are shuffled in full.
+    """
+    stored = table.open()
+    with intermediates(table.store.spark) as save:
+        differing = save(_differing_keys(stored, expected))
+        held, wanted = (sift(rows, differing, EVENT_KEY)[0] for rows in (stored, expected))
+        repairs = table.store.replace(REPAIRS_TABLE, find_repairs(held, wanted))
+    table.upsert(repairs.select(*expected.columns), EVENT_KEY)
     return repairs
+
+
+def _differing_keys(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The ``key_hash`` of each expected row that the table lacks or holds in another form."""
+    content = F.struct(*digest(*FACT_COLUMNS))
+    held = stored.select(key_hash(EVENT_KEY), content.alias("held"))
+    wanted = expected.select(key_hash(EVENT_KEY), content.alias("wanted"))
+    return wanted.join(held, "key_hash", "left").where("not wanted <=> held").select("key_hash")

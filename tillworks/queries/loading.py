@@ -109,7 +109,7 @@ def web_event_incremental_merge(
     """
     stg = Warehouse(spark, raw_dir).stg
     table = clickstream.fact_table(TableStore(spark, warehouse_dir))
-    to_rows = partial(web.fct_web_event, stg_sessions=stg.sessions)
+    to_rows = partial(clickstream.batch_rows, stg_sessions=stg.sessions)
     for cutoff in loads or ([None] if table.store.exists(table.name) else MONTHLY_LOADS):
         events = clickstream.loaded_before(stg.web_events, cutoff)
         clickstream.incremental_merge(table, events, to_rows, lookback)

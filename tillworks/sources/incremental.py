@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import ColumnOrName
-from tillworks.operators.joins import probe_join
+from tillworks.operators.joins import probe_anti_join, probe_join
 from tillworks.operators.ranking import keep_one
 from tillworks.operators.summaries import union_all
 from tillworks.scratch import materialize
@@ -98,9 +99,17 @@ class IncrementalTable:
         stored = _conformed(stored, rows.schema)
 
         with self.store.working_folder() as folder:
-            incoming = materialize(rows, f"{folder}/incoming")
+            folders = [arrivals := f"{folder}/arrivals"]
+            # Rows that all go into the table are written once, as the files that it will gain.
+            is_final = not prefer and delete_where is None
+            if is_final:
+                laid_out(rows, self.layout).parquet(arrivals)
+                incoming = self.store.spark.read.schema(rows.schema).parquet(arrivals)
+            else:
+                incoming = materialize(rows, f"{folder}/incoming")
             searched = stored if within is None else stored.where(self.is_in(within))
-            matched = probe_join(searched, incoming, keys).select(*{*keys, partition})
+            save = partial(materialize, path=f"{folder}/candidates")
+            matched = probe_join(searched.select(*{*keys, partition}), incoming, keys, save)
             matched = materialize(matched, f"{folder}/matched")
             outdated = self.partitions() if is_revived else partition_values(matched, partition)
 
@@ -108,13 +117,13 @@ class IncrementalTable:
             if prefer and outdated:
                 rivals = nearby.join(matched, keys, "left_semi")
                 incoming = keep_one(incoming.unionByName(rivals), keys, prefer)
-            parts = {f"{folder}/arrivals": (_without(incoming, delete_where), self.layout)}
+            if not is_final:
+                laid_out(_without(incoming, delete_where), self.layout).parquet(arrivals)
             if outdated:
-                bystanders = nearby.join(matched, keys, "left_anti")
-                parts[f"{folder}/bystanders"] = bystanders, replace(self.layout, gather=False)
-            for aside, (part, layout) in parts.items():
-                laid_out(part, layout).parquet(aside)
-            self._commit(list(parts), rows.schema, outdated)
+                folders.append(f"{folder}/bystanders")
+                bystanders = probe_anti_join(nearby, matched, keys)
+                laid_out(bystanders, replace(self.layout, gather=False)).parquet(folders[-1])
+            self._commit(folders, rows.schema, outdated)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Drop what the named partitions hold and add ``rows``, which may be computed from that."""
