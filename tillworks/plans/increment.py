@@ -16,8 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import total
-from tillworks.models import web
-from tillworks.operators.joins import probe_join
+from tillworks.operators.joins import key_hash, probe_join, sift
 from tillworks.operators.summaries import summarize
 from tillworks.plans import clickstream
 from tillworks.plans.snapshots import count_versions, take_snapshots
@@ -100,17 +99,23 @@ class IncrementalRun:
         mark = state["high_water_mark"] and datetime.fromisoformat(state["high_water_mark"])
         events = clickstream.loaded_before(warehouse.stg.web_events, cutoff)
         events = clickstream.past_mark(events, mark, timedelta(days=state["lookback_days"]))
+        key = clickstream.EVENT_KEY
         with intermediates(self.spark) as save:
-            rows, stored = save(web.fct_web_event(events, warehouse.stg.sessions)), table.open()
+            rows = save(clickstream.batch_rows(events, warehouse.stg.sessions))
+            stored = table.open()
             stored = rows.limit(0) if stored is None else stored
-            days = partition_values(probe_join(stored, rows, ["event_id"]), "event_date")
-            news = save(clickstream.find_repairs(stored.where(table.is_in(days)), rows))
+            known = save(probe_join(stored.select(*key, "event_date"), rows, key, save))
+            days, hashes = partition_values(known, "event_date"), known.select(key_hash(key))
+            # Only events whose id may be stored already have anything to be compared with.
+            doubtful, unseen = sift(rows, hashes, key)
+            held, _ = sift(stored.where(table.is_in(days)), hashes, key)
+            repairs = save(clickstream.find_repairs(held, doubtful))
             if "events_inserted" not in state:
-                counts = dict(news.groupBy("problem").count().collect())
-                state["events_inserted"] = counts.get("missing", 0)
+                counts = dict(repairs.groupBy("problem").count().collect())
+                state["events_inserted"] = unseen.count() + counts.get("missing", 0)
                 state["events_changed"] = counts.get("stale", 0)
                 self._remember(state)
-            table.upsert(news.select(*rows.columns), ["event_id"], within=days)
+            table.upsert(unseen.union(repairs.select(*rows.columns)), key, within=days)
 
     def _remember(self, state: dict) -> dict:
         self.store.note(RUN_LOG).write_text(json.dumps(state))
