@@ -1,23 +1,28 @@
-"""Evaluating any number of checks with one scan of each table.
+"""Evaluating any number of checks with one scan of each table, and one shuffle.
 
 Each row gives the values that its table's checks observe, and equal values are counted before they
 are shuffled, so no key is hot. A repeated key is then a count above one, and a broken reference a
-value that no parent gave.
+value that no parent gave. Values travel as their digests, however long they are.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.digests import DIGEST, digest
 from tillworks.operators.joins import probe_join
 from tillworks.operators.summaries import union_all
 from tillworks.quality.checks import Check, Relationship, Tables, Unique, as_text, grouped
 from tillworks.scratch import Save, materialize
 
+# A tally has so many counters for each value: one for a key, and the others for references to it.
+_COUNTERS = 4
+
 
 def count_failures(
     tables: Tables, checks: Sequence[Check], by_row: bool, save: Save
@@ -51,39 +56,56 @@ def orphans(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
 
 
 def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Each ``check``, by its number, with each ``value`` that fails it and its ``row_count``."""
-    observed: dict[str, dict[int, Column]] = defaultdict(dict)
-    for number, check in enumerate(checks):
-        observed[check.table][number] = check.observed()
-
-    # A parent's keys are observed once: by their own check of uniqueness, or under a new number.
-    keys = {number for number, check in enumerate(checks) if isinstance(check, Unique)}
-    giver = {(checks[number].table, *checks[number].columns): number for number in keys}
-    parents = {}
-    for number, check in enumerate(checks):
-        if isinstance(check, Relationship):
-            parents[number] = giver.setdefault(check.target, len(checks) + number)
-            observed[check.parent].setdefault(parents[number], as_text(check.target[1]))
-
-    check = F.col("check")
-    is_parent, is_key = _is_among(set(parents.values())), _is_among(keys)
-    is_broken = ~is_key | (F.col("row_count") > 1)
-    parent_of = F.expr(f"array({', '.join(str(parents.get(n, n)) for n in range(len(checks)))})")
-    same_key = Window.partitionBy(F.coalesce(F.get(parent_of, check), check), "value")
-    return (
+    """Each ``check``, by its number, with ``DIGEST`` and ``row_count`` of each failing value."""
+    observed, counters = _assign_counters(checks)
+    place = F.col("number") % _COUNTERS
+    tallies = (
         union_all(_observations(tables(table), values) for table, values in observed.items())
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("row_count"))
-        .where(is_broken | is_parent)
-        .withColumn("is_known", F.bool_or(is_parent).over(same_key) & ~is_parent)
-        .where(is_broken & ~F.col("is_known") & (check < len(checks)))
-        .drop("is_known")
+        .groupBy((F.col("number") - place).alias("tally"), *DIGEST)
+        .agg(F.array(*(F.count_if(place == n) for n in range(_COUNTERS))).alias("counts"))
+    )
+
+    def by_counter(values: dict[int, int]) -> Column:
+        listed = (str(values.get(n, "null")) for n in range(max(counters) + 1))
+        return F.expr(f"get(array({', '.join(listed)}), tally + place)")
+
+    allowed = by_counter({n: int(isinstance(checks[c], Unique)) for n, c in counters.items()})
+    return (
+        tallies.select("*", F.posexplode("counts").alias("place", "row_count"))
+        .where((F.col("row_count") > allowed) & F.expr("place = 0 or counts[0] = 0"))
+        .select(by_counter(counters).alias("check"), *DIGEST, "row_count")
     )
 
 
+def _assign_counters(
+    checks: Sequence[Check],
+) -> tuple[dict[str, dict[int, Column]], dict[int, int]]:
+    """What each table gives to which counter, and the number of the check that each one serves.
+
+    References join the tally of their parent's check of uniqueness. If there is none, or it is
+    full, the parent gives its keys to a new one.
+    """
+    observed: dict[str, dict[int, Column]] = defaultdict(dict)
+    counters, latest, tallies = {}, {}, count(0, _COUNTERS)
+    for number, check in sorted(enumerate(checks), key=lambda c: isinstance(c[1], Relationship)):
+        if isinstance(check, Relationship):
+            counter = latest.get(check.target, -1) + 1
+            if counter % _COUNTERS == 0:
+                counter = next(tallies) + 1
+                observed[check.parent][counter - 1] = as_text(check.target[1])
+            latest[check.target] = counter
+        else:
+            counter = next(tallies)
+            if isinstance(check, Unique):
+                latest[(check.table, *check.columns)] = counter
+        observed[check.table][counter], counters[counter] = check.observed(), number
+    return observed, counters
+
+
 def _observations(rows: DataFrame, values: dict[int, Column], *kept: Column) -> DataFrame:
-    pairs = (F.struct(F.lit(n).alias("check"), value.alias("value")) for n, value in values.items())
-    return rows.select(F.inline(F.array(*pairs)), *kept).dropna(subset="value")
+    pairs = (F.struct(F.lit(n).alias("number"), seen.alias("value")) for n, seen in values.items())
+    observations = rows.select(F.inline(F.array(*pairs)), *kept).dropna(subset="value")
+    return observations.select("*", *digest("value"))
 
 
 def _orphan_rows(
@@ -94,10 +116,10 @@ def _orphan_rows(
     pointers = union_all(
         _observations(tables(table), {place[c.name]: c.observed() for c in own}, own[0].identity())
         for (table, _), own in by_table.items()
-    )
+    ).withColumnRenamed("number", "check")
     name = F.lit([check.name for check in checks])[F.col("check")]
     return (
-        probe_join(pointers, missing.where(_is_among(set(numbers))), ["check", "value"])
+        probe_join(pointers, missing.where(_is_among(set(numbers))), ["check", *DIGEST])
         .groupBy(name.alias("check_name"), "row_id", F.col("value").alias("missing_key"))
         .agg(F.count("*").alias("row_count"))
     )
