@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, sample_table, words
 from tests.support.compare import keyed, rows
 from tests.support.plans import configured
+from tests.support.work import observed
 from tillworks.llm import grouping, jaccard_join, queries
 from tillworks.llm.grouping import connected_components, with_group_min
 from tillworks.llm.jaccard_join import (
@@ -101,6 +102,20 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * len(texts)
 
 
+def test_the_shingles_of_many_buckets_are_never_all_on_disk_at_once(spark):
+    texts = [" ".join(f"w{n}x{at}" for at in range(2_000)) for n in range(100)]
+    texts += [f"{text} more" for text in texts[:3]]
+    similarity = Similarity(bucket_postings=2_000)
+    with observed(spark) as work:
+        found = near_duplicate_groups(documents(spark, texts), similarity)
+    wanted = groups_by_brute_force(texts, similarity)
+    assert keyed(found, "doc_id", "n_shingles", "component_id") == wanted
+    # With buckets this small, the search for hot shingles samples every text and is the largest.
+    *others, _ = sorted(work.shuffled_bytes)
+    all_hashes = 8 * sum(size for size, _ in wanted.values())
+    assert max(others) < 0.6 * all_hashes
+
+
 def test_odd_rows_and_a_similarity_of_exactly_three_quarters(spark):
     long = " ".join(f"w{n}" for n in range(100_000))
     staying = [

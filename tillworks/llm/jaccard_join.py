@@ -113,11 +113,13 @@ class _FragmentJoin:
     ) -> None:
         self._percent, self._write = similarity.percent, save
         n_postings = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        self._sets = save(
-            shared_tokens(docs, similarity.words, n_postings, similarity.bucket_postings)
-            .join(profiles.groupBy("set_id").agg(F.max("n_shingles").alias("size")), "set_id")
-            .where(100 * F.size("tokens").cast("long") >= self._percent * F.col("size"))
-        )
+        sizes = profiles.groupBy("set_id").agg(F.max("n_shingles").alias("size"))
+        with intermediates(docs.sparkSession) as aside:
+            self._sets = save(
+                shared_tokens(docs, similarity.words, n_postings, similarity.bucket_postings, aside)
+                .join(sizes, "set_id")
+                .where(100 * F.size("tokens").cast("long") >= self._percent * F.col("size"))
+            )
         self._pivots = _pivots(self._sets, similarity.fragments)
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self._max_files = max(cores, self._sets.count() // _MIN_SETS_PER_FILE)

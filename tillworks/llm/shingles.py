@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillworks.llm.tasks import as_lists, doc_id, map_rows, map_slices, run_bounds, text_bytes
+from tillworks.operators.summaries import union_all
+from tillworks.scratch import Save
 
 MAX_HOT_SHINGLES = 500_000
+MAX_PASSES = 3
+_MIN_BUCKETS_PER_PASS = 32
 _HOT_SHARE_OF_BUCKET = 0.002
 _SIGHTINGS_OF_HOT = 30
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -48,27 +52,37 @@ def shingle_profiles(docs: DataFrame, n: int) -> DataFrame:
     return map_rows(docs, profile, "set_id long, n_shingles long", [text_bytes()], [doc_id()])
 
 
-def shared_tokens(docs: DataFrame, n: int, n_postings: int, bucket_postings: int) -> DataFrame:
+def shared_tokens(
+    docs: DataFrame, n: int, n_postings: int, bucket_postings: int, save: Save
+) -> DataFrame:
     """``set_id`` and sorted ``tokens`` of each distinct set that shares shingles with another.
 
     A token stands for one shingle, and rarer shingles have smaller tokens. Shingles that only one
     set has come before all others and are left out, as they overlap with nothing. ``n_postings``
     is the sum of all set sizes, and a task handles about ``bucket_postings`` of them at a time.
+
+    All postings together are several times the size of the texts. So many buckets are filled in a
+    few passes over the texts, and each pass saves its shared shingles before the next one starts.
     """
     n_buckets = max(1, math.ceil(n_postings / bucket_postings))
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(docs, n, bucket_postings))
-    postings = map_slices(
-        docs.select(text_bytes()),
-        lambda batch: _deal(batch, n, n_buckets, hot.value),
-        _POSTINGS,
-    )
+    n_passes = min(MAX_PASSES, max(1, n_buckets // _MIN_BUCKETS_PER_PASS))
 
     def number(bucket: pa.Table) -> pa.Table:
         set_ids, tokens = _number_shingles(bucket, n_buckets, hot.value)
         return pa.table(_packed(set_ids % n_buckets, set_ids, tokens))
 
-    numbered = postings.groupBy("bucket").applyInArrow(number, _POSTINGS)
-    return numbered.groupBy("bucket").applyInArrow(_as_sets, "set_id long, tokens array<long>")
+    def numbered(turn: int) -> DataFrame:
+        postings = map_slices(
+            docs.select(text_bytes()),
+            lambda batch: _deal(batch, n, range(turn, n_buckets, n_passes), hot.value),
+            _POSTINGS,
+        )
+        return postings.groupBy("bucket").applyInArrow(number, _POSTINGS)
+
+    passes = [numbered(turn) for turn in range(n_passes)]
+    tokens = union_all(map(save, passes)) if n_passes > 1 else passes[0]
+    return tokens.groupBy("bucket").applyInArrow(_as_sets, "set_id long, tokens array<long>")
 
 
 def _hot_shingles(docs: DataFrame, n: int, bucket_postings: int) -> np.ndarray:
@@ -91,13 +105,17 @@ def _hot_shingles(docs: DataFrame, n: int, bucket_postings: int) -> np.ndarray:
     return np.sort(np.array([row.shingle for row in hottest.collect()], np.int64))
 
 
-def _deal(batch: pa.RecordBatch, n: int, n_buckets: int, hot: np.ndarray) -> list:
-    """Send shingles to buckets. Copies are sent once, and hot shingles are spread by their set."""
+def _deal(batch: pa.RecordBatch, n: int, filled: range, hot: np.ndarray) -> list:
+    """Send shingles to those of ``filled.stop`` buckets that are being filled.
+
+    Copies are sent once, and hot shingles are spread by their set.
+    """
     sets = dict(shingle_set(text, n) for text in batch["text"].to_pylist())
     shingles = np.concatenate(list(sets.values()))
     set_ids = np.repeat(np.array(list(sets), np.int64), [len(found) for found in sets.values()])
-    buckets = np.where(_is_among(shingles, hot), set_ids, shingles) % n_buckets
-    return _packed(buckets, set_ids, shingles).columns
+    buckets = np.where(_is_among(shingles, hot), set_ids, shingles) % filled.stop
+    is_due = buckets % filled.step == filled.start
+    return _packed(buckets[is_due], set_ids[is_due], shingles[is_due]).columns
 
 
 def _packed(buckets: np.ndarray, set_ids: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
